@@ -8,7 +8,7 @@ A condition is false, never null, where the text or code is missing, so its nega
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from anteroom.functions.text import fold_case, has_keyword, may_have_keyword
+from anteroom.functions.text import has_keyword, may_have_keyword
 
 
 def term(wanted: str, activity: Column | None = None) -> Column:
@@ -19,7 +19,7 @@ def term(wanted: str, activity: Column | None = None) -> Column:
     if not wanted.strip():
         raise ValueError("A search term must not be blank")
     text = _field("description", activity)
-    found = may_have_keyword(fold_case(text), [wanted]) & has_keyword(text, [wanted])
+    found = F.when(may_have_keyword(F.upper(text), [wanted]), has_keyword(text, [wanted]))
     return F.coalesce(found, F.lit(False))
 
 

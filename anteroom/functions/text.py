@@ -2,31 +2,32 @@
 
 import operator
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A space, and the letters with a second capital form (such as the kelvin sign) that upper keeps.
+_UNRELIABLE_IN_UPPER_CASE = "[ kåßθω]"
+
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where one of the conditions is; false if there are none."""
     return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
-def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once per row however many branches need it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def whole_words(keywords: Sequence[str]) -> str:
-    """A pattern for any of the literal keywords, in any case, that no ASCII word character touches.
+    """A pattern for any of the literal keywords, in any case, with no ASCII word character beside.
 
     ``\\b`` would not do: it treats accented letters as word characters on some Java versions, and
-    misses keywords that end in punctuation.
+    misses keywords that end in punctuation. Testing the first letter first only saves time.
     """
-    alternatives = "|".join(map(re.escape, keywords)) or "(?!)"
-    return rf"(?<![A-Za-z0-9_])(?iu:{alternatives})(?![A-Za-z0-9_])"
+    if not keywords:
+        return "(?!)"
+    initials = "".join(sorted({re.escape(keyword[0]) for keyword in keywords}))
+    alternatives = "|".join(map(re.escape, keywords))
+    return rf"(?=(?iu:[{initials}]))(?<![A-Za-z0-9_])(?iu:{alternatives})(?![A-Za-z0-9_])"
 
 
 def has_keyword(text: Column, keywords: Sequence[str]) -> Column:
@@ -34,6 +35,18 @@ def has_keyword(text: Column, keywords: Sequence[str]) -> Column:
     return F.rlike(text, F.lit(whole_words(keywords)))
 
 
+def may_have_keyword(upper_text: Column, keywords: Sequence[str]) -> Column:
+    """A substring test on upper-cased text that spares most rows the slower ``has_keyword``.
+
+    It looks for the longest piece of each keyword that has no space. Masking only ever inserts
+    spaces, so text that fails here holds no keyword after masking either.
+    """
+    pieces = (re.split(_UNRELIABLE_IN_UPPER_CASE, keyword, flags=re.I) for keyword in keywords)
+    needles = {max(parts, key=len).upper() for parts in pieces}
+    shortest = [n for n in sorted(needles) if not any(other in n for other in needles - {n})]
+    return any_of(F.contains(upper_text, F.lit(needle)) for needle in shortest)
+
+
 def mask_phrases(text: Column, patterns: Sequence[str]) -> Column:
     """The text with every match of the regular expressions, in any case, turned into a space."""
     if not patterns:
@@ -41,23 +54,7 @@ def mask_phrases(text: Column, patterns: Sequence[str]) -> Column:
     return F.regexp_replace(text, "(?iu)" + "|".join(f"(?:{p})" for p in patterns), " ")
 
 
-def fold_case(text: Column | str) -> Column:
-    """A form of the text in which all case variants of a letter are equal."""
-    return F.upper(F.lower(text))
-
-
-def may_have_keyword(folded: Column, keywords: Sequence[str]) -> Column:
-    """A substring test on ``fold_case`` text that spares most rows the slower ``has_keyword``.
-
-    It looks for the longest word of each keyword. Masking only ever inserts spaces, so text that
-    fails here holds no keyword after masking either.
-    """
-    needles = {max(keyword.lower().upper().split(" "), key=len) for keyword in keywords}
-    shortest = [n for n in sorted(needles) if not any(other in n for other in needles - {n})]
-    return any_of(F.contains(folded, F.lit(needle)) for needle in shortest)
-
-
-def labels_where(conditions: dict[object, Column], kind: str = "string") -> Column:
+def labels_where(conditions: Mapping[object, Column], kind: str = "string") -> Column:
     """The labels whose condition is true, as an array in the given order."""
     candidates = [F.when(condition, label) for label, condition in conditions.items()]
     return F.array_compact(F.array(*candidates).cast(f"array<{kind}>"))

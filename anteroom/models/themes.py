@@ -1,7 +1,7 @@
 """Group activity text into themes without a dictionary, as candidates for new topics."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +15,7 @@ VOCABULARY_SIZE = 20_000
 
 # Words outside these shares of the activities are noise, or boilerplate that all themes use.
 MIN_WORD_SHARE = 0.001
-MAX_WORD_SHARE = 0.04
+MAX_WORD_SHARE = 0.05
 
 LEADING_WORDS = 8
 
@@ -36,10 +36,10 @@ def with_themes(
     if not vocabulary:
         return rows.select(*ids).unionByName(literal_table(spark, _THEMES), allowMissingColumns=True)
 
-    counting = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts")
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(counting.transform(rows))
+    counting = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    vectors = materialize(counting.transform(rows).drop("words"))
     has_words = F.size(F.unwrap_udt("features")["values"]) > 0
-    clustering = KMeans(k=themes, seed=seed, maxIter=15, distanceMeasure="cosine")
+    clustering = KMeans(k=themes, seed=seed, maxIter=15, distanceMeasure="cosine", solver="row")
     model = clustering.setPredictionCol("theme_id").fit(vectors.where(has_words))
     labels = [
         (theme_id, [vocabulary[i] for i in (-center).argsort()[:LEADING_WORDS] if center[i] > 0])

@@ -1,9 +1,10 @@
 """Find all pairs of texts at most two edits apart, without comparing every text with every other."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anteroom.operators.joins import lookup
+from anteroom.sources.scratch import materialize
 
 MAX_EDITS = 2
 
@@ -44,9 +45,12 @@ def _candidates_by_variants(texts: DataFrame) -> DataFrame:
     twice = once.withColumn("j", F.explode(F.sequence("i", F.length("once") + 1)))
     variants = twice.select("id", F.xxhash64(_without("once", "j")).alias("variant"))
 
-    # Spark sizes the variants by the texts they come from, and would broadcast far too many.
-    others = variants.withColumnRenamed("id", "other_id").hint("merge")
-    ids = variants.join(others, "variant").where(F.col("id") <= F.col("other_id"))
+    # Nearly every variant belongs to one text, and only the others have to be joined.
+    bearers = Window.partitionBy("variant")
+    is_shared = F.min("id").over(bearers) < F.max("id").over(bearers)
+    shared = materialize(variants.withColumn("is_shared", is_shared).where("is_shared").distinct())
+    others = shared.withColumnRenamed("id", "other_id")
+    ids = shared.join(others, "variant").where(F.col("id") < F.col("other_id"))
     pairs = (
         ids.select("id", "other_id")
         .distinct()

@@ -1,20 +1,15 @@
-"""Tag activities with topics. All topics are tested in one pass over the text, without a shuffle."""
+"""Tag activities with topics. All topics are tested in one pass over the text, with no shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anteroom.functions.text import (
-    fold_case,
-    has_keyword,
-    labels_where,
-    mask_phrases,
-    may_have_keyword,
-    with_value,
-)
+from anteroom.functions.text import has_keyword, labels_where, mask_phrases, may_have_keyword
 from anteroom.sources.dictionary import Topic
 
+UPPER_TEXT = "_upper_text"
+
 
 def passes_gate(topic: Topic, code: Column) -> Column:
     """Whether the topic allows this issue code. A null code passes only if it lists none."""
@@ -26,26 +21,25 @@ def survives_masking(topic: Topic, text: Column) -> Column:
     return has_keyword(mask_phrases(text, topic.strip_patterns), topic.keywords)
 
 
-def topic_keys(topics: Sequence[Topic], text: Column, code: Column) -> Column:
-    """The sorted keys of the topics that a description with this issue code has; never null."""
+def with_upper_text(activities: DataFrame) -> DataFrame:
+    """Add ``UPPER_TEXT``, so that the description is upper-cased once for all substring tests."""
+    return activities.withColumn(UPPER_TEXT, F.upper("description"))
 
-    def matching(folded: Column) -> Column:
-        return labels_where(
-            {
-                topic.key: passes_gate(topic, code)
-                & may_have_keyword(folded, topic.keywords)
-                & survives_masking(topic, text)
-                for topic in sorted(topics, key=lambda topic: topic.key)
-            }
-        )
 
-    return with_value(fold_case(text), matching)
+def with_topics(activities: DataFrame, topics: Sequence[Topic]) -> DataFrame:
+    """Add ``topics``, the sorted topic keys of each activity; empty, never null, if it has none."""
+    keys = _topic_keys(topics, F.col("description"), F.col(UPPER_TEXT), F.col("general_issue_code"))
+    return with_upper_text(activities).withColumn("topics", keys).drop(UPPER_TEXT)
 
 
-def with_topics(activities: DataFrame, topics: Sequence[Topic]) -> DataFrame:
-    """Add ``topics``, the sorted topic keys of each activity."""
-    keys = topic_keys(topics, F.col("description"), F.col("general_issue_code"))
-    return activities.withColumn("topics", keys)
+def nested_topics(activities: Column, topics: Sequence[Topic]) -> Column:
+    """The ``topics`` of each activity in a document's list, without taking the list apart."""
+
+    def keys(activity: Column, upper_text: Column) -> Column:
+        text, code = activity["description"], activity["general_issue_code"]
+        return _topic_keys(topics, text, upper_text, code)
+
+    return F.zip_with(activities, F.transform(activities["description"], F.upper), keys)
 
 
 def one_per_label(rows: DataFrame, labels: Column | str, name: str) -> DataFrame:
@@ -61,6 +55,22 @@ def by_topic(tagged: DataFrame) -> DataFrame:
     return one_per_label(tagged, "topics", "topic_key").drop("topics")
 
 
+def where_topics(tagged: DataFrame, condition: Column) -> DataFrame:
+    """Filter on ``topics`` behind a generator, where Spark does not repeat the matching for it."""
+    return one_per_label(tagged, F.array("topics"), "topics").where(condition)
+
+
 def tag_topics(activities: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     """One row per activity and topic, however many of the topic's keywords it holds."""
     return by_topic(with_topics(activities, topics)).select("activity_id", "topic_key")
+
+
+def _topic_keys(topics: Sequence[Topic], text: Column, upper_text: Column, code: Column) -> Column:
+    """Each topic's tests run from the cheapest to the dearest and stop at the first that fails."""
+    conditions = {
+        topic.key: passes_gate(topic, code)
+        & may_have_keyword(upper_text, topic.keywords)
+        & survives_masking(topic, text)
+        for topic in sorted(topics, key=lambda topic: topic.key)
+    }
+    return labels_where(conditions)

@@ -1,28 +1,34 @@
 """Reviews of the topic dictionary: what its rules catch, what they reject and what they miss."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anteroom import schemas
 from anteroom.functions.text import (
-    fold_case,
+    any_of,
     has_keyword,
     labels_where,
     mask_phrases,
     may_have_keyword,
-    with_value,
     words,
 )
 from anteroom.operators.counting import count_as, with_counts
 from anteroom.operators.ordering import top
-from anteroom.operators.tagging import one_per_label, passes_gate, survives_masking
+from anteroom.operators.tagging import (
+    UPPER_TEXT,
+    one_per_label,
+    passes_gate,
+    survives_masking,
+    where_topics,
+    with_upper_text,
+)
 from anteroom.sources.dictionary import Topic, topic_table
 from anteroom.sources.scratch import materialize
 from anteroom.sources.tables import literal_table
 
-_KEYWORDS = schemas.struct(topic_key=schemas.TEXT, keyword=schemas.TEXT)
+_KEYWORDS = schemas.struct(number=schemas.INT, topic_key=schemas.TEXT, keyword=schemas.TEXT)
 
 
 def tag_counts(tags: DataFrame, topics: Sequence[Topic]) -> DataFrame:
@@ -33,52 +39,54 @@ def tag_counts(tags: DataFrame, topics: Sequence[Topic]) -> DataFrame:
 
 
 def keyword_hits(activities: DataFrame, topics: Sequence[Topic]) -> DataFrame:
-    """Per keyword: activities that hold it, that it tags, and that nothing else in its topic tags."""
-    text, code = F.col("description"), F.col("general_issue_code")
-
-    def hits(topic: Topic) -> Column:
+    """Per keyword: the activities that hold it, that it tags, and that only it tags in its topic."""
+    text, upper_text, code = F.col("description"), F.col(UPPER_TEXT), F.col("general_issue_code")
+    listed, in_text, tagging = [], {}, {}
+    for topic in topics:
         allowed, masked = passes_gate(topic, code), mask_phrases(text, topic.strip_patterns)
-        by_keyword = [
-            F.struct(
-                F.lit(lowered).alias("keyword"),
-                has_keyword(text, [keyword]).alias("raw"),
-                (allowed & has_keyword(masked, [keyword])).alias("tags"),
-            )
-            for lowered, keyword in _distinct_keywords(topic).items()
-        ]
-        return F.array(*by_keyword)
-
-    listed = [(topic.key, keyword) for topic in topics for keyword in _distinct_keywords(topic)]
-    no_hits = F.lit(None).cast("array<struct<keyword: string, raw: boolean, tags: boolean>>")
+        for lowered, keyword in {keyword.lower(): keyword for keyword in topic.keywords}.items():
+            number, possible = len(listed), may_have_keyword(upper_text, [keyword])
+            listed.append((number, topic.key, lowered))
+            in_text[number] = F.when(possible, has_keyword(text, [keyword]))
+            tagging[number] = F.when(allowed & possible, has_keyword(masked, [keyword]))
+
+    topic_of = F.lit([topic_key for _, topic_key, _ in listed]).cast("array<string>")
+    tags = F.array_contains("tagging", F.col("number"))
+    same_topic = F.filter("tagging", lambda other: topic_of[other] == topic_of[F.col("number")])
     counts = (
-        _findings(activities, topics, hits, no_hits)
-        .withColumn("alone", F.size(F.array_remove("finding.tags", False)) == 1)
-        .select("topic_key", "alone", F.inline("finding"))
-        .groupBy("topic_key", "keyword")
+        with_upper_text(activities)
+        .select(
+            labels_where(in_text, "int").alias("in_text"),
+            labels_where(tagging, "int").alias("tagging"),
+        )
+        .groupBy("in_text", "tagging")
+        .count()
+        .withColumn("number", F.explode(F.array_union("in_text", "tagging")))
+        .groupBy("number")
         .agg(
-            F.count_if("raw").alias("raw_hits"),
-            F.count_if("tags").alias("tagged"),
-            F.count_if(F.col("tags") & F.col("alone")).alias("sole_hits"),
+            _total_if(F.array_contains("in_text", F.col("number"))).alias("raw_hits"),
+            _total_if(tags).alias("tagged"),
+            _total_if(tags & (F.size(same_topic) == 1)).alias("sole_hits"),
         )
     )
     keywords = literal_table(activities.sparkSession, _KEYWORDS, listed)
-    return with_counts(keywords, counts, _KEYWORDS.names)
+    return with_counts(keywords, counts, ["number"]).drop("number")
 
 
 def rule_rejections(activities: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     """The keyword hits that a strip pattern (``masked``) or the codes (``gated``) keep untagged."""
-    text, code = F.col("description"), F.col("general_issue_code")
-
-    def reasons(topic: Topic) -> Column:
-        masked, gated = ~survives_masking(topic, text), ~passes_gate(topic, code)
-        both = F.struct(masked.alias("masked"), gated.alias("gated"))
-        return F.when(has_keyword(text, topic.keywords), both)
-
-    with_rules = [topic for topic in topics if topic.codes or topic.strip_patterns]
-    no_reasons = F.lit(None).cast("struct<masked: boolean, gated: boolean>")
+    text, upper_text, code = F.col("description"), F.col(UPPER_TEXT), F.col("general_issue_code")
+    hits = {
+        topic.key: may_have_keyword(upper_text, topic.keywords) & has_keyword(text, topic.keywords)
+        for topic in topics
+        if topic.codes or topic.strip_patterns
+    }
+    key = F.col("topic_key")
+    masked = any_of((key == t.key) & ~survives_masking(t, text) for t in topics if t.strip_patterns)
+    gated = any_of((key == t.key) & ~passes_gate(t, code) for t in topics if t.codes)
     return (
-        _findings(activities, with_rules, reasons, no_reasons)
-        .select("activity_id", "topic_key", "general_issue_code", "finding.*")
+        one_per_label(with_upper_text(activities), labels_where(hits), "topic_key")
+        .select("activity_id", key, code, masked.alias("masked"), gated.alias("gated"))
         .where(F.col("masked") | F.col("gated"))
     )
 
@@ -119,7 +127,7 @@ def untagged_phrases(tagged: DataFrame, min_share: float = 0.0045, min_length: i
     # Each description thus has the null phrase, whose count is the number of descriptions.
     phrases = F.zip_with(F.array_prepend("words", None), "words", phrase)
     counts = materialize(
-        tagged.where(F.isnotnull("description") & (F.size("topics") == 0))
+        where_topics(tagged.where(F.isnotnull("description")), F.size("topics") == 0)
         .select(words("description").alias("words"))
         .select(F.explode(F.array_distinct(phrases)).alias("phrase"))
         .groupBy("phrase")
@@ -129,26 +137,5 @@ def untagged_phrases(tagged: DataFrame, min_share: float = 0.0045, min_length: i
     return counts.where(F.isnotnull("phrase") & (F.col("activities") >= descriptions * min_share))
 
 
-def _findings(
-    activities: DataFrame,
-    topics: Sequence[Topic],
-    examine: Callable[[Topic], Column],
-    nothing: Column,
-) -> DataFrame:
-    """One row per activity and topic that it may mention, with ``examine(topic)`` as ``finding``.
-
-    ``nothing`` is a null of the finding's type, which keeps the schema without any topic.
-    """
-    usable = [topic for topic in topics if topic.keywords]
-
-    def suspected(folded: Column) -> Column:
-        return labels_where({t.key: may_have_keyword(folded, t.keywords) for t in usable})
-
-    rows = one_per_label(activities, with_value(fold_case("description"), suspected), "topic_key")
-    cases = [F.when(F.col("topic_key") == topic.key, examine(topic)) for topic in usable]
-    return rows.withColumn("finding", F.coalesce(*cases, nothing))
-
-
-def _distinct_keywords(topic: Topic) -> dict[str, str]:
-    """One spelling of each keyword, by its lower-case form."""
-    return {keyword.lower(): keyword for keyword in topic.keywords}
+def _total_if(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")))

@@ -15,7 +15,7 @@ from anteroom.operators.counting import count_as, for_each, with_counts
 from anteroom.operators.coverage import Coverage, year_span
 from anteroom.operators.joins import lookup
 from anteroom.operators.ordering import page
-from anteroom.operators.tagging import by_topic, one_per_label
+from anteroom.operators.tagging import by_topic, where_topics
 from anteroom.reports import mentions
 from anteroom.reports.mentions import VOLUME, topic_mentions
 from anteroom.schemas import QUARTERS
@@ -214,7 +214,7 @@ def former_officials(
     """Each topic's lobbyists, how many are among ``officials``, and the activities naming those."""
     flags = officials.select("lobbyist_id", F.lit(True).alias("official"))
     named = lookup(activity_lobbyists, flags, "lobbyist_id", spread_by="activity_id")
-    tags = by_topic(tagged).join(filings, "filing_uuid", "left_semi")
+    tags = by_topic(tagged).join(filings, "filing_uuid").select("activity_id", "topic_key")
 
     def distinct_official(column: str) -> Column:
         return F.count_distinct(F.when(F.col("official"), F.col(column)))
@@ -237,8 +237,7 @@ def _keys(spark: SparkSession, topics: Sequence[Topic]) -> DataFrame:
 
 def _on_any_topic(tagged: DataFrame, filings: DataFrame) -> DataFrame:
     """The ids and topics of the tagged activities of stored filings, matched once for many uses."""
-    lists = one_per_label(tagged, F.array("topics"), "topics").where(F.size("topics") > 0)
-    stored = lists.join(filings, "filing_uuid", "left_semi")
+    stored = where_topics(tagged, F.size("topics") > 0).join(filings, "filing_uuid")
     return materialize(stored.select("activity_id", "filing_uuid", "topics"))
 
 

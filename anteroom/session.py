@@ -23,7 +23,12 @@ DEFAULT_SETTINGS = {
 
 def build_session(app_name: str = "anteroom") -> SparkSession:
     """The current session, or a new one, with the settings that suit these jobs."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    spark = (
+        SparkSession.builder.appName(app_name)
+        # Recording where each column was built takes longer than planning the query.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .getOrCreate()
+    )
     for key, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -1,6 +1,6 @@
-"""Fetched listing pages that a downloader has left in storage as JSON.
+"""Fetched listing pages that a downloader has left in storage.
 
-Both readers give one row per fetch, with ``fetch_id``, ``filing_year``, ``page_no`` and the
+All readers give one row per fetch, with ``fetch_id``, ``filing_year``, ``page_no`` and the
 response ``body`` exactly as it arrived, so that a broken response can be reported later.
 """
 
@@ -12,8 +12,13 @@ from anteroom import schemas
 _PAGE_FILE = r"^([0-9]{4})_([0-9]+)_([0-9]+)\.json"
 
 
+def read_fetch_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table of fetches, which may be partitioned by ``filing_year``."""
+    return spark.read.schema(schemas.FETCHES).parquet(path)
+
+
 def read_fetch_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Read JSON Lines files with one fetch on each line, the layout for large archives.
+    """Read JSON Lines files with one fetch on each line.
 
     A damaged line fails the read, because it no longer says which page was lost.
     """

@@ -51,8 +51,8 @@ class Change:
 class Store(Tables):
     """The newest version of the tables at ``location``. A table never written is empty.
 
-    A new store can start from ``seed``, a plain folder of tables. Each of those is read from
-    there until a job first changes it, and the folder itself is never written to.
+    A new store can start from ``seed``, a plain folder with at least the seven filing tables. Each
+    table is read from there until a job first changes it; the folder itself is never written to.
     """
 
     def __init__(
@@ -69,18 +69,17 @@ class Store(Tables):
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = max(versions, default=0)
         if self.version:
-            self._state = json.loads(files.read_text(spark, self._commit_path(self.version)))
-        elif seed and not files.exists(spark, seed):
-            raise FileNotFoundError(seed)
+            self._state = self._read_commit(self.version)
         else:
             self._state = {"seed": seed, "files": {}, "notes": {}}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._state["files"]:
             return self._read(name, self._state["files"][name])
-        seeded = f"{self._state['seed']}/{name}.parquet"
-        if self._state["seed"] and files.exists(self.spark, seeded):
-            return with_name_key(name, self.spark.read.schema(self._schemas[name]).parquet(seeded))
+        seed = self._state["seed"]
+        path = f"{seed}/{name}.parquet"
+        if seed and (name in schemas.FILING_TABLES or files.exists(self.spark, path)):
+            return with_name_key(name, self.spark.read.schema(self._schemas[name]).parquet(path))
         return self._read(name, {})
 
     def __iter__(self) -> Iterator[str]:
@@ -110,6 +109,15 @@ class Store(Tables):
         self.version += 1
         self._state = state
 
+    def superseded_files(self) -> list[str]:
+        """The files that only earlier versions use. The store itself never deletes anything."""
+
+        def used_by(state: dict) -> set[str]:
+            return {file for table_files in state["files"].values() for file in table_files}
+
+        earlier = set().union(*(used_by(self._read_commit(n)) for n in range(1, self.version)))
+        return [f"{self.location}/{file}" for file in sorted(earlier - used_by(self._state))]
+
     def _update(self, name: str, update: Change | DataFrame) -> dict[str, int]:
         """Write what the update needs, and return the table's files afterwards with their sizes."""
         if not isinstance(update, Change):
@@ -143,6 +151,9 @@ class Store(Tables):
         sizes = files.list_sizes(self.spark, f"{self.location}/{folder}")
         return {f"{folder}/{f}": size for f, size in sizes.items() if f.endswith(".parquet")}
 
+    def _read_commit(self, version: int) -> dict:
+        return json.loads(files.read_text(self.spark, self._commit_path(version)))
+
     def _commit_path(self, version: int) -> str:
         return f"{self.location}/commits/{version:012d}.json"
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from anteroom import schemas
 from anteroom.functions.names import name_key, person_key
+from anteroom.sources import files
 
 Tables = Mapping[str, DataFrame]
 
@@ -32,13 +33,21 @@ class TableFolder(Tables):
     def __len__(self) -> int:
         return len(_SCHEMAS)
 
-    def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
-        """The table as a stream that picks up files as they are added to it."""
-        reader = self.spark.readStream.schema(_SCHEMAS[name])
-        # A stream takes a single file as well as a folder only if the path is a glob pattern.
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(
-            f"{self.folder}/{{{name}.parquet}}"
-        )
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream."""
+        return stream_parquet(self.spark, f"{self.folder}/{name}.parquet", _SCHEMAS[name])
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
+) -> DataFrame:
+    """A Parquet file or folder as a stream that picks up files as they are added."""
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
+    # A stream takes a single file as well as a folder only if the path is a glob pattern.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def with_name_key(table: str, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from anteroom.functions.names import name_key
 from anteroom.functions.values import sum_amounts
 from anteroom.operators.counting import count_as
-from anteroom.operators.tagging import topic_keys
+from anteroom.operators.tagging import nested_topics
 from anteroom.operators.validation import sound_deliveries
 from anteroom.sources.dictionary import Topic
 from anteroom.sources.scratch import materialize
@@ -28,11 +28,8 @@ def topic_counts(feed: DataFrame, topics: Sequence[Topic], location: str) -> Dat
 
     Text is tagged before the shuffle, so the state holds a few short values per filing.
     """
-    tags = F.transform(
-        "lobbying_activities",
-        lambda activity: topic_keys(topics, activity["description"], activity["general_issue_code"]),
-    )
-    copy = F.struct("filing_year", "income", F.flatten(tags).alias("tags"))
+    tags = F.flatten(nested_topics(F.col("lobbying_activities"), topics))
+    copy = F.struct("filing_year", "income", tags.alias("tags"))
     last_copies = (
         sound_deliveries(feed)
         .select("filing_uuid", "arrival", copy.alias("copy"))
