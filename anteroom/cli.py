@@ -17,6 +17,7 @@ from anteroom.operators.backfill import FIRST_YEAR, LAST_YEAR
 from anteroom.session import build_session
 from anteroom.sources import pages
 from anteroom.sources.dictionary import read_topics
+from anteroom.sources.publication import Publication
 from anteroom.sources.store import Store
 from anteroom.sources.tables import stream_parquet
 from anteroom.streaming.ingest import merge_feed
@@ -96,8 +97,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the store's files that only earlier versions use."""
-    for path in _store(spark, args).superseded_files():
+    """List the store files and releases that only earlier versions use."""
+    releases = Publication(spark, args.destination).superseded_folders()
+    for path in _store(spark, args).superseded_files() + releases:
         print(path)
 
 
@@ -119,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
         for location in locations:
             options.add_argument(f"--{location}", required=True, help=LOCATIONS[location])
         if "store" in locations:
-            options.add_argument("--seed", help="plain folder of tables that a new store starts from")
+            options.add_argument("--seed", help="folder of tables that a new store starts from")
         return options.add_argument
 
     option = command("backfill", _backfill, "store", "pages")
@@ -145,5 +147,5 @@ def _parser() -> argparse.ArgumentParser:
     option("--rows", type=int, default=50, help="number of rows to show")
     option("--save", help="new folder for the whole result, as Parquet")
 
-    command("superseded", _superseded, "store")
+    command("superseded", _superseded, "store", "destination")
     return parser

@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from anteroom.operators.change import Change
 from anteroom.operators.pages import judge_pages
 from anteroom.sources.scratch import materialize
-from anteroom.sources.store import Change, Store
+from anteroom.sources.store import Store
 
 log = logging.getLogger(__name__)
 

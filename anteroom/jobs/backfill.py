@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.operators import backfill, pages
+from anteroom.operators.change import Change
 from anteroom.operators.coverage import Coverage
 from anteroom.operators.merge import batch_changes
 from anteroom.sources.scratch import materialize
-from anteroom.sources.store import Change, Store
+from anteroom.sources.store import Store
 
 log = logging.getLogger(__name__)
 

@@ -2,21 +2,17 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
-from functools import partial
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anteroom import schemas
 from anteroom.operators.coverage import Coverage
 from anteroom.operators.datasets import activities_wide, filings_wide
 from anteroom.operators.parties import org_first_seen
 from anteroom.operators.tagging import tag_topics
-from anteroom.session import run_together
 from anteroom.sources.dictionary import Topic, topic_table
-from anteroom.sources.publication import Publication, file_name
-from anteroom.sources.scratch import materialize
+from anteroom.sources.publication import Publication
 from anteroom.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -30,53 +26,36 @@ def publish(
     Both are rebuilt in full, since a dictionary edit or a renamed client changes old rows. The
     manifest is written last and takes its version from ``now``, by default the current time.
     """
-    spark = store.spark
     store.commit(
         {
-            "topic_dictionary": topic_table(spark, topics),
+            "topic_dictionary": topic_table(store.spark, topics),
             "activity_topics": tag_topics(store["lobbying_activities"], topics),
             "org_first_seen": org_first_seen(store["filings"], store["lobby_clients"]),
         }
     )
     datasets = {
         "filings": filings_wide(store, store["org_first_seen"]),
-        # Matching again as the text is read costs less than shuffling it to meet the stored tags.
+        # Matching again as the text is read avoids shuffling it to meet the stored tags.
         "activities": activities_wide(store, topics),
         "org_first_seen": store["org_first_seen"],
     }
-    publication = Publication(spark, destination)
-    run_together(spark, [partial(publication.write, *dataset) for dataset in datasets.items()])
-    manifest = describe(publication, Coverage.read(store["ingest_state"]), now or datetime.now(UTC))
-    publication.write_manifest(manifest)
+    coverage = Coverage.read(store["ingest_state"])
+    publication = Publication(store.spark, destination)
+    manifest = publication.replace(
+        datasets,
+        now,
+        years_covered=coverage.done_years,
+        first_time_reliable=coverage.first_time_reliable,
+    )
     log.info("Published version %d with rows %s", manifest["version"], manifest["row_counts"])
     return publication
 
 
-def describe(publication: Publication, coverage: Coverage, now: datetime) -> dict:
-    """The manifest, with counts and times taken from the datasets as they were written."""
-    written = {name: publication.read(name) for name in schemas.DATASETS}
-    span = written["filings"].agg(
-        F.min("dt_posted").cast("string").alias("min_dt_posted"),
-        F.max("dt_posted").cast("string").alias("max_dt_posted"),
-    )
-    actions = [span.first, *(rows.count for rows in written.values())]
-    date_range, *counts = run_together(publication.spark, actions)
-    return {
-        "version": int(now.timestamp()),
-        "built_at": f"{now.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}",
-        "files": {name: file_name(name) for name in written},
-        "row_counts": dict(zip(written, counts, strict=True)),
-        "date_range": date_range.asDict(),
-        "years_covered": list(coverage.done_years),
-        "first_time_reliable": coverage.first_time_reliable,
-    }
-
-
 def republish(
     store: Store, topics: Sequence[Topic], destination: str, now: datetime | None = None
 ) -> DataFrame:
     """Publish again with an edited dictionary, and return the activities whose topics change."""
-    before = materialize(_tagged(Publication(store.spark, destination), "topics_before"))
+    before = _tagged(Publication(store.spark, destination), "topics_before")
     after = _tagged(publish(store, topics, destination, now), "topics_after")
     sides = {name: F.coalesce(name, F.array()) for name in ("topics_before", "topics_after")}
     both = before.join(after, "activity_id", "full").withColumns(sides)

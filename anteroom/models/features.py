@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.functions.text import words
+from anteroom.operators.joins import with_filing
 
 # Hashing words into this many features fixes the size of a model whatever the vocabulary.
 HASHED_FEATURES = 2**15
@@ -13,7 +14,7 @@ HASHED_FEATURES = 2**15
 def described_activities(activities: DataFrame, filings: DataFrame) -> DataFrame:
     """The activities that have text and a stored filing, with its ``filing_year``."""
     years = filings.select("filing_uuid", "filing_year")
-    return activities.where(F.isnotnull("description")).join(years, "filing_uuid")
+    return with_filing(activities.where(F.isnotnull("description")), years, counted=activities)
 
 
 def filed_by(last_year: int) -> Column:

@@ -31,10 +31,12 @@ def with_themes(
     """
     spark = described.sparkSession
     ids = ["activity_id", "filing_uuid", "filing_year"]
-    rows = materialize(described.select(*ids, F.array_distinct(words("description")).alias("words")))
+    distinct_words = F.array_distinct(words("description")).alias("words")
+    rows = materialize(described.select(*ids, distinct_words))
     vocabulary = _telling_words(rows, max_word_share)
     if not vocabulary:
-        return rows.select(*ids).unionByName(literal_table(spark, _THEMES), allowMissingColumns=True)
+        no_themes = literal_table(spark, _THEMES)
+        return rows.select(*ids).unionByName(no_themes, allowMissingColumns=True)
 
     counting = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     vectors = materialize(counting.transform(rows).drop("words"))

@@ -55,7 +55,7 @@ class Coverage:
 
 
 def year_span(filings: DataFrame, coverage: Coverage) -> DataFrame:
-    """Every ``filing_year`` from the first to the last that is done or filed, and if ``covered``."""
+    """Each ``filing_year`` from the first to the last done or filed one, and if ``covered``."""
     first = F.least(F.min("filing_year"), F.lit(min(coverage.done_years, default=None)))
     last = F.greatest(F.max("filing_year"), F.lit(max(coverage.done_years, default=None)))
     years = filings.agg(F.sequence(first, last).alias("years"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom import schemas
+from anteroom.operators.joins import with_activity, with_filing
 from anteroom.operators.parties import with_first_time_flag, with_parties
 from anteroom.operators.tagging import with_topics
 from anteroom.sources.dictionary import Topic
@@ -13,9 +14,12 @@ from anteroom.sources.tables import Tables
 
 
 def filing_lists(activities: DataFrame, entities: DataFrame) -> DataFrame:
-    """The sorted distinct ``issue_codes`` and ``government_entities`` of each filing's activities."""
-    named = activities.join(entities.where(F.isnotnull("entity_name")), "activity_id", "left")
-    return named.groupBy("filing_uuid").agg(
+    """Sorted distinct ``issue_codes`` and ``government_entities`` per filing with activities."""
+    names = with_activity(entities, activities, spread_by="entity_name")
+    values = activities.select("filing_uuid", "general_issue_code").unionByName(
+        names.select("filing_uuid", "entity_name"), allowMissingColumns=True
+    )
+    return values.groupBy("filing_uuid").agg(
         F.sort_array(F.collect_set("general_issue_code")).alias("issue_codes"),
         F.sort_array(F.collect_set("entity_name")).alias("government_entities"),
     )
@@ -32,7 +36,8 @@ def filings_wide(tables: Tables, first_seen: DataFrame) -> DataFrame:
     flagged = with_first_time_flag(
         tables["filings"], tables["registrants"], tables["lobby_clients"], first_seen
     )
-    wide = with_lists(flagged, tables["lobbying_activities"], tables["activity_government_entities"])
+    entities = tables["activity_government_entities"]
+    wide = with_lists(flagged, tables["lobbying_activities"], entities)
     return wide.select(*schemas.DATASETS["filings"].names)
 
 
@@ -42,5 +47,5 @@ def activities_wide(tables: Tables, topics: Sequence[Topic]) -> DataFrame:
     It carries no amounts, which belong to the filing and would be counted once per activity.
     """
     filings = with_parties(tables["filings"], tables["registrants"], tables["lobby_clients"])
-    wide = with_topics(tables["lobbying_activities"], topics).join(filings, "filing_uuid")
+    wide = with_filing(with_topics(tables["lobbying_activities"], topics), filings)
     return wide.select(*schemas.DATASETS["activities"].names)

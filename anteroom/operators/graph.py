@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anteroom.operators.joins import SALT, hot_keys, lookup, with_every_salt, with_salt
+from anteroom.operators.joins import SALT, hot_buckets, lookup, with_every_salt, with_salt
 from anteroom.sources.scratch import materialize
 from anteroom.sources.sizes import fits_broadcast
 
@@ -35,7 +35,7 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total"))
     )
     even_share = 1 / max(nodes.count(), 1)
-    hot = None if fits_broadcast(edges) else materialize(hot_keys(edges, "node"))
+    hot = None if fits_broadcast(edges) else materialize(hot_buckets(edges, "node"))
     salted_edges = None if hot is None else with_salt(edges, hot, "node", "other")
 
     # Every link runs both ways, so the links into a node also give its degree and total weight.

@@ -1,67 +1,96 @@
-"""Many-to-one joins that stay balanced when one firm or client has a large share of the rows."""
+"""Many-to-one joins that stay balanced when one key has a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anteroom.sources.sizes import fits_broadcast
 
-ROWS_PER_SLICE = 10_000
-MAX_HOT_KEYS = 10_000
 SALT = "_salt"
 
+# A join is cut into this many slices per shuffle partition, so that uneven slices even out.
+SLICES_PER_PARTITION = 4
+MAX_SLICES = 8192
+
+# Keys are counted in hash buckets. With this many per slice, at most one part in this many of the
+# dimension is added by copying, and the table of buckets has at most 131,072 rows.
+BUCKETS_PER_SLICE = 16
+
 
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     key: str,
     *,
-    spread_by: str,
+    spread_by: str | Sequence[str],
     how: str = "left",
     counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Join facts to a dimension that has at most one row per ``key``.
+    """Join facts to a dimension that has one row, or very few, per ``key``.
 
     A dimension known to be small is broadcast. Otherwise the facts of each frequent key, null
-    included, are spread over several tasks by their ``spread_by`` column, and only the dimension
-    rows of those keys are copied. Keys are counted in the facts, or in ``counted`` where a table
-    with the same keys is cheaper to scan.
+    included, are spread over several tasks by their ``spread_by`` columns, and the dimension rows
+    of those keys are copied to each. Keys are counted in the facts, or in ``counted`` where a
+    table with the same keys is cheaper to scan.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    hot = hot_keys(facts if counted is None else counted, key)
+    hot = hot_buckets(facts if counted is None else counted, key)
     salted = with_salt(facts, hot, key, spread_by)
     return salted.join(with_every_salt(dimension, hot, key), [key, SALT], how).drop(SALT)
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The most frequent keys, each with the number of slices to cut its rows into.
+def with_filing(
+    activities: DataFrame, filings: DataFrame, counted: DataFrame | None = None
+) -> DataFrame:
+    """The activities whose filing is among ``filings``, with that filing's columns."""
+    return lookup(
+        activities, filings, "filing_uuid", spread_by="activity_id", how="inner", counted=counted
+    )
+
+
+def with_activity(links: DataFrame, activities: DataFrame, *, spread_by: str) -> DataFrame:
+    """The entity or lobbyist rows whose activity is among ``activities``, with its columns."""
+    return lookup(links, activities, "activity_id", spread_by=spread_by, how="inner")
+
 
-    There are at most ``MAX_HOT_KEYS``, so they can be broadcast, and any other key has less than
-    one part in ``MAX_HOT_KEYS`` of the rows and joins unsliced.
+def hot_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """The hash buckets of ``key`` that fill more than one slice, with their number of slices.
+
+    Counting buckets instead of keys reads one column, shuffles next to nothing, and gives a table
+    that is small enough to broadcast whatever the data.
     """
-    most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(most_slices))
-    return (
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > ROWS_PER_SLICE)
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_HOT_KEYS)
-        .select(F.col(key).alias("_hot_key"), slices.alias("_slices"))
-    )
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    counts = rows.groupBy(_bucket(rows, key).alias("_bucket")).count()
+    sliced = counts.select("_bucket", F.ceil(share * _slice_count(rows)).alias("_slices"))
+    return sliced.where(F.col("_slices") > 1)
 
 
-def with_salt(facts: DataFrame, hot: DataFrame, key: str, spread_by: str) -> DataFrame:
+def with_salt(
+    facts: DataFrame, hot: DataFrame, key: str, spread_by: str | Sequence[str]
+) -> DataFrame:
     """Assign each row one slice of its key. A hash decides, so a retried task decides alike."""
-    salt = F.pmod(F.xxhash64(spread_by), F.coalesce("_slices", F.lit(1)))
-    return _with_slices(facts, hot, key).withColumn(SALT, salt).drop("_slices")
+    columns = [spread_by] if isinstance(spread_by, str) else spread_by
+    salt = F.pmod(F.xxhash64(*columns), F.col("_slices"))
+    return _with_slices(facts, hot, key).withColumn(SALT, F.zeroifnull(salt)).drop("_slices")
 
 
 def with_every_salt(dimension: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     """Copy each row to every slice of its key."""
-    salts = F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1)
+    salts = F.sequence(F.lit(0), F.zeroifnull(F.col("_slices") - 1))
     return _with_slices(dimension, hot, key).withColumn(SALT, F.explode(salts)).drop("_slices")
 
 
 def _with_slices(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
-    return rows.join(F.broadcast(hot), F.equal_null(key, "_hot_key"), "left").drop("_hot_key")
+    bucketed = rows.withColumn("_bucket", _bucket(rows, key))
+    return bucketed.join(F.broadcast(hot), "_bucket", "left").drop("_bucket")
+
+
+def _bucket(rows: DataFrame, key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_slice_count(rows) * BUCKETS_PER_SLICE))
+
+
+def _slice_count(rows: DataFrame) -> int:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions * SLICES_PER_PARTITION, MAX_SLICES)

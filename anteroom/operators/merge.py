@@ -7,14 +7,16 @@ A batch normally counts as newer than all that is stored. Batches of a stream ca
 other, so with ``any_order`` a row keeps its ``arrival`` and gives way only to a later one.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom import schemas
 from anteroom.operators import extraction
+from anteroom.operators.change import Change
 from anteroom.operators.ordering import latest_per_key
 from anteroom.sources.scratch import materialize
-from anteroom.sources.store import Change
 from anteroom.sources.tables import Tables, with_name_key
 
 
@@ -101,26 +103,21 @@ def activity_changes(stored: Tables, documents: DataFrame, copies: DataFrame) ->
         "activity_lobbyists": extraction.extract_activity_lobbyists(chosen),
     }
     purges = purge_changes(stored, copies.select("filing_uuid"))
-    return {name: Change(purge.keys, added.get(name)) for name, purge in purges.items()}
+    return {name: replace(purge, rows=added.get(name)) for name, purge in purges.items()}
 
 
 def purge_changes(stored: Tables, filing_uuids: DataFrame) -> dict[str, Change]:
     """Remove the activities of the given filings with their entity, lobbyist and tag rows."""
-    stale = stale_activities(stored["lobbying_activities"], filing_uuids)
-    by_activity = Change(materialize(stale.select("activity_id")))
+    activities = Change(filing_uuids, spread_by=["activity_id"])
+    stale = materialize(activities.removed(stored["lobbying_activities"]).select("activity_id"))
     return {
-        "lobbying_activities": Change(filing_uuids),
-        "activity_government_entities": by_activity,
-        "activity_lobbyists": by_activity,
-        "activity_topics": by_activity,
+        "lobbying_activities": activities,
+        "activity_government_entities": Change(stale, spread_by=["entity_id", "entity_name"]),
+        "activity_lobbyists": Change(stale, spread_by=["lobbyist_id"]),
+        "activity_topics": Change(stale),
     }
 
 
-def stale_activities(activities: DataFrame, filing_uuids: DataFrame) -> DataFrame:
-    """The stored activities of filings that have been delivered again."""
-    return activities.join(filing_uuids, "filing_uuid", "left_semi")
-
-
 def _party_change(
     stored: Tables, table: str, key: str, mentions: DataFrame, any_order: bool
 ) -> Change:

@@ -55,7 +55,8 @@ def _with_preceding(
     task and is broadcast. The ranges are written down because their bounds come from a sample.
     """
     preceding = (Window.unboundedPreceding, -1)
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    cut = rows.repartitionByRange(*order)
+    ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
     across = Window.orderBy("_range").rowsBetween(*preceding)
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(*preceding)
     carried = (

@@ -31,7 +31,7 @@ def filings_of(filings: DataFrame, parties: DataFrame, key: str, name: str) -> D
 def with_parties(filings: DataFrame, registrants: DataFrame, clients: DataFrame) -> DataFrame:
     """Add ``registrant_name`` and the client's columns as ``client_*``, null without a match."""
     firms = registrants.select("registrant_id", F.col("name").alias("registrant_name"))
-    prefixed = {name: f"client_{name}" for name in clients.columns if not name.startswith("client_")}
+    prefixed = {name: "client_" + name.removeprefix("client_") for name in clients.columns}
     named = lookup(filings, firms, "registrant_id", spread_by="filing_uuid")
     return lookup(
         named,
@@ -65,7 +65,7 @@ def org_first_seen(filings: DataFrame, clients: DataFrame) -> DataFrame:
 def with_first_time_flag(
     filings: DataFrame, registrants: DataFrame, clients: DataFrame, first_seen: DataFrame
 ) -> DataFrame:
-    """``with_parties``, and ``is_first_time_org`` for all filings of an organization's first day."""
+    """``with_parties``, and ``is_first_time_org`` for filings of an organization's first day."""
     debuts = first_seen.select("name_norm", "first_date")
     dated_clients = lookup(clients, debuts, "name_norm", spread_by="client_id")
     on_first_day = F.to_date("dt_posted") == F.col("client_first_date")

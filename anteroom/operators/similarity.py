@@ -1,4 +1,4 @@
-"""Find all pairs of texts at most two edits apart, without comparing every text with every other."""
+"""Find the texts that are at most two edits apart, without comparing each with every other."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

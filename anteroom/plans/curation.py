@@ -50,12 +50,14 @@ def score_missed_mentions(
 ) -> DataFrame:
     """How much each newer activity reads like a topic, whether or not it holds a keyword."""
     inputs = Inputs(spark, data_dir)
-    return missed_mentions.score_mentions(_described(inputs), inputs.topic(topic), last_training_year)
+    described = _described(inputs)
+    return missed_mentions.score_mentions(described, inputs.topic(topic), last_training_year)
 
 
 def discover_themes(spark: SparkSession, data_dir: str, theme_count: int = 24) -> DataFrame:
     """Themes found in activity text, with their leading words and yearly volume."""
-    return themes.yearly_volume(themes.with_themes(_described(Inputs(spark, data_dir)), theme_count))
+    described = _described(Inputs(spark, data_dir))
+    return themes.yearly_volume(themes.with_themes(described, theme_count))
 
 
 def _described(inputs: Inputs) -> DataFrame:

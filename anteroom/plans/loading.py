@@ -9,12 +9,13 @@ from anteroom.jobs.backfill import run_backfill, store_pages
 from anteroom.jobs.load import load_feed
 from anteroom.operators import merge
 from anteroom.operators.backfill import chosen_years
+from anteroom.operators.change import Change
 from anteroom.operators.coverage import Coverage
 from anteroom.operators.tagging import tag_topics
 from anteroom.plans.inputs import Inputs
 from anteroom.reports import health
 from anteroom.sources.scratch import materialize
-from anteroom.sources.store import Change, Store
+from anteroom.sources.store import Store
 
 
 def backfill_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -108,7 +109,8 @@ def replace_activity_trees(
     """Swap the activities of every delivered filing, and list the activities stored afterwards."""
     inputs = Inputs(spark, data_dir, output)
     store, documents = inputs.open_store(), inputs.documents
-    store.commit(merge.activity_changes(store, documents, materialize(merge.last_copies(documents))))
+    copies = materialize(merge.last_copies(documents))
+    store.commit(merge.activity_changes(store, documents, copies))
     return health.with_link_counts(store["lobbying_activities"], store)
 
 
@@ -121,8 +123,9 @@ def purge_stale_activities(
     store.commit({"activity_topics": tag_topics(store["lobbying_activities"], inputs.topics)})
     before = inputs.open_store()
     delivered = materialize(inputs.documents.select("filing_uuid").distinct())
-    store.commit(merge.purge_changes(store, delivered))
-    stale = merge.stale_activities(before["lobbying_activities"], delivered)
+    purges = merge.purge_changes(store, delivered)
+    store.commit(purges)
+    stale = purges["lobbying_activities"].removed(before["lobbying_activities"])
     ids = stale.select("activity_id", "filing_uuid")
     return health.with_link_counts(ids, before, tag_rows="activity_topics")
 

@@ -34,7 +34,8 @@ def publish_filings(spark: SparkSession, data_dir: str, output: str | None = Non
     """Publish one wide row per filing."""
     inputs = Inputs(spark, data_dir, output)
     first_seen = parties.org_first_seen(inputs["filings"], inputs["lobby_clients"])
-    return _published(inputs.publication, "filings", datasets.filings_wide(inputs.tables, first_seen))
+    wide = datasets.filings_wide(inputs.tables, first_seen)
+    return _published(inputs.publication, "filings", wide)
 
 
 def publish_activities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -89,5 +90,5 @@ def rebuild_from_scratch(
 
 
 def _published(publication: Publication, dataset: str, rows: DataFrame) -> DataFrame:
-    publication.write(dataset, rows)
+    publication.replace({dataset: rows})
     return publication.read(dataset)

@@ -24,10 +24,8 @@ def search_text(
     """The activities that hold each whole word or exact phrase."""
     inputs = Inputs(spark, data_dir)
     searches = {wanted: term(wanted) for wanted in terms}
-    found = search.run_searches(inputs["lobbying_activities"], searches, "term")
-    return found.join(inputs["filings"], "filing_uuid").select(
-        "term", "activity_id", "filing_uuid", "dt_posted", "description"
-    )
+    found = search.run_searches(inputs["lobbying_activities"], inputs["filings"], searches, "term")
+    return found.select("term", "activity_id", "filing_uuid", "dt_posted", "description")
 
 
 def search_code(spark: SparkSession, data_dir: str, issue_code: str = "xcm") -> DataFrame:
@@ -57,10 +55,9 @@ def search_boolean(
         ]
     inputs = Inputs(spark, data_dir)
     numbered = dict(enumerate(searches, start=1))
-    found = search.run_searches(inputs["lobbying_activities"], numbered, "search_no", "int")
-    return found.join(inputs["filings"], "filing_uuid").select(
-        "search_no", "activity_id", "filing_uuid", "general_issue_code"
-    )
+    activities, filings = inputs["lobbying_activities"], inputs["filings"]
+    found = search.run_searches(activities, filings, numbered, "search_no", "int")
+    return found.select("search_no", "activity_id", "filing_uuid", "general_issue_code")
 
 
 def search_trend(spark: SparkSession, data_dir: str, wanted: Column | None = None) -> DataFrame:

@@ -50,7 +50,9 @@ def stream_org_debuts(spark: SparkSession, data_dir: str, output: str | None = N
     return monitors.org_debuts(inputs.stream("filing_feed"), known, f"{inputs.output}/debuts")
 
 
-def stream_search_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_search_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """One alert per filing that matches an example of a saved search."""
 
     def saved_search(activity: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from anteroom.operators.datasets import activities_wide
 from anteroom.operators.parties import filings_of, org_first_seen
 from anteroom.plans.inputs import Inputs
-from anteroom.reports import lobbyists, topics
+from anteroom.reports import topics
 
 
 def topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +83,7 @@ def topic_former_officials(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each topic is lobbied by people who once held a government post."""
     inputs = Inputs(spark, data_dir)
     named = inputs["activity_lobbyists"]
-    officials = lobbyists.former_officials(named)
-    return topics.former_officials(inputs.tagged, inputs["filings"], inputs.topics, named, officials)
+    return topics.former_officials(inputs.tagged, inputs["filings"], inputs.topics, named)
 
 
 def approx_topic_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from anteroom.functions.names import name_key
 from anteroom.operators.counting import count_as
 from anteroom.operators.coverage import Coverage
 from anteroom.operators.datasets import filing_lists, with_lists
-from anteroom.operators.joins import lookup
+from anteroom.operators.joins import lookup, with_filing
 from anteroom.operators.ordering import page
 from anteroom.operators.parties import (
     filings_of,
@@ -72,7 +72,7 @@ def approaches(tables: Tables, registrant: str, entity: str) -> DataFrame:
     The firm's filings are chosen first, so that lists are built for those alone.
     """
     filings = filings_of(tables["filings"], tables["registrants"], "registrant_id", registrant)
-    activities = tables["lobbying_activities"].join(filings, "filing_uuid", "left_semi")
+    activities = with_filing(tables["lobbying_activities"], filings.select("filing_uuid"))
     named = with_parties(filings, tables["registrants"], tables["lobby_clients"])
     listed = with_lists(named, activities, tables["activity_government_entities"])
     return FilingFilter(entity=entity).apply(listed)
@@ -106,8 +106,8 @@ def facets(tables: Tables) -> DataFrame:
     of_activities = (
         filing_lists(tables["lobbying_activities"], tables["activity_government_entities"])
         .join(filings, "filing_uuid")
-        .select(F.col("issue_codes").alias("issue_code"), F.col("government_entities").alias("entity"))
-        .unpivot([], None, "facet", "values")
+        .withColumnsRenamed({"issue_codes": "issue_code", "government_entities": "entity"})
+        .unpivot([], ["issue_code", "entity"], "facet", "values")
         .select("facet", F.explode("values").alias("facet_value"))
     )
     values = of_header.where(F.isnotnull("facet_value")).unionByName(of_activities)

@@ -39,7 +39,7 @@ def tag_counts(tags: DataFrame, topics: Sequence[Topic]) -> DataFrame:
 
 
 def keyword_hits(activities: DataFrame, topics: Sequence[Topic]) -> DataFrame:
-    """Per keyword: the activities that hold it, that it tags, and that only it tags in its topic."""
+    """Per keyword of a topic: the activities that hold it, that it tags, and that only it tags."""
     text, upper_text, code = F.col("description"), F.col(UPPER_TEXT), F.col("general_issue_code")
     listed, in_text, tagging = [], {}, {}
     for topic in topics:
@@ -116,7 +116,9 @@ def keyword_suggestions(
     return ranked.select("topic_key", "rank", "word", "tagged", "activities", "share")
 
 
-def untagged_phrases(tagged: DataFrame, min_share: float = 0.0045, min_length: int = 4) -> DataFrame:
+def untagged_phrases(
+    tagged: DataFrame, min_share: float = 0.0045, min_length: int = 4
+) -> DataFrame:
     """The two-word phrases found in at least ``min_share`` of the descriptions without a topic."""
 
     def phrase(first: Column, second: Column) -> Column:

@@ -16,20 +16,19 @@ from anteroom.operators.ordering import with_preceding_max
 from anteroom.operators.parties import with_parties
 from anteroom.sources.tables import Tables, literal_table
 
+_ENTITIES, _MENTIONS = "activity_government_entities", "activity_lobbyists"
+
 # Each check's table and column, and the table that the column refers to.
-REFERENCES = {
+FOREIGN_KEYS = {
     "unknown_registrant": ("filings", "registrant_id", "registrants"),
     "unknown_client": ("filings", "client_id", "lobby_clients"),
     "activity_without_filing": ("lobbying_activities", "filing_uuid", "filings"),
-    "entity_without_activity": ("activity_government_entities", "activity_id", "lobbying_activities"),
-    "mention_without_activity": ("activity_lobbyists", "activity_id", "lobbying_activities"),
-    "unknown_lobbyist": ("activity_lobbyists", "lobbyist_id", "lobbyists"),
-}
-REPEATS = {
-    "repeated_entity": "activity_government_entities",
-    "repeated_mention": "activity_lobbyists",
+    "entity_without_activity": (_ENTITIES, "activity_id", "lobbying_activities"),
+    "mention_without_activity": (_MENTIONS, "activity_id", "lobbying_activities"),
+    "unknown_lobbyist": (_MENTIONS, "lobbyist_id", "lobbyists"),
 }
-LINK_TABLES = {"entity_rows": "activity_government_entities", "lobbyist_rows": "activity_lobbyists"}
+REPEATS = {"repeated_entity": _ENTITIES, "repeated_mention": _MENTIONS}
+LINK_TABLES = {"entity_rows": _ENTITIES, "lobbyist_rows": _MENTIONS}
 
 CANDIDATE_OVERLAPS = (0, 1, 3, 7, 14, 30, 90)
 
@@ -38,7 +37,7 @@ def audit(tables: Tables) -> DataFrame:
     """Count broken references and repeated rows. Rows are counted by key before any join."""
     rows = F.col("count")
     failures = {}
-    for check, (table, key, parent) in REFERENCES.items():
+    for check, (table, key, parent) in FOREIGN_KEYS.items():
         known = tables[parent].select(key).distinct().withColumn("known", F.lit(True))
         groups = tables[table].groupBy(key).count().join(known, key, "left")
         failures[check] = groups, F.when(F.isnotnull(key) & F.isnull("known"), rows)
@@ -65,7 +64,10 @@ def table_growth(before: Tables, after: Tables) -> DataFrame:
     counts = (
         reduce(DataFrame.unionByName, marks)
         .groupBy("table_name")
-        .agg(F.count_if(~F.col("after")).alias("rows_before"), F.count_if("after").alias("rows_after"))
+        .agg(
+            F.count_if(~F.col("after")).alias("rows_before"),
+            F.count_if("after").alias("rows_after"),
+        )
     )
     names = [(name,) for name in schemas.FILING_TABLES]
     listed = literal_table(counts.sparkSession, schemas.struct(table_name=schemas.TEXT), names)
@@ -132,11 +134,10 @@ def refresh_outcomes(documents: DataFrame, filings: DataFrame, since: datetime |
         F.count_if(F.col("dt_posted") >= wall_clock(since)).alias("due_deliveries"),
     )
     due, stored = F.col("due_deliveries") > 0, F.isnotnull("stored")
-    outcome = (
-        F.when(due & stored, "replaced").when(due, "inserted").when(stored, "kept").otherwise("missed")
-    )
+    outcome = F.when(due & stored, "replaced").when(due, "inserted").when(stored, "kept")
     known = filings.select("filing_uuid", F.lit(True).alias("stored"))
-    return delivered.join(known, "filing_uuid", "left").withColumn("outcome", outcome).drop("stored")
+    matched = delivered.join(known, "filing_uuid", "left")
+    return matched.select(*delivered.columns, outcome.otherwise("missed").alias("outcome"))
 
 
 def overlap_sizing(

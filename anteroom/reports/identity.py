@@ -75,9 +75,8 @@ def clusters(clients: DataFrame, documents: DataFrame) -> DataFrame:
     """
     borne = materialize(_keys_borne(clients, documents))
     keys = borne.where(F.col("name_norm") != "").groupBy("name_norm")
-    anchored = lookup(
-        borne, keys.agg(F.min("client_id").alias("anchor")), "name_norm", spread_by="client_id"
-    )
+    anchors = keys.agg(F.min("client_id").alias("anchor"))
+    anchored = lookup(borne, anchors, "name_norm", spread_by="client_id")
     members = materialize(
         anchored.groupBy("client_id").agg(
             F.coalesce(F.min("anchor"), "client_id").alias("node"),
@@ -85,8 +84,9 @@ def clusters(clients: DataFrame, documents: DataFrame) -> DataFrame:
             (F.min("anchor") < F.max("anchor")).alias("renamed"),
         )
     )
-    renames = lookup(anchored, members.where("renamed"), "client_id", spread_by="name_norm", how="inner", counted=borne)
-    components = connected_components(renames.select(F.col("anchor").alias("a"), F.col("node").alias("b")))
+    renamed = members.where("renamed")
+    links = lookup(anchored, renamed, "client_id", spread_by="anchor", how="inner", counted=borne)
+    components = connected_components(links.select("anchor", "node").toDF("a", "b"))
     placed = lookup(members, components, "node", spread_by="client_id").withColumn(
         "cluster_id", F.coalesce("component", "node")
     )
@@ -98,7 +98,7 @@ def clusters(clients: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def similar_names(clients: DataFrame, min_length: int = 8) -> DataFrame:
-    """The name keys that a typo or two apart, each with its number of client ids."""
+    """The name keys that are a typo or two apart, each with its number of client ids."""
     counted = clients.groupBy(F.col("name_norm").alias("text")).agg(count_as("clients"))
     keys = materialize(counted).where(F.length("text") >= min_length)
     pairs = near_pairs(keys).withColumnsRenamed({"a": "name_a", "b": "name_b"})

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anteroom.operators.counting import count_as
+from anteroom.operators.joins import lookup, with_activity
 from anteroom.sources.tables import Tables
 
 # What filers enter, in any case, for a person who never held a government post.
@@ -69,13 +70,16 @@ def moves(tables: Tables) -> DataFrame:
 def _filings_naming(tables: Tables) -> DataFrame:
     """One row per lobbyist and filing, with their ``activities`` on it and first real post."""
     post = F.when(held_office(), F.col("covered_position"))
-    return (
-        tables["activity_lobbyists"]
-        .join(tables["lobbying_activities"], "activity_id")
+    activities = tables["lobbying_activities"]
+    naming = (
+        with_activity(tables["activity_lobbyists"], activities, spread_by="lobbyist_id")
         .groupBy("lobbyist_id", "filing_uuid")
         .agg(
             F.count_distinct("activity_id").alias("activities"),
             F.min(post).alias("covered_position"),
         )
-        .join(tables["filings"], "filing_uuid")
+    )
+    filings = tables["filings"]
+    return lookup(
+        naming, filings, "filing_uuid", spread_by="lobbyist_id", how="inner", counted=activities
     )

@@ -1,4 +1,4 @@
-"""Organizations across all of their client ids. ``org_filings`` are filings with a ``name_norm``."""
+"""Organizations across their client ids. ``org_filings`` are filings with a ``name_norm``."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,10 +36,11 @@ def debut_cohorts(org_filings: DataFrame) -> DataFrame:
         .select("name_norm", F.year("dt_posted").alias("posted_year"))
         .distinct()
     )
+    debut_year = F.min("posted_year").over(Window.partitionBy("name_norm"))
     # Every member of a cohort posts in its debut year, so no other year has more.
     cohort_size = F.max("organizations").over(Window.partitionBy("debut_year"))
     return (
-        active_years.withColumn("debut_year", F.min("posted_year").over(Window.partitionBy("name_norm")))
+        active_years.withColumn("debut_year", debut_year)
         .groupBy("debut_year", "posted_year")
         .agg(count_as("organizations"))
         .withColumn("share", F.col("organizations") / cohort_size)

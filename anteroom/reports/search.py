@@ -6,15 +6,24 @@ from pyspark.sql import Column, DataFrame
 
 from anteroom.functions.text import labels_where
 from anteroom.operators.coverage import Coverage, year_span
+from anteroom.operators.joins import with_filing
 from anteroom.operators.tagging import one_per_label
 from anteroom.reports import mentions
 
 
 def run_searches(
-    activities: DataFrame, searches: Mapping[object, Column], name: str, kind: str = "string"
+    activities: DataFrame,
+    filings: DataFrame,
+    searches: Mapping[object, Column],
+    name: str,
+    kind: str = "string",
 ) -> DataFrame:
-    """One row per search and matching activity, with the search's label as ``name``, in one scan."""
-    return one_per_label(activities, labels_where(searches, kind), name)
+    """Run labelled searches in one scan: one row per search and matching activity of a filing.
+
+    The search's label, of type ``kind``, is in the column ``name``.
+    """
+    matches = one_per_label(activities, labels_where(searches, kind), name)
+    return with_filing(matches, filings, counted=activities)
 
 
 def trend(

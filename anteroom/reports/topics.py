@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from anteroom.functions.values import sum_amounts
 from anteroom.operators.counting import count_as, for_each, with_counts
 from anteroom.operators.coverage import Coverage, year_span
-from anteroom.operators.joins import lookup
+from anteroom.operators.joins import lookup, with_activity, with_filing
 from anteroom.operators.ordering import page
 from anteroom.operators.tagging import by_topic, where_topics
-from anteroom.reports import mentions
+from anteroom.reports import lobbyists, mentions
 from anteroom.reports.mentions import VOLUME, topic_mentions
 from anteroom.schemas import QUARTERS
 from anteroom.sources.dictionary import Topic, topic_table
@@ -129,8 +129,7 @@ def government_entities(tagged: DataFrame, filings: DataFrame, entities: DataFra
     totals = tags.groupBy("topic_key").agg(count_as("total"))
     keys = ["topic_key", "entity_name"]
     return (
-        entities.where(F.isnotnull("entity_name"))
-        .join(tags, "activity_id")
+        with_activity(entities.where(F.isnotnull("entity_name")), tags, spread_by="entity_name")
         .select(*keys, "activity_id", "filing_uuid")
         .distinct()
         .groupBy(*keys)
@@ -205,28 +204,25 @@ def reach(tagged: DataFrame, org_filings: DataFrame) -> DataFrame:
 
 
 def former_officials(
-    tagged: DataFrame,
-    filings: DataFrame,
-    topics: Sequence[Topic],
-    activity_lobbyists: DataFrame,
-    officials: DataFrame,
+    tagged: DataFrame, filings: DataFrame, topics: Sequence[Topic], activity_lobbyists: DataFrame
 ) -> DataFrame:
-    """Each topic's lobbyists, how many are among ``officials``, and the activities naming those."""
-    flags = officials.select("lobbyist_id", F.lit(True).alias("official"))
-    named = lookup(activity_lobbyists, flags, "lobbyist_id", spread_by="activity_id")
-    tags = by_topic(tagged).join(filings, "filing_uuid").select("activity_id", "topic_key")
+    """Each topic's lobbyists, how many once held office, and the activities that name those."""
+    tags = with_filing(by_topic(tagged), filings, counted=tagged).select("activity_id", "topic_key")
+    named = lookup(
+        with_activity(activity_lobbyists, tags, spread_by="lobbyist_id"),
+        lobbyists.former_officials(activity_lobbyists).withColumn("official", F.lit(True)),
+        "lobbyist_id",
+        spread_by="activity_id",
+        counted=activity_lobbyists,
+    )
 
     def distinct_official(column: str) -> Column:
         return F.count_distinct(F.when(F.col("official"), F.col(column)))
 
-    counts = (
-        named.join(tags, "activity_id")
-        .groupBy("topic_key")
-        .agg(
-            F.count_distinct("lobbyist_id").alias("lobbyists"),
-            distinct_official("lobbyist_id").alias("former_officials"),
-            distinct_official("activity_id").alias("activities_with_official"),
-        )
+    counts = named.groupBy("topic_key").agg(
+        F.count_distinct("lobbyist_id").alias("lobbyists"),
+        distinct_official("lobbyist_id").alias("former_officials"),
+        distinct_official("activity_id").alias("activities_with_official"),
     )
     return with_counts(_keys(filings.sparkSession, topics), counts, ["topic_key"])
 
@@ -237,7 +233,7 @@ def _keys(spark: SparkSession, topics: Sequence[Topic]) -> DataFrame:
 
 def _on_any_topic(tagged: DataFrame, filings: DataFrame) -> DataFrame:
     """The ids and topics of the tagged activities of stored filings, matched once for many uses."""
-    stored = where_topics(tagged, F.size("topics") > 0).join(filings, "filing_uuid")
+    stored = with_filing(where_topics(tagged, F.size("topics") > 0), filings, counted=tagged)
     return materialize(stored.select("activity_id", "filing_uuid", "topics"))
 
 

@@ -175,6 +175,7 @@ DATASETS = {
 MANIFEST = struct(
     version=LONG,
     built_at=TEXT,
+    folders=struct(**dict.fromkeys(DATASETS, TEXT)),
     files=struct(**dict.fromkeys(DATASETS, TEXT)),
     row_counts=struct(**dict.fromkeys(DATASETS, LONG)),
     date_range=struct(min_dt_posted=TEXT, max_dt_posted=TEXT),

@@ -1,12 +1,25 @@
-"""The published datasets and their manifest, under one base location."""
+"""The published datasets and their manifest, under one base location.
+
+    BASE/releases/RELEASE/filings.parquet/    written once, so it never holds a stale file
+    BASE/manifest.json                        names the current folder of each dataset
+
+The manifest is replaced last and in one step. Readers see the old publication or the new one,
+never a mixture, and a run that fails leaves the old one in place.
+"""
 
 import json
 import math
+import re
+from collections.abc import Mapping
+from datetime import UTC, datetime
+from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from anteroom import schemas
+from anteroom.session import run_together
 from anteroom.sources import files
 from anteroom.sources.sizes import input_bytes
 
@@ -28,56 +41,97 @@ def newest_first(dataset: str) -> list[Column]:
     return [F.desc_nulls_last(time), F.asc(key)]
 
 
-def file_name(dataset: str) -> str:
-    """What a dataset is called under the base location."""
-    return f"{dataset}.parquet"
-
-
 class Publication:
     """Reads and replaces the datasets at ``base``. Anything else there is left alone."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        self._manifest_path = f"{base}/manifest.json"
 
     def read(self, dataset: str) -> DataFrame:
-        """One of ``filings``, ``activities`` and ``org_first_seen``."""
-        return self.spark.read.schema(schemas.DATASETS[dataset]).parquet(self._path(dataset))
+        """The current ``filings``, ``activities`` or ``org_first_seen``."""
+        manifest = self._manifest()
+        if dataset not in manifest["files"]:
+            raise FileNotFoundError(f"No {dataset} have been published at {self.base}")
+        path = f"{self.base}/{manifest['folders'][dataset]}/{manifest['files'][dataset]}"
+        return self.spark.read.schema(schemas.DATASETS[dataset]).parquet(path)
 
-    def write(self, dataset: str, rows: DataFrame, file_count: int | None = None) -> None:
-        """Replace a dataset with ZSTD Parquet files that run newest first, in name order.
-
-        Readers that fetch byte ranges over HTTP pay per request, hence few files with large row
-        groups. By default their number follows the size of the input.
+    def read_manifest(self) -> DataFrame:
+        """The manifest as one row."""
+        reader = self.spark.read.schema(schemas.MANIFEST)
+        return reader.json(self._manifest_path, multiLine=True, mode="FAILFAST")
+
+    def replace(
+        self,
+        datasets: Mapping[str, DataFrame],
+        now: datetime | None = None,
+        file_count: int | None = None,
+        **details: object,
+    ) -> dict:
+        """Write the datasets, put them in the place of earlier ones, and return the new manifest.
+
+        Its version comes from ``now``, by default the current time, its counts and times from the
+        written files, and any further entries from ``details``.
         """
-        path = self._path(dataset)
-        foreign = [n for n in files.list_sizes(self.spark, path) if not n.startswith(("part-", "_"))]
-        if foreign:
-            raise FileExistsError(f"{path} is not a published dataset: it holds {foreign[0]}")
-        order = newest_first(dataset)
+        now = (now or datetime.now(UTC)).astimezone(UTC)
+        version = int(now.timestamp())
+        folder = f"releases/{version}-{uuid4().hex[:8]}"
+        writes = [partial(self._write, folder, *entry, file_count) for entry in datasets.items()]
+        summaries = dict(zip(datasets, run_together(self.spark, writes), strict=True))
+
+        manifest = self._manifest() | details
+        manifest |= {"version": version, "built_at": f"{now:%Y-%m-%dT%H:%M:%SZ}"}
+        for name, summary in summaries.items():
+            manifest["folders"][name] = folder
+            manifest["files"][name] = f"{name}.parquet"
+            manifest["row_counts"][name] = summary.rows
+        if filings := summaries.get("filings"):
+            manifest["date_range"] = {"min_dt_posted": filings.first, "max_dt_posted": filings.last}
+        text = json.dumps(manifest, indent=2, sort_keys=True)
+        files.write_text(self.spark, self._manifest_path, text, replace=True)
+        return manifest
+
+    def superseded_folders(self) -> list[str]:
+        """The earlier releases that the manifest no longer names. Publishing deletes nothing."""
+        manifest = self._manifest()
+        return [
+            f"{self.base}/releases/{name}"
+            for name in sorted(files.list_sizes(self.spark, f"{self.base}/releases"))
+            if (release := re.fullmatch(r"([0-9]+)-[0-9a-f]{8}", name))
+            and int(release[1]) <= manifest["version"]
+            and f"releases/{name}" not in manifest["folders"].values()
+        ]
+
+    def _manifest(self) -> dict:
+        if not files.exists(self.spark, self._manifest_path):
+            return {"version": 0, "folders": {}, "files": {}, "row_counts": {}}
+        return json.loads(files.read_text(self.spark, self._manifest_path))
+
+    def _write(self, folder: str, dataset: str, rows: DataFrame, file_count: int | None) -> Row:
+        """Write ZSTD files that run newest first in name order, and summarize what they hold.
+
+        Readers that fetch byte ranges over HTTP pay per request, hence few, large row groups.
+        """
+        schema, order = schemas.DATASETS[dataset], newest_first(dataset)
+        path = f"{self.base}/{folder}/{dataset}.parquet"
         (
-            rows.to(schemas.DATASETS[dataset])
+            rows.to(schema)
             .repartitionByRange(file_count or self._file_count(rows), *order)
             .sortWithinPartitions(*order)
             .write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
-            .parquet(path, mode="overwrite", compression="zstd")
+            .parquet(path, compression="zstd")
         )
-
-    def read_manifest(self) -> DataFrame:
-        """The manifest as one row."""
-        reader = self.spark.read.schema(schemas.MANIFEST)
-        return reader.json(f"{self.base}/manifest.json", multiLine=True, mode="FAILFAST")
-
-    def write_manifest(self, manifest: dict) -> None:
-        """Replace the manifest, which tells readers that a new version is complete."""
-        text = json.dumps(manifest, indent=2)
-        files.write_text(self.spark, f"{self.base}/manifest.json", text, replace=True)
-
-    def _path(self, dataset: str) -> str:
-        return f"{self.base}/{file_name(dataset)}"
+        time, _ = _ORDER[dataset]
+        written = self.spark.read.schema(schema).parquet(path)
+        return written.agg(
+            F.count("*").alias("rows"),
+            F.min(time).cast("string").alias("first"),
+            F.max(time).cast("string").alias("last"),
+        ).first()
 
     def _file_count(self, rows: DataFrame) -> int:
-        """Files of the target size, or smaller ones where that keeps all cores busy."""
+        """Files of about the target size, or smaller ones where that keeps all cores busy."""
         size = input_bytes(rows)
         busy = min(self.spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
         return max(1, busy, math.ceil(size / TARGET_FILE_BYTES))

@@ -1,4 +1,4 @@
-"""Intermediate tables in the cluster's shared checkpoint folder, safe from the loss of executors."""
+"""Intermediate tables in the shared checkpoint folder, where they outlast any executor."""
 
 import tempfile
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The total size of the tables that the rows are computed from."""
+    """The total size of the distinct tables that the rows are computed from."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(int(table.stats().sizeInBytes()) for table in tables.values())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

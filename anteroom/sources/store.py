@@ -9,7 +9,6 @@ that fails leaves the earlier version intact, and of two overlapping jobs only o
 
 import json
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
 from functools import partial
 from pathlib import PurePosixPath
 from uuid import uuid4
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from anteroom import schemas
+from anteroom.operators.change import Change
 from anteroom.session import run_together
 from anteroom.sources import files
 from anteroom.sources.tables import TableFolder, Tables, literal_table, with_name_key
@@ -30,24 +30,6 @@ class ConcurrentUpdateError(RuntimeError):
     """Another job changed the store after this one had opened it."""
 
 
-@dataclass(frozen=True)
-class Change:
-    """Remove the stored rows that match a row of ``keys`` on its columns, then add ``rows``."""
-
-    keys: DataFrame
-    rows: DataFrame | None = None
-
-    @classmethod
-    def upsert(cls, rows: DataFrame, key: str) -> "Change":
-        """Let the rows take the place of stored ones with the same key."""
-        return cls(rows.select(key), rows)
-
-    def apply(self, stored: DataFrame) -> DataFrame:
-        """The table after the change."""
-        kept = stored.join(self.keys, self.keys.columns, "left_anti")
-        return kept if self.rows is None else kept.unionByName(self.rows.select(*stored.columns))
-
-
 class Store(Tables):
     """The newest version of the tables at ``location``. A table never written is empty.
 
@@ -124,19 +106,18 @@ class Store(Tables):
             return self._write(name, update)
         if name not in self._state["files"]:
             return self._write(name, update.apply(self[name]))
-        spared = self._unaffected_files(name, update.keys)
+        spared = self._unaffected_files(name, update)
         affected = {f: size for f, size in self._state["files"][name].items() if f not in spared}
         return spared | self._write(name, update.apply(self._read(name, affected)))
 
-    def _unaffected_files(self, name: str, keys: DataFrame) -> dict[str, int]:
-        """The large files without any of the keys. Finding them reads only the key columns."""
+    def _unaffected_files(self, name: str, change: Change) -> dict[str, int]:
+        """The large files that lose no row. Finding them reads little more than the keys."""
         sizes = self._state["files"][name]
         large = {file: size for file, size in sizes.items() if size >= SMALL_FILE_BYTES}
         if not large:
             return {}
-        located = self._read(name, large).select(*keys.columns, "_metadata.file_name")
-        matches = located.join(keys, keys.columns, "left_semi").select("file_name").distinct()
-        hit = {row.file_name for row in matches.collect()}
+        removed = change.removed(self._read(name, large).select("*", "_metadata.file_name"))
+        hit = {row.file_name for row in removed.select("file_name").distinct().collect()}
         return {file: size for file, size in large.items() if PurePosixPath(file).name not in hit}
 
     def _read(self, name: str, table_files: Mapping[str, int]) -> DataFrame:

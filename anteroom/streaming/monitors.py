@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from anteroom.functions.names import name_key
 from anteroom.functions.values import sum_amounts
+from anteroom.operators.change import Change
 from anteroom.operators.counting import count_as
 from anteroom.operators.tagging import nested_topics
 from anteroom.operators.validation import sound_deliveries
 from anteroom.sources.dictionary import Topic
 from anteroom.sources.scratch import materialize
-from anteroom.sources.store import Change, Store
+from anteroom.sources.store import Store
 from anteroom.streaming.runner import for_each_batch
 
 # Repeats of one value on one day are thinned out by this many tasks before a single one sees them.
@@ -41,7 +42,7 @@ def topic_counts(feed: DataFrame, topics: Sequence[Topic], location: str) -> Dat
 
 
 def org_debuts(feed: DataFrame, known: DataFrame, location: str) -> DataFrame:
-    """The earliest delivered filing of each organization whose ``name_norm`` is not in ``known``."""
+    """The earliest delivered filing of each organization (``name_norm``) not in ``known``."""
     debut = F.struct(
         F.col("dt_posted").alias("first_posted"),
         "delivery_id",
@@ -65,8 +66,9 @@ def org_debuts(feed: DataFrame, known: DataFrame, location: str) -> DataFrame:
 
 
 def search_alerts(feed: DataFrame, search: Callable[[Column], Column], location: str) -> DataFrame:
-    """One alert per filing, for its first delivery with an activity for which ``search`` is true."""
-    alert = F.struct("delivery_id", "dt_posted", F.col("client.name").alias("client_name"), "matches")
+    """One alert per filing, for its first delivery with an activity that ``search`` accepts."""
+    client_name = F.col("client.name").alias("client_name")
+    alert = F.struct("delivery_id", "dt_posted", client_name, "matches")
     first_matches = (
         sound_deliveries(feed)
         .withColumn("matches", F.array_size(F.filter("lobbying_activities", search)).cast("long"))
@@ -84,7 +86,11 @@ def daily_postings(feed: DataFrame, location: str) -> DataFrame:
     Streams cannot count distinct values, so each value is passed on once per day and then counted.
     """
     dated = sound_deliveries(feed).where(F.isnotnull("dt_posted"))
-    measures = {"deliveries": "delivery_id", "filings": "filing_uuid", "registrants": "registrant.id"}
+    measures = {
+        "deliveries": "delivery_id",
+        "filings": "filing_uuid",
+        "registrants": "registrant.id",
+    }
     members = dated.select(
         F.to_date("dt_posted").alias("posted_date"),
         F.pmod(F.xxhash64("delivery_id"), F.lit(REPEAT_SLICES)).alias("slice"),
@@ -101,11 +107,11 @@ def daily_postings(feed: DataFrame, location: str) -> DataFrame:
 
 
 def _count_tags(last_copies: DataFrame) -> DataFrame:
-    tagged_activities = F.size("tags") - F.size(F.array_remove("tags", F.col("topic_key")))
+    occurrences = F.size("tags") - F.size(F.array_remove("tags", F.col("topic_key")))
     return (
         last_copies.withColumn("topic_key", F.explode(F.array_distinct("tags")))
         .groupBy("topic_key", "filing_year")
-        .agg(F.sum(tagged_activities).alias("activities"), count_as("filings"), sum_amounts("income"))
+        .agg(F.sum(occurrences).alias("activities"), count_as("filings"), sum_amounts("income"))
     )
 
 

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from anteroom.operators import joins
 from anteroom.sources.store import Store
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
@@ -52,13 +51,12 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def as_if_large(spark):
     """Take the paths meant for large data: no automatic broadcast, salting and many partitions."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
     for key, value in settings.items():
         spark.conf.set(key, value)
     yield

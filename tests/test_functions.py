@@ -78,8 +78,8 @@ def test_stable_ids_are_the_leading_bits_of_sha1(check):
 
 def test_stand_in_client_ids_follow_the_name_key(check):
     acme, nameless = -2345409444296455967, -5105366314437503775
-    expected = {"ACME Inc": acme, "acme": acme, " ": nameless, "LLC": nameless, "": None, None: None}
-    check(lambda name: client_id(F.lit("New"), name), expected)
+    expected = {"ACME Inc": acme, "acme": acme, " ": nameless, "LLC": nameless}
+    check(lambda name: client_id(F.lit("New"), name), expected | {"": None, None: None})
 
 
 def test_times_keep_their_wall_clock(check):
@@ -138,7 +138,8 @@ def test_a_blank_term_is_rejected():
 
 
 def test_missing_text_and_codes_pass_a_negation(spark):
-    rows = frame(spark, "general_issue_code string, description string", [(None, None), ("Xcm", "")])
+    ddl = "general_issue_code string, description string"
+    rows = frame(spark, ddl, [(None, None), ("Xcm", "")])
     assert rows.where(~code("xcm") & ~term("ev")).collect() == [(None, None)]
 
 

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from anteroom.operators import joins, similarity
+from anteroom.operators import similarity
 from anteroom.operators.graph import connected_components
 from anteroom.operators.joins import lookup
 from anteroom.operators.ordering import page, with_preceding_max
@@ -29,9 +29,7 @@ def skewed(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-@pytest.mark.parametrize("max_hot_keys", [1, 100])
-def test_a_salted_lookup_equals_a_plain_join(skewed, monkeypatch, how, max_hot_keys):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_hot_keys)
+def test_a_salted_lookup_equals_a_plain_join(skewed, how):
     facts, names = skewed
     salted = lookup(facts, names, "key", spread_by="id", how=how)
     assert rows_of(salted) == rows_of(facts.join(names, "key", how))
@@ -100,7 +98,8 @@ def assert_ranks_match_brute_force(spark, data_dir):
             for node, links in weights.items()
         }
     assert rows_of(lobbying_network_rank(spark, data_dir)) == [
-        (*node, len(weights[node]), pytest.approx(scores[node], rel=1e-9)) for node in sorted(weights)
+        (*node, len(weights[node]), pytest.approx(scores[node], rel=1e-9))
+        for node in sorted(weights)
     ]
 
 
@@ -144,7 +143,8 @@ def test_similar_names_count_clients_and_cope_with_very_long_names(spark, tmp_pa
     names = ["Fenvor Mills", "FENVOR MILLS LLC", "Fenvor Mils", "Oskel", "Oskal", None]
     names += [endless, endless + "z"]
     clients = [{"client_id": key, "name": name} for key, name in enumerate(names)]
-    assert set(rows_of(similar_org_names(spark, write_tables(tmp_path, lobby_clients=clients)))) == {
+    pairs = similar_org_names(spark, write_tables(tmp_path, lobby_clients=clients))
+    assert set(rows_of(pairs)) == {
         ("fenvor mills", "fenvor mils", 1, 2, 1),
         (endless, endless + "z", 1, 1, 1),
     }

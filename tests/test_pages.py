@@ -17,6 +17,8 @@ from tests.compare import rows_of
 
 BAD_JSON = ("bad_json", None, None)
 NO_RESULTS = ("no_results", None, None)
+ONE_OF_ONE = ("bad_filing", 1, 1)
+ONE_OF_TWO = ("bad_filing", 2, 1)
 VERDICTS = {
     None: BAD_JSON,
     "": BAD_JSON,
@@ -36,12 +38,12 @@ VERDICTS = {
     '{"results":{"filing_uuid":"a"}}': NO_RESULTS,
     ' {"results":[],"count":"many"}\n': ("sound", 0, 0),
     '{"results":[{"filing_uuid":"a","extra":{"income":[1.5]}}]}': ("sound", 1, 0),
-    '{"results":[{"filing_uuid":"a"},{}]}': ("bad_filing", 2, 1),
+    '{"results":[{"filing_uuid":"a"},{}]}': ONE_OF_TWO,
     '{"results":[{"filing_uuid":"a"},null,7,[],"{}"]}': ("bad_filing", 5, 4),
-    '{"results":[{"filing_uuid":"a","income":1e3}]}': ("bad_filing", 1, 1),
-    '{"results":[{"filing_uuid":"a","filing_year":"soon"},{"filing_uuid":"b"}]}': ("bad_filing", 2, 1),
-    '{"results":[{"filing_uuid":"a","registrant":"Oskel"}]}': ("bad_filing", 1, 1),
-    '{"results":[{"filing_uuid":"a","lobbying_activities":[{"lobbyists":3}]}]}': ("bad_filing", 1, 1),
+    '{"results":[{"filing_uuid":"a","income":1e3}]}': ONE_OF_ONE,
+    '{"results":[{"filing_uuid":"a","filing_year":"soon"},{"filing_uuid":"b"}]}': ONE_OF_TWO,
+    '{"results":[{"filing_uuid":"a","registrant":"Oskel"}]}': ONE_OF_ONE,
+    '{"results":[{"filing_uuid":"a","lobbying_activities":[{"lobbyists":3}]}]}': ONE_OF_ONE,
 }
 
 

@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from anteroom.jobs import refresh as refresh_job
 from anteroom.jobs.publish import publish, republish
@@ -19,7 +20,6 @@ from anteroom.sources import publication as publication_module
 from anteroom.sources.dictionary import Topic
 from anteroom.sources.publication import Publication
 from anteroom.sources.store import Store
-from anteroom.sources.tables import TableFolder
 from tests.builders import document, feed, markers, write_tables
 from tests.compare import rows_of
 
@@ -66,10 +66,13 @@ def published(spark, seed, tmp_path_factory):
 
 def test_the_manifest_describes_what_was_written_and_comes_last(published):
     manifest = Path(published.base, "manifest.json")
+    (release,) = Path(published.base, "releases").iterdir()
+    datasets = ["filings", "activities", "org_first_seen"]
     assert json.loads(manifest.read_text()) == {
         "version": 1786795200,
         "built_at": "2026-08-15T12:00:00Z",
-        "files": {name: f"{name}.parquet" for name in ["filings", "activities", "org_first_seen"]},
+        "folders": dict.fromkeys(datasets, f"releases/{release.name}"),
+        "files": {name: f"{name}.parquet" for name in datasets},
         "row_counts": {"filings": 5, "activities": 3, "org_first_seen": 1},
         "date_range": {
             "min_dt_posted": "2020-01-01 00:00:00",
@@ -78,14 +81,14 @@ def test_the_manifest_describes_what_was_written_and_comes_last(published):
         "years_covered": [2013, 2015],
         "first_time_reliable": False,
     }
-    parts = Path(published.base).glob("*/part-*")
+    parts = release.glob("*/part-*")
     assert manifest.stat().st_mtime >= max(part.stat().st_mtime for part in parts)
 
 
 def test_files_are_zstd_and_run_newest_first(spark, published, tmp_path, monkeypatch):
     monkeypatch.setattr(publication_module, "ROW_GROUP_ROWS", 2)
-    Publication(spark, str(tmp_path)).write("filings", published.read("filings"), file_count=2)
-    parts = [pq.ParquetFile(path) for path in sorted(tmp_path.glob("filings.parquet/part-*"))]
+    Publication(spark, str(tmp_path)).replace({"filings": published.read("filings")}, file_count=2)
+    parts = [pq.ParquetFile(path) for path in sorted(tmp_path.rglob("filings.parquet/part-*"))]
     groups = [part.metadata.row_group(i) for part in parts for i in range(part.num_row_groups)]
     assert len(parts) == 2
     assert [uuid for p in parts for uuid in p.read()["filing_uuid"].to_pylist()] == list(POSTED)
@@ -98,22 +101,30 @@ def test_republishing_replaces_the_datasets_and_nothing_else(seeded, tmp_path):
     (site / "assets").mkdir(parents=True)
     (site / "assets" / "logo.svg").write_text("<svg/>")
     publish(seeded, [ORE], str(site), NOON)
-    old_parts = set(site.glob("*/part-*"))
+    (old_release,) = map(str, (site / "releases").iterdir())
     stored_files = seeded["lobbying_activities"].inputFiles()
 
     changes = republish(seeded, [GRID], str(site))
     assert rows_of(changes) == [(1, ["ore"], []), (2, [], ["grid"])]
     assert rows_of(seeded["activity_topics"]) == [(2, "grid")]
-    assert old_parts and not old_parts & set(site.glob("*/part-*"))
+    current = Publication(seeded.spark, str(site))
+    assert rows_of(current.read("activities"), "topics") == [(["grid"],), ([],), ([],)]
+    assert current.superseded_folders() == [old_release]
     assert json.loads((site / "manifest.json").read_text())["version"] != NOON.timestamp()
     assert (site / "assets" / "logo.svg").exists()
     assert seeded["lobbying_activities"].inputFiles() == stored_files
 
 
-def test_publishing_refuses_to_replace_other_data(spark, published, seed):
-    with pytest.raises(FileExistsError, match="not a published dataset"):
-        Publication(spark, seed).write("filings", published.read("filings"))
-    assert TableFolder(spark, seed)["filings"].count() == 5
+def test_a_failed_publication_leaves_the_earlier_one(spark, published, tmp_path):
+    filings, activities = published.read("filings"), published.read("activities")
+    publication = Publication(spark, str(tmp_path))
+    publication.replace({"filings": filings})
+    failing = activities.where("assert_true(activity_id < 0, 'lost') IS NULL")
+    with pytest.raises(PySparkException, match="lost"):
+        publication.replace({"filings": filings.limit(1), "activities": failing})
+    assert publication.read("filings").count() == 5
+    with pytest.raises(FileNotFoundError):
+        publication.read("activities")
 
 
 def test_reports_run_on_a_publication_and_on_a_store(spark, published):
@@ -130,7 +141,7 @@ def test_reports_run_on_a_publication_and_on_a_store(spark, published):
         ({"offset": 3}, "4e 5b"),
         ({"offset": 1, "limit": 2}, "2a 3d"),
         ({"offset": 9, "limit": 2}, ""),
-        ({"wanted": FilingFilter(client="FENVOR, Inc.", client_state="OV"), "limit": 9}, "1c 2a 3b"),
+        ({"wanted": FilingFilter(client="FENVOR LP", client_state="OV"), "limit": 9}, "1c 2a 3b"),
         ({"wanted": FilingFilter(years=(1999, 2026))}, ""),
     ],
 )
@@ -178,5 +189,6 @@ def test_a_refresh_that_stopped_before_publishing_is_completed(spark, seeded, re
     new = Publication(spark, site).read("filings").where("length(filing_uuid) > 1")
     expected = [("in overlap", None), ("newest", None), ("redated", 2.0)]
     assert rows_of(new, "filing_uuid", "income") == expected
-    assert ("last_incremental_dt_posted", "2024-01-09T12:00:00") in rows_of(reopened["ingest_state"])
+    state = dict(rows_of(reopened["ingest_state"]))
+    assert state["last_incremental_dt_posted"] == "2024-01-09T12:00:00"
     assert not any(reopened.notes.values())

@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from anteroom.operators.change import Change
 from anteroom.sources import store as store_module
 from anteroom.sources.scratch import materialize, scratch_folder
-from anteroom.sources.store import Change, ConcurrentUpdateError, Store
+from anteroom.sources.store import ConcurrentUpdateError, Store
 from anteroom.sources.tables import TableFolder
 from tests.builders import markers, table, write_tables
 from tests.compare import rows_of
