@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # Final words that state a legal form and say nothing about who the organization is.
 LEGAL_SUFFIXES = "co company corp corporation inc incorporated llc llp lp ltd na pc pllc".split()
 
-_FINAL_SUFFIXES = rf"(?:(?:^| )(?:{'|'.join(LEGAL_SUFFIXES)})(?= |\z))++\z"
+_SUFFIX = rf" (?:{'|'.join(LEGAL_SUFFIXES)})(?= |\z)"
 
 
 def plain_name(name: Column | str) -> Column:
@@ -18,7 +18,8 @@ def plain_name(name: Column | str) -> Column:
 
 def strip_legal_suffixes(plain: Column | str) -> Column:
     """A plain name without its final run of legal suffixes, which may leave ``''``."""
-    return F.regexp_replace(plain, _FINAL_SUFFIXES, "")
+    spaced = F.concat(F.lit(" "), plain)
+    return F.ltrim(F.regexp_replace(spaced, rf"{_SUFFIX}(?:{_SUFFIX})*+\z", ""))
 
 
 def name_key(name: Column | str) -> Column:

@@ -1,7 +1,6 @@
 """Predict an activity's issue code from its text, to fill missing codes and question odd ones."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,9 @@ from anteroom.sources.tables import literal_table
 # Most hashed features are empty, so the usual smoothing of 1 would drown the rarer codes.
 SMOOTHING = 0.05
 
+# The model has one weight per code and feature. More codes than this mean a corrupt column.
+MAX_CODES = 1000
+
 PREDICTIONS = schemas.struct(
     activity_id=schemas.LONG,
     filed_code=schemas.TEXT,
@@ -30,11 +32,16 @@ def predict_issue_codes(described: DataFrame, last_training_year: int) -> DataFr
     rows = rows.withColumn("filed_code", F.upper("general_issue_code"))
     trains = filed_by(last_training_year) & F.isnotnull("filed_code")
     training = rows.where(trains)
-    codes = StringIndexer(inputCol="filed_code", outputCol="label").fit(training)
-    if not codes.labels:
+    codes = sorted(code for (code,) in training.select("filed_code").distinct().take(MAX_CODES + 1))
+    if len(codes) > MAX_CODES:
+        raise ValueError(f"Expected at most {MAX_CODES} different issue codes")
+    if not codes:
         return literal_table(described.sparkSession, PREDICTIONS)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(codes.transform(training))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=codes.labels)
-    predicted = naming.transform(model.transform(rows.where(~trains)))
-    confidence = F.array_max(vector_to_array("probability"))
-    return predicted.withColumn("confidence", confidence).select(*PREDICTIONS.names)
+    label = F.array_position(F.lit(codes), F.col("filed_code")) - 1
+    model = NaiveBayes(smoothing=SMOOTHING).fit(training.withColumn("label", label))
+    return model.transform(rows.where(~trains)).select(
+        "activity_id",
+        "filed_code",
+        F.get(F.lit(codes), F.col("prediction").cast("int")).alias("predicted_code"),
+        F.array_max(vector_to_array("probability")).alias("confidence"),
+    )

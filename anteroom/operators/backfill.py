@@ -1,10 +1,9 @@
 """Choose the fetched pages that a backfill loads, and the progress markers that follow."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from anteroom.functions.values import listed_value
 from anteroom.operators.coverage import CURSOR_MARKER, DONE_MARKER, Coverage
 from anteroom.operators.ordering import top
 from anteroom.operators.pages import SOUND, judge_pages
@@ -43,7 +42,7 @@ def with_action(judged: DataFrame, max_pages: int | None = None) -> DataFrame:
         leading = top(pages, max_pages + 1, ["page_no"], per=["listing_year"])
         stoppers = leading.where(~F.col("loadable") | (F.col("rank") > max_pages))
     stop_by_year = dict(stoppers.groupBy("listing_year").agg(F.min("page_no")).collect())
-    stop_page = _by_year(stop_by_year, "listing_year")
+    stop_page = listed_value(stop_by_year, "listing_year")
     action = F.when(~sound, "faulty").when(F.col("page_no") >= stop_page, "blocked").otherwise(LOAD)
     return judged.withColumns({"stop_page": stop_page, "action": action})
 
@@ -85,10 +84,4 @@ def progress_markers(planned: DataFrame, *, may_finish: bool = True) -> DataFram
 
 
 def _before_cursor(coverage: Coverage) -> Column:
-    return F.col("page_no") <= F.zeroifnull(_by_year(coverage.cursors, "filing_year"))
-
-
-def _by_year(pages: Mapping[int, int], year: str) -> Column:
-    """The page listed for the year in that column, null if there is none."""
-    entries = [F.lit(part) for entry in pages.items() for part in entry]
-    return F.try_element_at(F.create_map(*entries).cast("map<int,bigint>"), year)
+    return F.col("page_no") <= F.zeroifnull(listed_value(coverage.cursors, "filing_year"))

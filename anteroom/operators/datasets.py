@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from anteroom import schemas
 from anteroom.operators.joins import with_activity, with_filing
-from anteroom.operators.parties import with_first_time_flag, with_parties
+from anteroom.operators.parties import filings_of, with_first_time_flag, with_parties
 from anteroom.operators.tagging import with_topics
 from anteroom.sources.dictionary import Topic
 from anteroom.sources.tables import Tables
@@ -41,11 +41,17 @@ def filings_wide(tables: Tables, first_seen: DataFrame) -> DataFrame:
     return wide.select(*schemas.DATASETS["filings"].names)
 
 
-def activities_wide(tables: Tables, topics: Sequence[Topic]) -> DataFrame:
+def activities_wide(
+    tables: Tables, topics: Sequence[Topic] = (), client: str | None = None
+) -> DataFrame:
     """One row per activity of a stored filing, with its topics, period and names.
 
     It carries no amounts, which belong to the filing and would be counted once per activity.
+    ``client`` narrows it to one organization, named in any spelling.
     """
-    filings = with_parties(tables["filings"], tables["registrants"], tables["lobby_clients"])
-    wide = with_filing(with_topics(tables["lobbying_activities"], topics), filings)
+    filings, clients = tables["filings"], tables["lobby_clients"]
+    if client is not None:
+        filings = filings_of(filings, clients, "client_id", client)
+    named = with_parties(filings, tables["registrants"], clients)
+    wide = with_filing(with_topics(tables["lobbying_activities"], topics), named)
     return wide.select(*schemas.DATASETS["activities"].names)

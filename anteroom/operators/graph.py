@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anteroom.operators.joins import SALT, hot_buckets, lookup, with_every_salt, with_salt
+from anteroom.operators.joins import Salting, lookup
 from anteroom.sources.scratch import materialize
 from anteroom.sources.sizes import fits_broadcast
 
@@ -35,8 +35,7 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         edges.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total"))
     )
     even_share = 1 / max(nodes.count(), 1)
-    hot = None if fits_broadcast(edges) else materialize(hot_buckets(edges, "node"))
-    salted_edges = None if hot is None else with_salt(edges, hot, "node", "other")
+    salting = None if fits_broadcast(edges) else Salting.measure(edges, "node")
 
     # Every link runs both ways, so the links into a node also give its degree and total weight.
     inflow = F.sum(F.col("score") * F.col("weight") / F.col("total"))
@@ -49,10 +48,10 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     for iteration in range(iterations):
         if iteration and iteration % ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
-        if hot is None:
-            sent = scores.join(F.broadcast(edges), "node")
+        if salting:
+            sent = salting.join(edges, scores, spread_by="other", how="inner")
         else:
-            sent = salted_edges.join(with_every_salt(scores, hot, "node"), ["node", SALT])
+            sent = scores.join(F.broadcast(edges), "node")
         scores = sent.groupBy(F.col("other").alias("node")).agg(*gathered)
     return scores.drop("total")
 

@@ -1,20 +1,21 @@
 """Many-to-one joins that stay balanced when one key has a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from anteroom.functions.values import listed_value
 from anteroom.sources.sizes import fits_broadcast
 
-SALT = "_salt"
-
 # A join is cut into this many slices per shuffle partition, so that uneven slices even out.
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 8192
 
-# Keys are counted in hash buckets. With this many per slice, at most one part in this many of the
-# dimension is added by copying, and the table of buckets has at most 131,072 rows.
+# Keys are counted in hash buckets. With this many per slice there are at most 131,072 counts, and
+# copying the hot buckets adds less than a tenth to a dimension.
 BUCKETS_PER_SLICE = 16
 
 
@@ -29,16 +30,14 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension that has one row, or very few, per ``key``.
 
-    A dimension known to be small is broadcast. Otherwise the facts of each frequent key, null
-    included, are spread over several tasks by their ``spread_by`` columns, and the dimension rows
-    of those keys are copied to each. Keys are counted in the facts, or in ``counted`` where a
-    table with the same keys is cheaper to scan.
+    A dimension known to be small is broadcast. Otherwise the keys are counted at once, in the
+    facts or in ``counted`` where a table with the same keys is cheaper to scan, and any hot ones
+    are salted. ``how`` may be any join that does not keep unmatched dimension rows.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    hot = hot_buckets(facts if counted is None else counted, key)
-    salted = with_salt(facts, hot, key, spread_by)
-    return salted.join(with_every_salt(dimension, hot, key), [key, SALT], how).drop(SALT)
+    salting = Salting.measure(facts if counted is None else counted, key)
+    return salting.join(facts, dimension, spread_by, how)
 
 
 def with_filing(
@@ -55,42 +54,36 @@ def with_activity(links: DataFrame, activities: DataFrame, *, spread_by: str) ->
     return lookup(links, activities, "activity_id", spread_by=spread_by, how="inner")
 
 
-def hot_buckets(rows: DataFrame, key: str) -> DataFrame:
-    """The hash buckets of ``key`` that fill more than one slice, with their number of slices.
-
-    Counting buckets instead of keys reads one column, shuffles next to nothing, and gives a table
-    that is small enough to broadcast whatever the data.
-    """
-    share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    counts = rows.groupBy(_bucket(rows, key).alias("_bucket")).count()
-    sliced = counts.select("_bucket", F.ceil(share * _slice_count(rows)).alias("_slices"))
-    return sliced.where(F.col("_slices") > 1)
-
-
-def with_salt(
-    facts: DataFrame, hot: DataFrame, key: str, spread_by: str | Sequence[str]
-) -> DataFrame:
-    """Assign each row one slice of its key. A hash decides, so a retried task decides alike."""
-    columns = [spread_by] if isinstance(spread_by, str) else spread_by
-    salt = F.pmod(F.xxhash64(*columns), F.col("_slices"))
-    return _with_slices(facts, hot, key).withColumn(SALT, F.zeroifnull(salt)).drop("_slices")
-
-
-def with_every_salt(dimension: DataFrame, hot: DataFrame, key: str) -> DataFrame:
-    """Copy each row to every slice of its key."""
-    salts = F.sequence(F.lit(0), F.zeroifnull(F.col("_slices") - 1))
-    return _with_slices(dimension, hot, key).withColumn(SALT, F.explode(salts)).drop("_slices")
-
-
-def _with_slices(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
-    bucketed = rows.withColumn("_bucket", _bucket(rows, key))
-    return bucketed.join(F.broadcast(hot), "_bucket", "left").drop("_bucket")
-
-
-def _bucket(rows: DataFrame, key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(_slice_count(rows) * BUCKETS_PER_SLICE))
-
-
-def _slice_count(rows: DataFrame) -> int:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
+@dataclass(frozen=True)
+class Salting:
+    """Into how many ``slices`` the rows of each hot hash bucket of a key are cut for a join."""
+
+    key: str
+    bucket: Column
+    slices: Mapping[int, int]
+
+    @classmethod
+    def measure(cls, rows: DataFrame, key: str) -> "Salting":
+        """Find the hot buckets, that of null included, in one scan of the key column."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slice_count = min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
+        bucket = F.pmod(F.xxhash64(key), F.lit(slice_count * BUCKETS_PER_SLICE))
+        counts = dict(rows.groupBy(bucket).count().collect())
+        slice_size = sum(counts.values()) / slice_count
+        hot = {b: math.ceil(n / slice_size) for b, n in counts.items() if n > 2 * slice_size}
+        return cls(key, bucket, hot)
+
+    def join(
+        self, facts: DataFrame, dimension: DataFrame, spread_by: str | Sequence[str], how: str
+    ) -> DataFrame:
+        """Join with each hot fact in one slice, and each hot dimension row copied to all.
+
+        A hash of the ``spread_by`` columns picks the slice, so a retried task picks the same one.
+        """
+        if not self.slices:
+            return facts.join(dimension, self.key, how)
+        slices = F.coalesce(listed_value(self.slices, self.bucket), F.lit(1))
+        columns = [spread_by] if isinstance(spread_by, str) else spread_by
+        spread = facts.withColumn("_salt", F.pmod(F.xxhash64(*columns), slices))
+        copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+        return spread.join(copied, [self.key, "_salt"], how).drop("_salt")

@@ -9,6 +9,9 @@ from anteroom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# A page that ends within this many rows is found without sorting the whole table.
+LEADING_ROWS = 10_000
+
 
 def latest_per_key(rows: DataFrame, key: str, order: str = "arrival") -> DataFrame:
     """The row with the greatest ``order`` for each key, reduced before it is shuffled."""
@@ -20,7 +23,8 @@ def latest_per_key(rows: DataFrame, key: str, order: str = "arrival") -> DataFra
 def top(rows: DataFrame, limit: int, order: Order, per: Sequence[str] = ()) -> DataFrame:
     """The first ``limit`` rows overall or of each group ``per``, with their ``rank`` from 1.
 
-    Spark keeps only that many rows in each task before it shuffles, however large a group is.
+    For limits up to 1,000, Spark keeps only that many rows of a group in each task before it
+    shuffles, however large the group is.
     """
     if not per:
         rows = rows.orderBy(*order).limit(limit)
@@ -30,14 +34,14 @@ def top(rows: DataFrame, limit: int, order: Order, per: Sequence[str] = ()) -> D
 
 def page(rows: DataFrame, order: Order, offset: int = 0, limit: int | None = None) -> DataFrame:
     """The rows after the first ``offset``, up to ``limit``, with their ``position`` from 1."""
-    if limit is None:
-        numbered = _with_preceding(rows, order, F.sum, F.lit(1))
-        position = F.zeroifnull("_earlier_ranges") + F.zeroifnull("_this_range") + 1
-    else:
+    if limit is not None and offset + limit <= LEADING_ROWS:
         numbered = top(rows, offset + limit, order)
         position = F.col("rank").cast("long")
-    positioned = numbered.select(*rows.columns, position.alias("position"))
-    return positioned.where(F.col("position") > offset)
+    else:
+        numbered = _with_preceding(rows, order, F.sum, F.lit(1))
+        position = F.zeroifnull("_earlier_ranges") + F.zeroifnull("_this_range") + 1
+    wanted = position > offset if limit is None else position.between(offset + 1, offset + limit)
+    return numbered.where(wanted).select(*rows.columns, position.alias("position"))
 
 
 def with_preceding_max(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:

@@ -19,30 +19,40 @@ _LINK = schemas.struct(next=schemas.TEXT)
 _PAGE = schemas.struct(_LINK, results=ArrayType(_DOCUMENT))
 _UNTYPED_PAGE = schemas.struct(results=ArrayType(VariantType()))
 
+_COLON = r"[ \t\r\n]*+:[ \t\r\n]*+"
+_TEXT_FIELDS = [f'"{name}"' for name in sorted(schemas.text_fields(schemas.DOCUMENT))]
+
 # A field whose value is a bare number with a fraction or an exponent. Spark would read it as text
 # by way of a double and turn 12000000.50 into 1.20000005E7, so it is put in quotes first.
 _BARE_FRACTION = (
-    r'"(?<=\w")[ \t\r\n]*+:[ \t\r\n]*+'
-    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)"
+    rf'"(?<=\w"){_COLON}(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)'
 )
 
+# The closing quote of a text field's name, where its value is an object or a list. Spark would
+# accept that as text too.
+_NESTED_TEXT = rf'"(?={_COLON}[\[{{])(?<={"|".join(_TEXT_FIELDS)})'
+
+# Either search takes longer than parsing the page. This quicker one, which starts only at colons
+# and looks only at how names end, clears most pages of both.
+_ENDINGS = "|".join(sorted({name[-4:] for name in _TEXT_FIELDS}))
+_SUSPECT = rf':(?:(?=\s*+-?[0-9]++[.eE])(?<=["\s]:)|(?=\s*+[\[{{])(?s:(?<=(?:{_ENDINGS}|...\s):)))'
+
 
 def parse_pages(fetches: DataFrame) -> DataFrame:
     """Add ``is_object``, ``has_next`` and the list of documents ``results`` to each fetch.
 
     ``results`` is null unless the body is one complete JSON object with such a list. A page is
-    parsed once if it fits the declared types. Only one that does not is taken apart document by
+    parsed once if it fits the declared types. Only a doubtful one is taken apart document by
     document, and each document that does not fit has its ``_misfit`` field set.
     """
     text, typed, untyped = F.col("_text"), F.col("_typed"), F.col("_untyped")
-    one_by_one = F.transform(
-        F.from_json(text, _UNTYPED_PAGE, _STRICT_JSON)["results"],
-        lambda document: F.from_json(F.to_json(document), _DOCUMENT, _STRICT_JSON),
-    )
-    results = F.coalesce("_typed.results", F.when(F.isnotnull(untyped), one_by_one))
+    quoted = F.when(F.col("_suspect"), F.regexp_replace("body", _BARE_FRACTION, '":"$1"'))
+    nested_text = F.col("_suspect") & text.rlike(_NESTED_TEXT)
+    one_by_one = F.when(F.isnotnull(untyped), _parse_one_by_one(text))
     return (
-        fetches.withColumn("_text", F.regexp_replace("body", _BARE_FRACTION, '":"$1"'))
-        .withColumn("_typed", _parse_enclosed(text, _PAGE))
+        fetches.withColumn("_suspect", F.col("body").rlike(_SUSPECT))
+        .withColumn("_text", F.coalesce(quoted, "body"))
+        .withColumn("_typed", F.when(~nested_text, _parse_enclosed(text, _PAGE)))
         .withColumn("_typed", _only_page(typed))
         .withColumn("_untyped", F.when(F.isnull(typed), _parse_enclosed(text, _LINK)))
         .withColumn("_untyped", _only_page(untyped))
@@ -50,7 +60,7 @@ def parse_pages(fetches: DataFrame) -> DataFrame:
             *fetches.columns,
             (F.isnotnull(typed) | F.isnotnull(untyped)).alias("is_object"),
             (F.coalesce("_typed.next", "_untyped.next", F.lit("")) != "").alias("has_next"),
-            results.alias("results"),
+            F.coalesce("_typed.results", one_by_one).alias("results"),
         )
     )
 
@@ -126,3 +136,23 @@ def _only_page(enclosure: Column) -> Column:
     """The enclosed page if there is exactly one and it was read without error, else null."""
     clean = enclosure["closed"] & F.isnull(enclosure["_misfit"])
     return F.when(clean & (F.array_size(enclosure["pages"]) == 1), F.get(enclosure["pages"], 0))
+
+
+def _parse_one_by_one(text: Column) -> Column:
+    """The documents of a doubtful page, with ``_misfit`` set on those of the wrong types.
+
+    Renaming the text fields that hold an object or a list changes a parsed document only if they
+    are declared ones, not if they lie within a field that is ignored anyway.
+    """
+    results = F.from_json(text, _UNTYPED_PAGE, _STRICT_JSON)["results"]
+    texts = F.transform(results, lambda document: F.to_json(document))
+    renamed = F.transform(texts, lambda json: F.regexp_replace(json, _NESTED_TEXT, '_"'))
+
+    def parse(json: Column) -> Column:
+        return F.from_json(json, _DOCUMENT, _STRICT_JSON)
+
+    def compare(document: Column, without_nested: Column) -> Column:
+        marked = document.withField("_misfit", F.lit("nested value in a text field"))
+        return F.when(F.equal_null(document, without_nested), document).otherwise(marked)
+
+    return F.zip_with(F.transform(texts, parse), F.transform(renamed, parse), compare)

@@ -30,3 +30,8 @@ def overlap_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many new filings arrive too late for each possible refresh overlap."""
     inputs = Inputs(spark, data_dir)
     return health.overlap_sizing(inputs.documents, inputs["filings"])
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the source changes in filings that it delivers again, and how often."""
+    return health.redelivery_changes(Inputs(spark, data_dir).documents)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from anteroom.operators.parties import org_first_seen
 from anteroom.plans.inputs import Inputs
 from anteroom.reports import identity
 
@@ -34,6 +35,14 @@ def org_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.clusters(inputs["lobby_clients"], inputs.documents)
 
 
+def renamed_debuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The organizations that look new but are linked by a rename to one that filed before."""
+    inputs = Inputs(spark, data_dir)
+    clients = inputs["lobby_clients"]
+    first_seen = org_first_seen(inputs["filings"], clients)
+    return identity.renamed_debuts(first_seen, identity.clusters(clients, inputs.documents))
+
+
 def similar_org_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name keys that differ only by a typo, and so cause false first appearances."""
     return identity.similar_names(Inputs(spark, data_dir)["lobby_clients"])

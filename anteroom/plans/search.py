@@ -8,7 +8,7 @@ from anteroom.functions.search import code, term
 from anteroom.operators.datasets import activities_wide
 from anteroom.plans.inputs import Inputs
 from anteroom.plans.publishing import publish_filings
-from anteroom.reports import browse, search
+from anteroom.reports import browse, mentions, search
 from anteroom.reports.browse import FilingFilter
 
 QUARTERLY_COMMERCE_REPORTS = FilingFilter(
@@ -30,7 +30,7 @@ def search_text(
 
 def search_code(spark: SparkSession, data_dir: str, issue_code: str = "xcm") -> DataFrame:
     """The activities with an issue code, in any case, and who filed them."""
-    activities = activities_wide(Inputs(spark, data_dir).tables, topics=[])
+    activities = activities_wide(Inputs(spark, data_dir).tables)
     return activities.where(code(issue_code)).select(
         "activity_id",
         "filing_uuid",
@@ -78,6 +78,19 @@ def search_top_clients(
     return search.top_clients(inputs["lobbying_activities"], inputs.org_filings, wanted, limit)
 
 
+def search_drilldown(
+    spark: SparkSession,
+    data_dir: str,
+    wanted: Column | None = None,
+    client: str | None = "Veltrasko Harbor Mills, Inc.",
+) -> DataFrame:
+    """The exact text that matches a search, newest first, of one organization or of all."""
+    if wanted is None:
+        wanted = term("norvalia") | term("qeshara")
+    activities = activities_wide(Inputs(spark, data_dir).tables, client=client)
+    return mentions.drilldown(activities.where(wanted))
+
+
 def first_time_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings with which organizations first appear, if the loaded history can be trusted."""
     inputs = Inputs(spark, data_dir)

@@ -1,13 +1,12 @@
 """Explore the dictionary's topics."""
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from anteroom.operators.datasets import activities_wide
-from anteroom.operators.parties import filings_of, org_first_seen
+from anteroom.operators.parties import org_first_seen
 from anteroom.plans.inputs import Inputs
-from anteroom.reports import topics
+from anteroom.reports import engagements, mentions, topics
 
 
 def topic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +41,8 @@ def client_drilldown(
 ) -> DataFrame:
     """The exact text that one organization, under any spelling, filed on one topic."""
     inputs = Inputs(spark, data_dir)
-    own_filings = filings_of(inputs["filings"], inputs["lobby_clients"], "client_id", client)
-    narrowed = ChainMap({"filings": own_filings}, inputs.tables)
-    return topics.drilldown(activities_wide(narrowed, [inputs.topic(topic)]), topic)
+    activities = activities_wide(inputs.tables, [inputs.topic(topic)], client)
+    return mentions.drilldown(activities.where(F.array_contains("topics", topic)))
 
 
 def topic_reported_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +51,12 @@ def topic_reported_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.reported_amounts(inputs.tagged, inputs["filings"])
 
 
+def topic_standing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same amounts on standing reports only, so that an amended report counts once."""
+    inputs = Inputs(spark, data_dir)
+    return topics.reported_amounts(inputs.tagged, engagements.effective_reports(inputs["filings"]))
+
+
 def topic_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which topics are lobbied together."""
     inputs = Inputs(spark, data_dir)

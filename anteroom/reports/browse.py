@@ -19,6 +19,7 @@ from anteroom.operators.parties import (
     with_parties,
 )
 from anteroom.sources.publication import Publication, newest_first
+from anteroom.sources.scratch import materialize
 from anteroom.sources.tables import Tables
 
 
@@ -69,10 +70,13 @@ def browse(
 def approaches(tables: Tables, registrant: str, entity: str) -> DataFrame:
     """All filings of one firm that name one government entity, with their names and lists.
 
-    The firm's filings are chosen first, so that lists are built for those alone.
+    The firm's filings and activities are set aside first. Lists are built for those alone, and
+    where they turn out to be few, the large tables are filtered without a shuffle.
     """
-    filings = filings_of(tables["filings"], tables["registrants"], "registrant_id", registrant)
-    activities = with_filing(tables["lobbying_activities"], filings.select("filing_uuid"))
+    own = filings_of(tables["filings"], tables["registrants"], "registrant_id", registrant)
+    filings = materialize(own)
+    joined = with_filing(tables["lobbying_activities"], filings)
+    activities = materialize(joined.select("activity_id", "filing_uuid", "general_issue_code"))
     named = with_parties(filings, tables["registrants"], tables["lobby_clients"])
     listed = with_lists(named, activities, tables["activity_government_entities"])
     return FilingFilter(entity=entity).apply(listed)

@@ -11,6 +11,7 @@ from anteroom import schemas
 from anteroom.functions.values import wall_clock
 from anteroom.operators.counting import count_as, with_counts
 from anteroom.operators.coverage import Coverage
+from anteroom.operators.extraction import with_party_ids
 from anteroom.operators.joins import lookup
 from anteroom.operators.ordering import with_preceding_max
 from anteroom.operators.parties import with_parties
@@ -32,6 +33,16 @@ LINK_TABLES = {"entity_rows": _ENTITIES, "lobbyist_rows": _MENTIONS}
 
 CANDIDATE_OVERLAPS = (0, 1, 3, 7, 14, 30, 90)
 
+WATCHED_FIELDS = (
+    "filing_year",
+    "dt_posted",
+    "income",
+    "expenses",
+    "registrant_id",
+    "client_id",
+    "activities",
+)
+
 
 def audit(tables: Tables) -> DataFrame:
     """Count broken references and repeated rows. Rows are counted by key before any join."""
@@ -166,3 +177,29 @@ def overlap_sizing(
         for days in overlaps
     ]
     return delays.agg(F.array(*by_overlap).alias("rows")).select(F.inline("rows"))
+
+
+def redelivery_changes(documents: DataFrame) -> DataFrame:
+    """For each ``field``, how many filings differ between their first and their last copy."""
+    # A digest stands in for the activities, which would be most of the shuffle.
+    digest = F.sha1(F.to_json(F.coalesce("lobbying_activities", F.array())))
+    copies = with_party_ids(documents).withColumn("activities", digest)
+    copy = F.struct(*WATCHED_FIELDS)
+    redelivered = (
+        copies.groupBy("filing_uuid")
+        .agg(
+            count_as("copies"),
+            F.min_by(copy, "arrival").alias("first"),
+            F.max_by(copy, "arrival").alias("last"),
+        )
+        .where(F.col("copies") > 1)
+    )
+    by_field = [
+        F.struct(
+            F.lit(name).alias("field"),
+            count_as("redelivered"),
+            F.count_if(~F.equal_null(f"first.{name}", f"last.{name}")).alias("changed"),
+        )
+        for name in WATCHED_FIELDS
+    ]
+    return redelivered.agg(F.array(*by_field).alias("rows")).select(F.inline("rows"))

@@ -97,6 +97,26 @@ def clusters(clients: DataFrame, documents: DataFrame) -> DataFrame:
     return sized.select("client_id", "cluster_id", "cluster_size", "name_keys")
 
 
+def renamed_debuts(first_seen: DataFrame, client_clusters: DataFrame) -> DataFrame:
+    """The first appearances whose cluster had filed on an earlier day under another key."""
+    debuts = first_seen.join(client_clusters, F.col("first_client_id") == F.col("client_id"))
+    linked = materialize(
+        debuts.where(F.col("name_keys") > 1).select("cluster_id", "name_norm", "first_date")
+    )
+    debut = F.struct("first_date", "name_norm")
+    earliest = linked.groupBy("cluster_id").agg(F.min(debut).alias("earliest"))
+    return (
+        lookup(linked, earliest, "cluster_id", spread_by="name_norm")
+        .where(F.col("first_date") > F.col("earliest.first_date"))
+        .select(
+            "name_norm",
+            "first_date",
+            F.col("earliest.name_norm").alias("earlier_name_norm"),
+            F.col("earliest.first_date").alias("earlier_date"),
+        )
+    )
+
+
 def similar_names(clients: DataFrame, min_length: int = 8) -> DataFrame:
     """The name keys that are a typo or two apart, each with its number of client ids."""
     counted = clients.groupBy(F.col("name_norm").alias("text")).agg(count_as("clients"))

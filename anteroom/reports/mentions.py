@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from anteroom.functions.values import sum_amounts
 from anteroom.operators.counting import count_as, with_counts
-from anteroom.operators.ordering import top
+from anteroom.operators.ordering import page, top
 from anteroom.operators.tagging import by_topic
+from anteroom.sources.publication import newest_first
 
 VOLUME = ("activities", "filings", "clients")
 
@@ -55,3 +56,19 @@ def top_organizations(mentions: DataFrame, limit: int, per: Sequence[str] = ())
     )
     ranked = top(totals, limit, [F.desc("filings"), "name_norm"], per)
     return ranked.select(*per, "rank", "name_norm", "filings", "activities", "income", "expenses")
+
+
+def drilldown(matches: DataFrame) -> DataFrame:
+    """The exact text of some wide activities and who filed it, numbered from the newest."""
+    details = [
+        "filing_uuid",
+        "filing_year",
+        "filing_period",
+        "dt_posted",
+        "client_name",
+        "registrant_name",
+        "general_issue_code",
+        "description",
+    ]
+    numbered = page(matches.select("activity_id", *details), newest_first("activities"))
+    return numbered.select("activity_id", "position", *details)

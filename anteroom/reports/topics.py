@@ -14,13 +14,11 @@ from anteroom.functions.values import sum_amounts
 from anteroom.operators.counting import count_as, for_each, with_counts
 from anteroom.operators.coverage import Coverage, year_span
 from anteroom.operators.joins import lookup, with_activity, with_filing
-from anteroom.operators.ordering import page
 from anteroom.operators.tagging import by_topic, where_topics
 from anteroom.reports import lobbyists, mentions
 from anteroom.reports.mentions import VOLUME, topic_mentions
 from anteroom.schemas import QUARTERS
 from anteroom.sources.dictionary import Topic, topic_table
-from anteroom.sources.publication import newest_first
 from anteroom.sources.scratch import materialize
 
 # 2^14 registers per sketch give a standard error of 0.8 percent.
@@ -69,23 +67,6 @@ def top_clients(tagged: DataFrame, org_filings: DataFrame, limit: int = 10) -> D
     return mentions.top_organizations(topic_mentions(tagged, org_filings), limit, ["topic_key"])
 
 
-def drilldown(activities_wide: DataFrame, topic_key: str) -> DataFrame:
-    """The text of the given wide activities that have a topic, numbered from the newest."""
-    details = [
-        "filing_uuid",
-        "filing_year",
-        "filing_period",
-        "dt_posted",
-        "client_name",
-        "registrant_name",
-        "general_issue_code",
-        "description",
-    ]
-    on_topic = activities_wide.where(F.array_contains("topics", topic_key))
-    numbered = page(on_topic.select("activity_id", *details), newest_first("activities"))
-    return numbered.select("activity_id", "position", *details)
-
-
 def reported_amounts(tagged: DataFrame, filings: DataFrame) -> DataFrame:
     """The amounts on filings that mention each topic, by year.
 

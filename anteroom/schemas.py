@@ -26,6 +26,15 @@ def records(*bases: T.StructType, **fields: T.DataType) -> T.ArrayType:
     return T.ArrayType(struct(*bases, **fields))
 
 
+def text_fields(kind: T.DataType) -> set[str]:
+    """The names of the text fields of a type, at any depth."""
+    if isinstance(kind, T.ArrayType):
+        return text_fields(kind.elementType)
+    fields = kind.fields if isinstance(kind, T.StructType) else []
+    own = {field.name for field in fields if field.dataType == TEXT}
+    return own.union(*(text_fields(field.dataType) for field in fields))
+
+
 # Groups of fields that a filing document and the store tables have in common.
 REPORT_FIELDS = struct(
     filing_uuid=TEXT,

@@ -47,6 +47,7 @@ class Store(Tables):
         self.spark = spark
         self.location = location
         self._schemas = tables
+        self._opened: dict[str, DataFrame] = {}
         names = files.list_sizes(spark, f"{location}/commits")
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = max(versions, default=0)
@@ -56,13 +57,9 @@ class Store(Tables):
             self._state = {"seed": seed, "files": {}, "notes": {}}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._state["files"]:
-            return self._read(name, self._state["files"][name])
-        seed = self._state["seed"]
-        path = f"{seed}/{name}.parquet"
-        if seed and (name in schemas.FILING_TABLES or files.exists(self.spark, path)):
-            return with_name_key(name, self.spark.read.schema(self._schemas[name]).parquet(path))
-        return self._read(name, {})
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._schemas)
@@ -90,6 +87,7 @@ class Store(Tables):
             raise ConcurrentUpdateError(f"{self.location} has a newer version") from error
         self.version += 1
         self._state = state
+        self._opened = {name: rows for name, rows in self._opened.items() if name not in updates}
 
     def superseded_files(self) -> list[str]:
         """The files that only earlier versions use. The store itself never deletes anything."""
@@ -120,6 +118,15 @@ class Store(Tables):
         hit = {row.file_name for row in removed.select("file_name").distinct().collect()}
         return {file: size for file, size in large.items() if PurePosixPath(file).name not in hit}
 
+    def _open(self, name: str) -> DataFrame:
+        if name in self._state["files"]:
+            return self._read(name, self._state["files"][name])
+        seed = self._state["seed"]
+        path = f"{seed}/{name}.parquet"
+        if seed and (name in schemas.FILING_TABLES or files.exists(self.spark, path)):
+            return with_name_key(name, self.spark.read.schema(self._schemas[name]).parquet(path))
+        return self._read(name, {})
+
     def _read(self, name: str, table_files: Mapping[str, int]) -> DataFrame:
         if not table_files:
             return literal_table(self.spark, self._schemas[name])

@@ -38,6 +38,9 @@ VERDICTS = {
     '{"results":{"filing_uuid":"a"}}': NO_RESULTS,
     ' {"results":[],"count":"many"}\n': ("sound", 0, 0),
     '{"results":[{"filing_uuid":"a","extra":{"income":[1.5]}}]}': ("sound", 1, 0),
+    '{"results":[{"filing_uuid":"[a]","extra":{"name":{}}}]}': ("sound", 1, 0),
+    '{"results":[{"filing_uuid":"a","client":{"name" : {}}},{"filing_uuid":"b"}]}': ONE_OF_TWO,
+    '{"results":[{"filing_uuid":["a"]}]}': ONE_OF_ONE,
     '{"results":[{"filing_uuid":"a"},{}]}': ONE_OF_TWO,
     '{"results":[{"filing_uuid":"a"},null,7,[],"{}"]}': ("bad_filing", 5, 4),
     '{"results":[{"filing_uuid":"a","income":1e3}]}': ONE_OF_ONE,
@@ -59,7 +62,7 @@ def test_verdicts(spark):
 
 def test_bare_values_are_read_as_their_text(spark):
     text = (
-        '{"results":[{"filing_uuid":"a","income": 12000000.50,"expenses":0.0001,'
+        '{"results":[{"filing_uuid":"a","income"\n: 12000000.50,"expenses":0.0001,'
         '"posted_by_name":":1.5 \\"x\\":2.5","client":{"id":12.0,"client_self_select":true}}]}'
     )
     documents = page_documents(split_pages(fetches(spark, text)))
