@@ -26,7 +26,7 @@ def whole_words(keywords: Sequence[str]) -> str:
     if not keywords:
         return "(?!)"
     initials = "".join(sorted({re.escape(keyword[0]) for keyword in keywords}))
-    alternatives = "|".join(map(re.escape, keywords))
+    alternatives = "|".join(map(re.escape, sorted(keywords, key=len, reverse=True)))
     return rf"(?=(?iu:[{initials}]))(?<![A-Za-z0-9_])(?iu:{alternatives})(?![A-Za-z0-9_])"
 
 

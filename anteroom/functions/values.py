@@ -1,8 +1,5 @@
 """Times, dates and amounts. The readers are strict, and give null for unreadable text."""
 
-from collections.abc import Mapping
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,18 +25,6 @@ def read_amount(text: Column | str) -> Column:
     return F.regexp_extract(text, rf"\A{_AMOUNT}\z", 0).try_cast("double")
 
 
-def wall_clock(moment: datetime | None) -> Column:
-    """A literal wall-clock time that no session time zone shifts."""
-    text = moment and moment.replace(tzinfo=None).isoformat()
-    return F.lit(text).cast("timestamp_ntz")
-
-
-def listed_value(numbers: Mapping[int, int], key: Column | str) -> Column:
-    """The number listed for the key, null if there is none."""
-    entries = [F.lit(part) for entry in numbers.items() for part in entry]
-    return F.try_element_at(F.create_map(*entries).cast("map<bigint,bigint>"), key)
-
-
 def sum_amounts(name: str) -> Column:
     """Aggregate: the sum of an amount column under the same name, null if all are null.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anteroom.functions.values import listed_value
+from anteroom.functions.literals import listed_value
 from anteroom.operators.coverage import CURSOR_MARKER, DONE_MARKER, Coverage
 from anteroom.operators.ordering import top
 from anteroom.operators.pages import SOUND, judge_pages

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anteroom.functions.values import listed_value
+from anteroom.functions.literals import listed_value
 from anteroom.sources.sizes import fits_broadcast
 
 # A join is cut into this many slices per shuffle partition, so that uneven slices even out.

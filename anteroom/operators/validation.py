@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from anteroom.functions.literals import wall_clock
 from anteroom.functions.text import any_of, labels_where
-from anteroom.functions.values import read_amount, read_date, read_time, wall_clock
+from anteroom.functions.values import read_amount, read_date, read_time
 
 _HEADER_READERS = {
     "dt_posted": read_time,

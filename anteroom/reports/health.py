@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom import schemas
-from anteroom.functions.values import wall_clock
+from anteroom.functions.literals import wall_clock
 from anteroom.operators.counting import count_as, with_counts
 from anteroom.operators.coverage import Coverage
 from anteroom.operators.extraction import with_party_ids

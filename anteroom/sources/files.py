@@ -19,6 +19,18 @@ def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {entry.getPath().getName(): entry.getLen() for entry in system.listStatus(target)}
 
 
+def has_fewer_row_groups(spark: SparkSession, path: str, count: float) -> bool:
+    """Whether the path is a single Parquet file with fewer row groups than ``count``."""
+    system, target = _locate(spark, path)
+    if not system.getFileStatus(target).isFile():
+        return False
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(system.getConf(), target)
+    try:
+        return reader.getRowGroups().size() < count
+    finally:
+        reader.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, target = _locate(spark, path)

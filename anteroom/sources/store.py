@@ -20,7 +20,7 @@ from anteroom import schemas
 from anteroom.operators.change import Change
 from anteroom.session import run_together
 from anteroom.sources import files
-from anteroom.sources.tables import TableFolder, Tables, literal_table, with_name_key
+from anteroom.sources.tables import TableFolder, Tables, literal_table, read_table
 
 # Files below this size are folded into every rewrite, so that frequent merges leave few of them.
 SMALL_FILE_BYTES = 8 * 2**20
@@ -57,6 +57,8 @@ class Store(Tables):
             self._state = {"seed": seed, "files": {}, "notes": {}}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._schemas:
+            raise KeyError(f"The store at {self.location} has no table {name}")
         if name not in self._opened:
             self._opened[name] = self._open(name)
         return self._opened[name]
@@ -122,9 +124,9 @@ class Store(Tables):
         if name in self._state["files"]:
             return self._read(name, self._state["files"][name])
         seed = self._state["seed"]
-        path = f"{seed}/{name}.parquet"
-        if seed and (name in schemas.FILING_TABLES or files.exists(self.spark, path)):
-            return with_name_key(name, self.spark.read.schema(self._schemas[name]).parquet(path))
+        required = name in schemas.FILING_TABLES
+        if seed and (required or files.exists(self.spark, f"{seed}/{name}.parquet")):
+            return read_table(self.spark, seed, name, self._schemas[name])
         return self._read(name, {})
 
     def _read(self, name: str, table_files: Mapping[str, int]) -> DataFrame:

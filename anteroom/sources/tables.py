@@ -10,10 +10,13 @@ from pyspark.sql.types import ArrayType, StructType
 from anteroom import schemas
 from anteroom.functions.names import name_key, person_key
 from anteroom.sources import files
+from anteroom.sources.sizes import input_bytes
 
 Tables = Mapping[str, DataFrame]
 
 _SCHEMAS = schemas.FILING_TABLES | schemas.SETTING_TABLES | schemas.INPUT_TABLES
+_TEXT_TABLES = ("lobbying_activities", "backfill_pages")
+_BYTES_PER_TASK = 2**20
 
 
 class TableFolder(Tables):
@@ -24,8 +27,7 @@ class TableFolder(Tables):
         self.folder = folder
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        return with_name_key(name, rows)
+        return read_table(self.spark, self.folder, name, _SCHEMAS[name])
 
     def __iter__(self) -> Iterator[str]:
         return iter(_SCHEMAS)
@@ -38,6 +40,20 @@ class TableFolder(Tables):
         return stream_parquet(self.spark, f"{self.folder}/{name}.parquet", _SCHEMAS[name])
 
 
+def read_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """A table of a plain folder.
+
+    Some tools write a sizeable file as one row group, which only one task can read. The text of
+    such a table is spread over the cores before any work is done on it.
+    """
+    path = f"{folder}/{name}.parquet"
+    rows = spark.read.schema(schema).parquet(path)
+    tasks = min(spark.sparkContext.defaultParallelism, input_bytes(rows) // _BYTES_PER_TASK)
+    if name in _TEXT_TABLES and tasks > 2 and files.has_fewer_row_groups(spark, path, tasks / 2):
+        rows = rows.repartition(tasks)
+    return with_name_key(name, rows)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:

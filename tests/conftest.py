@@ -1,11 +1,13 @@
 """The Spark session and the folders of tables that tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from anteroom.session import DEFAULT_SETTINGS
 from anteroom.sources.store import Store
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
@@ -17,6 +19,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config(map=DEFAULT_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -52,6 +55,12 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
+    with large_data_paths(spark):
+        yield
+
+
+@contextmanager
+def large_data_paths(spark):
     """Take the paths meant for large data: no automatic broadcast, salting and many partitions."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -59,6 +68,8 @@ def as_if_large(spark):
     }
     for key, value in settings.items():
         spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

@@ -69,6 +69,14 @@ def test_a_year_stops_at_its_first_broken_page(unbroken):
     assert quarantined == [(1, "bad_json"), (5, "bad_json")]
 
 
+def test_running_again_changes_nothing(spark, fetches, unbroken):
+    again = Store(spark, unbroken.location)
+    run_backfill(again, fetches)
+    assert contents(again) == contents(unbroken)
+    for name in ("ingest_state", "quarantined_fetches"):
+        assert rows_of(again[name]) == rows_of(unbroken[name])
+
+
 @pytest.mark.parametrize("fatal_version", [2, 3, 4])
 def test_where_a_run_stops_does_not_matter(spark, fetches, unbroken, tmp_path, fatal_version):
     crashing = CrashingStore(spark, str(tmp_path))

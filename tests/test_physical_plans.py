@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from anteroom.operators.tagging import tag_topics
 from anteroom.plans import ingest, search, topics
 from anteroom.plans.inputs import Inputs
+from anteroom.sources import tables
 
 
 @pytest.fixture
@@ -48,3 +51,10 @@ def test_extraction_reads_only_the_nested_fields_that_it_needs(spark, sample_dir
 def test_rankings_are_cut_down_before_their_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(topics.topic_top_clients(spark, sample_dir))
     assert "row_number(), 10, Partial" in plan
+
+
+def test_text_in_a_single_row_group_is_spread_over_the_cores(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(tables, "_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    activities = Inputs(spark, sample_dir)["lobbying_activities"]
+    assert activities.select(F.spark_partition_id()).distinct().count() == 6

@@ -1,7 +1,9 @@
 """Every query with an exact result against the same question in plain SQL."""
 
 import importlib
+import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,40 +11,67 @@ from anteroom import plans
 from anteroom.jobs.refresh import EmptyStoreError
 from anteroom.plans import plain_sql
 from tests.compare import assert_matches_sql
-
-AREAS = [
-    importlib.import_module(module.name)
-    for module in pkgutil.iter_modules(plans.__path__, "anteroom.plans.")
-]
+from tests.conftest import large_data_paths
+
+QUERIES = {
+    name: function
+    for area in pkgutil.iter_modules(plans.__path__, "anteroom.plans.")
+    for name, function in inspect.getmembers(importlib.import_module(area.name), inspect.isfunction)
+    if function.__module__ == area.name
+}
 NEED_A_POSTING_TIME = ["daily_refresh", "refresh_dry_run"]
 
 
-def run(spark, name, data_dir):
-    query = next(getattr(area, name) for area in AREAS if _defines(area, name))
-    return query(spark, data_dir)
+def compare_selected(request, spark, data_dir):
+    """Compare the queries of a class's selected tests, several at a time since each is small.
+
+    Each name maps to a future that holds the number of rows or raises that query's failure.
+    """
+
+    def compare(name):
+        result = QUERIES[name](spark, data_dir)
+        return assert_matches_sql(result, plain_sql.statement(name), data_dir)
+
+    tests = [test for test in request.session.items if test.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        return {name: pool.submit(compare, name) for name in names}
 
 
-def _defines(area, name):
-    return getattr(getattr(area, name, None), "__module__", None) == area.__name__
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def compared(request, spark, sample_dir):
+        return compare_selected(request, spark, sample_dir)
 
+    @pytest.mark.parametrize("name", plain_sql.names())
+    def test_rows_match(self, compared, name):
+        assert compared[name].result() > 0
 
-@pytest.mark.parametrize("name", plain_sql.names())
-def test_sample_tables(spark, sample_dir, name):
-    assert assert_matches_sql(run(spark, name, sample_dir), plain_sql.statement(name), sample_dir)
 
+class TestOddTablesOnThePathsForLargeData:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def compared(request, spark, odd_dir):
+        with large_data_paths(spark):
+            return compare_selected(request, spark, odd_dir)
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", plain_sql.names())
-def test_odd_tables_on_the_paths_for_large_data(spark, odd_dir, name):
-    assert assert_matches_sql(run(spark, name, odd_dir), plain_sql.statement(name), odd_dir)
+    @pytest.mark.parametrize("name", plain_sql.names())
+    def test_rows_match(self, compared, name):
+        assert compared[name].result() > 0
 
 
-@pytest.mark.parametrize("name", sorted(set(plain_sql.names()) - set(NEED_A_POSTING_TIME)))
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(run(spark, name, empty_dir), plain_sql.statement(name), empty_dir)
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def compared(request, spark, empty_dir):
+        return compare_selected(request, spark, empty_dir)
 
+    @pytest.mark.parametrize("name", sorted(set(plain_sql.names()) - set(NEED_A_POSTING_TIME)))
+    def test_rows_match(self, compared, name):
+        compared[name].result()
 
-@pytest.mark.parametrize("name", NEED_A_POSTING_TIME)
-def test_refreshing_empty_tables_fails(spark, empty_dir, name):
-    with pytest.raises(EmptyStoreError):
-        run(spark, name, empty_dir)
+    @pytest.mark.parametrize("name", NEED_A_POSTING_TIME)
+    def test_refreshing_fails(self, compared, name):
+        with pytest.raises(EmptyStoreError):
+            compared[name].result()
