@@ -19,8 +19,8 @@ from anteroom.sources import pages
 from anteroom.sources.dictionary import read_topics
 from anteroom.sources.publication import Publication
 from anteroom.sources.store import Store
-from anteroom.sources.tables import stream_parquet
-from anteroom.streaming.ingest import merge_feed
+from anteroom.sources.tables import FILES_PER_BATCH, stream_parquet
+from anteroom.streaming.ingest import land_pages, merge_feed
 
 PAGE_READERS = {
     "parquet": pages.read_fetch_table,
@@ -30,6 +30,7 @@ PAGE_READERS = {
 LOCATIONS = {
     "store": "location of the store",
     "pages": "folder of fetched listing pages",
+    "landing": "location of the landed documents and of their checkpoint",
     "feed": "Parquet table of deliveries",
     "topics": "JSON file of topics",
     "destination": "base location of the publication",
@@ -49,7 +50,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load whole reporting years from fetched pages."""
     run_backfill(
         _store(spark, args),
-        PAGE_READERS[args.layout](spark, args.pages),
+        PAGE_READERS[args.layout](spark.read, args.pages),
         year=args.year,
         start_year=args.start_year,
         end_year=args.end_year,
@@ -58,6 +59,12 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the documents of newly fetched pages to a table, by reporting year."""
+    reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+    land_pages(PAGE_READERS[args.layout](reader, args.pages), args.landing)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the feed, or the part of it posted since a time, into the store."""
     load_feed(_store(spark, args), _feed(spark, args), args.since)
@@ -122,10 +129,11 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{location}", required=True, help=LOCATIONS[location])
         if "store" in locations:
             options.add_argument("--seed", help="folder of tables that a new store starts from")
+        if "pages" in locations:
+            options.add_argument("--layout", choices=PAGE_READERS, default="parquet")
         return options.add_argument
 
     option = command("backfill", _backfill, "store", "pages")
-    option("--layout", choices=PAGE_READERS, default="parquet", help="how the pages are kept")
     option("--year", type=int, help="one year, instead of the range")
     option("--start-year", type=int, default=FIRST_YEAR)
     option("--end-year", type=int, default=LAST_YEAR)
@@ -135,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("load", _load, "store", "feed")
     option("--since", type=datetime.fromisoformat, help="wall-clock time; an offset is dropped")
 
+    command("land", _land, "pages", "landing")
     command("follow", _follow, "store", "feed")
     command("publish", _publish, "store", "topics", "destination")
 

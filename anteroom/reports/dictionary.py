@@ -97,8 +97,12 @@ def keyword_suggestions(
     """The words, other than its keywords, whose activities most often have each topic."""
     # Each word is counted under the activity's topics and, for its total, under no topic.
     counts = (
-        tagged.withColumn("topic_key", F.explode(F.array_append("topics", None)))
-        .select("topic_key", F.explode(F.array_distinct(words("description"))).alias("word"))
+        tagged.select(
+            F.array_append("topics", None).alias("counted_under"),
+            F.array_distinct(words("description")).alias("words"),
+        )
+        .transform(one_per_label, "words", "word")
+        .withColumn("topic_key", F.explode_outer("counted_under"))
         .groupBy("topic_key", "word")
         .agg(count_as("tagged"))
         .where(F.col("tagged") >= min_tagged)

@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in a form that does not depend on the working folder or default file system."""
+    system, target = _locate(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     """The size in bytes of each entry directly in a folder, by name; empty if it is missing."""
     system, target = _locate(spark, folder)

@@ -1,39 +1,58 @@
 """Fetched listing pages that a downloader has left in storage.
 
-All readers give one row per fetch, with ``fetch_id``, ``filing_year``, ``page_no`` and the
-response ``body`` exactly as it arrived, so that a broken response can be reported later.
+Each function takes ``spark.read``, or ``spark.readStream`` to follow a folder as it fills. It gives
+one row per fetch, with ``fetch_id``, ``filing_year``, ``page_no`` and the response ``body`` exactly
+as it arrived, so that a broken response can be reported later.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from anteroom import schemas
+from anteroom.sources.tables import literal_table
+
+Reader = DataFrameReader | DataStreamReader
 
 _PAGE_FILE = r"^([0-9]{4})_([0-9]+)_([0-9]+)\.json"
 
 
-def read_fetch_table(spark: SparkSession, path: str) -> DataFrame:
+def read_fetch_table(reader: Reader, path: str) -> DataFrame:
     """Read a Parquet table of fetches, which may be partitioned by ``filing_year``."""
-    return spark.read.schema(schemas.FETCHES).parquet(path)
+    return reader.schema(schemas.FETCHES).parquet(path)
 
 
-def read_fetch_log(spark: SparkSession, folder: str) -> DataFrame:
+def read_fetch_log(reader: Reader, folder: str) -> DataFrame:
     """Read JSON Lines files with one fetch on each line.
 
     A damaged line fails the read, because it no longer says which page was lost.
     """
-    return spark.read.schema(schemas.FETCHES).option("mode", "FAILFAST").json(folder)
+    return reader.schema(schemas.FETCHES).option("mode", "FAILFAST").json(folder)
+
 
+def read_page_files(reader: Reader, folder: str) -> DataFrame:
+    """Read files called ``YEAR_PAGE_FETCH.json`` that each hold one response.
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read files called ``YEAR_PAGE_FETCH.json`` that each hold one response."""
-    name = F.col("_metadata.file_name")
+    An empty file is a fetch without a body, so that it stops a backfill. A stream skips it.
+    """
+    responses = reader.text(folder, wholetext=True).select("_metadata.file_name", "value")
+    if not responses.isStreaming:
+        empty = _empty_files(responses.sparkSession, folder)
+        responses = responses.unionByName(empty, allowMissingColumns=True)
+    name = F.col("file_name")
     checked = F.when(name.rlike(_PAGE_FILE), name).otherwise(
         F.raise_error(F.concat(F.lit("Expected a file called YEAR_PAGE_FETCH.json, not "), name))
     )
-    return spark.read.text(folder, wholetext=True).select(
+    return responses.select(
         F.regexp_extract(checked, _PAGE_FILE, 3).cast("long").alias("fetch_id"),
         F.regexp_extract(checked, _PAGE_FILE, 1).cast("int").alias("filing_year"),
         F.regexp_extract(checked, _PAGE_FILE, 2).cast("long").alias("page_no"),
         F.col("value").alias("body"),
     )
+
+
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each empty file, which Spark lists but gives no row for."""
+    filled = spark.read.format("binaryFile").load(folder).select("_metadata.file_name")
+    names = [(path.rpartition("/")[2],) for path in filled.inputFiles()]
+    return literal_table(spark, filled.schema, names).subtract(filled)

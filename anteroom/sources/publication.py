@@ -27,6 +27,9 @@ ROW_GROUP_ROWS = 500_000
 TARGET_FILE_BYTES = 512 * 2**20
 MIN_FILE_BYTES = 8 * 2**20
 
+# Spark takes input of unknown size to be larger than this.
+_UNKNOWN_BYTES = 2**62
+
 # The time that orders each dataset, and the key that breaks ties.
 _ORDER = {
     "filings": ("dt_posted", "filing_uuid"),
@@ -134,4 +137,6 @@ class Publication:
         """Files of about the target size, or smaller ones where that keeps all cores busy."""
         size = input_bytes(rows)
         busy = min(self.spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
+        if size > _UNKNOWN_BYTES:
+            return busy
         return max(1, busy, math.ceil(size / TARGET_FILE_BYTES))

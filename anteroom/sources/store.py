@@ -54,7 +54,7 @@ class Store(Tables):
         if self.version:
             self._state = self._read_commit(self.version)
         else:
-            self._state = {"seed": seed, "files": {}, "notes": {}}
+            self._state = {"seed": seed and files.absolute(spark, seed), "files": {}, "notes": {}}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._schemas:

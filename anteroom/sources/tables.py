@@ -14,6 +14,8 @@ from anteroom.sources.sizes import input_bytes
 
 Tables = Mapping[str, DataFrame]
 
+FILES_PER_BATCH = 1000
+
 _SCHEMAS = schemas.FILING_TABLES | schemas.SETTING_TABLES | schemas.INPUT_TABLES
 _TEXT_TABLES = ("lobbying_activities", "backfill_pages")
 _BYTES_PER_TASK = 2**20
@@ -55,7 +57,7 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A Parquet file or folder as a stream that picks up files as they are added."""
     if not files.exists(spark, path):

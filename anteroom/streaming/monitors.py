@@ -2,6 +2,7 @@
 
 Each function takes a stream of deliveries and a ``location`` of its own for the written table and
 the checkpoint. It catches up with the stream, updating the table after every batch, and returns it.
+Its state reflects the topics or search that it was given, so changed ones need a new location.
 """
 
 from collections.abc import Callable, Sequence
@@ -85,23 +86,30 @@ def daily_postings(feed: DataFrame, location: str) -> DataFrame:
 
     Streams cannot count distinct values, so each value is passed on once per day and then counted.
     """
-    dated = sound_deliveries(feed).where(F.isnotnull("dt_posted"))
-    measures = {
-        "deliveries": "delivery_id",
-        "filings": "filing_uuid",
-        "registrants": "registrant.id",
-    }
-    members = dated.select(
-        F.to_date("dt_posted").alias("posted_date"),
-        F.pmod(F.xxhash64("delivery_id"), F.lit(REPEAT_SLICES)).alias("slice"),
-        *(F.col(column).cast("string").alias(name) for name, column in measures.items()),
-    ).unpivot(["posted_date", "slice"], list(measures), "measure", "member")
-    counts = (
-        members.where(F.isnotnull("member"))
+    dated = (
+        sound_deliveries(feed)
+        .where(F.isnotnull("dt_posted"))
+        .select(
+            F.to_date("dt_posted").alias("posted_date"),
+            F.pmod(F.xxhash64("delivery_id"), F.lit(REPEAT_SLICES)).alias("slice"),
+            F.col("filing_uuid").alias("filings"),
+            F.col("registrant.id").cast("string").alias("registrants"),
+        )
+    )
+    distinct = ["filings", "registrants"]
+    first_sightings = (
+        dated.unpivot(["posted_date", "slice"], distinct, "measure", "value")
+        .where(F.isnotnull("value"))
         .dropDuplicates()
-        .dropDuplicates(["posted_date", "measure", "member"])
+        .dropDuplicates(["posted_date", "measure", "value"])
+        .select("posted_date", "measure")
+    )
+    totals = [F.count_if(F.col("measure") == m).alias(m) for m in ["deliveries", *distinct]]
+    counts = (
+        dated.select("posted_date", F.lit("deliveries").alias("measure"))
+        .unionByName(first_sightings)
         .groupBy("posted_date")
-        .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in measures))
+        .agg(*totals)
     )
     return _keep_current(counts, "posted_date", location)
 

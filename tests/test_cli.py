@@ -2,10 +2,12 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from anteroom.cli import main
-from tests.builders import activity, body, deliveries, document, write_tables
+from anteroom.sources.store import Store
+from tests.builders import activity, arrow_table, body, deliveries, document, write_tables
 from tests.compare import rows_of
 
 
@@ -35,6 +37,20 @@ def test_backfill_refresh_and_query(spark, tmp_path, capsys):
     assert rows_of(spark.read.parquet(trend)) == [("ore", 2024, True, 3, 2, 0)]
 
 
+def test_streams_take_only_new_files(spark, tmp_path):
+    (tmp_path / "pages").mkdir()
+    (tmp_path / "feed").mkdir()
+    for number, row in enumerate(deliveries([document("a")], [document("b")])):
+        (tmp_path / f"pages/2024_{number}_{number}.json").write_text(body(row))
+        main(["land", f"--pages={tmp_path}/pages", "--layout=files", f"--landing={tmp_path}/raw"])
+        pq.write_table(arrow_table("filing_feed", [row]), tmp_path / f"feed/{number}.parquet")
+        main(["follow", f"--store={tmp_path}/store", f"--feed={tmp_path}/feed"])
+    store = Store(spark, f"{tmp_path}/store")
+    assert store.version == 2
+    for filings in (store["filings"], spark.read.parquet(f"{tmp_path}/raw/pages")):
+        assert rows_of(filings, "filing_uuid") == [("a",), ("b",)]
+
+
 def test_a_command_is_required():
     with pytest.raises(SystemExit):
         main([])

@@ -78,15 +78,22 @@ def test_page_files_and_fetch_logs_give_the_same_fetches(spark, tmp_path):
         (tmp_path / "files" / name).write_text(row["body"])
     (tmp_path / "log.json").write_text("\n".join(map(json.dumps, rows)))
     expected = [tuple(row.values()) for row in rows]
-    assert rows_of(read_page_files(spark, str(tmp_path / "files"))) == expected
-    assert rows_of(read_fetch_log(spark, str(tmp_path / "log.json"))) == expected
+    assert rows_of(read_page_files(spark.read, str(tmp_path / "files"))) == expected
+    assert rows_of(read_fetch_log(spark.read, str(tmp_path / "log.json"))) == expected
+
+
+def test_an_empty_page_file_is_a_broken_fetch(spark, tmp_path):
+    (tmp_path / "2024_1_1.json").touch()
+    (tmp_path / "2024_2_2.json").write_text(body())
+    judged = judge_pages(read_page_files(spark.read, str(tmp_path)))
+    assert rows_of(judged, "page_no", "status") == [(1, "bad_json"), (2, "sound")]
 
 
 @pytest.mark.parametrize("read", [read_page_files, read_fetch_log])
 def test_a_page_that_cannot_be_identified_fails_the_read(spark, tmp_path, read):
     (tmp_path / "notes.json").write_text('{"fetch_id": 1, "bo')
     with pytest.raises((PySparkException, Py4JJavaError), match="notes.json"):
-        read(spark, str(tmp_path)).collect()
+        read(spark.read, str(tmp_path)).collect()
 
 
 def test_listing_keeps_unsound_documents_and_reports_unreadable_pages(spark, store, caplog):

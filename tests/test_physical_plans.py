@@ -6,7 +6,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from anteroom.operators.tagging import tag_topics
+from anteroom.operators.tagging import tag_topics, where_topics
 from anteroom.plans import ingest, search, topics
 from anteroom.plans.inputs import Inputs
 from anteroom.sources import tables
@@ -58,3 +58,9 @@ def test_text_in_a_single_row_group_is_spread_over_the_cores(spark, sample_dir,
     monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
     activities = Inputs(spark, sample_dir)["lobbying_activities"]
     assert activities.select(F.spark_partition_id()).distinct().count() == 6
+
+
+def test_filtering_on_topics_does_not_repeat_the_matching(spark, sample_dir, plan_of):
+    inputs = Inputs(spark, sample_dir)
+    plan = plan_of(where_topics(inputs.tagged, F.size("topics") > 0))
+    assert plan.count("RLIKE") == len(inputs.topics)
