@@ -1,6 +1,7 @@
 """Load, publish and query lobbying disclosures."""
 
 import argparse
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -96,7 +97,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first rows of a query, or save all of them."""
     query = pkgutil.resolve_name(f"anteroom.plans.{args.name}")
-    result = query(spark, args.data)
+    result = query(spark, args.data, **dict(args.set))
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -105,8 +106,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the store files and releases that only earlier versions use."""
-    releases = Publication(spark, args.destination).superseded_folders()
-    for path in _store(spark, args).superseded_files() + releases:
+    paths = _store(spark, args).superseded_files()
+    if args.destination:
+        paths += Publication(spark, args.destination).superseded_folders()
+    for path in paths:
         print(path)
 
 
@@ -118,6 +121,15 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(schemas.FEED).parquet(args.feed)
 
 
+def _setting(text: str) -> tuple[str, object]:
+    """A query parameter. Its value is JSON, such as ``5`` or ``["a", "b"]``, or else plain text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="anteroom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -153,8 +165,10 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("query", _query, "data")
     option("name", help="area and query, such as topics.topic_volume")
+    option("--set", type=_setting, action="append", default=[], metavar="PARAMETER=VALUE")
     option("--rows", type=int, default=50, help="number of rows to show")
     option("--save", help="new folder for the whole result, as Parquet")
 
-    command("superseded", _superseded, "store", "destination")
+    option = command("superseded", _superseded, "store")
+    option("--destination", help=LOCATIONS["destination"])
     return parser

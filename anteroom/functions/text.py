@@ -8,9 +8,14 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NOTHING = "(?!)"
+
 # A space, and the letters with a second capital form (such as the kelvin sign) that upper keeps.
 _UNRELIABLE_IN_UPPER_CASE = "[ kåßθω]"
 
+# With more substrings than this to look for, the pattern alone does as well.
+_MOST_NEEDLES = 100
+
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where one of the conditions is; false if there are none."""
@@ -24,7 +29,7 @@ def whole_words(keywords: Sequence[str]) -> str:
     misses keywords that end in punctuation. Testing the first letter first only saves time.
     """
     if not keywords:
-        return "(?!)"
+        return _NOTHING
     initials = "".join(sorted({re.escape(keyword[0]) for keyword in keywords}))
     alternatives = "|".join(map(re.escape, sorted(keywords, key=len, reverse=True)))
     return rf"(?=(?iu:[{initials}]))(?<![A-Za-z0-9_])(?iu:{alternatives})(?![A-Za-z0-9_])"
@@ -43,15 +48,20 @@ def may_have_keyword(upper_text: Column, keywords: Sequence[str]) -> Column:
     """
     pieces = (re.split(_UNRELIABLE_IN_UPPER_CASE, keyword, flags=re.I) for keyword in keywords)
     needles = {max(parts, key=len).upper() for parts in pieces}
+    if len(needles) > _MOST_NEEDLES:
+        return F.lit(True)
     shortest = [n for n in sorted(needles) if not any(other in n for other in needles - {n})]
     return any_of(F.contains(upper_text, F.lit(needle)) for needle in shortest)
 
 
+def any_phrase(patterns: Sequence[str]) -> str:
+    """A pattern for a match of any of the regular expressions, in any case."""
+    return "(?iu)" + "|".join(f"(?:{pattern})" for pattern in patterns) if patterns else _NOTHING
+
+
 def mask_phrases(text: Column, patterns: Sequence[str]) -> Column:
     """The text with every match of the regular expressions, in any case, turned into a space."""
-    if not patterns:
-        return text
-    return F.regexp_replace(text, "(?iu)" + "|".join(f"(?:{p})" for p in patterns), " ")
+    return F.regexp_replace(text, any_phrase(patterns), " ") if patterns else text
 
 
 def labels_where(conditions: Mapping[object, Column], kind: str = "string") -> Column:

@@ -1,6 +1,5 @@
 """Many-to-one joins that stay balanced when one key has a large share of the rows."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -64,14 +63,19 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> "Salting":
-        """Find the hot buckets, that of null included, in one scan of the key column."""
+        """Find the buckets, null's included, that fill over half a partition, in one scan."""
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         slice_count = min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
         bucket = F.pmod(F.xxhash64(key), F.lit(slice_count * BUCKETS_PER_SLICE))
-        counts = dict(rows.groupBy(bucket).count().collect())
-        slice_size = sum(counts.values()) / slice_count
-        hot = {b: math.ceil(n / slice_size) for b, n in counts.items() if n > 2 * slice_size}
-        return cls(key, bucket, hot)
+        counts = rows.groupBy(bucket.alias("bucket")).count()
+        slices = F.transform_values(
+            F.map_from_entries("counts"), lambda _, n: F.ceil(n / F.col("total") * slice_count)
+        )
+        hot = counts.agg(
+            F.collect_list(F.struct("bucket", "count")).alias("counts"),
+            F.sum("count").alias("total"),
+        ).select(F.map_filter(slices, lambda _, n: n > SLICES_PER_PARTITION / 2))
+        return cls(key, bucket, hot.first()[0])
 
     def join(
         self, facts: DataFrame, dimension: DataFrame, spread_by: str | Sequence[str], how: str

@@ -1,6 +1,7 @@
 """Tag activities with topics. All topics are tested in one pass over the text, with no shuffle."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ def with_upper_text(activities: DataFrame) -> DataFrame:
 
 def with_topics(activities: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     """Add ``topics``, the sorted topic keys of each activity; empty, never null, if it has none."""
-    keys = _topic_keys(topics, F.col("description"), F.col(UPPER_TEXT), F.col("general_issue_code"))
+    keys = _row_topic_keys(tuple(topics))
     return with_upper_text(activities).withColumn("topics", keys).drop(UPPER_TEXT)
 
 
@@ -65,6 +66,12 @@ def tag_topics(activities: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     return by_topic(with_topics(activities, topics)).select("activity_id", "topic_key")
 
 
+@lru_cache(maxsize=8)
+def _row_topic_keys(topics: tuple[Topic, ...]) -> Column:
+    """The expression for a dictionary, built once since that takes thousands of JVM calls."""
+    return _topic_keys(topics, F.col("description"), F.col(UPPER_TEXT), F.col("general_issue_code"))
+
+
 def _topic_keys(topics: Sequence[Topic], text: Column, upper_text: Column, code: Column) -> Column:
     """Each topic's tests run from the cheapest to the dearest and stop at the first that fails."""
     conditions = {

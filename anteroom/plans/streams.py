@@ -1,5 +1,7 @@
 """Follow pages and deliveries as streams. Run again with the same ``output`` to catch up."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,18 +52,20 @@ def stream_org_debuts(spark: SparkSession, data_dir: str, output: str | None = N
     return monitors.org_debuts(inputs.stream("filing_feed"), known, f"{inputs.output}/debuts")
 
 
-def stream_search_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
-    """One alert per filing that matches an example of a saved search."""
+def _example_search(activity: Column) -> Column:
+    wanted = (term(text, activity) for text in ("norvalia", "norvalian", "import levy"))
+    return any_of(wanted) & ~term("qeshara", activity)
 
-    def saved_search(activity: Column) -> Column:
-        wanted = (term(text, activity) for text in ("norvalia", "norvalian", "import levy"))
-        return any_of(wanted) & ~term("qeshara", activity)
 
+def stream_search_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    search: Callable[[Column], Column] = _example_search,
+) -> DataFrame:
+    """One alert per filing that matches a saved search, however often it is delivered."""
     inputs = Inputs(spark, data_dir, output)
-    feed = inputs.stream("filing_feed")
-    return monitors.search_alerts(feed, saved_search, f"{inputs.output}/alerts")
+    return monitors.search_alerts(inputs.stream("filing_feed"), search, f"{inputs.output}/alerts")
 
 
 def stream_daily_postings(

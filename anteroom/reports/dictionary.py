@@ -7,28 +7,24 @@ from pyspark.sql import functions as F
 
 from anteroom import schemas
 from anteroom.functions.text import (
-    any_of,
+    any_phrase,
     has_keyword,
     labels_where,
     mask_phrases,
     may_have_keyword,
+    whole_words,
     words,
 )
 from anteroom.operators.counting import count_as, with_counts
 from anteroom.operators.ordering import top
-from anteroom.operators.tagging import (
-    UPPER_TEXT,
-    one_per_label,
-    passes_gate,
-    survives_masking,
-    where_topics,
-    with_upper_text,
-)
+from anteroom.operators.tagging import UPPER_TEXT, one_per_label, where_topics, with_upper_text
 from anteroom.sources.dictionary import Topic, topic_table
 from anteroom.sources.scratch import materialize
 from anteroom.sources.tables import literal_table
 
-_KEYWORDS = schemas.struct(number=schemas.INT, topic_key=schemas.TEXT, keyword=schemas.TEXT)
+_TOPIC = schemas.struct(topic_key=schemas.TEXT, codes=schemas.TEXTS, masks=schemas.FLAG)
+_KEYWORDS = schemas.struct(_TOPIC, number=schemas.INT, keyword=schemas.TEXT)
+_RULES = schemas.struct(_TOPIC, phrases=schemas.TEXT, keywords=schemas.TEXT)
 
 
 def tag_counts(tags: DataFrame, topics: Sequence[Topic]) -> DataFrame:
@@ -39,55 +35,61 @@ def tag_counts(tags: DataFrame, topics: Sequence[Topic]) -> DataFrame:
 
 
 def keyword_hits(activities: DataFrame, topics: Sequence[Topic]) -> DataFrame:
-    """Per keyword of a topic: the activities that hold it, that it tags, and that only it tags."""
-    text, upper_text, code = F.col("description"), F.col(UPPER_TEXT), F.col("general_issue_code")
-    listed, in_text, tagging = [], {}, {}
+    """Per keyword of a topic: the activities that hold it, that it tags, and that only it tags.
+
+    Activities are counted by their code and the numbers of the keywords in them. The topics' other
+    rules are then applied to those few combinations.
+    """
+    text, code, number = F.col("description"), F.col("general_issue_code"), F.col("number")
+    listed, in_text, in_masked_text = [], {}, {}
     for topic in topics:
-        allowed, masked = passes_gate(topic, code), mask_phrases(text, topic.strip_patterns)
+        masked = mask_phrases(text, topic.strip_patterns)
         for lowered, keyword in {keyword.lower(): keyword for keyword in topic.keywords}.items():
-            number, possible = len(listed), may_have_keyword(upper_text, [keyword])
-            listed.append((number, topic.key, lowered))
-            in_text[number] = F.when(possible, has_keyword(text, [keyword]))
-            tagging[number] = F.when(allowed & possible, has_keyword(masked, [keyword]))
-
-    topic_of = F.lit([topic_key for _, topic_key, _ in listed]).cast("array<string>")
-    tags = F.array_contains("tagging", F.col("number"))
-    same_topic = F.filter("tagging", lambda other: topic_of[other] == topic_of[F.col("number")])
+            possible = may_have_keyword(F.col(UPPER_TEXT), [keyword])
+            in_text[len(listed)] = F.when(possible, has_keyword(text, [keyword]))
+            if topic.strip_patterns:
+                in_masked_text[len(listed)] = F.when(possible, has_keyword(masked, [keyword]))
+            listed.append((*_outline(topic), len(listed), lowered))
+    keywords = literal_table(activities.sparkSession, _KEYWORDS, listed)
+
+    survivors = F.when(F.col("masks"), F.col("in_masked_text")).otherwise(F.col("in_text"))
+    same_topic = Window.partitionBy(code, "in_text", "in_masked_text", "topic_key")
     counts = (
         with_upper_text(activities)
-        .select(
-            labels_where(in_text, "int").alias("in_text"),
-            labels_where(tagging, "int").alias("tagging"),
-        )
-        .groupBy("in_text", "tagging")
+        .withColumn("in_text", labels_where(in_text, "int"))
+        .withColumn("in_masked_text", labels_where(in_masked_text, "int"))
+        .groupBy(code, "in_text", "in_masked_text")
         .count()
-        .withColumn("number", F.explode(F.array_union("in_text", "tagging")))
-        .groupBy("number")
+        .withColumn("number", F.explode(F.array_union("in_text", "in_masked_text")))
+        .join(F.broadcast(keywords), "number")
+        .withColumn("tags", _code_allowed() & F.array_contains(survivors, number))
+        .withColumn("alone", F.col("tags") & (F.count_if("tags").over(same_topic) == 1))
+        .groupBy("topic_key", "keyword")
         .agg(
-            _total_if(F.array_contains("in_text", F.col("number"))).alias("raw_hits"),
-            _total_if(tags).alias("tagged"),
-            _total_if(tags & (F.size(same_topic) == 1)).alias("sole_hits"),
+            _total_if(F.array_contains("in_text", number)).alias("raw_hits"),
+            _total_if(F.col("tags")).alias("tagged"),
+            _total_if(F.col("alone")).alias("sole_hits"),
         )
     )
-    keywords = literal_table(activities.sparkSession, _KEYWORDS, listed)
-    return with_counts(keywords, counts, ["number"]).drop("number")
+    return with_counts(keywords.select("topic_key", "keyword"), counts, ["topic_key", "keyword"])
 
 
 def rule_rejections(activities: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     """The keyword hits that a strip pattern (``masked``) or the codes (``gated``) keep untagged."""
-    text, upper_text, code = F.col("description"), F.col(UPPER_TEXT), F.col("general_issue_code")
+    text, upper_text = F.col("description"), F.col(UPPER_TEXT)
+    strict = [topic for topic in topics if topic.codes or topic.strip_patterns]
     hits = {
         topic.key: may_have_keyword(upper_text, topic.keywords) & has_keyword(text, topic.keywords)
-        for topic in topics
-        if topic.codes or topic.strip_patterns
+        for topic in strict
     }
-    key = F.col("topic_key")
-    masked = any_of((key == t.key) & ~survives_masking(t, text) for t in topics if t.strip_patterns)
-    gated = any_of((key == t.key) & ~passes_gate(t, code) for t in topics if t.codes)
+    rules = [(*_outline(t), any_phrase(t.strip_patterns), whole_words(t.keywords)) for t in strict]
+    survives = F.rlike(F.regexp_replace(text, F.col("phrases"), " "), "keywords")
     return (
         one_per_label(with_upper_text(activities), labels_where(hits), "topic_key")
-        .select("activity_id", key, code, masked.alias("masked"), gated.alias("gated"))
+        .join(F.broadcast(literal_table(activities.sparkSession, _RULES, rules)), "topic_key")
+        .withColumns({"masked": F.col("masks") & ~survives, "gated": ~_code_allowed()})
         .where(F.col("masked") | F.col("gated"))
+        .select("activity_id", "topic_key", "general_issue_code", "masked", "gated")
     )
 
 
@@ -143,5 +145,16 @@ def untagged_phrases(
     return counts.where(F.isnotnull("phrase") & (F.col("activities") >= descriptions * min_share))
 
 
+def _outline(topic: Topic) -> tuple:
+    """The topic as the fields of ``_TOPIC``."""
+    return topic.key, topic.codes, bool(topic.strip_patterns)
+
+
+def _code_allowed() -> Column:
+    """Whether the row's topic, by its ``codes``, allows the row's issue code."""
+    listed = F.array_contains("codes", F.col("general_issue_code"))
+    return (F.size("codes") == 0) | F.coalesce(listed, F.lit(False))
+
+
 def _total_if(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("count")))

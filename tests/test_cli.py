@@ -36,6 +36,15 @@ def test_backfill_refresh_and_query(spark, tmp_path, capsys):
     main(["query", "topics.topic_trend_yearly", f"--data={tmp_path}/store", f"--save={trend}"])
     assert rows_of(spark.read.parquet(trend)) == [("ore", 2024, True, 3, 2, 0)]
 
+    main(["query", "search.search_text", f"--data={tmp_path}/store", '--set=terms=["pits"]'])
+    assert capsys.readouterr().out.count("Ore pits") == 3
+
+    main(["superseded", store, f"--destination={tmp_path}/site"])
+    superseded = capsys.readouterr().out.split()
+    in_use = Store(spark, f"{tmp_path}/store")["filings"].inputFiles()
+    assert any("/filings/" in path for path in superseded)
+    assert not any(file.endswith(tuple(superseded)) for file in in_use)
+
 
 def test_streams_take_only_new_files(spark, tmp_path):
     (tmp_path / "pages").mkdir()

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from anteroom.operators.tagging import with_topics
+from anteroom.operators.tagging import tag_topics, with_topics
 from anteroom.reports.dictionary import keyword_hits, rule_rejections
 from anteroom.sources import dictionary
 from anteroom.sources.dictionary import Topic, read_topics, topic_table, topics_from_table
@@ -62,6 +62,13 @@ def test_keyword_contributions(activities):
     ]
 
 
+def test_large_dictionaries(activities):
+    wordy = Topic("wordy", keywords=(*(f"w{number}x" for number in range(3000)), "dairy"))
+    assert rows_of(tag_topics(activities, [wordy])) == [(4, "wordy")]
+    many = [Topic(str(number), None, ("dairy",), ("MIN",), ("x+",)) for number in range(300)]
+    assert rule_rejections(activities, many).where("gated AND NOT masked").count() == 300
+
+
 def test_a_dictionary_file_is_tidied(spark, tmp_path):
     path = tmp_path / "topics.json"
     entries = {
