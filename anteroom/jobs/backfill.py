@@ -50,8 +50,7 @@ def store_pages(
     pending = backfill.pending_fetches(fetches, Coverage.read(store["ingest_state"]), years)
     planned = backfill.with_action(materialize(pages.split_pages(pending)), max_pages)
     documents = pages.page_documents(planned.where(F.col("action") == backfill.LOAD))
-    changes = batch_changes(store, documents)
-    changes["quarantined_fetches"] = Change.upsert(pages.faulty_fetches(planned), "fetch_id")
-    store.commit(changes)
+    quarantine = {"quarantined_fetches": Change.upsert(pages.faulty_fetches(planned), "fetch_id")}
+    store.commit(*batch_changes(store, documents), quarantine)
     log.info("Stored the pages of %d to %d as version %d", years[0], years[-1], store.version)
     return backfill.progress_markers(planned, may_finish=max_pages is None)

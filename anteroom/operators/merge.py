@@ -7,7 +7,9 @@ A batch normally counts as newer than all that is stored. Batches of a stream ca
 other, so with ``any_order`` a row keeps its ``arrival`` and gives way only to a later one.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,36 +21,28 @@ from anteroom.operators.ordering import latest_per_key
 from anteroom.sources.scratch import materialize
 from anteroom.sources.tables import Tables, with_name_key
 
+Changes = dict[str, Change]
+
 
 def batch_changes(
     stored: Tables, documents: DataFrame, *, any_order: bool = False
-) -> dict[str, Change]:
-    """The changes to all seven tables and to the tags. Applying them twice equals applying once."""
-    copies = last_copies(documents)
-    if any_order:
-        copies = _later_than_stored(copies, stored["filings"], "filing_uuid")
-    copies = materialize(copies)
-    return {
-        "filings": filing_change(documents, copies, any_order=any_order),
-        "registrants": registrant_change(stored, documents, any_order=any_order),
-        "lobby_clients": client_change(stored, documents, any_order=any_order),
-        "lobbyists": lobbyist_change(stored, documents, any_order=any_order),
-        **activity_changes(stored, documents, copies),
-    }
+) -> list[Callable[[], Changes]]:
+    """The changes to all seven tables and the tags, as parts that can be worked out side by side.
 
-
-def last_copies(documents: DataFrame) -> DataFrame:
-    """The ``arrival`` of each filing's last copy, found without shuffling the documents."""
-    return documents.groupBy("filing_uuid").agg(F.max("arrival").alias("arrival"))
+    Applying a batch twice equals applying it once.
+    """
+    parts = (filing_changes, registrant_changes, client_changes, lobbyist_changes)
+    return [partial(part, stored, documents, any_order=any_order) for part in parts]
 
 
-def filing_change(documents: DataFrame, copies: DataFrame, *, any_order: bool = False) -> Change:
-    """Replace stored headers by those of the chosen copies, year and parties included."""
-    headers = _of_copies(extraction.extract_filings(documents, "arrival"), copies)
-    return Change(copies.select("filing_uuid"), _as_stored(headers, any_order))
+def filing_changes(stored: Tables, documents: DataFrame, *, any_order: bool = False) -> Changes:
+    """Replace the header and the activity tree of each filing by those of its last copy."""
+    copies = last_copies(documents, stored["filings"] if any_order else None)
+    headers = header_changes(documents, copies, any_order=any_order)
+    return headers | activity_changes(stored, documents, copies)
 
 
-def registrant_change(stored: Tables, documents: DataFrame, *, any_order: bool = False) -> Change:
+def registrant_changes(stored: Tables, documents: DataFrame, *, any_order: bool = False) -> Changes:
     """Replace registrants by their last mention, but keep ``house_registrant_id`` as first stored.
 
     For a new registrant that is its last mention on the first page that has it, which is what
@@ -61,10 +55,11 @@ def registrant_change(stored: Tables, documents: DataFrame, *, any_order: bool =
     replaced = [name for name in mentions.columns if name not in (key, "house_registrant_id")]
     keys = mentions.select(key).distinct()
 
+    # A stored row competes as one more mention. Without an arrival it precedes all the others.
     known = _as_stored(stored["registrants"].join(keys, key, "left_semi"), any_order)
-    before_all = F.coalesce("first_arrival", F.array()).alias("first_arrival")
+    stored_first = F.coalesce("first_arrival", F.array()).alias("first_arrival")
     merged = (
-        known.select(*mentions.columns, before_all)
+        known.select(*mentions.columns, stored_first)
         .unionByName(mentions.withColumn("first_arrival", last_on_page_first))
         .groupBy(key)
         .agg(
@@ -73,24 +68,42 @@ def registrant_change(stored: Tables, documents: DataFrame, *, any_order: bool =
         )
         .select(key, "last.*", "first.*")
     )
-    return Change(keys, _as_stored(with_name_key("registrants", merged), any_order))
+    rows = _as_stored(with_name_key("registrants", merged), any_order)
+    return {"registrants": Change(keys, rows)}
 
 
-def client_change(stored: Tables, documents: DataFrame, *, any_order: bool = False) -> Change:
+def client_changes(stored: Tables, documents: DataFrame, *, any_order: bool = False) -> Changes:
     """Replace clients by their last mention, under their real or stand-in id."""
     mentions = extraction.extract_clients(documents, "arrival")
-    return _party_change(stored, "lobby_clients", "client_id", mentions, any_order)
+    return _party_changes(stored, "lobby_clients", "client_id", mentions, any_order)
 
 
-def lobbyist_change(stored: Tables, documents: DataFrame, *, any_order: bool = False) -> Change:
+def lobbyist_changes(stored: Tables, documents: DataFrame, *, any_order: bool = False) -> Changes:
     """Replace lobbyists by their last mention, which within a document is the last one listed."""
     mentions = extraction.extract_lobbyists(documents, "arrival")
     arrival = F.concat("arrival", F.array("position", "list_position"))
     mentions = mentions.withColumn("arrival", arrival).drop("position", "list_position")
-    return _party_change(stored, "lobbyists", "lobbyist_id", mentions, any_order)
+    return _party_changes(stored, "lobbyists", "lobbyist_id", mentions, any_order)
+
+
+def last_copies(documents: DataFrame, later_than: DataFrame | None = None) -> DataFrame:
+    """The ``arrival`` of each filing's last copy, found without shuffling the documents.
+
+    Given stored filings as ``later_than``, it leaves out copies that one of those has overtaken.
+    """
+    copies = documents.groupBy("filing_uuid").agg(F.max("arrival").alias("arrival"))
+    if later_than is not None:
+        copies = _later_than_stored(copies, later_than, "filing_uuid")
+    return materialize(copies)
+
+
+def header_changes(documents: DataFrame, copies: DataFrame, *, any_order: bool = False) -> Changes:
+    """Replace stored headers by those of the chosen copies, year and parties included."""
+    headers = _of_copies(extraction.extract_filings(documents, "arrival"), copies)
+    return {"filings": Change(copies.select("filing_uuid"), _as_stored(headers, any_order))}
 
 
-def activity_changes(stored: Tables, documents: DataFrame, copies: DataFrame) -> dict[str, Change]:
+def activity_changes(stored: Tables, documents: DataFrame, copies: DataFrame) -> Changes:
     """Swap the whole activity tree of each filing for that of its chosen copy.
 
     Activity ids follow list positions, so a reordered filing reuses them for other text. Its
@@ -106,7 +119,7 @@ def activity_changes(stored: Tables, documents: DataFrame, copies: DataFrame) ->
     return {name: replace(purge, rows=added.get(name)) for name, purge in purges.items()}
 
 
-def purge_changes(stored: Tables, filing_uuids: DataFrame) -> dict[str, Change]:
+def purge_changes(stored: Tables, filing_uuids: DataFrame) -> Changes:
     """Remove the activities of the given filings with their entity, lobbyist and tag rows."""
     activities = Change(filing_uuids, spread_by=["activity_id"])
     stale = materialize(activities.removed(stored["lobbying_activities"]).select("activity_id"))
@@ -118,13 +131,13 @@ def purge_changes(stored: Tables, filing_uuids: DataFrame) -> dict[str, Change]:
     }
 
 
-def _party_change(
+def _party_changes(
     stored: Tables, table: str, key: str, mentions: DataFrame, any_order: bool
-) -> Change:
+) -> Changes:
     latest = latest_per_key(mentions, key)
     if any_order:
         latest = _later_than_stored(latest, stored[table], key)
-    return Change.upsert(_as_stored(with_name_key(table, latest), any_order), key)
+    return {table: Change.upsert(_as_stored(with_name_key(table, latest), any_order), key)}
 
 
 def _of_copies(rows: DataFrame, copies: DataFrame) -> DataFrame:
@@ -143,5 +156,5 @@ def _as_stored(rows: DataFrame, any_order: bool) -> DataFrame:
     """Clear the arrivals of an ordinary batch, since they say nothing about other batches."""
     if any_order:
         return rows
-    unknown = F.lit(None).cast(schemas.ARRIVAL)
-    return rows.withColumns({"arrival": unknown, "first_arrival": unknown})
+    arrivals = [name for name in ("arrival", "first_arrival") if name in rows.columns]
+    return rows.withColumns(dict.fromkeys(arrivals, F.lit(None).cast(schemas.ARRIVAL)))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anteroom.jobs.load import quarantine_change
+from anteroom.jobs.load import quarantine_changes
 from anteroom.operators import backfill, extraction, pages, validation
 from anteroom.plans.inputs import Inputs
 from anteroom.sources.scratch import materialize
@@ -17,7 +17,7 @@ def validate_feed(spark: SparkSession, data_dir: str, output: str | None = None)
     """The faults and typed values of every delivery. Faulty ones are quarantined in the store."""
     inputs = Inputs(spark, data_dir, output)
     feed = inputs["filing_feed"]
-    inputs.open_store().commit({"quarantined_deliveries": quarantine_change(feed)})
+    inputs.open_store().commit(quarantine_changes(feed))
     return validation.with_typed_header(validation.with_faults(feed)).select(
         "delivery_id",
         (F.size("faults") == 0).alias("sound"),

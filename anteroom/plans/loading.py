@@ -9,7 +9,6 @@ from anteroom.jobs.backfill import run_backfill, store_pages
 from anteroom.jobs.load import load_feed
 from anteroom.operators import merge
 from anteroom.operators.backfill import chosen_years
-from anteroom.operators.change import Change
 from anteroom.operators.coverage import Coverage
 from anteroom.operators.tagging import tag_topics
 from anteroom.plans.inputs import Inputs
@@ -79,28 +78,28 @@ def upsert_registrants(spark: SparkSession, data_dir: str, output: str | None =
     """Merge only the delivered registrants, and return that table."""
     inputs = Inputs(spark, data_dir, output)
     store = inputs.open_store()
-    return _changed(store, "registrants", merge.registrant_change(store, inputs.documents))
+    return _changed(store, merge.registrant_changes(store, inputs.documents))
 
 
 def upsert_clients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge only the delivered clients, and return that table."""
     inputs = Inputs(spark, data_dir, output)
     store = inputs.open_store()
-    return _changed(store, "lobby_clients", merge.client_change(store, inputs.documents))
+    return _changed(store, merge.client_changes(store, inputs.documents))
 
 
 def upsert_lobbyists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge only the delivered lobbyists, and return that table."""
     inputs = Inputs(spark, data_dir, output)
     store = inputs.open_store()
-    return _changed(store, "lobbyists", merge.lobbyist_change(store, inputs.documents))
+    return _changed(store, merge.lobbyist_changes(store, inputs.documents))
 
 
 def upsert_filings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge only the delivered filing headers, and return that table."""
     inputs = Inputs(spark, data_dir, output)
-    change = merge.filing_change(inputs.documents, materialize(merge.last_copies(inputs.documents)))
-    return _changed(inputs.open_store(), "filings", change)
+    changes = merge.header_changes(inputs.documents, merge.last_copies(inputs.documents))
+    return _changed(inputs.open_store(), changes)
 
 
 def replace_activity_trees(
@@ -109,8 +108,7 @@ def replace_activity_trees(
     """Swap the activities of every delivered filing, and list the activities stored afterwards."""
     inputs = Inputs(spark, data_dir, output)
     store, documents = inputs.open_store(), inputs.documents
-    copies = materialize(merge.last_copies(documents))
-    store.commit(merge.activity_changes(store, documents, copies))
+    store.commit(merge.activity_changes(store, documents, merge.last_copies(documents)))
     return health.with_link_counts(store["lobbying_activities"], store)
 
 
@@ -130,6 +128,7 @@ def purge_stale_activities(
     return health.with_link_counts(ids, before, tag_rows="activity_topics")
 
 
-def _changed(store: Store, table: str, change: Change) -> DataFrame:
-    store.commit({table: change})
+def _changed(store: Store, changes: merge.Changes) -> DataFrame:
+    (table,) = changes
+    store.commit(changes)
     return store[table].select(*schemas.FILING_TABLES[table].names)

@@ -8,7 +8,8 @@ that fails leaves the earlier version intact, and of two overlapping jobs only o
 """
 
 import json
-from collections.abc import Iterator, Mapping
+from collections import ChainMap
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from pathlib import PurePosixPath
 from uuid import uuid4
@@ -22,6 +23,8 @@ from anteroom.session import run_together
 from anteroom.sources import files
 from anteroom.sources.tables import TableFolder, Tables, literal_table, read_table
 
+Updates = Mapping[str, Change | DataFrame]
+
 # Files below this size are folded into every rewrite, so that frequent merges leave few of them.
 SMALL_FILE_BYTES = 8 * 2**20
 
@@ -74,10 +77,14 @@ class Store(Tables):
         """Short values that jobs have committed together with their tables."""
         return self._state["notes"]
 
-    def commit(self, updates: Mapping[str, Change | DataFrame], **notes: str | None) -> None:
-        """Apply a ``Change`` to each named table, or replace it by a DataFrame, in one step."""
-        writes = [partial(self._update, name, update) for name, update in updates.items()]
-        written = dict(zip(updates, run_together(self.spark, writes), strict=True))
+    def commit(self, *parts: Updates | Callable[[], Updates], **notes: str | None) -> None:
+        """Apply a ``Change`` to each named table, or replace it by a DataFrame, in one step.
+
+        The parts must name different tables. One that takes Spark jobs to work out can be given
+        as a function, so that the others do not wait for it.
+        """
+        writes = run_together(self.spark, [partial(self._write_part, part) for part in parts])
+        written = dict(ChainMap(*writes))
         state = {
             "seed": self._state["seed"],
             "files": self._state["files"] | written,
@@ -89,7 +96,7 @@ class Store(Tables):
             raise ConcurrentUpdateError(f"{self.location} has a newer version") from error
         self.version += 1
         self._state = state
-        self._opened = {name: rows for name, rows in self._opened.items() if name not in updates}
+        self._opened = {name: rows for name, rows in self._opened.items() if name not in written}
 
     def superseded_files(self) -> list[str]:
         """The files that only earlier versions use. The store itself never deletes anything."""
@@ -100,6 +107,11 @@ class Store(Tables):
         earlier = set().union(*(used_by(self._read_commit(n)) for n in range(1, self.version)))
         return [f"{self.location}/{file}" for file in sorted(earlier - used_by(self._state))]
 
+    def _write_part(self, part: Updates | Callable[[], Updates]) -> dict[str, dict[str, int]]:
+        updates = part() if callable(part) else part
+        writes = [partial(self._update, name, update) for name, update in updates.items()]
+        return dict(zip(updates, run_together(self.spark, writes), strict=True))
+
     def _update(self, name: str, update: Change | DataFrame) -> dict[str, int]:
         """Write what the update needs, and return the table's files afterwards with their sizes."""
         if not isinstance(update, Change):

@@ -36,10 +36,10 @@ class CrashingStore(Store):
 
     fatal_version = 0
 
-    def commit(self, updates, **notes):
+    def commit(self, *parts, **notes):
         if self.version + 1 == self.fatal_version:
             raise Crash
-        super().commit(updates, **notes)
+        super().commit(*parts, **notes)
 
 
 @pytest.fixture(scope="module")

@@ -45,8 +45,8 @@ def dying_after_commit():
     """Make a job die once its table is written but before Spark has noted the batch as done."""
     commit = Store.commit
 
-    def commit_and_die(store, updates, **notes):
-        commit(store, updates, **notes)
+    def commit_and_die(store, *parts, **notes):
+        commit(store, *parts, **notes)
         raise OSError("connection lost")
 
     return patch.object(Store, "commit", commit_and_die)
