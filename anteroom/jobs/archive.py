@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.operators.change import Change
-from anteroom.operators.pages import judge_pages
+from anteroom.operators.pages import check_pages
 from anteroom.sources.scratch import materialize
 from anteroom.sources.store import Store
 
@@ -21,7 +21,7 @@ def list_documents(store: Store, fetches: DataFrame) -> DataFrame:
     unreadable = F.when(F.isnull("results"), F.struct("filing_year", "page_no", "body", "status"))
     activities = F.col("document.lobbying_activities")
     rows = materialize(
-        judge_pages(fetches)
+        check_pages(fetches)
         .select("fetch_id", unreadable.alias("unreadable"), "results")
         .select("*", F.posexplode_outer("results").alias("position", "document"))
         .select(

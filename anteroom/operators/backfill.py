@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from anteroom.functions.literals import listed_value
 from anteroom.operators.coverage import CURSOR_MARKER, DONE_MARKER, Coverage
 from anteroom.operators.ordering import top
-from anteroom.operators.pages import SOUND, judge_pages
+from anteroom.operators.pages import SOUND, check_pages
 from anteroom.sources.scratch import materialize
 
 # The reporting years that a backfill covers unless told otherwise.
@@ -29,14 +29,14 @@ def pending_fetches(fetches: DataFrame, coverage: Coverage, years: range) -> Dat
     return fetches.where(F.col("filing_year").isin(unfinished) & ~_before_cursor(coverage))
 
 
-def with_action(judged: DataFrame, max_pages: int | None = None) -> DataFrame:
+def with_action(checked: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Add the ``action`` for pending fetches: ``faulty``, ``blocked`` or ``load``.
 
     A year stops before its first page that has no sound fetch, or after ``max_pages`` pages.
     That page is its ``stop_page``, which is null for a year that nothing stops.
     """
     sound = F.col("status") == SOUND
-    pages = judged.groupBy("listing_year", "page_no").agg(F.bool_or(sound).alias("loadable"))
+    pages = checked.groupBy("listing_year", "page_no").agg(F.bool_or(sound).alias("loadable"))
     stoppers = pages.where(~F.col("loadable"))
     if max_pages is not None:
         leading = top(pages, max_pages + 1, ["page_no"], per=["listing_year"])
@@ -44,7 +44,7 @@ def with_action(judged: DataFrame, max_pages: int | None = None) -> DataFrame:
     stop_by_year = dict(stoppers.groupBy("listing_year").agg(F.min("page_no")).collect())
     stop_page = listed_value(stop_by_year, "listing_year")
     action = F.when(~sound, "faulty").when(F.col("page_no") >= stop_page, "blocked").otherwise(LOAD)
-    return judged.withColumns({"stop_page": stop_page, "action": action})
+    return checked.withColumns({"stop_page": stop_page, "action": action})
 
 
 def plan_fetches(fetches: DataFrame, coverage: Coverage, years: range) -> DataFrame:
@@ -56,8 +56,8 @@ def plan_fetches(fetches: DataFrame, coverage: Coverage, years: range) -> DataFr
     )
     columns = ["fetch_id", "filing_year", "page_no", "action"]
     skipped = fetches.withColumn("action", reason_to_skip).where(F.isnotnull("action"))
-    judged = judge_pages(pending_fetches(fetches, coverage, years))
-    verdicts = materialize(judged.select("fetch_id", "filing_year", "page_no", "status"))
+    checked = check_pages(pending_fetches(fetches, coverage, years))
+    verdicts = materialize(checked.select("fetch_id", "filing_year", "page_no", "status"))
     pending = with_action(verdicts.withColumn("listing_year", F.col("filing_year")))
     return skipped.select(columns).unionByName(pending.select(columns))
 

@@ -29,9 +29,9 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension that has one row, or very few, per ``key``.
 
-    A dimension known to be small is broadcast. Otherwise the keys are counted at once, in the
-    facts or in ``counted`` where a table with the same keys is cheaper to scan, and any hot ones
-    are salted. ``how`` may be any join that does not keep unmatched dimension rows.
+    A dimension known to be small is broadcast. Otherwise this runs a job that counts the keys,
+    in the facts or in ``counted`` where a table with the same keys is cheaper to scan, and salts
+    any hot ones. ``how`` may be any join that does not keep unmatched dimension rows.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
@@ -63,7 +63,7 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> "Salting":
-        """Find the buckets, null's included, that fill over half a partition, in one scan."""
+        """Find the buckets that fill over half a partition. Null is a key like any other."""
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         slice_count = min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
         bucket = F.pmod(F.xxhash64(key), F.lit(slice_count * BUCKETS_PER_SLICE))

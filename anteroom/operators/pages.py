@@ -1,4 +1,4 @@
-"""Parse fetched listing pages and judge whether each can be stored whole."""
+"""Parse fetched listing pages and decide whether each can be stored whole."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ def parse_pages(fetches: DataFrame) -> DataFrame:
     )
 
 
-def judge_pages(fetches: DataFrame) -> DataFrame:
+def check_pages(fetches: DataFrame) -> DataFrame:
     """Parse the pages and add ``documents``, ``faulty_documents`` and a ``status``.
 
     The status is ``bad_json``, ``no_results``, ``bad_filing`` or ``sound``, whichever applies
@@ -93,7 +93,7 @@ def split_pages(fetches: DataFrame) -> DataFrame:
     quarantine and the progress markers.
     """
     sound = F.col("status") == SOUND
-    rows = judge_pages(fetches).select(
+    rows = check_pages(fetches).select(
         "fetch_id",
         F.col("filing_year").alias("listing_year"),
         "page_no",

@@ -13,7 +13,9 @@ from anteroom.operators.joins import lookup
 
 def organizations(clients: DataFrame, *columns: str) -> DataFrame:
     """The ``client_id`` and ``name_norm`` of the clients that belong to an organization."""
-    return clients.where(F.col("name_norm") != "").select("client_id", "name_norm", *columns)
+    # A filter would compute the key a second time where the table does not store it.
+    unless_empty = F.explode(F.array_remove(F.array("name_norm"), ""))
+    return clients.select("client_id", unless_empty.alias("name_norm"), *columns)
 
 
 def with_organization(filings: DataFrame, clients: DataFrame) -> DataFrame:

@@ -17,11 +17,6 @@ def passes_gate(topic: Topic, code: Column) -> Column:
     return F.coalesce(code.isin(*topic.codes), F.lit(False)) if topic.codes else F.lit(True)
 
 
-def survives_masking(topic: Topic, text: Column) -> Column:
-    """Whether one of the topic's keywords is left once its strip patterns are blanked."""
-    return has_keyword(mask_phrases(text, topic.strip_patterns), topic.keywords)
-
-
 def with_upper_text(activities: DataFrame) -> DataFrame:
     """Add ``UPPER_TEXT``, so that the description is upper-cased once for all substring tests."""
     return activities.withColumn(UPPER_TEXT, F.upper("description"))
@@ -77,7 +72,7 @@ def _topic_keys(topics: Sequence[Topic], text: Column, upper_text: Column, code:
     conditions = {
         topic.key: passes_gate(topic, code)
         & may_have_keyword(upper_text, topic.keywords)
-        & survives_masking(topic, text)
+        & has_keyword(mask_phrases(text, topic.strip_patterns), topic.keywords)
         for topic in sorted(topics, key=lambda topic: topic.key)
     }
     return labels_where(conditions)

@@ -34,8 +34,8 @@ def validate_pages(spark: SparkSession, data_dir: str, output: str | None = None
     inputs = Inputs(spark, data_dir, output)
     columns = ["fetch_id", "filing_year", "page_no", "status", "documents", "faulty_documents"]
     faulty = F.col("status") != pages.SOUND
-    judged = pages.judge_pages(inputs["backfill_pages"])
-    verdicts = materialize(judged.select(*columns, F.when(faulty, F.col("body")).alias("body")))
+    checked = pages.check_pages(inputs["backfill_pages"])
+    verdicts = materialize(checked.select(*columns, F.when(faulty, F.col("body")).alias("body")))
     rejected = verdicts.where(faulty).withColumnRenamed("status", "reason")
     inputs.open_store().commit({"quarantined_fetches": Change.upsert(rejected, "fetch_id")})
     return verdicts.select(*columns)

@@ -1,3 +1,4 @@
+-- Merge the whole feed, and count the rows of each table before and after.
 -- uses: upsert_filings, upsert_registrants, upsert_clients, upsert_lobbyists
 -- uses: merged_activities, merged_entities, merged_mentions
 SELECT * FROM (VALUES

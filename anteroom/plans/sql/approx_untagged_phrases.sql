@@ -1,3 +1,4 @@
+-- Frequent two-word phrases in the text that no topic covers.
 -- uses: tag_topics
 WITH untagged AS (
     SELECT activity_id, regexp_extract_all(lower(description), '[\pL\pN]+') AS words

@@ -1,3 +1,4 @@
+-- The broken references and repeated rows in a store that enforces no foreign keys.
 SELECT 'unknown_registrant' AS check_name, count(*) AS rows_checked,
     count(registrant_id) FILTER (registrant_id NOT IN (SELECT registrant_id FROM registrants))
         AS rows_failed

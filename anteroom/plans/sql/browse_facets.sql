@@ -1,3 +1,4 @@
+-- The number of filings for each value of every filter, to fill the filter menus.
 -- uses: searchable
 WITH facet_values(facet, facet_value, filing_uuid) AS (
     SELECT 'year', filing_year::TEXT, filing_uuid FROM filings

@@ -1,3 +1,4 @@
+-- The exact text that one organization, under any spelling, filed on one topic.
 -- uses: publish_activities, name_keys
 SELECT activity_id, row_number() OVER (ORDER BY dt_posted DESC NULLS LAST, activity_id) AS position,
     filing_uuid, filing_year, filing_period, dt_posted, client_name, registrant_name,

@@ -1,3 +1,4 @@
+-- Run the scheduled refresh, and return the filings that it publishes.
 -- uses: loaded = due_documents, stale_activities
 -- uses: filings = upsert_filings, registrants = upsert_registrants, lobby_clients = upsert_clients
 -- uses: lobbying_activities = merged_activities, activity_government_entities = merged_entities

@@ -1,3 +1,4 @@
+-- The one report that stands for each engagement and period after all amendments.
 SELECT registrant_id, client_id, filing_year, filing_period, count(*) OVER versions AS versions,
     filing_uuid, dt_posted, income, expenses,
     first_value(income) OVER versions AS original_income,

@@ -1,3 +1,4 @@
+-- The unbroken runs of quarters in which a firm filed for a client.
 WITH numbered AS (
     SELECT *, filing_year * 4 - 1 + list_position(
         ['first_quarter', 'second_quarter', 'third_quarter', 'fourth_quarter'], filing_period

@@ -1,3 +1,4 @@
+-- The client as each sound delivery describes it.
 -- uses: sound_documents
 SELECT delivery_id, d.client_id, client.* EXCLUDE (id, client_id, effective_date),
     effective AS effective_date, client_key AS name_norm

@@ -1,3 +1,4 @@
+-- The registrant as each sound delivery describes it.
 -- uses: sound_documents, name_keys
 SELECT delivery_id, registrant_id, house_id AS house_registrant_id,
     registrant.* EXCLUDE (id, house_registrant_id, dt_updated), updated AS dt_updated, name_norm

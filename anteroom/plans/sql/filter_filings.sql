@@ -1,3 +1,4 @@
+-- All filings of one firm that approached one government entity.
 -- uses: publish_filings, name_keys
 SELECT filing_uuid, filing_year, dt_posted, income, expenses, client_name, issue_codes,
     government_entities

@@ -1,3 +1,4 @@
+-- What each keyword contributes to its topic, to find dead and redundant ones.
 -- uses: keyword_tests
 SELECT topic_key, keyword, count(*) FILTER (in_text) AS raw_hits, count(*) FILTER (tags) AS tagged,
     count(*) FILTER (tags AND tagging_keywords = 1) AS sole_hits

@@ -1,3 +1,4 @@
+-- The words that travel with each topic without being among its keywords.
 -- uses: tag_topics
 WITH held AS (
     SELECT DISTINCT activity_id, unnest(regexp_extract_all(lower(description), '[\pL\pN]+')) AS word

@@ -1,3 +1,4 @@
+-- The lobbyists whose main firm changes from one active year to the next.
 -- uses: stored_mentions
 WITH main_firms AS (
     SELECT lobbyist_id, filing_year, registrant_id

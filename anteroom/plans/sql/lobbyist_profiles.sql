@@ -1,3 +1,4 @@
+-- One summary per lobbyist.
 -- uses: stored_mentions
 SELECT lobbyist_id, first_name, last_name,
     count(DISTINCT activity_id) AS activities, count(DISTINCT filing_uuid) AS filings,

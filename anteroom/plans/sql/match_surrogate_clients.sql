@@ -1,3 +1,4 @@
+-- The real client ids that could supersede each stored stand-in id.
 -- uses: name_keys, keys_borne
 SELECT c.client_id, k.name_norm,
     (SELECT count(*) FROM filings f WHERE f.client_id = c.client_id) AS filings,

@@ -1,3 +1,4 @@
+-- The name key of every client and registrant.
 -- uses: name_keys
 SELECT p.*, name_plain, name_norm
 FROM (

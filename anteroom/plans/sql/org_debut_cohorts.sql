@@ -1,3 +1,4 @@
+-- How many organizations first appear each year, and how many of them file in later years.
 -- uses: org_filings, org_first_seen
 WITH debuts AS (SELECT name_norm, year(first_date)::INT AS debut_year FROM org_first_seen)
 SELECT debut_year, year(dt_posted)::INT AS posted_year, count(DISTINCT name_norm) AS organizations,

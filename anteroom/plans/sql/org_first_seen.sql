@@ -1,3 +1,4 @@
+-- Publish each organization's first appearance.
 -- uses: org_filings
 SELECT name_norm, dt_posted::DATE AS first_date,
     CASE WHEN dt_posted IS NOT NULL THEN client_name END AS display_name,

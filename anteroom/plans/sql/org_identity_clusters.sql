@@ -1,3 +1,4 @@
+-- Client ids grouped into organizations across renames.
 -- uses: keys_borne
 WITH RECURSIVE reached(client_id, other_id) AS (
     SELECT client_id, client_id FROM keys_borne

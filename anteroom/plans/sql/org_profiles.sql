@@ -1,3 +1,4 @@
+-- One summary per organization across all its client ids and firms.
 -- uses: org_filings, topic_org_filings
 SELECT name_norm, count(*) AS filings, count(DISTINCT client_id) AS client_ids,
     count(DISTINCT registrant_id) AS registrants,

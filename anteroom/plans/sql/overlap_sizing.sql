@@ -1,3 +1,4 @@
+-- How many new filings arrive too late for each possible refresh overlap.
 -- uses: sound_documents
 WITH first_copies AS (
     SELECT dt_posted, greatest(

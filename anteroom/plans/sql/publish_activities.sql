@@ -1,3 +1,4 @@
+-- Publish one wide, searchable row per activity.
 -- uses: tag_topics
 SELECT a.* EXCLUDE (foreign_entity_issues),
     ARRAY(SELECT topic_key FROM tag_topics t WHERE t.activity_id = a.activity_id ORDER BY 1) AS topics,

@@ -1,3 +1,4 @@
+-- Publish all three datasets as of now, and return the manifest as one flat row.
 -- uses: searchable, org_first_seen, done_years, history
 SELECT
     epoch(TIMESTAMP '2026-08-15 12:00:00')::BIGINT AS version,

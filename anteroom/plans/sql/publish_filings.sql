@@ -1,3 +1,4 @@
+-- Publish one wide row per filing.
 -- uses: org_filings, org_first_seen
 WITH codes AS (
     SELECT filing_uuid, list_sort(list_distinct(array_agg(general_issue_code))) AS issue_codes

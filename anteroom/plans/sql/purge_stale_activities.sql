@@ -1,3 +1,4 @@
+-- Tag the store, delete the activities of every delivered filing, and list what went.
 -- uses: stale_activities, tag_topics
 SELECT activity_id, filing_uuid,
     (SELECT count(*) FROM activity_government_entities e WHERE e.activity_id = a.activity_id)

@@ -1,3 +1,4 @@
+-- What the source changes in filings that it delivers again, and how often.
 -- uses: sound_documents
 WITH field_values AS (
     SELECT filing_uuid, page_no, delivery_id,

@@ -1,3 +1,4 @@
+-- What the next refresh would do with each delivered filing.
 -- uses: sound_documents, refresh_start
 SELECT filing_uuid, count(*) AS deliveries,
     count(*) FILTER (dt_posted >= (SELECT since FROM refresh_start)) AS due_deliveries,

@@ -1,3 +1,4 @@
+-- The firms with the most reported income in each year, amended reports counting once.
 -- uses: effective_reports
 WITH totals AS (
     SELECT filing_year, registrant_id, round(sum(income), 2) AS income, count(*) AS reports,

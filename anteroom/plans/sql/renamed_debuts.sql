@@ -1,3 +1,4 @@
+-- The organizations that look new but are linked by a rename to one that filed before.
 -- uses: org_first_seen, org_identity_clusters
 SELECT name_norm, first_date,
     first_value(name_norm) OVER debuts AS earlier_name_norm,

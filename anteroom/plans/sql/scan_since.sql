@@ -1,2 +1,3 @@
+-- The headers of the deliveries that an incremental load from since would take.
 -- uses: loaded = recent_documents, extract_filings
 SELECT * FROM extract_filings

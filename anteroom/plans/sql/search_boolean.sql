@@ -1,3 +1,4 @@
+-- The activities that match each of several searches, which are numbered from 1.
 -- uses: searchable
 SELECT search_no, activity_id, filing_uuid, general_issue_code
 FROM (SELECT *, unnest([1, 2, 3, 4]) AS search_no FROM searchable)

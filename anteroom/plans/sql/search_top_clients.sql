@@ -1,3 +1,4 @@
+-- The organizations with the most filings that match a search.
 -- uses: searchable, org_filings
 WITH matches AS (
     SELECT filing_uuid, count(*) AS matches FROM searchable

@@ -1,3 +1,4 @@
+-- A search charted by reporting year as if it were a topic.
 -- uses: searchable, year_span
 WITH matches AS (
     SELECT * FROM searchable

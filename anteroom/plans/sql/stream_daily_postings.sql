@@ -1,3 +1,4 @@
+-- Deliveries per posting day, which shows deadline peaks, repeats and outages.
 -- uses: sound_documents
 SELECT dt_posted::DATE AS posted_date, count(*) AS deliveries,
     count(DISTINCT filing_uuid) AS filings, count(DISTINCT registrant_id) AS registrants

@@ -1,3 +1,4 @@
+-- The delivered organizations that no stored filing belongs to.
 -- uses: sound_documents, org_filings
 SELECT client_key AS name_norm, dt_posted AS first_posted, filing_uuid, client.name AS display_name
 FROM sound_documents

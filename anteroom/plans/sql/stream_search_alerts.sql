@@ -1,3 +1,4 @@
+-- One alert per filing that matches a saved search, however often it is delivered.
 -- uses: sound_documents
 SELECT filing_uuid, delivery_id, dt_posted, client.name AS client_name,
     len(list_filter(lobbying_activities, lambda activity:

@@ -1,3 +1,4 @@
+-- Topic counts per reporting year, corrected as filings are delivered again.
 -- uses: last_copies, lobbying_activities = new_activities, tag_topics
 SELECT topic_key, filing_year, sum(matches)::BIGINT AS activities, count(*) AS filings,
     sum(income) AS income

@@ -1,3 +1,4 @@
+-- How many organizations take up, keep and drop each topic from one year to the next.
 -- uses: topic_org_filings, done_years
 WITH buckets AS (
     SELECT filing_year, unnest((SELECT array_agg(topic_key) FROM topic_dictionary)) AS topic_key

@@ -1,3 +1,4 @@
+-- How far each topic is lobbied by people who once held a government post.
 -- uses: topic_activities
 WITH mentions AS (
     SELECT *, bool_or(lower(trim(covered_position, ' ')) NOT IN ('', 'n/a', 'none'))

@@ -1,3 +1,4 @@
+-- Which government entities are approached about each topic.
 -- uses: topic_activities
 SELECT topic_key, entity_name, count(DISTINCT activity_id) AS activities,
     count(DISTINCT filing_uuid) AS filings,

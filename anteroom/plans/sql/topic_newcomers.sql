@@ -1,3 +1,4 @@
+-- When each organization first took up each topic.
 -- uses: topic_org_filings, org_first_seen
 SELECT topic_key, name_norm, min(dt_posted)::DATE AS first_topic_date, first_date,
     (first_topic_date - first_date)::INT AS days_after_debut

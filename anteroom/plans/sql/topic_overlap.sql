@@ -1,3 +1,4 @@
+-- Which topics are lobbied together.
 -- uses: topic_activities
 WITH pairs AS (
     SELECT a.topic_key AS topic_a, b.topic_key AS topic_b, count(DISTINCT filing_uuid) AS filings,

@@ -1,3 +1,4 @@
+-- The organizations with the most filings on each topic.
 -- uses: topic_org_filings
 SELECT topic_key,
     (row_number() OVER (PARTITION BY topic_key ORDER BY count(*) DESC, name_norm))::INT AS rank,

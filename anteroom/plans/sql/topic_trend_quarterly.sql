@@ -1,3 +1,4 @@
+-- Each topic's volume and share of all lobbying by reporting period.
 -- uses: tag_topics, searchable, year_span
 WITH periods AS (
     SELECT *,

@@ -1,3 +1,4 @@
+-- How each topic moves by reporting year, with a break where a year is not fully loaded.
 -- uses: topic_activities, year_span
 WITH buckets AS (
     SELECT *, unnest((SELECT array_agg(topic_key) FROM topic_dictionary)) AS topic_key FROM year_span

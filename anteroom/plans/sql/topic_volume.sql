@@ -1,3 +1,4 @@
+-- How much lobbying mentions each topic.
 -- uses: topic_activities
 SELECT topic_key, label, count(activity_id) AS activities,
     count(DISTINCT filing_uuid) AS filings, count(DISTINCT client_id) AS clients

@@ -1,3 +1,4 @@
+-- Merge only the delivered clients, and return that table.
 -- uses: loaded = sound_documents, name_keys
 WITH delivered AS (
     SELECT d.client_id, client.name, client.general_description, client.client_government_entity,

@@ -1,3 +1,4 @@
+-- Merge only the delivered filing headers, and return that table.
 -- uses: last_copies
 SELECT * FROM filings ANTI JOIN last_copies USING (filing_uuid)
 UNION ALL

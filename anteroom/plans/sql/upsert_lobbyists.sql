@@ -1,3 +1,4 @@
+-- Merge only the delivered lobbyists, and return that table.
 -- uses: loaded_mentions, name_keys
 WITH delivered AS (
     SELECT person.id AS lobbyist_id, person.* EXCLUDE (id)

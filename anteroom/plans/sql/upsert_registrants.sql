@@ -1,3 +1,4 @@
+-- Merge only the delivered registrants, and return that table.
 -- uses: loaded = sound_documents, name_keys
 WITH delivered AS (
     SELECT registrant_id, registrant.* EXCLUDE (id, house_registrant_id, dt_updated),

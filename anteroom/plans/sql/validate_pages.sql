@@ -1,3 +1,4 @@
+-- Whether each fetched page can be stored whole. Faulty ones are quarantined in the store.
 -- uses: raw_documents = page_documents, typed_documents
 WITH counted AS (
     SELECT *,

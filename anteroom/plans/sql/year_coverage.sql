@@ -1,3 +1,4 @@
+-- Which reporting years are loaded in full, and whether first-time flags can be trusted.
 -- uses: done_years, history
 SELECT filing_year, count(filing_uuid) AS filings,
     min(dt_posted) AS first_posted, max(dt_posted) AS last_posted,

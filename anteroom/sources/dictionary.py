@@ -24,21 +24,24 @@ class Topic:
 
     key: str
     label: str | None = None
-    keywords: tuple[str, ...] = ()
-    codes: tuple[str, ...] = ()
-    strip_patterns: tuple[str, ...] = ()
+    keywords: Sequence[str] = ()
+    codes: Sequence[str] = ()
+    strip_patterns: Sequence[str] = ()
+
+    def __post_init__(self):
+        """Trim keywords, leave out blank and repeated entries, and make the lists immutable."""
+        trimmed = (keyword.strip() for keyword in self.keywords if keyword)
+        object.__setattr__(self, "keywords", tuple(dict.fromkeys(filter(None, trimmed))))
+        object.__setattr__(self, "codes", tuple(self.codes))
+        object.__setattr__(self, "strip_patterns", tuple(filter(None, self.strip_patterns)))
 
     @classmethod
     def from_entry(cls, key: str, entry: Mapping) -> "Topic":
-        """Tidy a dictionary entry: trim keywords and leave out blank and repeated ones."""
-        trimmed = (keyword.strip() for keyword in entry["keywords"] if keyword)
-        return cls(
-            key=key,
-            label=entry.get("label"),
-            keywords=tuple(dict.fromkeys(filter(None, trimmed))),
-            codes=tuple(entry.get("general_issue_codes") or ()),
-            strip_patterns=tuple(filter(None, entry.get("strip_patterns") or ())),
-        )
+        """The topic for a dictionary entry, in which only ``keywords`` is required."""
+        lists = [entry["keywords"], entry.get("general_issue_codes"), entry.get("strip_patterns")]
+        if any(isinstance(values, str) for values in lists):
+            raise ValueError(f"The keywords, codes and strip patterns of {key} must be lists")
+        return cls(key, entry.get("label"), *(values or () for values in lists))
 
 
 def topics_from_table(dictionary: DataFrame) -> list[Topic]:

@@ -1,4 +1,4 @@
-"""How large a DataFrame is, judged from file sizes without running anything."""
+"""How large a DataFrame is, estimated from file sizes without running anything."""
 
 from pyspark.sql import DataFrame
 

@@ -50,9 +50,10 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType)
     """
     path = f"{folder}/{name}.parquet"
     rows = spark.read.schema(schema).parquet(path)
-    tasks = min(spark.sparkContext.defaultParallelism, input_bytes(rows) // _BYTES_PER_TASK)
-    if name in _TEXT_TABLES and tasks > 2 and files.has_fewer_row_groups(spark, path, tasks / 2):
-        rows = rows.repartition(tasks)
+    if name in _TEXT_TABLES:
+        tasks = min(spark.sparkContext.defaultParallelism, input_bytes(rows) // _BYTES_PER_TASK)
+        if tasks > 2 and files.has_fewer_row_groups(spark, path, tasks / 2):
+            rows = rows.repartition(tasks)
     return with_name_key(name, rows)
 
 

@@ -1,4 +1,4 @@
-"""Reading and judging fetched pages. The broken bodies are made up for the tests."""
+"""Reading and checking fetched pages. The broken bodies are made up for the tests."""
 
 import json
 
@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from anteroom.jobs.archive import list_documents
-from anteroom.operators.pages import judge_pages, page_documents, split_pages
+from anteroom.operators.pages import check_pages, page_documents, split_pages
 from anteroom.plans.ingest import validate_feed, validate_pages
 from anteroom.sources.pages import read_fetch_log, read_page_files
 from anteroom.sources.store import Store
@@ -55,8 +55,8 @@ def fetches(spark, *bodies):
 
 
 def test_verdicts(spark):
-    judged = judge_pages(fetches(spark, *VERDICTS))
-    rows = judged.select("body", "status", "documents", "faulty_documents").collect()
+    checked = check_pages(fetches(spark, *VERDICTS))
+    rows = checked.select("body", "status", "documents", "faulty_documents").collect()
     assert {text: tuple(verdict) for text, *verdict in rows} == VERDICTS
 
 
@@ -85,8 +85,8 @@ def test_page_files_and_fetch_logs_give_the_same_fetches(spark, tmp_path):
 def test_an_empty_page_file_is_a_broken_fetch(spark, tmp_path):
     (tmp_path / "2024_1_1.json").touch()
     (tmp_path / "2024_2_2.json").write_text(body())
-    judged = judge_pages(read_page_files(spark.read, str(tmp_path)))
-    assert rows_of(judged, "page_no", "status") == [(1, "bad_json"), (2, "sound")]
+    checked = check_pages(read_page_files(spark.read, str(tmp_path)))
+    assert rows_of(checked, "page_no", "status") == [(1, "bad_json"), (2, "sound")]
 
 
 @pytest.mark.parametrize("read", [read_page_files, read_fetch_log])

@@ -82,6 +82,11 @@ def test_a_dictionary_file_is_tidied(spark, tmp_path):
     ]
 
 
+def test_a_single_word_is_not_taken_for_a_list_of_letters():
+    with pytest.raises(ValueError, match="must be lists"):
+        Topic.from_entry("ore", {"keywords": "ore"})
+
+
 def test_topics_survive_a_trip_through_a_table(spark):
     assert set(topics_from_table(topic_table(spark, TOPICS))) == set(TOPICS)
 
