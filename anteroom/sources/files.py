@@ -48,6 +48,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = False) -> None:
+    """Write a small UTF-8 file, as ``write_bytes`` does."""
+    write_bytes(spark, path, text.encode(), replace=replace)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, *, replace: bool = False) -> None:
     """Write a small file so that readers see all of it or none of it.
 
     Unless ``replace`` is set, the write fails if the file is there already.
@@ -60,7 +65,7 @@ def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = Fal
     context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
@@ -68,13 +73,19 @@ def write_text(spark: SparkSession, path: str, text: str, *, replace: bool = Fal
     context.rename(draft, target, options)
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder under ``parent`` that is removed when the Spark application ends."""
-    folder = f"{parent.rstrip('/')}/anteroom-{uuid4().hex}"
-    system, target = _locate(spark, folder)
-    system.mkdirs(target)
-    system.deleteOnExit(target)
-    return folder
+class TemporaryFolder:
+    """A new folder under ``parent`` that is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/anteroom-{uuid4().hex}"
+        self._system, self._target = _locate(spark, self.path)
+        self._system.mkdirs(self._target)
+        self._system.deleteOnExit(self._target)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._target, True)
+        self._system.cancelDeleteOnExit(self._target)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -1,30 +1,55 @@
 """Intermediate tables in the shared checkpoint folder, where they outlast any executor."""
 
-import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from anteroom.sources import files
 
+_scoped_folders: ContextVar[list[files.TemporaryFolder] | None] = ContextVar(
+    "scoped_folders", default=None
+)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder or, where none is set, its warehouse."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = tempfile.gettempdir()
-    return files.temporary_folder(spark, shared)
+    """A new shared folder. It lasts to the end of the enclosing scope, or of the application."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders and tables made inside the block when it ends."""
+    scoped: list[files.TemporaryFolder] = []
+    token = _scoped_folders.set(scoped)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in scoped:
+            folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them as a written table.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows once and return them as a table written in a scratch folder.
 
     This cuts the lineage like a checkpoint, but later steps also read only the columns they
     need and know the table's true size when they choose how to join it.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

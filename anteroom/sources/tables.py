@@ -43,18 +43,22 @@ class TableFolder(Tables):
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    """A table of a plain folder.
-
-    Some tools write a sizeable file as one row group, which only one task can read. The text of
-    such a table is spread over the cores before any work is done on it.
-    """
+    """A table of a plain folder."""
     path = f"{folder}/{name}.parquet"
     rows = spark.read.schema(schema).parquet(path)
-    if name in _TEXT_TABLES:
-        tasks = min(spark.sparkContext.defaultParallelism, input_bytes(rows) // _BYTES_PER_TASK)
-        if tasks > 2 and files.has_fewer_row_groups(spark, path, tasks / 2):
-            rows = rows.repartition(tasks)
-    return with_name_key(name, rows)
+    return with_name_key(name, spread_text(rows, path) if name in _TEXT_TABLES else rows)
+
+
+def spread_text(rows: DataFrame, path: str) -> DataFrame:
+    """The rows read from ``path``, spread over the cores if the file itself cannot be split.
+
+    Some tools write a sizeable file as one row group, which only one task can read.
+    """
+    spark = rows.sparkSession
+    tasks = min(spark.sparkContext.defaultParallelism, input_bytes(rows) // _BYTES_PER_TASK)
+    if tasks > 2 and files.has_fewer_row_groups(spark, path, tasks / 2):
+        return rows.repartition(tasks)
+    return rows
 
 
 def stream_parquet(

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from anteroom.operators.change import Change
 from anteroom.sources import store as store_module
-from anteroom.sources.scratch import materialize, scratch_folder
+from anteroom.session import run_together
+from anteroom.sources import files
+from anteroom.sources.scratch import materialize, scratch_scope, shared_folder
 from anteroom.sources.store import ConcurrentUpdateError, Store
 from anteroom.sources.tables import TableFolder
 from tests.builders import markers, table, write_tables
@@ -84,7 +86,16 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in written.inputFiles())
 
 
-def test_a_cluster_needs_a_shared_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_checkpoint_folder_the_warehouse_is_used():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/w"})
+    assert shared_folder(session) == "hdfs:/w"
+
+
+def test_a_scope_frees_only_the_tables_made_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        [inside] = run_together(spark, [lambda: materialize(outside)])
+        assert inside.count() == 3
+    assert not any(files.exists(spark, file) for file in inside.inputFiles())
+    assert outside.count() == 3
