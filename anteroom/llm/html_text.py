@@ -3,13 +3,14 @@
 The token streams of a host's pages are laid end to end and their suffixes sorted. Neighbours that
 share a long prefix and come from many distinct pages are the host's template, and the blocks that
 such repeats cover are removed. Repetition cannot expose an advert or a comment that is new on
-every page, so of the unique runs that remain, those that the markup labels as such go too.
+every page, so of the unique runs that remain, those that the markup sets apart go too.
 """
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -186,5 +187,20 @@ def _main_blocks(blocks: list[Block]) -> list[Block]:
         inside = [block for block in prose if block.region >= region]
         titled = any(block.is_title for block in inside)
         if (titled and len(inside) > 1) or 4 * sum(len(block.text) for block in inside) > total:
-            return [one for one in prose if one.region >= region or (one.is_title and not titled)]
-    return prose
+            prose = [one for one in prose if one.region >= region or (one.is_title and not titled)]
+            return prose if region == Region.ARTICLE else _around_title(prose)
+    return _around_title(prose)
+
+
+def _around_title(blocks: list[Block]) -> list[Block]:
+    """The blocks of the smallest element around the only title that has a third of the text."""
+    titles = [block for block in blocks if block.is_title]
+    starts = [block.start for block in blocks]
+    chars_before = [0, *accumulate(0 if block.is_title else len(block.text) for block in blocks)]
+    element = titles[0].element if len(titles) == 1 else None
+    while element:
+        first, stop = (bisect_left(starts, edge) for edge in (element.start, element.end))
+        if 3 * (chars_before[stop] - chars_before[first]) > chars_before[-1]:
+            return blocks[first:stop]
+        element = element.outer
+    return blocks

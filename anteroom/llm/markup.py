@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
+from math import inf
 
 # HTML elements: those that do not end a block, that have no content, and that show no prose.
 _INLINE = frozenset(
@@ -40,7 +41,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _MEANINGFUL = re.compile("class|id|role|itemprop|style", re.IGNORECASE)
-_LABEL_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_LABEL_WORD = re.compile("[A-Z0-9]+(?![a-z0-9])|[A-Z]?[a-z0-9]+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
@@ -54,6 +55,15 @@ class Region(IntEnum):
     ARTICLE = 3
 
 
+@dataclass(slots=True)
+class Extent:
+    """The tokens from ``start`` to ``end`` that an element spans, within its ``outer`` one."""
+
+    start: int
+    outer: "Extent | None"
+    end: float = inf
+
+
 @dataclass(slots=True)
 class Block:
     """The text between two block-level tags, which is the tokens from ``start`` to ``end``."""
@@ -61,6 +71,7 @@ class Block:
     text: str
     start: int
     end: int
+    element: Extent
     region: Region
     is_title: bool
     is_links: bool
@@ -120,11 +131,12 @@ class _Element:
     in_link: bool
     region: Region
     furniture: _Furniture | None
+    extent: Extent
 
 
 class _Reader:
     def __init__(self):
-        self._open = [_Element("", 0, False, False, Region.UNMARKED, None)]
+        self._open = [_Element("", 0, False, False, Region.UNMARKED, None, Extent(0, None))]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._tokens: list[str] = []
         self._n_tokens = 0
@@ -165,6 +177,7 @@ class _Reader:
                 outer.in_link or name == "a",
                 max(outer.region, tag.region),
                 furniture,
+                Extent(self._n_tokens, outer.extent),
             )
         )
 
@@ -195,7 +208,9 @@ class _Reader:
 
     def _unwind(self, depth: int) -> None:
         while len(self._open) > depth:
-            self._depths[self._open.pop().name].pop()
+            closed = self._open.pop()
+            closed.extent.end = self._n_tokens
+            self._depths[closed.name].pop()
 
     def _end_block(self, token: str) -> None:
         if self._text:
@@ -215,10 +230,10 @@ class _Reader:
             furniture.has_title |= name == "h1"
             furniture.n_words += 0 if name == "h1" else n_words
         is_links = 3 * self._link_chars > 2 * len(text)
-        block = Block(text, start, start + n_words, element.region, name == "h1", is_links)
-        self._blocks.append((block, furniture))
         self._tokens.append(text)
-        self._n_tokens += n_words
+        self._n_tokens = end = start + n_words
+        block = Block(text, start, end, element.extent, element.region, name == "h1", is_links)
+        self._blocks.append((block, furniture))
 
 
 @lru_cache(maxsize=1024)
@@ -226,7 +241,8 @@ def _classify(name: str, attributes: str) -> _Tag:
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role"))
     names_page = name in ("html", "body", "main") or name[1:].isdigit()
-    words = set() if names_page else {word.lower() for word in _LABEL_WORD.findall(labels)}
+    found = [] if names_page else _LABEL_WORD.findall(labels)
+    words = {word.lower()[:-1] if word[-1].isdigit() else word.lower() for word in found}
     hidden = (
         name in _UNREAD
         or "hidden" in values
@@ -242,5 +258,5 @@ def _classify(name: str, attributes: str) -> _Tag:
         region = Region.MAIN
     else:
         region = Region.NAMED_CONTENT if words & _CONTENT_WORDS else Region.UNMARKED
-    token = f"<{'.'.join([name, *sorted(words)])}>"
+    token = f"<{'.'.join([name, *sorted(filter(str.isalpha, words))])}>"
     return _Tag(token, hidden, _FURNITURE_TAGS & {name} | _FURNITURE_WORDS & words, region)

@@ -84,6 +84,8 @@ def test_single_pages_lose_their_markup_and_labelled_furniture(spark):
         "<div role=navigation>n</div><p hidden>h<p style='display: none'>h": "T\na b c",
         "<div><a href=/>Home</a> | <a href=/a>About</a></div><h1>T</h1><div class=entry-content>"
         "<h2 id=related>R</h2>text of it</div><div>odd": "T\nR\ntext of it",
+        "<div class=x1>an offer<div class=c-ad4f><div><h1>T</h1><p>me</div><div><p>the story</div>"
+        "<p>goes on</div><div class=x2><p>I agree</div></div>": "T\nme\nthe story\ngoes on",
         "<svg><path d='1'/><text>icon</text></svg>a<button>go</button><div class='x": "a",
         "<div>" * 30_000 + "deep" + "</b>" * 30_000 + "<" * 30_000: "deep" + "<" * 30_000,
         "&#" + "9" * 5000 + ";": "\ufffd",
