@@ -50,7 +50,10 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
 
     def keep_first(rows: DataFrame) -> DataFrame:
-        return group_near_duplicates(rows).where("kept").dropDuplicates(["doc_id", "text"])
+        kept = group_near_duplicates(rows).where("kept")
+        # A look at the ids usually shows that the texts need not be shuffled once more.
+        has_unique_ids = rows.groupBy("doc_id").count().where("count > 1").isEmpty()
+        return kept if has_unique_ids else kept.dropDuplicates(["doc_id", "text"])
 
     return _with_own_columns(docs, keep_first)
 
