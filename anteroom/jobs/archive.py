@@ -5,11 +5,23 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from anteroom import schemas
 from anteroom.operators.change import Change
 from anteroom.operators.pages import check_pages
 from anteroom.sources.scratch import materialize
 from anteroom.sources.store import Store
 
+# What is listed of a document. Lists are read as text, so that elements of any type are counted.
+_OUTLINE = schemas.struct(
+    filing_uuid=schemas.TEXT,
+    filing_year=schemas.INT,
+    dt_posted=schemas.TEXT,
+    registrant=schemas.struct(id=schemas.LONG),
+    client=schemas.struct(id=schemas.TEXT, name=schemas.TEXT),
+    lobbying_activities=schemas.TEXTS,
+)
+_LISTS = schemas.struct(government_entities=schemas.TEXTS, lobbyists=schemas.TEXTS)
+
 log = logging.getLogger(__name__)
 
 
@@ -19,25 +31,13 @@ def list_documents(store: Store, fetches: DataFrame) -> DataFrame:
     Pages without a readable list of documents are quarantined in the store and logged.
     """
     unreadable = F.when(F.isnull("results"), F.struct("filing_year", "page_no", "body", "status"))
-    activities = F.col("document.lobbying_activities")
+    outlines = F.transform(F.transform("texts", lambda text: F.from_json(text, _OUTLINE)), _opened)
+    summaries = F.coalesce(F.transform(outlines, _summary), F.transform("results", _summary))
     rows = materialize(
         check_pages(fetches)
-        .select("fetch_id", unreadable.alias("unreadable"), "results")
-        .select("*", F.posexplode_outer("results").alias("position", "document"))
-        .select(
-            "fetch_id",
-            "unreadable",
-            "position",
-            "document.filing_uuid",
-            "document.filing_year",
-            "document.dt_posted",
-            F.col("document.registrant.id").alias("registrant_id"),
-            F.col("document.client.id").alias("client_ref"),
-            F.col("document.client.name").alias("client_name"),
-            _length(activities).alias("activities"),
-            _total_length(activities["government_entities"]).alias("entity_mentions"),
-            _total_length(activities["lobbyists"]).alias("lobbyist_mentions"),
-        )
+        .select("fetch_id", unreadable.alias("unreadable"), summaries.alias("summaries"))
+        .select("*", F.posexplode_outer("summaries").alias("position", "summary"))
+        .select("fetch_id", "unreadable", "position", "summary.*")
     )
     lost = rows.where(F.isnotnull("unreadable")).select("fetch_id", "unreadable.*")
     if count := lost.count():
@@ -47,6 +47,24 @@ def list_documents(store: Store, fetches: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("position")).drop("unreadable")
 
 
+def _opened(outline: Column) -> Column:
+    lists = F.transform(outline["lobbying_activities"], lambda text: F.from_json(text, _LISTS))
+    return outline.withField("lobbying_activities", lists)
+
+
+def _summary(document: Column) -> Column:
+    activities = document["lobbying_activities"]
+    return F.struct(
+        *(document[name].alias(name) for name in ("filing_uuid", "filing_year", "dt_posted")),
+        document["registrant"]["id"].alias("registrant_id"),
+        document["client"]["id"].alias("client_ref"),
+        document["client"]["name"].alias("client_name"),
+        _length(activities).alias("activities"),
+        _total_length(activities["government_entities"]).alias("entity_mentions"),
+        _total_length(activities["lobbyists"]).alias("lobbyist_mentions"),
+    )
+
+
 def _length(items: Column) -> Column:
     return F.zeroifnull(F.array_size(items)).cast("long")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, VariantType
+from pyspark.sql.types import ArrayType, StructType
 
 from anteroom import schemas
 from anteroom.operators.validation import is_faulty, with_typed_header
@@ -14,10 +14,10 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_misfit",
 }
-_DOCUMENT = schemas.struct(schemas.DOCUMENT, _misfit=schemas.TEXT)
+_JUDGED_DOCUMENT = schemas.struct(schemas.DOCUMENT, _misfit=schemas.TEXT)
 _LINK = schemas.struct(next=schemas.TEXT)
-_PAGE = schemas.struct(_LINK, results=ArrayType(_DOCUMENT))
-_UNTYPED_PAGE = schemas.struct(results=ArrayType(VariantType()))
+_PAGE = schemas.struct(_LINK, results=ArrayType(schemas.DOCUMENT))
+_UNTYPED_PAGE = schemas.struct(results=schemas.TEXTS)
 
 _COLON = r"[ \t\r\n]*+:[ \t\r\n]*+"
 _TEXT_FIELDS = [f'"{name}"' for name in sorted(schemas.text_fields(schemas.DOCUMENT))]
@@ -43,24 +43,26 @@ def parse_pages(fetches: DataFrame) -> DataFrame:
 
     ``results`` is null unless the body is one complete JSON object with such a list. A page is
     parsed once if it fits the declared types. Only a doubtful one is taken apart document by
-    document, and each document that does not fit has its ``_misfit`` field set.
+    document. It then has the JSON of each in ``texts``, and null for those that do not fit.
     """
     text, typed, untyped = F.col("_text"), F.col("_typed"), F.col("_untyped")
     quoted = F.when(F.col("_suspect"), F.regexp_replace("body", _BARE_FRACTION, '":"$1"'))
     nested_text = F.col("_suspect") & text.rlike(_NESTED_TEXT)
-    one_by_one = F.when(F.isnotnull(untyped), _parse_one_by_one(text))
     return (
         fetches.withColumn("_suspect", F.col("body").rlike(_SUSPECT))
         .withColumn("_text", F.coalesce(quoted, "body"))
+        .withColumn("_seal", F.md5(text))
         .withColumn("_typed", F.when(~nested_text, _parse_enclosed(text, _PAGE)))
         .withColumn("_typed", _only_page(typed))
         .withColumn("_untyped", F.when(F.isnull(typed), _parse_enclosed(text, _LINK)))
         .withColumn("_untyped", _only_page(untyped))
+        .withColumn("texts", F.when(F.isnotnull(untyped), _split_results(text)))
         .select(
             *fetches.columns,
             (F.isnotnull(typed) | F.isnotnull(untyped)).alias("is_object"),
             (F.coalesce("_typed.next", "_untyped.next", F.lit("")) != "").alias("has_next"),
-            F.coalesce("_typed.results", one_by_one).alias("results"),
+            F.coalesce("_typed.results", _parse_one_by_one(F.col("texts"))).alias("results"),
+            "texts",
         )
     )
 
@@ -71,7 +73,7 @@ def check_pages(fetches: DataFrame) -> DataFrame:
     The status is ``bad_json``, ``no_results``, ``bad_filing`` or ``sound``, whichever applies
     first. One faulty document spoils its page, because a page is stored whole or not at all.
     """
-    faulty = F.filter("results", lambda doc: F.isnotnull(doc["_misfit"]) | is_faulty(doc))
+    faulty = F.filter("results", lambda document: is_faulty(document))
     counts = {
         "documents": F.array_size("results").cast("long"),
         "faulty_documents": F.array_size(faulty).cast("long"),
@@ -103,7 +105,7 @@ def split_pages(fetches: DataFrame) -> DataFrame:
         F.when(sound, F.col("results")).alias("results"),
     )
     exploded = rows.select("*", F.posexplode_outer("results").alias("position", "document"))
-    documents = exploded.select("*", "document.*").drop("results", "document", "_misfit")
+    documents = exploded.select("*", "document.*").drop("results", "document")
     return with_typed_header(documents)
 
 
@@ -126,33 +128,49 @@ def faulty_fetches(split: DataFrame) -> DataFrame:
 
 
 def _parse_enclosed(text: Column, page: StructType) -> Column:
-    """Parse the text inside an enclosing object, since ``from_json`` overlooks trailing text."""
-    enclosure = schemas.struct(pages=ArrayType(page), closed=schemas.FLAG, _misfit=schemas.TEXT)
-    enclosed = F.concat(F.lit('{"pages":['), text, F.lit('],"closed":true}'))
+    """Parse the text in a list between two seals, since ``from_json`` overlooks trailing text.
+
+    A seal holds a digest of the text, so a text that breaks out of the list cannot forge one.
+    """
+    enclosure = schemas.struct(pages=ArrayType(page), _misfit=schemas.TEXT)
+    seal = F.concat(F.lit('{"next":"'), "_seal", F.lit('"}'))
+    enclosed = F.concat(F.lit('{"pages":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
     return F.from_json(enclosed, enclosure, _STRICT_JSON)
 
 
 def _only_page(enclosure: Column) -> Column:
     """The enclosed page if there is exactly one and it was read without error, else null."""
-    clean = enclosure["closed"] & F.isnull(enclosure["_misfit"])
-    return F.when(clean & (F.array_size(enclosure["pages"]) == 1), F.get(enclosure["pages"], 0))
+    first, page, last = (F.get(enclosure["pages"], index) for index in range(3))
+    sealed = (first["next"] == F.col("_seal")) & (last["next"] == F.col("_seal"))
+    return F.when(sealed & F.isnull(enclosure["_misfit"]), page)
+
+
+def _split_results(text: Column) -> Column:
+    """The JSON of each element of ``results`` that is an object with fields, else null.
+
+    An object and a string that spells one are both read as that text. Once all escapes are blanked,
+    only the object still has a quote in it.
+    """
+    elements, blanked = (
+        F.from_json(json, _UNTYPED_PAGE, _STRICT_JSON)["results"]
+        for json in (text, F.regexp_replace(text, r"\\.", "_"))
+    )
+    return F.zip_with(elements, blanked, lambda one, bare: F.when(bare.rlike(r'^\{\s*"'), one))
 
 
-def _parse_one_by_one(text: Column) -> Column:
-    """The documents of a doubtful page, with ``_misfit`` set on those of the wrong types.
+def _parse_one_by_one(texts: Column) -> Column:
+    """The documents of a doubtful page, with null for those of the wrong types.
 
     Renaming the text fields that hold an object or a list changes a parsed document only if they
     are declared ones, not if they lie within a field that is ignored anyway.
     """
-    results = F.from_json(text, _UNTYPED_PAGE, _STRICT_JSON)["results"]
-    texts = F.transform(results, lambda document: F.to_json(document))
     renamed = F.transform(texts, lambda json: F.regexp_replace(json, _NESTED_TEXT, '_"'))
 
     def parse(json: Column) -> Column:
-        return F.from_json(json, _DOCUMENT, _STRICT_JSON)
+        return F.from_json(json, _JUDGED_DOCUMENT, _STRICT_JSON)
 
-    def compare(document: Column, without_nested: Column) -> Column:
-        marked = document.withField("_misfit", F.lit("nested value in a text field"))
-        return F.when(F.equal_null(document, without_nested), document).otherwise(marked)
+    def if_fitting(document: Column, without_nested: Column) -> Column:
+        fits = F.isnull(document["_misfit"]) & F.equal_null(document, without_nested)
+        return F.when(fits, document.dropFields("_misfit"))
 
-    return F.zip_with(F.transform(texts, parse), F.transform(renamed, parse), compare)
+    return F.zip_with(F.transform(texts, parse), F.transform(renamed, parse), if_fitting)

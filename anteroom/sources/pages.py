@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from anteroom import schemas
-from anteroom.sources.tables import literal_table
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -52,7 +51,14 @@ def read_page_files(reader: Reader, folder: str) -> DataFrame:
 
 
 def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of each empty file, which Spark lists but gives no row for."""
+    """The ``file_name`` of each empty file, which Spark lists but gives no row for.
+
+    The listing that Spark has made anyway is dealt to tasks from within the JVM.
+    """
     filled = spark.read.format("binaryFile").load(folder).select("_metadata.file_name")
-    names = [(path.rpartition("/")[2],) for path in filled.inputFiles()]
-    return literal_table(spark, filled.schema, names).subtract(filled)
+    jvm = spark._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(filled._jdf.inputFiles())
+    paths = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(listing)).rdd()
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    names = DataFrame(listed.toDF(), spark).select(F.substring_index("value", "/", -1))
+    return names.toDF("file_name").subtract(filled)

@@ -19,6 +19,7 @@ BAD_JSON = ("bad_json", None, None)
 NO_RESULTS = ("no_results", None, None)
 ONE_OF_ONE = ("bad_filing", 1, 1)
 ONE_OF_TWO = ("bad_filing", 2, 1)
+REPEATED_KEY = '{"results":[{"filing_uuid":"a","x":1,"x":2},{"filing_uuid":"b","filing_year":"x"}]}'
 VERDICTS = {
     None: BAD_JSON,
     "": BAD_JSON,
@@ -32,6 +33,9 @@ VERDICTS = {
     '[{"results":[]}]': BAD_JSON,
     "{'results':[]}": BAD_JSON,
     '{"results":[{"filing_uuid":"a","income":01.5}]}': BAD_JSON,
+    '{"results":[{"filing_uuid":"a"}]}],"closed":true}': BAD_JSON,
+    '{"results":[]}],"pages":[{"results":[]}': BAD_JSON,
+    '{"results":[]},{}],"x":[1': BAD_JSON,
     "{}": NO_RESULTS,
     '{"results":null}': NO_RESULTS,
     '{"results":"[]"}': NO_RESULTS,
@@ -40,6 +44,10 @@ VERDICTS = {
     '{"results":[{"filing_uuid":"a","extra":{"income":[1.5]}}]}': ("sound", 1, 0),
     '{"results":[{"filing_uuid":"[a]","extra":{"name":{}}}]}': ("sound", 1, 0),
     '{"results":[{"filing_uuid":"a","client":{"name" : {}}},{"filing_uuid":"b"}]}': ONE_OF_TWO,
+    '{"_misfit":1,"results":[{"filing_uuid":"a","_misfit":"x"}]}': ("sound", 1, 0),
+    '{"results":[{"filing_uuid":"a","_misfit":"x"},7]}': ONE_OF_TWO,
+    '{"results":[{"filing_uuid":"a"},"{\\"filing_uuid\\":\\"b\\"}"]}': ONE_OF_TWO,
+    REPEATED_KEY: ONE_OF_TWO,
     '{"results":[{"filing_uuid":["a"]}]}': ONE_OF_ONE,
     '{"results":[{"filing_uuid":"a"},{}]}': ONE_OF_TWO,
     '{"results":[{"filing_uuid":"a"},null,7,[],"{}"]}': ("bad_filing", 5, 4),
@@ -106,6 +114,23 @@ def test_listing_keeps_unsound_documents_and_reports_unreadable_pages(spark, sto
     assert "cannot be read" in caplog.text
 
 
+def test_listing_counts_elements_of_any_type(spark, store):
+    odd_lists = body(
+        {"lobbying_activities": [{"government_entities": ["Board", "Senate"]}], "filing_uuid": "c"},
+        {"lobbying_activities": [5, {"description": "d", "lobbyists": [1]}], "filing_uuid": "d"},
+        7,
+    )
+    listed = list_documents(store, fetches(spark, REPEATED_KEY, odd_lists))
+    counts = ["activities", "entity_mentions", "lobbyist_mentions"]
+    assert rows_of(listed, "fetch_id", "position", "filing_uuid", *counts) == [
+        (1, 0, "a", 0, 0, 0),
+        (1, 1, "b", 0, 0, 0),
+        (2, 0, "c", 1, 2, 0),
+        (2, 1, "d", 2, 0, 1),
+        (2, 2, None, 0, 0, 0),
+    ]
+
+
 def test_validation_quarantines_faulty_input_unchanged_and_once(spark, odd_dir, tmp_path):
     for _ in range(2):
         deliveries = validate_feed(spark, odd_dir, str(tmp_path))
