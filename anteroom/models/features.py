@@ -22,9 +22,9 @@ def filed_by(last_year: int) -> Column:
     return F.isnotnull("filing_year") & (F.col("filing_year") <= last_year)
 
 
-def with_word_features(rows: DataFrame, text: Column | str) -> DataFrame:
-    """Add ``features``, a sparse vector of which words the text holds."""
-    hashing = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
-    )
+def with_word_features(
+    rows: DataFrame, text: Column | str, features: int = HASHED_FEATURES
+) -> DataFrame:
+    """Add ``features``, a sparse vector of that size which says what words the text holds."""
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True)
     return hashing.transform(rows.withColumn("words", words(text))).drop("words")

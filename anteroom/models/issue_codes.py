@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom import schemas
-from anteroom.models.features import filed_by, with_word_features
+from anteroom.models.features import HASHED_FEATURES, filed_by, with_word_features
 from anteroom.sources.tables import literal_table
 
 # Most hashed features are empty, so the usual smoothing of 1 would drown the rarer codes.
 SMOOTHING = 0.05
 
-# The model has one weight per code and feature. More codes than this mean a corrupt column.
-MAX_CODES = 1000
+# The model has one weight per code and feature, so many codes get fewer features each.
+MODEL_WEIGHTS = 2**22
 
+_LABELS = schemas.struct(label=schemas.DOUBLE, filed_code=schemas.TEXT)
 PREDICTIONS = schemas.struct(
     activity_id=schemas.LONG,
     filed_code=schemas.TEXT,
@@ -23,25 +24,34 @@ PREDICTIONS = schemas.struct(
 )
 
 
-def predict_issue_codes(described: DataFrame, last_training_year: int) -> DataFrame:
+def predict_issue_codes(
+    described: DataFrame,
+    last_training_year: int,
+    *,
+    training_rows: int = 1_000_000,
+    features: int = HASHED_FEATURES,
+) -> DataFrame:
     """Learn from the coded activities up to a year, and predict the code of all the others.
 
-    Naive Bayes needs a single pass over the text. Without training rows there is no prediction.
+    Naive Bayes learns in a single pass, from an even sample of about ``training_rows`` if there are
+    more, which also bounds the number of codes. Without training rows there is no prediction.
     """
-    rows = with_word_features(described, "description")
-    rows = rows.withColumn("filed_code", F.upper("general_issue_code"))
+    spark = described.sparkSession
+    rows = described.withColumn("filed_code", F.upper("general_issue_code"))
     trains = filed_by(last_training_year) & F.isnotnull("filed_code")
-    training = rows.where(trains)
-    codes = sorted(code for (code,) in training.select("filed_code").distinct().take(MAX_CODES + 1))
-    if len(codes) > MAX_CODES:
-        raise ValueError(f"Expected at most {MAX_CODES} different issue codes")
-    if not codes:
-        return literal_table(described.sparkSession, PREDICTIONS)
-    label = F.array_position(F.lit(codes), F.col("filed_code")) - 1
-    model = NaiveBayes(smoothing=SMOOTHING).fit(training.withColumn("label", label))
-    return model.transform(rows.where(~trains)).select(
+    if not (labelled := rows.where(trains).count()):
+        return literal_table(spark, PREDICTIONS)
+    training = rows.where(trains & (F.pmod(F.xxhash64("activity_id"), labelled) < training_rows))
+    codes = sorted(code for (code,) in training.select("filed_code").distinct().collect())
+    labels = F.broadcast(literal_table(spark, _LABELS, list(enumerate(codes))))
+    width = min(features, MODEL_WEIGHTS // len(codes) + 1)
+
+    examples = with_word_features(training.join(labels, "filed_code"), "description", width)
+    model = NaiveBayes(smoothing=SMOOTHING).fit(examples)
+    predicted = model.transform(with_word_features(rows.where(~trains), "description", width))
+    return predicted.join(labels.toDF("prediction", "predicted_code"), "prediction").select(
         "activity_id",
         "filed_code",
-        F.get(F.lit(codes), F.col("prediction").cast("int")).alias("predicted_code"),
+        "predicted_code",
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )

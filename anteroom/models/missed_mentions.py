@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from anteroom import schemas
 from anteroom.functions.text import whole_words
-from anteroom.models.features import filed_by, with_word_features
+from anteroom.models.features import HASHED_FEATURES, filed_by, with_word_features
 from anteroom.operators.tagging import with_topics
 from anteroom.sources.dictionary import Topic
 from anteroom.sources.scratch import materialize
@@ -16,7 +16,14 @@ from anteroom.sources.tables import literal_table
 SCORES = schemas.struct(activity_id=schemas.LONG, tagged=schemas.FLAG, score=schemas.DOUBLE)
 
 
-def score_mentions(described: DataFrame, topic: Topic, last_training_year: int) -> DataFrame:
+def score_mentions(
+    described: DataFrame,
+    topic: Topic,
+    last_training_year: int,
+    *,
+    features: int = HASHED_FEATURES,
+    iterations: int = 20,
+) -> DataFrame:
     """Learn the topic from its tags up to a year, and score all other activities from 0 to 1.
 
     The topic's keywords are blanked, so the model has to learn their context. An untagged activity
@@ -24,7 +31,7 @@ def score_mentions(described: DataFrame, topic: Topic, last_training_year: int)
     """
     context = F.regexp_replace("description", whole_words(topic.keywords), " ")
     rows = materialize(
-        with_word_features(with_topics(described, [topic]), context).select(
+        with_word_features(with_topics(described, [topic]), context, features).select(
             "activity_id",
             "features",
             F.size("topics").alias("label"),
@@ -35,7 +42,8 @@ def score_mentions(described: DataFrame, topic: Topic, last_training_year: int)
     if training.select("label").distinct().count() < 2:
         return literal_table(described.sparkSession, SCORES)
     # Without standardization the penalty holds back rare words, which would otherwise overfit.
-    model = LogisticRegression(maxIter=20, regParam=0.001, standardization=False).fit(training)
+    regression = LogisticRegression(maxIter=iterations, regParam=0.001, standardization=False)
+    model = regression.fit(training)
     return model.transform(rows.where(~F.col("trains"))).select(
         "activity_id",
         (F.col("label") > 0).alias("tagged"),

@@ -1,55 +1,53 @@
 """Group activity text into themes without a dictionary, as candidates for new topics."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, ElementwiseProduct
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from anteroom import schemas
 from anteroom.functions.text import words
+from anteroom.models.features import HASHED_FEATURES, with_word_features
 from anteroom.operators.counting import count_as
+from anteroom.operators.ordering import top
 from anteroom.sources.scratch import materialize
 from anteroom.sources.tables import literal_table
 
-VOCABULARY_SIZE = 20_000
-
-# Words outside these shares of the activities are noise, or boilerplate that all themes use.
-MIN_WORD_SHARE = 0.001
-MAX_WORD_SHARE = 0.05
-
 LEADING_WORDS = 8
 
+# A word leads a theme only if it is this many times as common there as in the other themes.
+MIN_LIFT = 2
+
 _THEMES = schemas.struct(theme_id=schemas.INT, leading_words=schemas.TEXTS)
 
 
 def with_themes(
-    described: DataFrame, themes: int = 24, max_word_share: float = MAX_WORD_SHARE, seed: int = 7
+    described: DataFrame,
+    themes: int = 24,
+    *,
+    features: int = HASHED_FEATURES,
+    iterations: int = 15,
+    seed: int = 7,
 ) -> DataFrame:
     """Give each activity a ``theme_id`` and the theme's ``leading_words``, by k-means on its words.
 
-    Both are null for an activity that holds none of the telling words.
+    Every word counts, so both are null only for an activity that has no word at all.
     """
-    spark = described.sparkSession
     ids = ["activity_id", "filing_uuid", "filing_year"]
     distinct_words = F.array_distinct(words("description")).alias("words")
-    rows = materialize(described.select(*ids, distinct_words))
-    vocabulary = _telling_words(rows, max_word_share)
-    if not vocabulary:
-        no_themes = literal_table(spark, _THEMES)
-        return rows.select(*ids).unionByName(no_themes, allowMissingColumns=True)
-
-    counting = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = materialize(counting.transform(rows).drop("words"))
-    has_words = F.size(F.unwrap_udt("features")["values"]) > 0
-    clustering = KMeans(k=themes, seed=seed, maxIter=15, distanceMeasure="cosine", solver="row")
-    model = clustering.setPredictionCol("theme_id").fit(vectors.where(has_words))
-    labels = [
-        (theme_id, [vocabulary[i] for i in (-center).argsort()[:LEADING_WORDS] if center[i] > 0])
-        for theme_id, center in enumerate(model.clusterCenters())
-    ]
-    themed = model.transform(vectors.where(has_words)).select(*ids, "theme_id")
-    labelled = themed.join(F.broadcast(literal_table(spark, _THEMES, labels)), "theme_id")
-    return vectors.where(~has_words).select(*ids).unionByName(labelled, allowMissingColumns=True)
+    hashed = with_word_features(described, "description", features)
+    rows = materialize(hashed.select(*ids, distinct_words, "features"))
+    worded, wordless = rows.where(F.size("words") > 0), rows.where(F.size("words") == 0)
+    if worded.isEmpty():
+        labelled = literal_table(described.sparkSession, _THEMES)
+    else:
+        vectors = _weighted(worded)
+        clustering = KMeans(k=themes, seed=seed, maxIter=iterations, distanceMeasure="cosine")
+        model = clustering.setFeaturesCol("weighted").setPredictionCol("theme_id").fit(vectors)
+        themed = materialize(model.transform(vectors).select(*ids, "theme_id", "words"))
+        labelled = themed.drop("words").join(F.broadcast(_leading_words(themed)), "theme_id")
+    return wordless.select(*ids).unionByName(labelled, allowMissingColumns=True)
 
 
 def yearly_volume(themed: DataFrame) -> DataFrame:
@@ -59,15 +57,32 @@ def yearly_volume(themed: DataFrame) -> DataFrame:
     )
 
 
-def _telling_words(rows: DataFrame, max_word_share: float) -> list[str]:
-    """The most frequent words that are neither rare, nor everywhere, nor numbers."""
-    total = rows.count()
-    frequent = (
-        rows.select(F.explode("words").alias("word"))
-        .groupBy("word")
+def _weighted(rows: DataFrame) -> DataFrame:
+    """Weigh down, but never to zero, the words that are everywhere and those that hardly recur."""
+    frequencies = IDF(inputCol="features").fit(rows)
+    counts = np.array(frequencies.docFreq)
+    recurrence = counts / (counts + np.sqrt(frequencies.numDocs) / 2)
+    weights = frequencies.idf.toArray() ** 2 * recurrence + 1e-3
+    return ElementwiseProduct(
+        scalingVec=weights, inputCol="features", outputCol="weighted"
+    ).transform(rows)
+
+
+def _leading_words(themed: DataFrame) -> DataFrame:
+    """Each theme's most typical words, or its commonest where no word sets it apart."""
+    sizes = materialize(themed.groupBy("theme_id").agg(count_as("size")))
+    total = sizes.agg(F.sum("size")).first()[0]
+    inside, size = F.col("count"), F.col("size")
+    counts = (
+        themed.select("theme_id", F.explode("words").alias("word"))
+        .groupBy("theme_id", "word")
         .count()
-        .where(F.col("count").between(max(2, total * MIN_WORD_SHARE), total * max_word_share))
-        .where(F.col("word").rlike(r"\p{L}"))
-        .orderBy(F.desc("count"), "word")
+        .withColumn("anywhere", F.sum(inside).over(Window.partitionBy("word")))
+        .join(F.broadcast(sizes), "theme_id")
     )
-    return [row.word for row in frequent.take(VOCABULARY_SIZE)]
+    stands_out = inside / size * (total - size) >= MIN_LIFT * (F.col("anywhere") - inside)
+    counts = counts.withColumn("telling", stands_out & F.col("word").rlike(r"\p{L}"))
+    order = [F.desc("telling"), F.desc(inside / F.col("anywhere") * inside), "word"]
+    leading = top(counts, LEADING_WORDS, order, ["theme_id"]).where("telling OR rank = 1")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return leading.groupBy("theme_id").agg(in_order.alias("leading_words"))

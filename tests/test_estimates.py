@@ -109,7 +109,7 @@ def test_models_with_too_little_to_learn_from(spark):
     assert predict_issue_codes(rows, 2018).isEmpty()
     assert score_mentions(rows, Topic("ore", keywords=("ore",)), 2019).isEmpty()
     assert score_mentions(rows, Topic("wordless"), 2019).isEmpty()
-    assert rows_of(with_themes(rows), "activity_id", "theme_id") == [(0, None), (1, None)]
+    assert rows_of(with_themes(rows), "activity_id", "theme_id") == [(0, 0), (1, 0)]
 
 
 def test_tagged_held_out_activities_score_higher(spark, sample_dir):
@@ -142,12 +142,24 @@ def test_themes_follow_the_issue_codes_that_they_never_saw(spark, sample_dir):
     assert sum(max(counts.values()) for counts in codes.values()) > 0.5 * total
 
 
-def test_planted_themes_are_named_by_their_words(spark):
-    texts = ["On ore pits", "on grid load 7", "ON tidal power"] * 20 + ["on", ""]
-    themed = with_themes(described(spark, *((2020, None, text) for text in texts)), 3, 0.5)
-    found = Counter(frozenset(row.leading_words or ()) for row in themed.collect())
-    planted = [{"ore", "pits"}, {"grid", "load"}, {"tidal", "power"}]
-    assert found == {frozenset(): 2} | {frozenset(words): 20 for words in planted}
+def test_ten_large_planted_themes_are_found_with_the_default_settings(spark):
+    rng = Random(6)
+    planted = [[f"{letter}{letter}{number}" for number in range(6)] for letter in "abcdefghij"]
+    texts = [" ".join(["on", *rng.sample(planted[row % 10], 5), str(row)]) for row in range(1000)]
+    rows = described(spark, *((2020, None, text) for text in [*texts, "on", "unheard", "?", ""]))
+    themed = with_themes(rows).orderBy("activity_id").collect()
+    assert [row.theme_id is None for row in themed] == [False] * 1002 + [True] * 2
+    for number, row in enumerate(themed[:1000]):
+        assert len(set(row.leading_words) & set(planted[number % 10])) >= 5
+    members = {(row.theme_id, number % 10) for number, row in enumerate(themed[:1000])}
+    assert len(members) == len(dict(members))
+
+
+def test_any_number_of_codes_can_be_learned_and_training_can_be_bounded(spark):
+    training = [(2019, f"C{number}", f"a{number} b{number} c{number}") for number in range(1001)]
+    rows = described(spark, *training, (2020, None, "a1000 b1000 c1000"))
+    assert rows_of(predict_issue_codes(rows, 2019), "predicted_code") == [("C1000",)]
+    assert predict_issue_codes(rows, 2019, training_rows=50).count() == 1
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
