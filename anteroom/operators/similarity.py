@@ -1,6 +1,9 @@
 """Find the texts that are at most two edits apart, without comparing each with every other."""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.operators.joins import lookup
@@ -8,92 +11,105 @@ from anteroom.sources.scratch import materialize
 
 MAX_EDITS = 2
 
-# A text has about length²/2 deletion variants. Beyond this length thirds are tried first.
-LONG_TEXT = 64
-
-# A third that more texts share than this does not tell them apart, so they go by variants too.
+# A third that more texts share than this does not tell them apart.
 CROWDED = 32
 
+# Of a text that owns its blocks, as opposed to one that visits those of texts no longer than it.
+_OWNER = -1
+
 
 def near_pairs(texts: DataFrame) -> DataFrame:
     """Every pair ``a`` < ``b`` of the distinct values in ``text`` with its ``distance`` of 1 or 2.
 
-    Two such texts become equal when up to two characters are deleted from each. Joining on those
-    deletion variants only brings together texts that are nearly equal, however many others share
-    most of their words. ``texts`` is read several times and should be a written table.
+    Two edits leave one third of a text untouched, and the other text holds that third at nearly
+    the same place (Li et al., Pass-Join, 2011), so texts are compared only within the block of a
+    shared third. What is left of two near texts without that third is as near. A crowded block is
+    therefore split in the same way on the rest, until none is crowded, and no pair is lost.
     """
-    by_thirds, crowded = _candidates_by_thirds(texts.where(F.length("text") > LONG_TEXT))
-    short = texts.where(F.length("text") <= LONG_TEXT + MAX_EDITS).select("text")
-    by_variants = _candidates_by_variants(short.unionByName(crowded))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = texts.repartition(tasks, "text").select(
+        "text",
+        F.col("text").alias("rest"),
+        F.lit(0).alias("block"),
+        F.explode(F.sequence(F.lit(_OWNER), F.least(F.length("text"), F.lit(MAX_EDITS)))).alias(
+            "longer_by"
+        ),
+    )
+    owns = F.col("longer_by") == _OWNER
+    found = []
+    while True:
+        entries = materialize(_by_thirds(entries))
+        splittable = entries.where(owns & (F.length("rest") > MAX_EDITS))
+        crowded = materialize(splittable.groupBy("block").count().where(F.col("count") > CROWDED))
+        settled = lookup(entries, crowded, "block", spread_by="text", how="left_anti")
+        owners = settled.where(owns).select("block", F.col("text").alias("other"))
+        found.append(lookup(settled.where(~owns), owners, "block", spread_by="text", how="inner"))
+        if crowded.isEmpty():
+            break
+        entries = _trimmed(lookup(entries, crowded, "block", spread_by="text", how="left_semi"))
     return (
-        by_variants.unionByName(by_thirds)
-        .distinct()
+        reduce(DataFrame.unionByName, found)
+        .where(F.col("text") != F.col("other"))
+        .select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b"))
         .withColumn("distance", F.levenshtein("a", "b", MAX_EDITS))
         .where(F.col("distance") > 0)
-    )
-
-
-def _candidates_by_variants(texts: DataFrame) -> DataFrame:
-    """The pairs that share a deletion variant. Variants and texts travel as 64-bit hashes."""
-    # The variants outweigh the texts by far, so the texts are spread out before they are expanded.
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = texts.repartition(tasks, "text").distinct().withColumn("id", F.xxhash64("text"))
-
-    # Deleting at one past the end deletes nothing, which gives the variants of fewer deletions.
-    once = spread.withColumn("i", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
-    once = once.withColumn("once", _without("text", "i"))
-    twice = once.withColumn("j", F.explode(F.sequence("i", F.length("once") + 1)))
-    variants = twice.select("id", F.xxhash64(_without("once", "j")).alias("variant"))
-
-    # Nearly every variant belongs to one text, and only the others have to be joined.
-    bearers = Window.partitionBy("variant")
-    is_shared = F.min("id").over(bearers) < F.max("id").over(bearers)
-    shared = materialize(variants.withColumn("is_shared", is_shared).where("is_shared").distinct())
-    others = shared.withColumnRenamed("id", "other_id")
-    ids = shared.join(others, "variant").where(F.col("id") < F.col("other_id"))
-    pairs = (
-        ids.select("id", "other_id")
         .distinct()
-        .join(spread, "id")
-        .join(spread.withColumnsRenamed({"id": "other_id", "text": "other"}), "other_id")
     )
-    return _ordered(pairs)
 
 
-def _candidates_by_thirds(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pairs that share an uncrowded third, and the texts that have a crowded one.
+def _by_thirds(entries: DataFrame) -> DataFrame:
+    """Move each entry to the narrower block of each third that it has, and cut that third out.
 
-    Two edits leave one third of a text untouched. The other text holds that third too, moved by
-    at most two places (Li et al., Pass-Join, 2011).
+    Some untouched third has no more edits on either side than there are thirds on that side, which
+    leaves a visitor at most five places to look.
     """
-    own = texts.select(F.col("text").alias("other"), _thirds(F.length("text"), F.lit(0)))
-    probes = (
-        texts.withColumn("shorter_by", F.explode(F.lit(list(range(MAX_EDITS + 1)))))
-        .withColumn("shift", F.explode(F.lit(list(range(-MAX_EDITS, MAX_EDITS + 1)))))
-        .select("text", _thirds(F.length("text") - F.col("shorter_by"), F.col("shift")))
-    )
-    sized = lookup(probes, own.groupBy("third").count(), "third", spread_by="text", how="inner")
-    is_crowded = F.col("count") > CROWDED
-    pairs = sized.where(~is_crowded).join(own, "third")
-    return _ordered(pairs), sized.where(is_crowded).select("text")
-
-
-def _thirds(length: Column, shift: Column) -> Column:
-    """Generator: a hash of each part of ``text`` where a text of that length has its thirds."""
-    cuts = [(length * part / 3).cast("int") for part in range(4)]
-    hashes = [
-        F.xxhash64(length, start, F.substring("text", start + shift + 1, end - start))
-        for start, end in zip(cuts, cuts[1:], strict=False)
+    owns = F.col("longer_by") == _OWNER
+    extra = F.greatest("longer_by", F.lit(0))
+    length = F.length("rest") - extra
+    first, middle, last = pairwise([(length * part / 3).cast("int") for part in range(4)])
+    places = [
+        (first, F.lit(0), F.lit(True)),
+        (middle, F.lit(-1), ~owns & (extra == 0)),
+        (middle, F.lit(0), extra <= 1),
+        (middle, F.lit(1), ~owns),
+        (last, extra, F.lit(True)),
     ]
-    return F.explode(F.array(*hashes)).alias("third")
+    thirds = [
+        F.struct(
+            F.xxhash64("block", length, start, end).alias("third"),
+            (start + shift).alias("at"),
+            (end - start).alias("size"),
+            (wanted & (start + shift >= 0) & (end + shift <= F.length("rest"))).alias("wanted"),
+        )
+        for (start, end), shift, wanted in places
+    ]
+    return (
+        entries.select("*", F.inline(F.array(*thirds)))
+        .where("wanted")
+        .select(
+            "text",
+            F.overlay("rest", F.lit(""), F.col("at") + 1, "size").alias("rest"),
+            F.xxhash64("third", F.substr("rest", F.col("at") + 1, "size")).alias("block"),
+            "longer_by",
+        )
+    )
 
 
-def _without(text: str, position: str) -> Column:
-    return F.overlay(text, F.lit(""), position, 1)
+def _trimmed(entries: DataFrame) -> DataFrame:
+    """Cut off the beginning and the end that all of a block's rests have in common."""
 
+    def common(text: Column) -> Column:
+        least, greatest = (F.split(bound(text), "") for bound in (F.min, F.max))
+        agree = F.array_append(F.zip_with(least, greatest, lambda a, b: a.eqNullSafe(b)), False)
+        return F.array_position(agree, False) - 1
 
-def _ordered(pairs: DataFrame) -> DataFrame:
-    different = pairs.where(F.col("text") != F.col("other"))
-    return different.select(
-        F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b")
+    rest = F.col("rest")
+    ends = entries.groupBy("block").agg(
+        common(rest).alias("head"),
+        common(F.reverse(rest)).alias("tail"),
+        F.min(F.length(rest)).alias("shortest"),
     )
+    shared = F.least(F.col("head") + F.col("tail"), "shortest")
+    middle = F.substr(rest, F.col("head") + 1, F.length(rest) - shared)
+    trimmed = lookup(entries, ends, "block", spread_by="text").withColumn("rest", middle)
+    return trimmed.select(*entries.columns).distinct()

@@ -122,9 +122,8 @@ def edit_distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize(("long_text", "crowded"), [(64, 32), (9, 1000), (9, 3)])
-def test_near_pairs_finds_exactly_the_true_pairs(spark, monkeypatch, long_text, crowded):
-    monkeypatch.setattr(similarity, "LONG_TEXT", long_text)
+@pytest.mark.parametrize("crowded", [1000, 32, 3])
+def test_near_pairs_finds_exactly_the_true_pairs(spark, monkeypatch, crowded):
     monkeypatch.setattr(similarity, "CROWDED", crowded)
     rng, texts = Random(11), {"", "a", "ab"}
     for _ in range(30):
@@ -138,6 +137,17 @@ def test_near_pairs_finds_exactly_the_true_pairs(spark, monkeypatch, long_text,
     assert rows_of(near_pairs(frame(spark, "text string", [(t,) for t in texts]))) == expected
 
 
+def test_near_pairs_in_a_crowd_of_long_and_nearly_equal_names(spark):
+    rng = Random(3)
+    head, tail = ("".join(rng.choices("abcdefgh ", k=400)) for _ in range(2))
+    numbers = sorted({str(rng.randrange(100_000)) for _ in range(300)})
+    measured = ((a, b, edit_distance(a, b)) for a, b in combinations(numbers, 2))
+    names = frame(spark, "text string", [(head + number + tail,) for number in numbers])
+    pairs = near_pairs(names).collect()
+    found = [(*sorted([a[400:-400], b[400:-400]]), edits) for a, b, edits in pairs]
+    assert in_order(found) == in_order(pair for pair in measured if pair[2] <= 2)
+
+
 def test_similar_names_count_clients_and_cope_with_very_long_names(spark, tmp_path, empty_dir):
     endless = "".join(Random(2).choices("abcdefgh", k=20_000))
     names = ["Fenvor Mills", "FENVOR MILLS LLC", "Fenvor Mils", "Oskel", "Oskal", None]
