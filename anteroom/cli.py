@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from anteroom import schemas
-from anteroom.jobs.backfill import run_backfill
+from anteroom.jobs.backfill import PAGES_PER_SAVE, run_backfill
 from anteroom.jobs.load import load_feed
 from anteroom.jobs.publish import publish
 from anteroom.jobs.refresh import OVERLAP_DAYS, refresh
@@ -19,7 +19,7 @@ from anteroom.session import build_session
 from anteroom.sources import pages
 from anteroom.sources.dictionary import read_topics
 from anteroom.sources.publication import Publication
-from anteroom.sources.store import Store
+from anteroom.sources.store import PERIODS, Store
 from anteroom.sources.tables import FILES_PER_BATCH, stream_parquet
 from anteroom.streaming.ingest import land_pages, merge_feed
 
@@ -35,7 +35,7 @@ LOCATIONS = {
     "feed": "Parquet table of deliveries",
     "topics": "JSON file of topics",
     "destination": "base location of the publication",
-    "data": "store or plain folder of tables",
+    "data": "store, publication or plain folder of tables",
 }
 
 
@@ -56,7 +56,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
         start_year=args.start_year,
         end_year=args.end_year,
         max_pages=args.max_pages,
-        years_per_step=args.years_per_step,
+        pages_per_save=args.pages_per_save,
     )
 
 
@@ -105,8 +105,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the store files and releases that only earlier versions use."""
-    paths = _store(spark, args).superseded_files()
+    """List the store folders and releases that the current version does not use."""
+    paths = _store(spark, args).superseded_folders()
     if args.destination:
         paths += Publication(spark, args.destination).superseded_folders()
     for path in paths:
@@ -114,7 +114,7 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
-    return Store(spark, args.store, args.seed)
+    return Store(spark, args.store, args.seed, period=args.period)
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -141,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{location}", required=True, help=LOCATIONS[location])
         if "store" in locations:
             options.add_argument("--seed", help="folder of tables that a new store starts from")
+            options.add_argument("--period", choices=PERIODS, help="partitioning of a new store")
         if "pages" in locations:
             options.add_argument("--layout", choices=PAGE_READERS, default="parquet")
         return options.add_argument
@@ -150,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--start-year", type=int, default=FIRST_YEAR)
     option("--end-year", type=int, default=LAST_YEAR)
     option("--max-pages", type=int, help="trial run of this many pages a year")
-    option("--years-per-step", type=int, help="save progress after this many years")
+    option("--pages-per-save", type=int, default=PAGES_PER_SAVE, help="interval of saved progress")
 
     option = command("load", _load, "store", "feed")
     option("--since", type=datetime.fromisoformat, help="wall-clock time; an offset is dropped")

@@ -1,14 +1,59 @@
-"""Search conditions on activities, to be combined with ``&``, ``|`` and ``~``.
+"""Search conditions on activities, as plain lists or combined with ``&``, ``|`` and ``~``.
 
+    Search(any_of=["import levy", "surcharge"], none_of=["qeshara"], codes=["XCM"])
     code("XCM") & (term("import levy") | term("surcharge")) & ~term("qeshara")
 
 A condition is false, never null, where the text or code is missing, so its negation is true.
 """
 
+import operator
+from collections.abc import Mapping, Sequence
+from dataclasses import astuple, dataclass
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from anteroom.functions.text import has_keyword, may_have_keyword
+from anteroom.functions.text import has_keyword, may_have_keyword, upper_case
+
+
+@dataclass(frozen=True)
+class Search:
+    """Terms that a description must and must not hold, and codes. An empty list allows all."""
+
+    all_of: Sequence[str] = ()
+    any_of: Sequence[str] = ()
+    none_of: Sequence[str] = ()
+    codes: Sequence[str] = ()
+    not_codes: Sequence[str] = ()
+
+    def __post_init__(self):
+        if any(isinstance(values, str) for values in astuple(self)):
+            raise ValueError("The terms and codes of a search must be lists")
+
+    def condition(self, activity: Column | None = None) -> Column:
+        """Whether the row, or the struct ``activity``, matches."""
+        tests = [
+            (self.codes, _has_code),
+            (self.not_codes, lambda *given: ~_has_code(*given)),
+            *(([wanted], _has_term) for wanted in self.all_of or ()),
+            (self.any_of, _has_term),
+            (self.none_of, lambda *given: ~_has_term(*given)),
+        ]
+        conditions = (test(values, activity) for values, test in tests if values)
+        return reduce(operator.and_, conditions, F.lit(True))
+
+
+Wanted = Column | Search | Mapping[str, Sequence[str]] | str
+
+
+def as_condition(wanted: Wanted, activity: Column | None = None) -> Column:
+    """The condition for a search in any form: a mapping has its lists, and a text is one term."""
+    if isinstance(wanted, Column):
+        return wanted
+    if isinstance(wanted, Mapping):
+        wanted = Search(**wanted)
+    return wanted.condition(activity) if isinstance(wanted, Search) else term(wanted, activity)
 
 
 def term(wanted: str, activity: Column | None = None) -> Column:
@@ -16,16 +61,25 @@ def term(wanted: str, activity: Column | None = None) -> Column:
 
     The description is the row's own, or that of ``activity`` if a struct is given.
     """
-    if not wanted.strip():
-        raise ValueError("A search term must not be blank")
-    text = _field("description", activity)
-    found = F.when(may_have_keyword(F.upper(text), [wanted]), has_keyword(text, [wanted]))
-    return F.coalesce(found, F.lit(False))
+    return _has_term([wanted], activity)
 
 
 def code(wanted: str, activity: Column | None = None) -> Column:
     """Whether the issue code of the row, or of the struct ``activity``, is this one in any case."""
-    return F.upper(_field("general_issue_code", activity)).eqNullSafe(wanted.upper())
+    return _has_code([wanted], activity)
+
+
+def _has_term(terms: Sequence[str], activity: Column | None) -> Column:
+    if not all(isinstance(wanted, str) and wanted.strip() for wanted in terms):
+        raise ValueError("A search term must be text and must not be blank")
+    text = _field("description", activity)
+    found = F.when(may_have_keyword(upper_case(text), terms), has_keyword(text, terms))
+    return F.coalesce(found, F.lit(False))
+
+
+def _has_code(codes: Sequence[str], activity: Column | None) -> Column:
+    listed = F.upper(_field("general_issue_code", activity)).isin([one.upper() for one in codes])
+    return F.coalesce(listed, F.lit(False))
 
 
 def _field(name: str, activity: Column | None) -> Column:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 _NOTHING = "(?!)"
 
-# A space, and the letters with a second capital form (such as the kelvin sign) that upper keeps.
-_UNRELIABLE_IN_UPPER_CASE = "[ kåßθω]"
+# The only characters that match an ASCII letter in any case, yet do not become it in upper case.
+_SECOND_CAPITALS = {"\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}": "I", "\N{KELVIN SIGN}": "K"}
 
-# With more substrings than this to look for, the pattern alone does as well.
+# With more substrings than this to look for, the pattern alone is as quick.
 _MOST_NEEDLES = 100
 
 
@@ -40,13 +40,21 @@ def has_keyword(text: Column, keywords: Sequence[str]) -> Column:
     return F.rlike(text, F.lit(whole_words(keywords)))
 
 
+def upper_case(text: Column | str) -> Column:
+    """The text with all that matches an ASCII letter, in any case, as that letter's capital."""
+    upper = F.upper(text)
+    for other, capital in _SECOND_CAPITALS.items():
+        upper = F.replace(upper, F.lit(other), F.lit(capital))
+    return upper
+
+
 def may_have_keyword(upper_text: Column, keywords: Sequence[str]) -> Column:
-    """A substring test on upper-cased text that spares most rows the slower ``has_keyword``.
+    """A substring test on ``upper_case`` text that spares most rows the slower ``has_keyword``.
 
-    It looks for the longest piece of each keyword that has no space. Masking only ever inserts
-    spaces, so text that fails here holds no keyword after masking either.
+    It looks for the longest ASCII piece of each keyword that has no space, and so never rejects
+    what the pattern accepts. Masking only inserts spaces, so that holds for masked text too.
     """
-    pieces = (re.split(_UNRELIABLE_IN_UPPER_CASE, keyword, flags=re.I) for keyword in keywords)
+    pieces = (re.split("[^!-~]", keyword) for keyword in keywords)
     needles = {max(parts, key=len).upper() for parts in pieces}
     if len(needles) > _MOST_NEEDLES:
         return F.lit(True)

@@ -1,17 +1,22 @@
 """Load whole reporting years from fetched listing pages. An interrupted run can be repeated."""
 
 import logging
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from anteroom.jobs.load import marker_changes
 from anteroom.operators import backfill, pages
+from anteroom.operators.backfill import Advance
 from anteroom.operators.change import Change
 from anteroom.operators.coverage import Coverage
 from anteroom.operators.merge import batch_changes
-from anteroom.sources.scratch import materialize
+from anteroom.sources.scratch import materialize, scratch_scope
 from anteroom.sources.store import Store
 
+PAGES_PER_SAVE = 10_000
+
 log = logging.getLogger(__name__)
 
 
@@ -23,34 +28,50 @@ def run_backfill(
     start_year: int = backfill.FIRST_YEAR,
     end_year: int = backfill.LAST_YEAR,
     max_pages: int | None = None,
-    years_per_step: int | None = None,
+    pages_per_save: int = PAGES_PER_SAVE,
+    on_save: Callable[[list[Advance]], None] | None = None,
 ) -> None:
     """Load one ``year``, or else the inclusive range, from where the markers say it stands.
 
-    Done years and pages up to a year's cursor are skipped. ``max_pages`` limits a trial run to
-    that many pages a year and marks no year done. ``years_per_step`` saves progress after each
-    group of years instead of once, so that a failure loses less work.
+    Done years and pages up to a year's cursor are skipped. The others are taken in order,
+    ``pages_per_save`` at a time: their data is committed, then their markers, and then ``on_save``
+    hears of them. A failure loses at most one such step. ``max_pages`` limits a trial run to that
+    many pages a year and marks no year done.
     """
     years = backfill.chosen_years(year, start_year, end_year)
     if not years:
         raise ValueError(f"The range {start_year} to {end_year} holds no year")
-    step = years_per_step or len(years)
-    for start in range(0, len(years), step):
-        markers = store_pages(store, fetches, years[start : start + step], max_pages)
-        store.commit({"ingest_state": Change.upsert(markers, "state_key")})
+    filings = 0
+    for advances in store_pages(store, fetches, years, max_pages, pages_per_save):
+        markers = {key: value for advance in advances for key, value in advance.markers.items()}
+        store.commit(marker_changes(store, markers))
+        for advance in advances:
+            filings += advance.filings
+            log.info("Saved %d to page %d; %d filings so far", advance.year, advance.page, filings)
+        if on_save:
+            on_save(advances)
 
 
 def store_pages(
-    store: Store, fetches: DataFrame, years: range, max_pages: int | None = None
-) -> DataFrame:
-    """Merge the loadable pages, quarantine the faulty ones, and return the markers to save.
+    store: Store,
+    fetches: DataFrame,
+    years: range,
+    max_pages: int | None = None,
+    pages_per_save: int = PAGES_PER_SAVE,
+) -> Iterator[list[Advance]]:
+    """Merge the loadable pages and quarantine the faulty ones, pausing after each step's commit.
 
-    Until the markers are saved, another run loads the same pages again, which changes nothing.
+    Until a step's markers are saved, another run loads its pages again, which changes nothing.
     """
     pending = backfill.pending_fetches(fetches, Coverage.read(store["ingest_state"]), years)
-    planned = backfill.with_action(materialize(pages.split_pages(pending)), max_pages)
-    documents = pages.page_documents(planned.where(F.col("action") == backfill.LOAD))
-    quarantine = {"quarantined_fetches": Change.upsert(pages.faulty_fetches(planned), "fetch_id")}
-    store.commit(*batch_changes(store, documents), quarantine)
-    log.info("Stored the pages of %d to %d as version %d", years[0], years[-1], store.version)
-    return backfill.progress_markers(planned, may_finish=max_pages is None)
+    stops = {} if max_pages is None else backfill.pages_beyond(pending, max_pages)
+    for step, continued_year in backfill.page_ranges(pending, pages_per_save):
+        with scratch_scope():
+            split = materialize(pages.split_pages(step))
+            stops = backfill.stop_pages(split, stops)
+            loaded = backfill.with_action(split, stops).where(F.col("action") == backfill.LOAD)
+            faulty = {"quarantined_fetches": Change.upsert(pages.faulty_fetches(split), "fetch_id")}
+            store.commit(*batch_changes(store, pages.page_documents(loaded)), faulty)
+            unfinished = {*stops, continued_year} if max_pages is None else years
+            advances = backfill.advances(loaded, unfinished)
+        yield advances

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.operators.coverage import Coverage
-from anteroom.operators.datasets import activities_wide, filings_wide
+from anteroom.operators.datasets import activities_wide, filings_wide, named_filings
 from anteroom.operators.parties import org_first_seen
-from anteroom.operators.tagging import tag_topics
+from anteroom.operators.tagging import tag_topics, with_stored_topics
+from anteroom.schemas import PARTITION
 from anteroom.sources.dictionary import Topic, topic_table
 from anteroom.sources.publication import Publication
-from anteroom.sources.store import Store
+from anteroom.sources.scratch import materialize, scratch_scope
+from anteroom.sources.store import Store, Updates
 
 log = logging.getLogger(__name__)
 
@@ -26,36 +28,46 @@ def publish(
     Both are rebuilt in full, since a dictionary edit or a renamed client changes old rows. The
     manifest is written last and takes its version from ``now``, by default the current time.
     """
-    store.commit(
-        {
-            "topic_dictionary": topic_table(store.spark, topics),
-            "activity_topics": tag_topics(store["lobbying_activities"], topics),
-            "org_first_seen": org_first_seen(store["filings"], store["lobby_clients"]),
-        }
-    )
-    datasets = {
-        "filings": filings_wide(store, store["org_first_seen"]),
-        # Matching again as the text is read avoids shuffling it to meet the stored tags.
-        "activities": activities_wide(store, topics),
-        "org_first_seen": store["org_first_seen"],
-    }
+    first_seen = org_first_seen(store["filings"], store["lobby_clients"])
+    store.commit(new_tags(store, topics), {"org_first_seen": first_seen})
     coverage = Coverage.read(store["ingest_state"])
     publication = Publication(store.spark, destination)
-    manifest = publication.replace(
-        datasets,
-        now,
-        years_covered=coverage.done_years,
-        first_time_reliable=coverage.first_time_reliable,
-    )
+    with scratch_scope():
+        named = materialize(named_filings(store, store["org_first_seen"]))
+        tagged = with_stored_topics(store["lobbying_activities"], store["activity_topics"])
+        datasets = {
+            "filings": filings_wide(store, named),
+            "activities": activities_wide(tagged, named, counted=store["lobbying_activities"]),
+            "org_first_seen": store["org_first_seen"],
+        }
+        manifest = publication.replace(
+            datasets,
+            now,
+            years_covered=coverage.done_years,
+            first_time_reliable=coverage.first_time_reliable,
+            topics={topic.key: topic.entry for topic in topics},
+        )
     log.info("Published version %d with rows %s", manifest["version"], manifest["row_counts"])
     return publication
 
 
+def new_tags(store: Store, topics: Sequence[Topic]) -> Updates:
+    """All tags made anew, and the dictionary that they stem from."""
+    tags = tag_topics(store.partitioned("lobbying_activities"), topics, PARTITION)
+    return {"activity_topics": tags, "topic_dictionary": topic_table(store.spark, topics)}
+
+
+def has_current_tags(store: Store) -> bool:
+    """Whether the stored tags are complete. A merge leaves its filings without any."""
+    tagged = store.changed_in("topic_dictionary")
+    return store.changed_in("lobbying_activities") < tagged == store.changed_in("activity_topics")
+
+
 def republish(
     store: Store, topics: Sequence[Topic], destination: str, now: datetime | None = None
 ) -> DataFrame:
     """Publish again with an edited dictionary, and return the activities whose topics change."""
-    before = _tagged(Publication(store.spark, destination), "topics_before")
+    before = materialize(_tagged(Publication(store.spark, destination), "topics_before"))
     after = _tagged(publish(store, topics, destination, now), "topics_after")
     sides = {name: F.coalesce(name, F.array()) for name in ("topics_before", "topics_after")}
     both = before.join(after, "activity_id", "full").withColumns(sides)

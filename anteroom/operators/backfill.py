@@ -1,11 +1,14 @@
 """Choose the fetched pages that a backfill loads, and the progress markers that follow."""
 
+from collections.abc import Container, Iterator, Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.functions.literals import listed_value
 from anteroom.operators.coverage import CURSOR_MARKER, DONE_MARKER, Coverage
-from anteroom.operators.ordering import top
+from anteroom.operators.ordering import page, top
 from anteroom.operators.pages import SOUND, check_pages
 from anteroom.sources.scratch import materialize
 
@@ -16,6 +19,23 @@ LAST_YEAR = 2026
 LOAD = "load"
 
 
+@dataclass(frozen=True)
+class Advance:
+    """The ``pages`` and ``filings`` of a year that one step loaded, up to its last ``page``."""
+
+    year: int
+    page: int
+    pages: int
+    filings: int
+    done: bool
+
+    @property
+    def markers(self) -> dict[str, str]:
+        """The values for ``ingest_state`` that record it."""
+        done = {f"{DONE_MARKER}{self.year}": "1"} if self.done else {}
+        return {f"{CURSOR_MARKER}{self.year}": str(self.page)} | done
+
+
 def chosen_years(
     year: int | None = None, start_year: int = FIRST_YEAR, end_year: int = LAST_YEAR
 ) -> range:
@@ -29,22 +49,45 @@ def pending_fetches(fetches: DataFrame, coverage: Coverage, years: range) -> Dat
     return fetches.where(F.col("filing_year").isin(unfinished) & ~_before_cursor(coverage))
 
 
-def with_action(checked: DataFrame, max_pages: int | None = None) -> DataFrame:
-    """Add the ``action`` for pending fetches: ``faulty``, ``blocked`` or ``load``.
+def page_ranges(pending: DataFrame, size: int) -> Iterator[tuple[DataFrame, int | None]]:
+    """The fetches of every ``size`` pages in order, each with the year that the next ones begin in.
 
-    A year stops before its first page that has no sound fetch, or after ``max_pages`` pages.
-    That page is its ``stop_page``, which is null for a year that nothing stops.
+    Only page numbers are read to find the ranges, and each range is a filter for the scan.
     """
-    sound = F.col("status") == SOUND
-    pages = checked.groupBy("listing_year", "page_no").agg(F.bool_or(sound).alias("loadable"))
-    stoppers = pages.where(~F.col("loadable"))
-    if max_pages is not None:
-        leading = top(pages, max_pages + 1, ["page_no"], per=["listing_year"])
-        stoppers = leading.where(~F.col("loadable") | (F.col("rank") > max_pages))
-    stop_by_year = dict(stoppers.groupBy("listing_year").agg(F.min("page_no")).collect())
-    stop_page = listed_value(stop_by_year, "listing_year")
-    action = F.when(~sound, "faulty").when(F.col("page_no") >= stop_page, "blocked").otherwise(LOAD)
-    return checked.withColumns({"stop_page": stop_page, "action": action})
+    if size < 1:
+        raise ValueError("A step must hold at least one page")
+    pages, starts = pending.select("filing_year", "page_no").distinct(), []
+    if pages.count() > size:
+        numbered = page(pages, pages.columns, offset=size)
+        starts = sorted(numbered.where((F.col("position") - 1) % size == 0).collect())
+    year, remaining = F.col("filing_year"), pending
+    for next_year, next_page, _ in starts:
+        before = (year < next_year) | ((year == next_year) & (F.col("page_no") < next_page))
+        yield remaining.where(before), next_year
+        remaining = pending.where(~before)
+    yield remaining, None
+
+
+def pages_beyond(pending: DataFrame, max_pages: int) -> dict[int, int]:
+    """By year, the first page after ``max_pages`` others."""
+    pages = pending.select("filing_year", "page_no").distinct()
+    leading = top(pages, max_pages + 1, ["page_no"], per=["filing_year"])
+    return dict(leading.where(F.col("rank") > max_pages).drop("rank").collect())
+
+
+def stop_pages(checked: DataFrame, known: Mapping[int, int]) -> dict[int, int]:
+    """By year, the first page that has no sound fetch, unless a ``known`` stop comes before it."""
+    sound = F.bool_or(F.col("status") == SOUND).alias("sound")
+    broken = checked.groupBy("listing_year", "page_no").agg(sound).where(~F.col("sound"))
+    found = broken.groupBy("listing_year").agg(F.min("page_no")).collect()
+    return {**known, **{year: min(first, known.get(year, first)) for year, first in found}}
+
+
+def with_action(checked: DataFrame, stops: Mapping[int, int]) -> DataFrame:
+    """Add the ``action`` for pending fetches: ``faulty``, ``blocked`` by a stop, or ``load``."""
+    blocked = F.col("page_no") >= listed_value(stops, "listing_year")
+    action = F.when(F.col("status") != SOUND, "faulty").when(blocked, "blocked").otherwise(LOAD)
+    return checked.withColumn("action", action)
 
 
 def plan_fetches(fetches: DataFrame, coverage: Coverage, years: range) -> DataFrame:
@@ -58,29 +101,26 @@ def plan_fetches(fetches: DataFrame, coverage: Coverage, years: range) -> DataFr
     skipped = fetches.withColumn("action", reason_to_skip).where(F.isnotnull("action"))
     checked = check_pages(pending_fetches(fetches, coverage, years))
     verdicts = materialize(checked.select("fetch_id", "filing_year", "page_no", "status"))
-    pending = with_action(verdicts.withColumn("listing_year", F.col("filing_year")))
+    verdicts = verdicts.withColumn("listing_year", F.col("filing_year"))
+    pending = with_action(verdicts, stop_pages(verdicts, {}))
     return skipped.select(columns).unionByName(pending.select(columns))
 
 
-def progress_markers(planned: DataFrame, *, may_finish: bool = True) -> DataFrame:
-    """The ``ingest_state`` rows for the years with a loaded fetch, given ``with_action`` rows.
+def advances(loaded: DataFrame, unfinished: Container[int]) -> list[Advance]:
+    """How far the loaded rows of ``split_pages`` take each year.
 
-    A year is done if nothing stopped it and its last page has no link to a next one.
+    A year is done unless it is ``unfinished`` or its last page links to a next one.
     """
-    last_has_next = F.max_by("has_next", F.struct("page_no", "fetch_id"))
-    finished = F.isnull(F.max("stop_page")) & ~last_has_next & F.lit(may_finish)
-    years = (
-        planned.where(F.col("action") == LOAD)
-        .groupBy("listing_year")
-        .agg(
-            F.max("page_no").cast("string").alias(CURSOR_MARKER),
-            F.when(finished, "1").alias(DONE_MARKER),
-        )
-    )
-    markers = years.unpivot("listing_year", [CURSOR_MARKER, DONE_MARKER], "marker", "state_value")
-    return markers.where(F.isnotnull("state_value")).select(
-        F.concat("marker", "listing_year").alias("state_key"), "state_value"
+    years = loaded.groupBy("listing_year").agg(
+        F.max("page_no"),
+        F.count_distinct("page_no"),
+        F.count("position"),
+        F.max_by("has_next", F.struct("page_no", "fetch_id")),
     )
+    return [
+        Advance(year, *counts, done=not has_next and year not in unfinished)
+        for year, *counts, has_next in sorted(years.collect())
+    ]
 
 
 def _before_cursor(coverage: Coverage) -> Column:

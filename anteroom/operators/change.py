@@ -1,27 +1,32 @@
 """A change to a table, stated so that it can be applied to any part of that table."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from anteroom.operators.joins import lookup
+from anteroom.schemas import PARTITION
 
 
 @dataclass(frozen=True)
 class Change:
     """Remove the stored rows whose key is in the single column of ``keys``, then add ``rows``.
 
-    Where many stored rows can share a key, ``spread_by`` names columns that tell them apart.
+    Where many stored rows can share a key, ``spread_by`` names columns that tell them apart. If
+    their ``parents`` are given, the rows to remove are sought only in the partitions of those and
+    among the parentless rows.
     """
 
     keys: DataFrame
     rows: DataFrame | None = None
     spread_by: Sequence[str] = ()
+    parents: DataFrame | None = None
 
     @classmethod
     def upsert(cls, rows: DataFrame, key: str) -> "Change":
-        """Let the rows take the place of stored ones with the same key."""
+        """Let the rows replace stored ones with the same key. They are read several times."""
         return cls(rows.select(key), rows)
 
     @property
@@ -30,6 +35,10 @@ class Change:
         (name,) = self.keys.columns
         return name
 
+    def mapped(self, transform: Callable[[DataFrame], DataFrame]) -> "Change":
+        """The change with its new rows transformed."""
+        return self if self.rows is None else replace(self, rows=transform(self.rows))
+
     def apply(self, stored: DataFrame) -> DataFrame:
         """The table after the change."""
         kept = self._match(stored, "left_anti")
@@ -39,7 +48,21 @@ class Change:
         """The stored rows that the change removes."""
         return self._match(stored, "left_semi")
 
+    def touched_partitions(self, stored: DataFrame) -> set[int]:
+        """The partitions that gain or lose a row. Finding them reads only keys."""
+        if self.parents is not None:
+            stored = stored.where(F.col(PARTITION).isin({0} | partitions_of(self.parents)))
+        touched = self.removed(stored).select(PARTITION)
+        if self.rows is not None:
+            touched = touched.unionByName(self.rows.select(PARTITION))
+        return partitions_of(touched)
+
     def _match(self, stored: DataFrame, how: str) -> DataFrame:
         if self.spread_by:
             return lookup(stored, self.keys, self.key, spread_by=self.spread_by, how=how)
         return stored.join(self.keys, self.key, how)
+
+
+def partitions_of(rows: DataFrame) -> set[int]:
+    """The partitions that the rows lie in, of which the calendar bounds the number."""
+    return {partition for (partition,) in rows.select(PARTITION).distinct().collect()}

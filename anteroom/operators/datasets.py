@@ -1,21 +1,19 @@
 """The two wide datasets that readers query instead of joining the store tables."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anteroom import schemas
 from anteroom.operators.joins import with_activity, with_filing
 from anteroom.operators.parties import filings_of, with_first_time_flag, with_parties
-from anteroom.operators.tagging import with_topics
-from anteroom.sources.dictionary import Topic
+from anteroom.operators.tagging import where_in_place
+from anteroom.sources.scratch import materialize
 from anteroom.sources.tables import Tables
 
 
 def filing_lists(activities: DataFrame, entities: DataFrame) -> DataFrame:
     """Sorted distinct ``issue_codes`` and ``government_entities`` per filing with activities."""
-    names = with_activity(entities, activities, spread_by="entity_name")
+    names = with_activity(entities, activities, "entity_name")
     values = activities.select("filing_uuid", "general_issue_code").unionByName(
         names.select("filing_uuid", "entity_name"), allowMissingColumns=True
     )
@@ -31,27 +29,48 @@ def with_lists(filings: DataFrame, activities: DataFrame, entities: DataFrame) -
     return listed.withColumn("government_entities", F.coalesce("government_entities", F.array()))
 
 
-def filings_wide(tables: Tables, first_seen: DataFrame) -> DataFrame:
-    """Exactly one row per filing, with names, lists and the first-time flag."""
+def named_filings(tables: Tables, first_seen: DataFrame) -> DataFrame:
+    """The filings with names and the first-time flag: all that is published but the lists."""
     flagged = with_first_time_flag(
         tables["filings"], tables["registrants"], tables["lobby_clients"], first_seen
     )
-    entities = tables["activity_government_entities"]
-    wide = with_lists(flagged, tables["lobbying_activities"], entities)
+    return flagged.select(*(n for n in schemas.DATASETS["filings"].names if n in flagged.columns))
+
+
+def filings_wide(tables: Tables, named: DataFrame) -> DataFrame:
+    """Exactly one row per filing, given the ``named_filings``."""
+    wide = with_lists(named, tables["lobbying_activities"], tables["activity_government_entities"])
     return wide.select(*schemas.DATASETS["filings"].names)
 
 
 def activities_wide(
-    tables: Tables, topics: Sequence[Topic] = (), client: str | None = None
+    tagged: DataFrame, named: DataFrame, counted: DataFrame | None = None
 ) -> DataFrame:
-    """One row per activity of a stored filing, with its topics, period and names.
+    """One row per activity of a ``named`` filing, with its topics, period and names.
 
     It carries no amounts, which belong to the filing and would be counted once per activity.
-    ``client`` narrows it to one organization, named in any spelling.
     """
-    filings, clients = tables["filings"], tables["lobby_clients"]
-    if client is not None:
-        filings = filings_of(filings, clients, "client_id", client)
-    named = with_parties(filings, tables["registrants"], clients)
-    wide = with_filing(with_topics(tables["lobbying_activities"], topics), named)
-    return wide.select(*schemas.DATASETS["activities"].names)
+    return with_filing(tagged, named, counted).select(*schemas.DATASETS["activities"].names)
+
+
+def find_activities(tables: Tables, condition: Column, client: str | None = None) -> DataFrame:
+    """The activities that meet a condition, with their filing and its parties.
+
+    ``client`` narrows them to one organization, named in any spelling, before any text is matched.
+    Each narrowed table is written. Where that shows it to be small, the large tables are filtered
+    by it without being counted or shuffled.
+    """
+    filings, activities = tables["filings"], tables["lobbying_activities"]
+    if client is None:
+        found = materialize(activities.where(condition))
+        uuids = found.select("filing_uuid").distinct()
+        filings = materialize(filings.join(uuids, "filing_uuid", "left_semi"))
+    else:
+        filings = filings_of(filings, tables["lobby_clients"], "client_id", client)
+        own = with_filing(activities, filings.select("filing_uuid"))
+        found = materialize(where_in_place(own, condition))
+    registrants, clients = (
+        tables[name].join(filings.select(key).distinct(), key, "left_semi")
+        for name, key in (("registrants", "registrant_id"), ("lobby_clients", "client_id"))
+    )
+    return with_filing(found, with_parties(filings, registrants, clients))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ MAX_SLICES = 8192
 # copying the hot buckets adds less than a tenth to a dimension.
 BUCKETS_PER_SLICE = 16
 
+_measured: WeakKeyDictionary[DataFrame, dict[str, "Salting"]] = WeakKeyDictionary()
+
 
 def lookup(
     facts: DataFrame,
@@ -29,14 +32,17 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension that has one row, or very few, per ``key``.
 
-    A dimension known to be small is broadcast. Otherwise this runs a job that counts the keys,
+    A dimension known to be small is broadcast. Otherwise the keys are counted, once per table,
     in the facts or in ``counted`` where a table with the same keys is cheaper to scan, and salts
     any hot ones. ``how`` may be any join that does not keep unmatched dimension rows.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    salting = Salting.measure(facts if counted is None else counted, key)
-    return salting.join(facts, dimension, spread_by, how)
+    counted = facts if counted is None else counted
+    saltings = _measured.setdefault(counted, {})
+    if key not in saltings:
+        saltings[key] = Salting.measure(counted, key)
+    return saltings[key].join(facts, dimension, spread_by, how)
 
 
 def with_filing(
@@ -48,9 +54,15 @@ def with_filing(
     )
 
 
-def with_activity(links: DataFrame, activities: DataFrame, *, spread_by: str) -> DataFrame:
-    """The entity or lobbyist rows whose activity is among ``activities``, with its columns."""
-    return lookup(links, activities, "activity_id", spread_by=spread_by, how="inner")
+def with_activity(links: DataFrame, activities: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the entity or lobbyist rows of the ``activities``, with those of these.
+
+    Repeats may be dropped: before a shuffle they are, since no salt can tell equal rows apart.
+    """
+    named = links.select("activity_id", *columns)
+    if not fits_broadcast(activities):
+        named = named.distinct()
+    return lookup(named, activities, "activity_id", spread_by=columns, how="inner", counted=links)
 
 
 @dataclass(frozen=True)

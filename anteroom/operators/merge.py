@@ -19,13 +19,14 @@ from anteroom.operators import extraction
 from anteroom.operators.change import Change
 from anteroom.operators.ordering import latest_per_key
 from anteroom.sources.scratch import materialize
-from anteroom.sources.tables import Tables, with_name_key
+from anteroom.sources.store import Store
+from anteroom.sources.tables import with_name_key
 
 Changes = dict[str, Change]
 
 
 def batch_changes(
-    stored: Tables, documents: DataFrame, *, any_order: bool = False
+    stored: Store, documents: DataFrame, *, any_order: bool = False
 ) -> list[Callable[[], Changes]]:
     """The changes to all seven tables and the tags, as parts that can be worked out side by side.
 
@@ -35,14 +36,14 @@ def batch_changes(
     return [partial(part, stored, documents, any_order=any_order) for part in parts]
 
 
-def filing_changes(stored: Tables, documents: DataFrame, *, any_order: bool = False) -> Changes:
+def filing_changes(stored: Store, documents: DataFrame, *, any_order: bool = False) -> Changes:
     """Replace the header and the activity tree of each filing by those of its last copy."""
     copies = last_copies(documents, stored["filings"] if any_order else None)
     headers = header_changes(documents, copies, any_order=any_order)
     return headers | activity_changes(stored, documents, copies)
 
 
-def registrant_changes(stored: Tables, documents: DataFrame, *, any_order: bool = False) -> Changes:
+def registrant_changes(stored: Store, documents: DataFrame, *, any_order: bool = False) -> Changes:
     """Replace registrants by their last mention, but keep ``house_registrant_id`` as first stored.
 
     For a new registrant that is its last mention on the first page that has it, which is what
@@ -72,13 +73,13 @@ def registrant_changes(stored: Tables, documents: DataFrame, *, any_order: bool
     return {"registrants": Change(keys, rows)}
 
 
-def client_changes(stored: Tables, documents: DataFrame, *, any_order: bool = False) -> Changes:
+def client_changes(stored: Store, documents: DataFrame, *, any_order: bool = False) -> Changes:
     """Replace clients by their last mention, under their real or stand-in id."""
     mentions = extraction.extract_clients(documents, "arrival")
     return _party_changes(stored, "lobby_clients", "client_id", mentions, any_order)
 
 
-def lobbyist_changes(stored: Tables, documents: DataFrame, *, any_order: bool = False) -> Changes:
+def lobbyist_changes(stored: Store, documents: DataFrame, *, any_order: bool = False) -> Changes:
     """Replace lobbyists by their last mention, which within a document is the last one listed."""
     mentions = extraction.extract_lobbyists(documents, "arrival")
     arrival = F.concat("arrival", F.array("position", "list_position"))
@@ -103,7 +104,7 @@ def header_changes(documents: DataFrame, copies: DataFrame, *, any_order: bool =
     return {"filings": Change(copies.select("filing_uuid"), _as_stored(headers, any_order))}
 
 
-def activity_changes(stored: Tables, documents: DataFrame, copies: DataFrame) -> Changes:
+def activity_changes(stored: Store, documents: DataFrame, copies: DataFrame) -> Changes:
     """Swap the whole activity tree of each filing for that of its chosen copy.
 
     Activity ids follow list positions, so a reordered filing reuses them for other text. Its
@@ -111,33 +112,36 @@ def activity_changes(stored: Tables, documents: DataFrame, copies: DataFrame) ->
     """
     chosen = _of_copies(documents, copies)
     added = {
-        "lobbying_activities": extraction.extract_activities(chosen),
-        "activity_government_entities": extraction.extract_activity_entities(chosen),
-        "activity_lobbyists": extraction.extract_activity_lobbyists(chosen),
+        "lobbying_activities": extraction.extract_activities(chosen, "dt_posted"),
+        "activity_government_entities": extraction.extract_activity_entities(chosen, "dt_posted"),
+        "activity_lobbyists": extraction.extract_activity_lobbyists(chosen, "dt_posted"),
     }
     purges = purge_changes(stored, copies.select("filing_uuid"))
     return {name: replace(purge, rows=added.get(name)) for name, purge in purges.items()}
 
 
-def purge_changes(stored: Tables, filing_uuids: DataFrame) -> Changes:
+def purge_changes(stored: Store, filing_uuids: DataFrame) -> Changes:
     """Remove the activities of the given filings with their entity, lobbyist and tag rows."""
     activities = Change(filing_uuids, spread_by=["activity_id"])
-    stale = materialize(activities.removed(stored["lobbying_activities"]).select("activity_id"))
+    removed = activities.removed(stored.partitioned("lobbying_activities"))
+    stale = materialize(removed.select("activity_id", schemas.PARTITION))
+    below = partial(Change, stale.select("activity_id"), parents=stale)
     return {
-        "lobbying_activities": activities,
-        "activity_government_entities": Change(stale, spread_by=["entity_id", "entity_name"]),
-        "activity_lobbyists": Change(stale, spread_by=["lobbyist_id"]),
-        "activity_topics": Change(stale),
+        "lobbying_activities": replace(activities, parents=stale),
+        "activity_government_entities": below(spread_by=["entity_id", "entity_name"]),
+        "activity_lobbyists": below(spread_by=["lobbyist_id"]),
+        "activity_topics": below(),
     }
 
 
 def _party_changes(
-    stored: Tables, table: str, key: str, mentions: DataFrame, any_order: bool
+    stored: Store, table: str, key: str, mentions: DataFrame, any_order: bool
 ) -> Changes:
     latest = latest_per_key(mentions, key)
     if any_order:
         latest = _later_than_stored(latest, stored[table], key)
-    return {table: Change.upsert(_as_stored(with_name_key(table, latest), any_order), key)}
+    rows = materialize(_as_stored(with_name_key(table, latest), any_order))
+    return {table: Change.upsert(rows, key)}
 
 
 def _of_copies(rows: DataFrame, copies: DataFrame) -> DataFrame:

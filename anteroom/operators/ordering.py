@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from anteroom.operators.joins import lookup
 from anteroom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -44,6 +45,14 @@ def page(rows: DataFrame, order: Order, offset: int = 0, limit: int | None = Non
     return numbered.where(wanted).select(*rows.columns, position.alias("position"))
 
 
+def with_rank(rows: DataFrame, per: Sequence[str], order: Order) -> DataFrame:
+    """Add the ``rank`` from 1 of every row within its group ``per``, however large that is."""
+    numbered = page(rows, [*per, *order]).withColumn("_group", F.struct(*per))
+    starts = materialize(numbered.groupBy("_group").agg(F.min("position").alias("_start")))
+    ranked = lookup(numbered, starts, "_group", spread_by="position")
+    return ranked.select(*rows.columns, (F.col("position") - F.col("_start") + 1).alias("rank"))
+
+
 def with_preceding_max(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
     """Add the greatest ``value`` among all rows before each one, null for the first."""
     highest = F.greatest("_earlier_ranges", "_this_range").alias(name)

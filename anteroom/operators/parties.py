@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from anteroom.functions.names import name_key
 from anteroom.operators.joins import lookup
+from anteroom.sources.scratch import materialize
 
 
 def organizations(clients: DataFrame, *columns: str) -> DataFrame:
@@ -25,9 +26,12 @@ def with_organization(filings: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def filings_of(filings: DataFrame, parties: DataFrame, key: str, name: str) -> DataFrame:
-    """The filings whose party, by ``key``, has the same name key as ``name``."""
-    named = parties.where(F.col("name_norm") == name_key(F.lit(name))).select(key)
-    return lookup(filings, named, key, spread_by="filing_uuid", how="left_semi")
+    """The filings whose party, by ``key``, has the same name key as ``name``.
+
+    The ids and the filings are written, so that later joins know how few they are.
+    """
+    named = materialize(parties.where(F.col("name_norm") == name_key(F.lit(name))).select(key))
+    return materialize(lookup(filings, named, key, spread_by="filing_uuid", how="left_semi"))
 
 
 def with_parties(filings: DataFrame, registrants: DataFrame, clients: DataFrame) -> DataFrame:

@@ -6,7 +6,13 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anteroom.functions.text import has_keyword, labels_where, mask_phrases, may_have_keyword
+from anteroom.functions.text import (
+    has_keyword,
+    labels_where,
+    mask_phrases,
+    may_have_keyword,
+    upper_case,
+)
 from anteroom.sources.dictionary import Topic
 
 UPPER_TEXT = "_upper_text"
@@ -19,7 +25,7 @@ def passes_gate(topic: Topic, code: Column) -> Column:
 
 def with_upper_text(activities: DataFrame) -> DataFrame:
     """Add ``UPPER_TEXT``, so that the description is upper-cased once for all substring tests."""
-    return activities.withColumn(UPPER_TEXT, F.upper("description"))
+    return activities.withColumn(UPPER_TEXT, upper_case("description"))
 
 
 def with_topics(activities: DataFrame, topics: Sequence[Topic]) -> DataFrame:
@@ -28,6 +34,19 @@ def with_topics(activities: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     return with_upper_text(activities).withColumn("topics", keys).drop(UPPER_TEXT)
 
 
+def with_stored_topics(activities: DataFrame, tags: DataFrame) -> DataFrame:
+    """Add the same ``topics`` from a table of tags, without looking at the text."""
+    listed = tags.groupBy("activity_id").agg(F.collect_list("topic_key").alias("topics"))
+    joined = activities.join(listed, "activity_id", "left")
+    return joined.withColumn("topics", F.coalesce(F.sort_array("topics"), F.array()))
+
+
+def has_topic(topic: Topic) -> Column:
+    """Whether an activity has the topic; null if it has no text."""
+    text = F.col("description")
+    return _matches(topic, text, upper_case(text), F.col("general_issue_code"))
+
+
 def nested_topics(activities: Column, topics: Sequence[Topic]) -> Column:
     """The ``topics`` of each activity in a document's list, without taking the list apart."""
 
@@ -35,7 +54,7 @@ def nested_topics(activities: Column, topics: Sequence[Topic]) -> Column:
         text, code = activity["description"], activity["general_issue_code"]
         return _topic_keys(topics, text, upper_text, code)
 
-    return F.zip_with(activities, F.transform(activities["description"], F.upper), keys)
+    return F.zip_with(activities, F.transform(activities["description"], upper_case), keys)
 
 
 def one_per_label(rows: DataFrame, labels: Column | str, name: str) -> DataFrame:
@@ -51,14 +70,14 @@ def by_topic(tagged: DataFrame) -> DataFrame:
     return one_per_label(tagged, "topics", "topic_key").drop("topics")
 
 
-def where_topics(tagged: DataFrame, condition: Column) -> DataFrame:
-    """Filter on ``topics`` behind a generator, where Spark does not repeat the matching for it."""
-    return one_per_label(tagged, F.array("topics"), "topics").where(condition)
+def where_in_place(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter behind a generator, so that Spark neither repeats nor moves a costly condition."""
+    return rows.withColumn("_met", F.explode_outer(F.array(condition))).where("_met").drop("_met")
 
 
-def tag_topics(activities: DataFrame, topics: Sequence[Topic]) -> DataFrame:
+def tag_topics(activities: DataFrame, topics: Sequence[Topic], *carried: str) -> DataFrame:
     """One row per activity and topic, however many of the topic's keywords it holds."""
-    return by_topic(with_topics(activities, topics)).select("activity_id", "topic_key")
+    return by_topic(with_topics(activities, topics)).select("activity_id", "topic_key", *carried)
 
 
 @lru_cache(maxsize=8)
@@ -68,11 +87,14 @@ def _row_topic_keys(topics: tuple[Topic, ...]) -> Column:
 
 
 def _topic_keys(topics: Sequence[Topic], text: Column, upper_text: Column, code: Column) -> Column:
-    """Each topic's tests run from the cheapest to the dearest and stop at the first that fails."""
-    conditions = {
-        topic.key: passes_gate(topic, code)
+    ordered = sorted(topics, key=lambda topic: topic.key)
+    return labels_where({topic.key: _matches(topic, text, upper_text, code) for topic in ordered})
+
+
+def _matches(topic: Topic, text: Column, upper_text: Column, code: Column) -> Column:
+    """A topic's tests run from the cheapest to the dearest and stop at the first that fails."""
+    return (
+        passes_gate(topic, code)
         & may_have_keyword(upper_text, topic.keywords)
         & has_keyword(mask_phrases(text, topic.strip_patterns), topic.keywords)
-        for topic in sorted(topics, key=lambda topic: topic.key)
-    }
-    return labels_where(conditions)
+    )

@@ -53,13 +53,17 @@ def sound_deliveries(feed: DataFrame, since: datetime | None = None) -> DataFram
     With ``since``, only those posted at or after that wall-clock time, in any reporting year.
     """
     if since is not None:
-        # Readable times sort as text, and a test on the raw text lets the scan skip old files.
-        recent = feed.where(F.col("dt_posted") >= since.date().isoformat())
+        recent = feed.where(posted_from_day(since))
         return sound_deliveries(recent).where(F.col("dt_posted") >= wall_clock(since))
     typed = with_typed_header(feed.where(~is_faulty()))
     return typed.withColumn("arrival", F.array("page_no", "delivery_id"))
 
 
+def posted_from_day(since: datetime) -> Column:
+    """A test on the raw posting time, which sorts as text, that lets the scan skip old files."""
+    return F.col("dt_posted") >= since.date().isoformat()
+
+
 def _fault_tests(document: Column | None = None) -> dict[str, Column]:
     def field(path: str) -> Column:
         if document is None:

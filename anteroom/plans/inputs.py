@@ -2,21 +2,36 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from anteroom.functions.names import name_key
+from anteroom.jobs.publish import has_current_tags
 from anteroom.operators.coverage import Coverage
+from anteroom.operators.datasets import find_activities
 from anteroom.operators.parties import with_organization
-from anteroom.operators.tagging import with_topics
+from anteroom.operators.tagging import has_topic, with_stored_topics, with_topics
 from anteroom.operators.validation import sound_deliveries
+from anteroom.sources import files
 from anteroom.sources.dictionary import Topic, topics_from_table
 from anteroom.sources.publication import Publication
-from anteroom.sources.scratch import scratch_folder
-from anteroom.sources.store import Store, open_tables
-from anteroom.sources.tables import TableFolder
+from anteroom.sources.published_tables import PublishedTables
+from anteroom.sources.scratch import materialize, scratch_folder
+from anteroom.sources.store import Store
+from anteroom.sources.tables import TableFolder, Tables
+
+
+def open_tables(spark: SparkSession, location: str) -> Tables:
+    """The tables at a location, whether it is a store, a publication or a plain folder."""
+    if files.exists(spark, f"{location}/commits"):
+        return Store(spark, location)
+    if files.exists(spark, f"{location}/releases"):
+        return PublishedTables(Publication(spark, location))
+    return TableFolder(spark, location)
 
 
 class Inputs:
-    """The tables at ``data_dir``, a plain folder or a store, and where results are written."""
+    """The tables at ``data_dir``, and where results are written."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output: str | None = None):
         self.spark = spark
@@ -47,9 +62,28 @@ class Inputs:
 
     @cached_property
     def tagged(self) -> DataFrame:
-        """All activities, with their ``topics``."""
+        """All activities, with their ``topics``. Text is matched only where no tags are kept."""
+        if isinstance(self.tables, PublishedTables):
+            return self.tables.tagged()
+        if isinstance(self.tables, Store) and has_current_tags(self.tables):
+            return with_stored_topics(self["lobbying_activities"], self["activity_topics"])
         return with_topics(self["lobbying_activities"], self.topics)
 
+    def on_topic(self, key: str) -> Column:
+        """The condition under which ``find`` gives the activities of a topic."""
+        if isinstance(self.tables, PublishedTables):
+            return F.array_contains("topics", key)
+        return has_topic(self.topic(key))
+
+    def find(self, condition: Column, client: str | None = None) -> DataFrame:
+        """The matching activities, of one organization or of all, with their period and names."""
+        if not isinstance(self.tables, PublishedTables):
+            return find_activities(self.tables, condition, client)
+        found = self.tables.dataset("activities").where(condition)
+        if client is None:
+            return found
+        return materialize(found.where(name_key("client_name") == name_key(F.lit(client))))
+
     @cached_property
     def org_filings(self) -> DataFrame:
         """The filings that have an organization, with its ``name_norm``."""

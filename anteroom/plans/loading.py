@@ -1,16 +1,19 @@
 """Load pages and deliveries into a store. Every result is read back from what was written."""
 
+from collections import Counter
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from anteroom import schemas
-from anteroom.jobs.backfill import run_backfill, store_pages
+from anteroom.jobs.backfill import PAGES_PER_SAVE, run_backfill, store_pages
 from anteroom.jobs.load import load_feed
+from anteroom.jobs.publish import new_tags
 from anteroom.operators import merge
-from anteroom.operators.backfill import chosen_years
+from anteroom.operators.backfill import LOAD, Advance, chosen_years, pending_fetches, plan_fetches
 from anteroom.operators.coverage import Coverage
-from anteroom.operators.tagging import tag_topics
 from anteroom.plans.inputs import Inputs
 from anteroom.reports import health
 from anteroom.sources.scratch import materialize
@@ -31,12 +34,40 @@ def backfill_restart(
     """Rehearse a crash: store some years but not their markers, run again, and list the markers."""
     inputs = Inputs(spark, data_dir, output)
     fetches = inputs["backfill_pages"]
-    store_pages(inputs.open_store(), fetches, chosen_years(end_year=stop_after_year))
+    next(store_pages(inputs.open_store(), fetches, chosen_years(end_year=stop_after_year)))
     reopened = inputs.open_store()
     run_backfill(reopened, fetches)
     return reopened["ingest_state"]
 
 
+def backfill_progress(
+    spark: SparkSession, data_dir: str, output: str | None = None, failing_year: int = 2021
+) -> DataFrame:
+    """Rehearse a failure halfway through a year, resume, and show every year after either run."""
+    inputs, years = Inputs(spark, data_dir, output), chosen_years()
+    fetches = inputs["backfill_pages"]
+
+    def run(run_no: int, fail_after_pages: int | None = None) -> DataFrame:
+        loaded: Counter[int] = Counter()
+
+        def on_save(advances: list[Advance]) -> None:
+            loaded.update({advance.year: advance.pages for advance in advances})
+            if fail_after_pages:
+                raise _RehearsedFailure
+
+        interval = fail_after_pages or PAGES_PER_SAVE
+        with suppress(_RehearsedFailure):
+            run_backfill(inputs.open_store(), fetches, pages_per_save=interval, on_save=on_save)
+        status = health.backfill_status(inputs.open_store(), years, loaded)
+        return status.select(F.lit(run_no).alias("run_no"), "*")
+
+    coverage = Coverage.read(inputs.open_store()["ingest_state"])
+    earlier = pending_fetches(fetches, coverage, range(years.start, failing_year))
+    own = plan_fetches(fetches, coverage, chosen_years(failing_year)).where(F.col("action") == LOAD)
+    half = _count_pages(own) // 2
+    return run(1, _count_pages(earlier) + half if half else None).unionByName(run(2))
+
+
 def backfill_single_year(
     spark: SparkSession,
     data_dir: str,
@@ -118,7 +149,7 @@ def purge_stale_activities(
     """Tag the store, delete the activities of every delivered filing, and list what went."""
     inputs = Inputs(spark, data_dir, output)
     store = inputs.open_store()
-    store.commit({"activity_topics": tag_topics(store["lobbying_activities"], inputs.topics)})
+    store.commit(new_tags(store, inputs.topics))
     before = inputs.open_store()
     delivered = materialize(inputs.documents.select("filing_uuid").distinct())
     purges = merge.purge_changes(store, delivered)
@@ -128,6 +159,14 @@ def purge_stale_activities(
     return health.with_link_counts(ids, before, tag_rows="activity_topics")
 
 
+class _RehearsedFailure(Exception):
+    pass
+
+
+def _count_pages(fetches: DataFrame) -> int:
+    return fetches.select("filing_year", "page_no").distinct().count()
+
+
 def _changed(store: Store, changes: merge.Changes) -> DataFrame:
     (table,) = changes
     store.commit(changes)

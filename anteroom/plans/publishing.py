@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from anteroom import schemas
 from anteroom.jobs.backfill import run_backfill
-from anteroom.jobs.publish import publish
+from anteroom.jobs.publish import new_tags, publish
 from anteroom.jobs.refresh import preview, refresh
-from anteroom.operators import datasets, parties, tagging
+from anteroom.operators import datasets, parties
 from anteroom.plans.inputs import Inputs
 from anteroom.sources.publication import Publication
 
@@ -18,8 +18,7 @@ def tag_topics(spark: SparkSession, data_dir: str, output: str | None = None) ->
     """Rebuild the store's tags: one row per activity and topic."""
     inputs = Inputs(spark, data_dir, output)
     store = inputs.open_store()
-    tags = tagging.tag_topics(store["lobbying_activities"], inputs.topics)
-    store.commit({"activity_topics": tags})
+    store.commit(new_tags(store, inputs.topics))
     return store["activity_topics"]
 
 
@@ -34,14 +33,15 @@ def publish_filings(spark: SparkSession, data_dir: str, output: str | None = Non
     """Publish one wide row per filing."""
     inputs = Inputs(spark, data_dir, output)
     first_seen = parties.org_first_seen(inputs["filings"], inputs["lobby_clients"])
-    wide = datasets.filings_wide(inputs.tables, first_seen)
+    wide = datasets.filings_wide(inputs.tables, datasets.named_filings(inputs.tables, first_seen))
     return _published(inputs.publication, "filings", wide)
 
 
 def publish_activities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish one wide, searchable row per activity."""
     inputs = Inputs(spark, data_dir, output)
-    wide = datasets.activities_wide(inputs.tables, inputs.topics)
+    named = parties.with_parties(inputs["filings"], inputs["registrants"], inputs["lobby_clients"])
+    wide = datasets.activities_wide(inputs.tagged, named, counted=inputs["lobbying_activities"])
     return _published(inputs.publication, "activities", wide)
 
 
@@ -76,7 +76,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, output: str | None = None)
 def refresh_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when the next refresh would read, and how much it would load."""
     inputs = Inputs(spark, data_dir)
-    return preview(inputs["filings"], inputs["filing_feed"])
+    return preview(inputs.tables, inputs["filing_feed"])
 
 
 def rebuild_from_scratch(

@@ -1,18 +1,21 @@
-"""Search activities and browse filings. The default searches are examples to be replaced."""
+"""Search activities and filter filings. The default searches are examples to be replaced.
+
+A search is one term, a mapping with the lists of ``functions.search.Search``, or a condition.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from anteroom.functions.search import code, term
-from anteroom.operators.datasets import activities_wide
+from anteroom.functions.search import Search, Wanted, as_condition, code, term
 from anteroom.plans.inputs import Inputs
-from anteroom.plans.publishing import publish_filings
 from anteroom.reports import browse, mentions, search
-from anteroom.reports.browse import FilingFilter
 
-QUARTERLY_COMMERCE_REPORTS = FilingFilter(
-    years=(2013, 2020), filing_types=("Q1", "Q2", "Q3", "Q4"), issue_code="XCM"
+EXAMPLE_SEARCHES = (
+    Search(all_of=("norvalia",), none_of=("qeshara",), codes=("XCM",)),
+    Search(any_of=("import levy", "surcharge"), not_codes=("CUS",)),
+    Search(none_of=("bill",), codes=("SPN",)),
+    Search(all_of=("review",), any_of=("grid", "ore", "tidal power")),
 )
 
 
@@ -30,8 +33,8 @@ def search_text(
 
 def search_code(spark: SparkSession, data_dir: str, issue_code: str = "xcm") -> DataFrame:
     """The activities with an issue code, in any case, and who filed them."""
-    activities = activities_wide(Inputs(spark, data_dir).tables)
-    return activities.where(code(issue_code)).select(
+    found = Inputs(spark, data_dir).find(code(issue_code))
+    return found.select(
         "activity_id",
         "filing_uuid",
         "dt_posted",
@@ -43,52 +46,47 @@ def search_code(spark: SparkSession, data_dir: str, issue_code: str = "xcm") ->
 
 
 def search_boolean(
-    spark: SparkSession, data_dir: str, searches: Sequence[Column] | None = None
+    spark: SparkSession, data_dir: str, searches: Sequence[Wanted] = EXAMPLE_SEARCHES
 ) -> DataFrame:
     """The activities that match each of several searches, which are numbered from 1."""
-    if searches is None:
-        searches = [
-            code("XCM") & term("norvalia") & ~term("qeshara"),
-            (term("import levy") | term("surcharge")) & ~code("CUS"),
-            code("SPN") & ~term("bill"),
-            term("review") & (term("grid") | term("ore") | term("tidal power")),
-        ]
     inputs = Inputs(spark, data_dir)
-    numbered = dict(enumerate(searches, start=1))
+    numbered = dict(enumerate(map(as_condition, searches), start=1))
     activities, filings = inputs["lobbying_activities"], inputs["filings"]
     found = search.run_searches(activities, filings, numbered, "search_no", "int")
     return found.select("search_no", "activity_id", "filing_uuid", "general_issue_code")
 
 
-def search_trend(spark: SparkSession, data_dir: str, wanted: Column | None = None) -> DataFrame:
+def search_trend(
+    spark: SparkSession,
+    data_dir: str,
+    wanted: Wanted = Search(any_of=("norvalia", "norvalian"), none_of=("tavesk accord",)),
+) -> DataFrame:
     """A search charted by reporting year as if it were a topic."""
-    if wanted is None:
-        wanted = (term("norvalia") | term("norvalian")) & ~term("tavesk accord")
     inputs = Inputs(spark, data_dir)
-    return search.trend(inputs["lobbying_activities"], inputs["filings"], wanted, inputs.coverage)
+    activities, filings = inputs["lobbying_activities"], inputs["filings"]
+    return search.trend(activities, filings, as_condition(wanted), inputs.coverage)
 
 
 def search_top_clients(
-    spark: SparkSession, data_dir: str, wanted: Column | None = None, limit: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    wanted: Wanted = Search(any_of=("qeshara", "qesharan"), not_codes=("ARM",)),
+    limit: int = 20,
 ) -> DataFrame:
     """The organizations with the most filings that match a search."""
-    if wanted is None:
-        wanted = (term("qeshara") | term("qesharan")) & ~code("ARM")
     inputs = Inputs(spark, data_dir)
-    return search.top_clients(inputs["lobbying_activities"], inputs.org_filings, wanted, limit)
+    activities = inputs["lobbying_activities"]
+    return search.top_clients(activities, inputs.org_filings, as_condition(wanted), limit)
 
 
 def search_drilldown(
     spark: SparkSession,
     data_dir: str,
-    wanted: Column | None = None,
+    wanted: Wanted = Search(any_of=("norvalia", "qeshara")),
     client: str | None = "Veltrasko Harbor Mills, Inc.",
 ) -> DataFrame:
     """The exact text that matches a search, newest first, of one organization or of all."""
-    if wanted is None:
-        wanted = term("norvalia") | term("qeshara")
-    activities = activities_wide(Inputs(spark, data_dir).tables, client=client)
-    return mentions.drilldown(activities.where(wanted))
+    return mentions.drilldown(Inputs(spark, data_dir).find(as_condition(wanted), client))
 
 
 def first_time_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,33 +95,6 @@ def first_time_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse.first_time_filings(inputs.tables, inputs.coverage)
 
 
-def browse_filings(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    wanted: FilingFilter = QUARTERLY_COMMERCE_REPORTS,
-    offset: int = 10,
-    limit: int | None = 50,
-) -> DataFrame:
-    """Publish the filings and return one page of those that pass a filter, newest first."""
-    inputs = Inputs(spark, data_dir, output)
-    publish_filings(spark, data_dir, inputs.output)
-    return browse.browse(inputs.publication, wanted, offset, limit).select(
-        "filing_uuid",
-        "position",
-        "filing_type",
-        "filing_year",
-        "dt_posted",
-        "income",
-        "expenses",
-        "registrant_name",
-        "client_name",
-        "issue_codes",
-        "government_entities",
-        "is_first_time_org",
-    )
-
-
 def filter_filings(
     spark: SparkSession,
     data_dir: str,

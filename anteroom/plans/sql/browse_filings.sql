@@ -1,4 +1,4 @@
--- Publish the filings and return one page of those that pass a filter, newest first.
+-- One page of the published filings that pass a filter, newest first.
 -- uses: publish_filings
 SELECT filing_uuid, row_number() OVER (ORDER BY dt_posted DESC NULLS LAST, filing_uuid) AS position,
     filing_type, filing_year, dt_posted, income, expenses, registrant_name, client_name,

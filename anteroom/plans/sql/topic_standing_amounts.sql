@@ -1,3 +1,3 @@
 -- The same amounts on standing reports only, so that an amended report counts once.
--- uses: filings = effective_reports, topic_reported_amounts
+-- uses: filings = standing_reports, topic_reported_amounts
 SELECT * FROM topic_reported_amounts

@@ -1,12 +1,9 @@
 """Follow pages and deliveries as streams. Run again with the same ``output`` to catch up."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anteroom.functions.search import term
-from anteroom.functions.text import any_of
+from anteroom.functions.search import Search, Wanted, as_condition
 from anteroom.operators.pages import page_documents
 from anteroom.operators.parties import org_first_seen
 from anteroom.plans.inputs import Inputs
@@ -52,20 +49,16 @@ def stream_org_debuts(spark: SparkSession, data_dir: str, output: str | None = N
     return monitors.org_debuts(inputs.stream("filing_feed"), known, f"{inputs.output}/debuts")
 
 
-def _example_search(activity: Column) -> Column:
-    wanted = (term(text, activity) for text in ("norvalia", "norvalian", "import levy"))
-    return any_of(wanted) & ~term("qeshara", activity)
-
-
 def stream_search_alerts(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    search: Callable[[Column], Column] = _example_search,
+    wanted: Wanted = Search(any_of=("norvalia", "norvalian", "import levy"), none_of=("qeshara",)),
 ) -> DataFrame:
     """One alert per filing that matches a saved search, however often it is delivered."""
     inputs = Inputs(spark, data_dir, output)
-    return monitors.search_alerts(inputs.stream("filing_feed"), search, f"{inputs.output}/alerts")
+    feed, location = inputs.stream("filing_feed"), f"{inputs.output}/alerts"
+    return monitors.search_alerts(feed, lambda activity: as_condition(wanted, activity), location)
 
 
 def stream_daily_postings(

@@ -1,9 +1,7 @@
 """Explore the dictionary's topics."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from anteroom.operators.datasets import activities_wide
 from anteroom.operators.parties import org_first_seen
 from anteroom.plans.inputs import Inputs
 from anteroom.reports import engagements, mentions, topics
@@ -41,8 +39,7 @@ def client_drilldown(
 ) -> DataFrame:
     """The exact text that one organization, under any spelling, filed on one topic."""
     inputs = Inputs(spark, data_dir)
-    activities = activities_wide(inputs.tables, [inputs.topic(topic)], client)
-    return mentions.drilldown(activities.where(F.array_contains("topics", topic)))
+    return mentions.drilldown(inputs.find(inputs.on_topic(topic), client))
 
 
 def topic_reported_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +51,7 @@ def topic_reported_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_standing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same amounts on standing reports only, so that an amended report counts once."""
     inputs = Inputs(spark, data_dir)
-    return topics.reported_amounts(inputs.tagged, engagements.effective_reports(inputs["filings"]))
+    return topics.reported_amounts(inputs.tagged, engagements.standing_reports(inputs["filings"]))
 
 
 def topic_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

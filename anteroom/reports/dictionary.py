@@ -1,5 +1,6 @@
 """Reviews of the topic dictionary: what its rules catch, what they reject and what they miss."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,11 +18,14 @@ from anteroom.functions.text import (
 )
 from anteroom.operators.counting import count_as, with_counts
 from anteroom.operators.ordering import top
-from anteroom.operators.tagging import UPPER_TEXT, one_per_label, where_topics, with_upper_text
+from anteroom.operators.tagging import UPPER_TEXT, one_per_label, where_in_place, with_upper_text
 from anteroom.sources.dictionary import Topic, topic_table
 from anteroom.sources.scratch import materialize
 from anteroom.sources.tables import literal_table
 
+# The size of a frequent-items summary, which is the largest that Spark allows.
+SUMMARY_COUNTERS = 10_000
+
 _TOPIC = schemas.struct(topic_key=schemas.TEXT, codes=schemas.TEXTS, masks=schemas.FLAG)
 _KEYWORDS = schemas.struct(_TOPIC, number=schemas.INT, keyword=schemas.TEXT)
 _RULES = schemas.struct(_TOPIC, phrases=schemas.TEXT, keywords=schemas.TEXT)
@@ -125,24 +129,49 @@ def keyword_suggestions(
 def untagged_phrases(
     tagged: DataFrame, min_share: float = 0.0045, min_length: int = 4
 ) -> DataFrame:
-    """The two-word phrases found in at least ``min_share`` of the descriptions without a topic."""
+    """The two-word phrases found in at least ``min_share`` of the descriptions without a topic.
+
+    A frequent-items summary of all rows names candidates, and only those are counted, exactly. A
+    summary of k counters misses nothing with over a k-th of its occurrences. If the counts show
+    that texts are too long for that, the phrases are dealt over more summaries.
+    """
 
     def phrase(first: Column, second: Column) -> Column:
         long_enough = (F.length(first) >= min_length) & (F.length(second) >= min_length)
         return F.when(long_enough, F.concat_ws(" ", first, second))
 
-    # Against itself moved by one place, every list of words also pairs something with nothing.
-    # Each description thus has the null phrase, whose count is the number of descriptions.
-    phrases = F.zip_with(F.array_prepend("words", None), "words", phrase)
-    counts = materialize(
-        where_topics(tagged.where(F.isnotnull("description")), F.size("topics") == 0)
+    # Every description also has the empty phrase, whose count is the number of descriptions.
+    pairs = F.array_compact(F.zip_with(F.array_prepend("words", None), "words", phrase))
+    phrases = (
+        where_in_place(tagged.where(F.isnotnull("description")), F.size("topics") == 0)
         .select(words("description").alias("words"))
-        .select(F.explode(F.array_distinct(phrases)).alias("phrase"))
-        .groupBy("phrase")
-        .agg(count_as("activities"))
+        .select(F.explode(F.array_union(pairs, F.array(F.lit("")))).alias("found"))
+    )
+    summaries = 1
+    while True:
+        counts = _count_frequent(phrases, summaries)
+        empty = F.sum(F.when(F.col("phrase") == "", F.col("activities")).otherwise(0))
+        totals = counts.groupBy("summary").agg(empty, F.sum("activities")).collect()
+        needed = max(math.ceil(sum(row[1] for row in totals) * min_share), 1)
+        # One counter may be taken by the phrases of the other summaries.
+        overload = max((row[2] for row in totals), default=0) / (needed * (SUMMARY_COUNTERS - 1))
+        if overload < 1:
+            frequent = (F.col("phrase") != "") & (F.col("activities") >= needed)
+            return counts.where(frequent).drop("summary")
+        summaries *= math.ceil(2 * overload)
+
+
+def _count_frequent(phrases: DataFrame, summaries: int) -> DataFrame:
+    """Exact counts of the empty phrase and of those that may be frequent. Null has the rest."""
+    summary = F.pmod(F.hash("found"), summaries).alias("summary")
+    dealt = phrases.select(
+        *(F.when(summary == n, F.col("found")).alias(f"part{n}") for n in range(summaries))
     )
-    descriptions = counts.where(F.isnull("phrase")).agg(F.sum("activities")).scalar()
-    return counts.where(F.isnotnull("phrase") & (F.col("activities") >= descriptions * min_share))
+    items = dealt.freqItems(dealt.columns, 1 / SUMMARY_COUNTERS)
+    listed = F.array_union(F.concat(*items.columns), F.array(F.lit("")))
+    candidates = F.broadcast(materialize(items.select(F.explode(listed).alias("phrase"))))
+    marked = phrases.join(candidates, F.col("found") == F.col("phrase"), "left")
+    return materialize(marked.groupBy(summary, "phrase").agg(count_as("activities")))
 
 
 def _outline(topic: Topic) -> tuple:

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from anteroom.functions.text import any_of
 from anteroom.functions.values import sum_amounts
 from anteroom.operators.counting import count_as
 from anteroom.operators.ordering import top
 from anteroom.schemas import QUARTERS
 
 ENGAGEMENT = ["registrant_id", "client_id"]
+PERIOD = [*ENGAGEMENT, "filing_year", "filing_period"]
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -21,15 +23,14 @@ def effective_reports(filings: DataFrame) -> DataFrame:
 
     Amendments and double submissions are stored next to their originals under their own uuids.
     """
-    period = [*ENGAGEMENT, "filing_year", "filing_period"]
     version = F.struct("dt_posted", "filing_uuid", "income", "expenses")
     return (
         filings.where(F.col("filing_type").startswith("Q"))
-        .dropna(subset=period)
-        .groupBy(*period)
+        .dropna(subset=PERIOD)
+        .groupBy(*PERIOD)
         .agg(count_as("versions"), F.min(version).alias("first"), F.max(version).alias("last"))
         .select(
-            *period,
+            *PERIOD,
             "versions",
             "last.filing_uuid",
             "last.dt_posted",
@@ -41,6 +42,13 @@ def effective_reports(filings: DataFrame) -> DataFrame:
     )
 
 
+def standing_reports(filings: DataFrame) -> DataFrame:
+    """The effective reports, and those that lack a party or period and so stand for themselves."""
+    columns = ["filing_uuid", "filing_year", "income", "expenses"]
+    unmatched = F.col("filing_type").startswith("Q") & any_of(map(F.isnull, PERIOD))
+    return effective_reports(filings)[columns].unionByName(filings.where(unmatched)[columns])
+
+
 def registrant_rankings(filings: DataFrame, registrants: DataFrame, limit: int = 10) -> DataFrame:
     """The firms with the most income on their standing reports in each year."""
     totals = (

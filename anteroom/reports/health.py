@@ -1,6 +1,6 @@
 """Checks on the store and on how well the daily refresh keeps up with the feed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -138,6 +138,23 @@ def year_coverage(filings: DataFrame, coverage: Coverage) -> DataFrame:
     )
 
 
+def backfill_status(tables: Tables, years: range, pages_loaded: Mapping[int, int]) -> DataFrame:
+    """Each year's pages of the last run, its markers, and its stored filings and activities."""
+    filings, coverage = tables["filings"], Coverage.read(tables["ingest_state"])
+    schema = schemas.struct(
+        filing_year=schemas.INT, pages_loaded=schemas.LONG, cursor=schemas.LONG, done=schemas.FLAG
+    )
+    cursors, done = coverage.cursors, coverage.done_years
+    rows = [(year, pages_loaded.get(year, 0), cursors.get(year, 0), year in done) for year in years]
+    sizes = tables["lobbying_activities"].groupBy("filing_uuid").agg(count_as("activities"))
+    counts = (
+        with_counts(filings, sizes, ["filing_uuid"])
+        .groupBy("filing_year")
+        .agg(count_as("filings"), F.sum("activities").alias("activities"))
+    )
+    return with_counts(literal_table(filings.sparkSession, schema, rows), counts, ["filing_year"])
+
+
 def refresh_outcomes(documents: DataFrame, filings: DataFrame, since: datetime | None) -> DataFrame:
     """Whether a refresh from ``since`` inserts, replaces, keeps or misses each delivered filing."""
     delivered = documents.groupBy("filing_uuid").agg(

@@ -72,7 +72,7 @@ def _filings_naming(tables: Tables) -> DataFrame:
     post = F.when(held_office(), F.col("covered_position"))
     activities = tables["lobbying_activities"]
     naming = (
-        with_activity(tables["activity_lobbyists"], activities, spread_by="lobbyist_id")
+        with_activity(tables["activity_lobbyists"], activities, "lobbyist_id", "covered_position")
         .groupBy("lobbyist_id", "filing_uuid")
         .agg(
             F.count_distinct("activity_id").alias("activities"),

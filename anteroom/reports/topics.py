@@ -14,7 +14,7 @@ from anteroom.functions.values import sum_amounts
 from anteroom.operators.counting import count_as, for_each, with_counts
 from anteroom.operators.coverage import Coverage, year_span
 from anteroom.operators.joins import lookup, with_activity, with_filing
-from anteroom.operators.tagging import by_topic, where_topics
+from anteroom.operators.tagging import by_topic, where_in_place
 from anteroom.reports import lobbyists, mentions
 from anteroom.reports.mentions import VOLUME, topic_mentions
 from anteroom.schemas import QUARTERS
@@ -110,7 +110,7 @@ def government_entities(tagged: DataFrame, filings: DataFrame, entities: DataFra
     totals = tags.groupBy("topic_key").agg(count_as("total"))
     keys = ["topic_key", "entity_name"]
     return (
-        with_activity(entities.where(F.isnotnull("entity_name")), tags, spread_by="entity_name")
+        with_activity(entities.where(F.isnotnull("entity_name")), tags, "entity_name")
         .select(*keys, "activity_id", "filing_uuid")
         .distinct()
         .groupBy(*keys)
@@ -190,7 +190,7 @@ def former_officials(
     """Each topic's lobbyists, how many once held office, and the activities that name those."""
     tags = with_filing(by_topic(tagged), filings, counted=tagged).select("activity_id", "topic_key")
     named = lookup(
-        with_activity(activity_lobbyists, tags, spread_by="lobbyist_id"),
+        with_activity(activity_lobbyists, tags, "lobbyist_id"),
         lobbyists.former_officials(activity_lobbyists).withColumn("official", F.lit(True)),
         "lobbyist_id",
         spread_by="activity_id",
@@ -214,7 +214,7 @@ def _keys(spark: SparkSession, topics: Sequence[Topic]) -> DataFrame:
 
 def _on_any_topic(tagged: DataFrame, filings: DataFrame) -> DataFrame:
     """The ids and topics of the tagged activities of stored filings, matched once for many uses."""
-    stored = with_filing(where_topics(tagged, F.size("topics") > 0), filings, counted=tagged)
+    stored = with_filing(where_in_place(tagged, F.size("topics") > 0), filings, counted=tagged)
     return materialize(stored.select("activity_id", "filing_uuid", "topics"))
 
 

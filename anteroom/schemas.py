@@ -136,14 +136,25 @@ INPUT_TABLES = {"filing_feed": FEED, "backfill_pages": FETCHES}
 # Where a row stood in the order of arrival, as numbers that compare from left to right.
 ARRIVAL = T.ArrayType(LONG)
 
+# A store table with this column is partitioned by it.
+PARTITION = "partition"
+
+# The table and key from which the rows below a filing inherit their partition.
+PARENTS = {
+    "lobbying_activities": ("filings", "filing_uuid"),
+    "activity_government_entities": ("lobbying_activities", "activity_id"),
+    "activity_lobbyists": ("lobbying_activities", "activity_id"),
+    "activity_topics": ("lobbying_activities", "activity_id"),
+}
+
 STORE_TABLES = {
-    **FILING_TABLES,
     **SETTING_TABLES,
-    "filings": struct(FILINGS, arrival=ARRIVAL),
+    **{name: struct(own, partition=INT) for name, own in FILING_TABLES.items() if name in PARENTS},
+    "filings": struct(FILINGS, arrival=ARRIVAL, partition=INT),
     "registrants": struct(FILING_TABLES["registrants"], arrival=ARRIVAL, first_arrival=ARRIVAL),
     "lobby_clients": struct(FILING_TABLES["lobby_clients"], arrival=ARRIVAL),
     "lobbyists": struct(FILING_TABLES["lobbyists"], arrival=ARRIVAL),
-    "activity_topics": struct(activity_id=LONG, topic_key=TEXT),
+    "activity_topics": struct(activity_id=LONG, topic_key=TEXT, partition=INT),
     "org_first_seen": FIRST_SEEN,
     "quarantined_deliveries": struct(FEED, faults=TEXTS),
     "quarantined_fetches": struct(FETCHES, reason=TEXT),

@@ -11,17 +11,20 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Applied only where the cluster or the command line has not set a value.
-DEFAULT_SETTINGS = {
-    # Split a skewed join even when the next step then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state grows with the number of filings, so it belongs on disk, not on the heap.
+# Streaming state grows with the number of filings, so it belongs on disk, not on the heap.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Applied only where the cluster or the command line has not set a value.
+DEFAULT_SETTINGS = STREAM_SETTINGS | {
+    # Split a skewed join even when the next step then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def build_session(app_name: str = "anteroom") -> SparkSession:
     """The current session, or a new one, with the settings that suit these jobs."""

@@ -10,9 +10,6 @@ from anteroom import schemas
 from anteroom.sources import files
 from anteroom.sources.tables import literal_table
 
-# Topics are compiled into column expressions, which only suits a dictionary kept by hand.
-MAX_TOPICS = 2000
-
 
 @dataclass(frozen=True)
 class Topic:
@@ -43,25 +40,33 @@ class Topic:
             raise ValueError(f"The keywords, codes and strip patterns of {key} must be lists")
         return cls(key, entry.get("label"), *(values or () for values in lists))
 
+    @property
+    def entry(self) -> dict:
+        """The inverse of ``from_entry``."""
+        return {
+            "label": self.label,
+            "keywords": self.keywords,
+            "general_issue_codes": self.codes,
+            "strip_patterns": self.strip_patterns,
+        }
+
+
+def topics_from_entries(entries: Mapping[str, Mapping]) -> list[Topic]:
+    """The topics for a mapping of keys to entries, ordered by key."""
+    return [Topic.from_entry(key, entries[key]) for key in sorted(entries)]
+
 
 def topics_from_table(dictionary: DataFrame) -> list[Topic]:
-    """The topics of a ``topic_dictionary`` table, ordered by key."""
-    rows = dictionary.take(MAX_TOPICS + 1)
-    return _topics({row.topic_key: row.asDict() for row in rows})
+    """The topics of a ``topic_dictionary`` table, a setting that does not grow with the data."""
+    return topics_from_entries({row.topic_key: row.asDict() for row in dictionary.collect()})
 
 
 def read_topics(spark: SparkSession, path: str) -> list[Topic]:
-    """The topics of a JSON file that maps each topic key to its entry, ordered by key."""
-    return _topics(json.loads(files.read_text(spark, path)))
+    """The topics of a JSON file that maps each topic key to its entry."""
+    return topics_from_entries(json.loads(files.read_text(spark, path)))
 
 
 def topic_table(spark: SparkSession, topics: Sequence[Topic]) -> DataFrame:
     """The topics as a ``topic_dictionary`` table."""
     schema = schemas.SETTING_TABLES["topic_dictionary"]
     return literal_table(spark, schema, [astuple(topic) for topic in topics])
-
-
-def _topics(entries: Mapping[str, Mapping]) -> list[Topic]:
-    if len(entries) > MAX_TOPICS:
-        raise ValueError(f"A dictionary can hold at most {MAX_TOPICS} topics")
-    return [Topic.from_entry(key, entries[key]) for key in sorted(entries)]

@@ -17,12 +17,18 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
-def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The size in bytes of each entry directly in a folder, by name; empty if it is missing."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the entries directly in a folder; none if it is missing."""
     system, target = _locate(spark, folder)
     if not system.exists(target):
-        return {}
-    return {entry.getPath().getName(): entry.getLen() for entry in system.listStatus(target)}
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(target))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or under a folder; 0 if it is missing."""
+    system, target = _locate(spark, path)
+    return system.getContentSummary(target).getLength() if system.exists(target) else 0
 
 
 def has_fewer_row_groups(spark: SparkSession, path: str, count: float) -> bool:
@@ -73,14 +79,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes, *, replace: bool
     context.rename(draft, target, options)
 
 
-class TemporaryFolder:
-    """A new folder under ``parent`` that is removed when the application ends, at the latest."""
+class NewFolder:
+    """A folder under ``parent`` with a name never used before. Only such a one can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/anteroom-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "anteroom"):
+        self.name = f"{prefix}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._system, self._target = _locate(spark, self.path)
         self._system.mkdirs(self._target)
-        self._system.deleteOnExit(self._target)
 
     def remove(self) -> None:
         """Remove the folder now."""
@@ -88,6 +94,14 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._target)
 
 
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self._system.deleteOnExit(self._target)
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

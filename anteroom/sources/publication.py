@@ -4,7 +4,8 @@
     BASE/manifest.json                        names the current folder of each dataset
 
 The manifest is replaced last and in one step. Readers see the old publication or the new one,
-never a mixture, and a run that fails leaves the old one in place.
+never a mixture, and a run that fails leaves the old one in place. A release that the same
+application wrote is removed once it is replaced. Those of earlier applications are only listed.
 """
 
 import json
@@ -13,7 +14,6 @@ import re
 from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -30,18 +30,15 @@ MIN_FILE_BYTES = 8 * 2**20
 # Spark takes input of unknown size to be larger than this.
 _UNKNOWN_BYTES = 2**62
 
-# The time that orders each dataset, and the key that breaks ties.
-_ORDER = {
-    "filings": ("dt_posted", "filing_uuid"),
-    "activities": ("dt_posted", "activity_id"),
-    "org_first_seen": ("first_date", "name_norm"),
-}
+ROW_KEYS = {"filings": "filing_uuid", "activities": "activity_id", "org_first_seen": "name_norm"}
+_TIMES = {"filings": "dt_posted", "activities": "dt_posted", "org_first_seen": "first_date"}
+
+_own_releases: dict[str, files.NewFolder] = {}
 
 
 def newest_first(dataset: str) -> list[Column]:
     """The total order of a dataset's rows: newest first, undated last."""
-    time, key = _ORDER[dataset]
-    return [F.desc_nulls_last(time), F.asc(key)]
+    return [F.desc_nulls_last(_TIMES[dataset]), F.asc(ROW_KEYS[dataset])]
 
 
 class Publication:
@@ -52,9 +49,15 @@ class Publication:
         self.base = base
         self._manifest_path = f"{base}/manifest.json"
 
-    def read(self, dataset: str) -> DataFrame:
-        """The current ``filings``, ``activities`` or ``org_first_seen``."""
-        manifest = self._manifest()
+    def manifest(self) -> dict:
+        """The current manifest, which names no dataset if nothing has been published."""
+        if not files.exists(self.spark, self._manifest_path):
+            return {"version": 0, "folders": {}, "files": {}, "row_counts": {}}
+        return json.loads(files.read_text(self.spark, self._manifest_path))
+
+    def read(self, dataset: str, manifest: Mapping | None = None) -> DataFrame:
+        """The ``filings``, ``activities`` or ``org_first_seen`` of a manifest, or the current."""
+        manifest = manifest or self.manifest()
         if dataset not in manifest["files"]:
             raise FileNotFoundError(f"No {dataset} have been published at {self.base}")
         path = f"{self.base}/{manifest['folders'][dataset]}/{manifest['files'][dataset]}"
@@ -79,11 +82,16 @@ class Publication:
         """
         now = (now or datetime.now(UTC)).astimezone(UTC)
         version = int(now.timestamp())
-        folder = f"releases/{version}-{uuid4().hex[:8]}"
+        release = files.NewFolder(self.spark, f"{self.base}/releases", prefix=str(version))
+        folder = f"releases/{release.name}"
         writes = [partial(self._write, folder, *entry, file_count) for entry in datasets.items()]
-        summaries = dict(zip(datasets, run_together(self.spark, writes), strict=True))
+        try:
+            summaries = dict(zip(datasets, run_together(self.spark, writes), strict=True))
+        except Exception:
+            release.remove()
+            raise
 
-        manifest = self._manifest() | details
+        manifest = self.manifest() | details
         manifest |= {"version": version, "built_at": f"{now:%Y-%m-%dT%H:%M:%SZ}"}
         for name, summary in summaries.items():
             manifest["folders"][name] = folder
@@ -93,23 +101,22 @@ class Publication:
             manifest["date_range"] = {"min_dt_posted": filings.first, "max_dt_posted": filings.last}
         text = json.dumps(manifest, indent=2, sort_keys=True)
         files.write_text(self.spark, self._manifest_path, text, replace=True)
+
+        _own_releases[release.path] = release
+        for path in _own_releases.keys() & self.superseded_folders():
+            _own_releases.pop(path).remove()
         return manifest
 
     def superseded_folders(self) -> list[str]:
-        """The earlier releases that the manifest no longer names. Publishing deletes nothing."""
-        manifest = self._manifest()
-        return [
-            f"{self.base}/releases/{name}"
-            for name in sorted(files.list_sizes(self.spark, f"{self.base}/releases"))
-            if (release := re.fullmatch(r"([0-9]+)-[0-9a-f]{8}", name))
-            and int(release[1]) <= manifest["version"]
-            and f"releases/{name}" not in manifest["folders"].values()
-        ]
-
-    def _manifest(self) -> dict:
-        if not files.exists(self.spark, self._manifest_path):
-            return {"version": 0, "folders": {}, "files": {}, "row_counts": {}}
-        return json.loads(files.read_text(self.spark, self._manifest_path))
+        """The releases that the manifest no longer names, but for any that may be under way."""
+        manifest = self.manifest()
+        unused = []
+        for name in files.list_names(self.spark, f"{self.base}/releases"):
+            path, version = f"{self.base}/releases/{name}", re.fullmatch("([0-9]+)-[0-9a-f]+", name)
+            finished = path in _own_releases or (version and int(version[1]) <= manifest["version"])
+            if finished and f"releases/{name}" not in manifest["folders"].values():
+                unused.append(path)
+        return unused
 
     def _write(self, folder: str, dataset: str, rows: DataFrame, file_count: int | None) -> Row:
         """Write ZSTD files that run newest first in name order, and summarize what they hold.
@@ -125,7 +132,7 @@ class Publication:
             .write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
             .parquet(path, compression="zstd")
         )
-        time, _ = _ORDER[dataset]
+        time = _TIMES[dataset]
         written = self.spark.read.schema(schema).parquet(path)
         return written.agg(
             F.count("*").alias("rows"),

@@ -1,32 +1,40 @@
-"""Parquet tables that change together or not at all.
+"""Partitioned Parquet tables that change together or not at all.
 
-    LOCATION/data/TABLE/WRITE/part-*.parquet    written once and never changed
-    LOCATION/commits/000000000042.json          the files that make up version 42 of each table
+    LOCATION/data/TABLE/write=42-…/partition=202401/    written by Spark and never changed
+    LOCATION/commits/000000000042.json                  which write holds each partition
 
-A job writes new files first and one commit file last. Readers follow the newest commit, so a job
-that fails leaves the earlier version intact, and of two overlapping jobs only one can commit.
+Filings, and all rows below them, are partitioned by the period in which the filing was posted. A
+job writes anew the partitions that gain or lose a row, and one commit file last. Readers follow the
+newest commit, so a job that fails leaves the earlier version intact, and of two overlapping jobs
+only one can commit.
 """
 
 import json
+import re
 from collections import ChainMap
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
-from pathlib import PurePosixPath
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from anteroom import schemas
 from anteroom.operators.change import Change
+from anteroom.operators.joins import lookup
+from anteroom.schemas import PARTITION
 from anteroom.session import run_together
 from anteroom.sources import files
-from anteroom.sources.tables import TableFolder, Tables, literal_table, read_table
+from anteroom.sources.tables import Tables, literal_table, read_table
 
 Updates = Mapping[str, Change | DataFrame]
 
-# Files below this size are folded into every rewrite, so that frequent merges leave few of them.
-SMALL_FILE_BYTES = 8 * 2**20
+# How a posting time names its partition. Undated and parentless rows lie in partition 0.
+PERIODS = {"day": "yyyyMMdd", "month": "yyyyMM", "year": "yyyy"}
+
+# Below this size of a seed's activities, a month would not fill a file.
+SMALL_SEED_BYTES = 2**30
 
 
 class ConcurrentUpdateError(RuntimeError):
@@ -38,6 +46,7 @@ class Store(Tables):
 
     A new store can start from ``seed``, a plain folder with at least the seven filing tables. Each
     table is read from there until a job first changes it; the folder itself is never written to.
+    The ``period`` of a new store's partitions is a month, or a year if its seed is small.
     """
 
     def __init__(
@@ -46,24 +55,31 @@ class Store(Tables):
         location: str,
         seed: str | None = None,
         tables: Mapping[str, StructType] = schemas.STORE_TABLES,
+        period: str | None = None,
     ):
         self.spark = spark
         self.location = location
         self._schemas = tables
         self._opened: dict[str, DataFrame] = {}
-        names = files.list_sizes(spark, f"{location}/commits")
+        names = files.list_names(spark, f"{location}/commits")
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = max(versions, default=0)
         if self.version:
-            self._state = self._read_commit(self.version)
-        else:
-            self._state = {"seed": seed and files.absolute(spark, seed), "files": {}, "notes": {}}
+            self._state = json.loads(files.read_text(spark, self._commit_path(self.version)))
+            return
+        small = seed and files.size(spark, f"{seed}/lobbying_activities.parquet") < SMALL_SEED_BYTES
+        self._state = {
+            "seed": seed and files.absolute(spark, seed),
+            "period": PERIODS[period or ("year" if small else "month")],
+            "tables": {},
+            "notes": {},
+        }
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._schemas:
             raise KeyError(f"The store at {self.location} has no table {name}")
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            self._opened[name] = self._open(name).drop(PARTITION)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -77,6 +93,14 @@ class Store(Tables):
         """Short values that jobs have committed together with their tables."""
         return self._state["notes"]
 
+    def partitioned(self, name: str) -> DataFrame:
+        """A table with the ``partition`` of each row."""
+        return self._placed(name, self._open(name))
+
+    def changed_in(self, name: str) -> int:
+        """The version that last changed a table, 0 if none has."""
+        return self._state["tables"].get(name, {}).get("version", 0)
+
     def commit(self, *parts: Updates | Callable[[], Updates], **notes: str | None) -> None:
         """Apply a ``Change`` to each named table, or replace it by a DataFrame, in one step.
 
@@ -85,9 +109,8 @@ class Store(Tables):
         """
         writes = run_together(self.spark, [partial(self._write_part, part) for part in parts])
         written = dict(ChainMap(*writes))
-        state = {
-            "seed": self._state["seed"],
-            "files": self._state["files"] | written,
+        state = self._state | {
+            "tables": self._state["tables"] | written,
             "notes": self._state["notes"] | notes,
         }
         try:
@@ -98,70 +121,82 @@ class Store(Tables):
         self._state = state
         self._opened = {name: rows for name, rows in self._opened.items() if name not in written}
 
-    def superseded_files(self) -> list[str]:
-        """The files that only earlier versions use. The store itself never deletes anything."""
-
-        def used_by(state: dict) -> set[str]:
-            return {file for table_files in state["files"].values() for file in table_files}
+    def superseded_folders(self) -> list[str]:
+        """What earlier versions and their failed rivals wrote that is not in use.
 
-        earlier = set().union(*(used_by(self._read_commit(n)) for n in range(1, self.version)))
-        return [f"{self.location}/{file}" for file in sorted(earlier - used_by(self._state))]
-
-    def _write_part(self, part: Updates | Callable[[], Updates]) -> dict[str, dict[str, int]]:
+        The store deletes nothing itself. A write for the next version may still be running.
+        """
+        unused = []
+        for name in self._schemas:
+            base, current = f"{self.location}/data/{name}", self._folders(name)
+            for write in files.list_names(self.spark, base):
+                version = re.fullmatch("write=([0-9]+)-[0-9a-f]{32}", write)
+                if not version or int(version[1]) > self.version:
+                    continue
+                in_use = any(folder.startswith(write) for folder in current)
+                folders = self._list(name, write) if in_use else [write]
+                unused += [f"{base}/{folder}" for folder in folders if folder not in current]
+        return unused
+
+    def _write_part(self, part: Updates | Callable[[], Updates]) -> dict[str, dict]:
         updates = part() if callable(part) else part
         writes = [partial(self._update, name, update) for name, update in updates.items()]
-        return dict(zip(updates, run_together(self.spark, writes), strict=True))
+        return {
+            name: {"version": self.version + 1, "folders": folders}
+            for name, folders in zip(updates, run_together(self.spark, writes), strict=True)
+        }
 
-    def _update(self, name: str, update: Change | DataFrame) -> dict[str, int]:
-        """Write what the update needs, and return the table's files afterwards with their sizes."""
+    def _update(self, name: str, update: Change | DataFrame) -> list[str]:
+        """Write what the update needs, and return the table's folders afterwards."""
         if not isinstance(update, Change):
-            return self._write(name, update)
-        if name not in self._state["files"]:
-            return self._write(name, update.apply(self[name]))
-        spared = self._unaffected_files(name, update)
-        affected = {f: size for f, size in self._state["files"][name].items() if f not in spared}
-        return spared | self._write(name, update.apply(self._read(name, affected)))
-
-    def _unaffected_files(self, name: str, change: Change) -> dict[str, int]:
-        """The large files that lose no row. Finding them reads little more than the keys."""
-        sizes = self._state["files"][name]
-        large = {file: size for file, size in sizes.items() if size >= SMALL_FILE_BYTES}
-        if not large:
-            return {}
-        removed = change.removed(self._read(name, large).select("*", "_metadata.file_name"))
-        hit = {row.file_name for row in removed.select("file_name").distinct().collect()}
-        return {file: size for file, size in large.items() if PurePosixPath(file).name not in hit}
+            return self._write(name, self._placed(name, update))
+        change, stored = update.mapped(partial(self._placed, name)), self.partitioned(name)
+        if PARTITION not in stored.columns or not self._folders(name):
+            return self._write(name, change.apply(stored))
+        touched = change.touched_partitions(stored)
+        spared = [f for f in self._folders(name) if int(f.rpartition("=")[2]) not in touched]
+        if not touched:
+            return spared
+        return spared + self._write(name, change.apply(stored[stored[PARTITION].isin(touched)]))
+
+    def _placed(self, name: str, rows: DataFrame) -> DataFrame:
+        """Give rows that lack it their partition, by their ``dt_posted`` or else their parent's."""
+        if PARTITION in rows.columns or PARTITION not in self._schemas[name].names:
+            return rows
+        if "dt_posted" in rows.columns:
+            period = F.date_format("dt_posted", self._state["period"]).try_cast("int")
+            return rows.withColumn(PARTITION, F.zeroifnull(period))
+        parent, key = schemas.PARENTS[name]
+        places = self.partitioned(parent).select(key, PARTITION)
+        return lookup(rows, places, key, spread_by=rows.columns).fillna(0, PARTITION)
 
     def _open(self, name: str) -> DataFrame:
-        if name in self._state["files"]:
-            return self._read(name, self._state["files"][name])
-        seed = self._state["seed"]
-        required = name in schemas.FILING_TABLES
-        if seed and (required or files.exists(self.spark, f"{seed}/{name}.parquet")):
-            return read_table(self.spark, seed, name, self._schemas[name])
-        return self._read(name, {})
-
-    def _read(self, name: str, table_files: Mapping[str, int]) -> DataFrame:
-        if not table_files:
-            return literal_table(self.spark, self._schemas[name])
-        paths = [f"{self.location}/{file}" for file in table_files]
-        return self.spark.read.schema(self._schemas[name]).parquet(*paths)
-
-    def _write(self, name: str, rows: DataFrame) -> dict[str, int]:
-        folder = f"data/{name}/{uuid4().hex}"
-        rows.to(self._schemas[name]).write.parquet(f"{self.location}/{folder}")
-        sizes = files.list_sizes(self.spark, f"{self.location}/{folder}")
-        return {f"{folder}/{f}": size for f, size in sizes.items() if f.endswith(".parquet")}
-
-    def _read_commit(self, version: int) -> dict:
-        return json.loads(files.read_text(self.spark, self._commit_path(version)))
+        schema, seed = self._schemas[name], self._state["seed"]
+        if folders := self._folders(name):
+            base = f"{self.location}/data/{name}"
+            reader = self.spark.read.schema(schema).option("basePath", base)
+            return reader.parquet(*(f"{base}/{folder}" for folder in folders)).drop("write")
+        if seed and not self.changed_in(name):
+            if name in schemas.FILING_TABLES or files.exists(self.spark, f"{seed}/{name}.parquet"):
+                return read_table(self.spark, seed, name, schema).drop(PARTITION)
+        return literal_table(self.spark, schema)
+
+    def _write(self, name: str, rows: DataFrame) -> list[str]:
+        write, rows = f"write={self.version + 1}-{uuid4().hex}", rows.to(self._schemas[name])
+        writer = rows.write
+        if PARTITION in rows.columns:
+            writer = rows.hint("rebalance", PARTITION).write.partitionBy(PARTITION)
+        writer.parquet(f"{self.location}/data/{name}/{write}")
+        return self._list(name, write)
+
+    def _list(self, name: str, write: str) -> list[str]:
+        if PARTITION not in self._schemas[name].names:
+            return [write]
+        entries = files.list_names(self.spark, f"{self.location}/data/{name}/{write}")
+        return [f"{write}/{entry}" for entry in entries if entry.startswith(f"{PARTITION}=")]
+
+    def _folders(self, name: str) -> list[str]:
+        return self._state["tables"].get(name, {}).get("folders", [])
 
     def _commit_path(self, version: int) -> str:
         return f"{self.location}/commits/{version:012d}.json"
-
-
-def open_tables(spark: SparkSession, location: str) -> Tables:
-    """The tables at a location, whether it is a store or a plain folder of tables."""
-    if files.exists(spark, f"{location}/commits"):
-        return Store(spark, location)
-    return TableFolder(spark, location)

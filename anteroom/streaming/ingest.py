@@ -1,7 +1,5 @@
 """Land pages and keep the store current as input arrives."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from anteroom.jobs.load import load_feed
@@ -24,4 +22,5 @@ def land_pages(fetches: DataFrame, location: str) -> DataFrame:
 
 def merge_feed(feed: DataFrame, store: Store) -> None:
     """Merge each batch of a stream of deliveries into the store, as one commit."""
-    for_each_batch(feed, f"{store.location}/checkpoint", partial(load_feed, store, any_order=True))
+    checkpoint = f"{store.location}/checkpoint"
+    for_each_batch(feed, checkpoint, lambda batch, _: load_feed(store, batch, any_order=True))

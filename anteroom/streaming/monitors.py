@@ -12,23 +12,25 @@ from pyspark.sql import functions as F
 
 from anteroom.functions.names import name_key
 from anteroom.functions.values import sum_amounts
-from anteroom.operators.change import Change
+from anteroom.operators.change import Change, partitions_of
 from anteroom.operators.counting import count_as
 from anteroom.operators.tagging import nested_topics
 from anteroom.operators.validation import sound_deliveries
+from anteroom.schemas import PARTITION
 from anteroom.sources.dictionary import Topic
 from anteroom.sources.scratch import materialize
 from anteroom.sources.store import Store
 from anteroom.streaming.runner import for_each_batch
 
-# Repeats of one value on one day are thinned out by this many tasks before a single one sees them.
-REPEAT_SLICES = 64
+_POSTING_COUNTS = ["deliveries", "filings", "registrants"]
 
 
 def topic_counts(feed: DataFrame, topics: Sequence[Topic], location: str) -> DataFrame:
     """Activities, filings and income per topic and year, each filing counted by its last copy.
 
-    Text is tagged before the shuffle, so the state holds a few short values per filing.
+    Text is tagged before the shuffle, so the state holds a few short values per filing. The tagged
+    filings are written by year, and a batch recounts only the groups that its filings enter or
+    leave, in the same commit.
     """
     tags = F.flatten(nested_topics(F.col("lobbying_activities"), topics))
     copy = F.struct("filing_year", "income", tags.alias("tags"))
@@ -38,8 +40,21 @@ def topic_counts(feed: DataFrame, topics: Sequence[Topic], location: str) -> Dat
         .groupBy("filing_uuid")
         .agg(F.max_by("copy", "arrival").alias("copy"))
         .select("filing_uuid", "copy.*")
+        .withColumn(PARTITION, F.zeroifnull(F.pmod("filing_year", 10_000)))
     )
-    return _keep_current(last_copies, "filing_uuid", location, summarize=_count_tags)
+    store = _store(location, tagged=last_copies, counts=_count_groups(_by_group(last_copies)))
+
+    def save(batch: DataFrame, _: int) -> None:
+        changed, stored = materialize(batch), store.partitioned("tagged")
+        tagged = Change(changed.select("filing_uuid"), changed.where(F.size("tags") > 0))
+        moved = _by_group(tagged.removed(stored).unionByName(tagged.rows))
+        groups = materialize(moved.select(PARTITION, "group").distinct())
+        their_years = tagged.apply(stored.where(F.col(PARTITION).isin(partitions_of(groups))))
+        recounted = _count_groups(_by_group(their_years)).join(groups, "group", "left_semi")
+        store.commit({"tagged": tagged, "counts": Change(groups.select("group"), recounted)})
+
+    for_each_batch(last_copies, f"{location}/checkpoint", save)
+    return store["counts"].select("group.*", "activities", "filings", "income")
 
 
 def org_debuts(feed: DataFrame, known: DataFrame, location: str) -> DataFrame:
@@ -63,7 +78,7 @@ def org_debuts(feed: DataFrame, known: DataFrame, location: str) -> DataFrame:
     def unknown(changed: DataFrame) -> DataFrame:
         return changed.where(F.col("name_norm") != "").join(known_keys, "name_norm", "left_anti")
 
-    return _keep_current(earliest, "name_norm", location, select=unknown)
+    return _keep_current(earliest, "name_norm", "first_posted", location, unknown)
 
 
 def search_alerts(feed: DataFrame, search: Callable[[Column], Column], location: str) -> DataFrame:
@@ -78,73 +93,93 @@ def search_alerts(feed: DataFrame, search: Callable[[Column], Column], location:
         .agg(F.min_by(alert, "arrival").alias("alert"))
         .select("filing_uuid", "alert.*")
     )
-    return _keep_current(first_matches, "filing_uuid", location)
+    return _keep_current(first_matches, "filing_uuid", "dt_posted", location)
 
 
 def daily_postings(feed: DataFrame, location: str) -> DataFrame:
     """The deliveries, distinct filings and distinct registrants of each posting day.
 
-    Streams cannot count distinct values, so each value is passed on once per day and then counted.
+    Streams cannot count distinct values. The state holds each value once per day, reduced before
+    the shuffle, and a batch adds to the written counts the values that it is the first to see.
     """
-    dated = (
+    sightings = (
         sound_deliveries(feed)
         .where(F.isnotnull("dt_posted"))
+        .withColumn("batch", F.unix_micros(F.current_timestamp()))
         .select(
             F.to_date("dt_posted").alias("posted_date"),
-            F.pmod(F.xxhash64("delivery_id"), F.lit(REPEAT_SLICES)).alias("slice"),
+            "batch",
+            F.col("batch").cast("string").alias("deliveries"),
             F.col("filing_uuid").alias("filings"),
             F.col("registrant.id").cast("string").alias("registrants"),
         )
-    )
-    distinct = ["filings", "registrants"]
-    first_sightings = (
-        dated.unpivot(["posted_date", "slice"], distinct, "measure", "value")
+        .unpivot(["posted_date", "batch"], _POSTING_COUNTS, "measure", "value")
         .where(F.isnotnull("value"))
-        .dropDuplicates()
-        .dropDuplicates(["posted_date", "measure", "value"])
-        .select("posted_date", "measure")
+        .groupBy("posted_date", "measure", "value")
+        .agg(count_as("rows"), (F.min("batch") == F.max("batch")).alias("is_new"))
     )
-    totals = [F.count_if(F.col("measure") == m).alias(m) for m in ["deliveries", *distinct]]
-    counts = (
-        dated.select("posted_date", F.lit("deliveries").alias("measure"))
-        .unionByName(first_sightings)
-        .groupBy("posted_date")
-        .agg(*totals)
-    )
-    return _keep_current(counts, "posted_date", location)
+    gain = F.when(F.col("measure") == "deliveries", F.col("rows")).otherwise(1)
+
+    def gains(rows: DataFrame) -> DataFrame:
+        columns = {m: F.when(F.col("measure") == m, gain).otherwise(0) for m in _POSTING_COUNTS}
+        new = rows.where("is_new").withColumns(columns)
+        return new.select("posted_date", *columns, _quarter("posted_date"))
+
+    store = _store(location, counts=gains(sightings))
+
+    def save(batch: DataFrame, number: int) -> None:
+        added = materialize(_sum_by_day(gains(batch)))
+        if store.notes.get("batch") != str(number):
+            known = store.partitioned("counts").join(added, "posted_date", "left_semi")
+            totals = Change(added.select("posted_date"), _sum_by_day(known.unionByName(added)))
+            store.commit({"counts": totals}, batch=str(number))
+
+    for_each_batch(sightings, f"{location}/checkpoint", save)
+    return store["counts"]
+
 
+def _sum_by_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("posted_date", PARTITION).agg(*(F.sum(m).alias(m) for m in _POSTING_COUNTS))
 
-def _count_tags(last_copies: DataFrame) -> DataFrame:
+
+def _by_group(copies: DataFrame) -> DataFrame:
+    topics = copies.withColumn("topic_key", F.explode(F.array_distinct("tags")))
+    return topics.withColumn("group", F.struct("topic_key", "filing_year"))
+
+
+def _count_groups(grouped: DataFrame) -> DataFrame:
     occurrences = F.size("tags") - F.size(F.array_remove("tags", F.col("topic_key")))
-    return (
-        last_copies.withColumn("topic_key", F.explode(F.array_distinct("tags")))
-        .groupBy("topic_key", "filing_year")
-        .agg(F.sum(occurrences).alias("activities"), count_as("filings"), sum_amounts("income"))
+    return grouped.groupBy("group", PARTITION).agg(
+        F.sum(occurrences).alias("activities"), count_as("filings"), sum_amounts("income")
     )
 
 
 def _keep_current(
     aggregate: DataFrame,
     key: str,
+    time: str,
     location: str,
-    select: Callable[[DataFrame], DataFrame] | None = None,
-    summarize: Callable[[DataFrame], DataFrame] | None = None,
+    select: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into a table, and return that table.
 
-    ``select`` picks the changed rows to keep. ``summarize`` derives a second table from the whole
-    first one after each batch, and that one is then returned.
+    The table is partitioned by the quarter of ``time``. ``select`` picks the changed rows to keep.
     """
-    tables = {"rows": aggregate.schema.toNullable()}
-    if summarize:
-        tables["summary"] = summarize(aggregate).schema.toNullable()
-    store = Store(aggregate.sparkSession, location, tables=tables)
-
-    def save(batch: DataFrame) -> None:
-        changed = materialize(batch)
-        store.commit({"rows": Change.upsert(select(changed) if select else changed, key)})
-        if summarize:
-            store.commit({"summary": summarize(store["rows"])})
-
-    for_each_batch(aggregate, f"{location}/checkpoint", save)
-    return store["summary" if summarize else "rows"]
+    placed = aggregate.select("*", _quarter(time))
+    store = _store(location, rows=placed)
+
+    def save(batch: DataFrame, _: int) -> None:
+        store.commit({"rows": Change.upsert(select(materialize(batch)), key)})
+
+    for_each_batch(placed, f"{location}/checkpoint", save)
+    return store["rows"]
+
+
+def _quarter(time: str) -> Column:
+    return F.zeroifnull(F.year(time) * 10 + F.quarter(time)).alias(PARTITION)
+
+
+def _store(location: str, **examples: DataFrame) -> Store:
+    spark = next(iter(examples.values())).sparkSession
+    tables = {name: rows.schema.toNullable() for name, rows in examples.items()}
+    return Store(spark, location, tables=tables)

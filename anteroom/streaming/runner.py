@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from anteroom.session import STREAM_SETTINGS, apply_defaults
+from anteroom.sources.scratch import scratch_scope
+
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process the input that ``checkpoint`` has not seen yet, then return."""
@@ -15,10 +18,17 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         query.stop()
 
 
-def for_each_batch(stream: DataFrame, checkpoint: str, save: Callable[[DataFrame], None]) -> None:
-    """Pass the new or changed rows of each batch to ``save``.
+def for_each_batch(
+    stream: DataFrame, checkpoint: str, save: Callable[[DataFrame, int], None]
+) -> None:
+    """Pass each batch's new or changed rows, and its number, to ``save``, then free its scratch.
 
     A batch that was interrupted is passed again, so saving it twice must equal saving it once.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda rows, _: save(rows))
-    run_available(writer, checkpoint)
+
+    def save_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            save(rows, number)
+
+    apply_defaults(stream.sparkSession, STREAM_SETTINGS)
+    run_available(stream.writeStream.outputMode("update").foreachBatch(save_batch), checkpoint)

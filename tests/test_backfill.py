@@ -3,9 +3,20 @@
 import pytest
 
 from anteroom.jobs.backfill import run_backfill
+from anteroom.operators.backfill import Advance
 from anteroom.operators.coverage import Coverage
+from anteroom.plans.loading import backfill_progress
 from anteroom.sources.store import Store
-from tests.builders import activity, body, contents, document, fetch_rows, markers, table
+from tests.builders import (
+    activity,
+    body,
+    contents,
+    document,
+    fetch_rows,
+    markers,
+    table,
+    write_tables,
+)
 from tests.compare import rows_of
 
 
@@ -82,13 +93,49 @@ def test_where_a_run_stops_does_not_matter(spark, fetches, unbroken, tmp_path, f
     crashing = CrashingStore(spark, str(tmp_path))
     crashing.fatal_version = fatal_version
     with pytest.raises(Crash):
-        run_backfill(crashing, fetches, start_year=2020, end_year=2021, years_per_step=1)
+        run_backfill(crashing, fetches, start_year=2020, end_year=2021, pages_per_save=1)
     resumed = Store(spark, str(tmp_path))
     run_backfill(resumed, fetches, start_year=2020, end_year=2021)
     assert contents(resumed) == contents(unbroken)
     assert rows_of(resumed["ingest_state"]) == rows_of(unbroken["ingest_state"])
 
 
+def test_each_save_is_reported_and_a_broken_page_blocks_later_steps(store, fetches, unbroken):
+    saves = []
+    run_backfill(store, fetches, year=2020, pages_per_save=1, on_save=saves.append)
+    run_backfill(store, fetches, pages_per_save=2, on_save=saves.append)
+    assert saves == [
+        [Advance(2020, 1, pages=1, filings=1, done=False)],
+        [Advance(2020, 7, pages=1, filings=1, done=True)],
+        [Advance(2021, 1, pages=1, filings=1, done=False)],
+        [],
+    ]
+    assert contents(store) == contents(unbroken)
+    for name in ("ingest_state", "quarantined_fetches"):
+        assert rows_of(store[name]) == rows_of(unbroken[name])
+
+
+def test_a_failure_in_mid_year_keeps_the_saved_pages(spark, tmp_path):
+    pages = fetch_rows(
+        (2020, 1, page("a", last=True)),
+        *[(2021, number, page(uuid, uuid == "g")) for number, uuid in enumerate("bcdefg", 4)],
+        (2022, 1, page("h")),
+    )
+    state = markers(backfill_page_2021="4")
+    folder = write_tables(tmp_path, backfill_pages=pages, ingest_state=state)
+    progress = rows_of(backfill_progress(spark, folder))
+    assert len(progress) == 2 * 28
+    assert [row for row in progress if any(row[2:])] == [
+        (1, 2020, 1, 1, True, 0, 0),
+        (1, 2021, 2, 6, False, 0, 0),
+        (1, 2024, 0, 0, False, 3, 3),
+        (2, 2020, 0, 1, True, 0, 0),
+        (2, 2021, 3, 9, True, 0, 0),
+        (2, 2022, 1, 1, False, 0, 0),
+        (2, 2024, 0, 0, False, 7, 7),
+    ]
+
+
 def test_a_year_goes_on_from_its_cursor_once_the_page_is_fetched_again(spark, store):
     store.commit({"ingest_state": table(spark, "ingest_state", markers(backfill_page_2021="1"))})
     repaired = {"fetch_id": 9, "filing_year": 2021, "page_no": 2, "body": page("e")}

@@ -6,10 +6,15 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from anteroom.operators.tagging import tag_topics, where_topics
+from anteroom.operators import datasets
+from anteroom.operators.joins import Salting
+from anteroom.operators.tagging import tag_topics, where_in_place
 from anteroom.plans import ingest, search, topics
 from anteroom.plans.inputs import Inputs
+from anteroom.session import using_defaults
 from anteroom.sources import tables
+from anteroom.sources.scratch import materialize
+from anteroom.sources.sizes import fits_broadcast
 
 
 @pytest.fixture
@@ -62,5 +67,29 @@ def test_text_in_a_single_row_group_is_spread_over_the_cores(spark, sample_dir,
 
 def test_filtering_on_topics_does_not_repeat_the_matching(spark, sample_dir, plan_of):
     inputs = Inputs(spark, sample_dir)
-    plan = plan_of(where_topics(inputs.tagged, F.size("topics") > 0))
+    plan = plan_of(where_in_place(inputs.tagged, F.size("topics") > 0))
     assert plan.count("RLIKE") == len(inputs.topics)
+
+
+@pytest.mark.parametrize("query", [topics.client_drilldown, search.search_drilldown])
+def test_a_drilldown_neither_counts_nor_shuffles_the_activities(
+    spark, sample_dir, plan_of, monkeypatch, query
+):
+    plans = []
+
+    def noting(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    def measuring(rows, key):
+        assert "description" not in rows.columns
+        return Salting(key, F.lit(0), {})
+
+    monkeypatch.setattr(datasets, "materialize", noting)
+    monkeypatch.setattr(Salting, "measure", measuring)
+    with using_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        assert not fits_broadcast(Inputs(spark, sample_dir)["filings"])
+        assert not query(spark, sample_dir).isEmpty()
+    (plan,) = (plan for plan in plans if "lobbying_activities" in plan)
+    assert "hashpartitioning" not in plan
+    assert plan.index("RLIKE") > plan.index(") BroadcastHashJoin")

@@ -9,7 +9,8 @@ import pytest
 
 from anteroom import plans
 from anteroom.jobs.refresh import EmptyStoreError
-from anteroom.plans import plain_sql
+from anteroom.plans import plain_sql, published, publishing
+from anteroom.sources.scratch import scratch_folder
 from tests.compare import assert_matches_sql
 from tests.conftest import large_data_paths
 
@@ -29,8 +30,11 @@ def compare_selected(request, spark, data_dir):
     """
 
     def compare(name):
-        result = QUERIES[name](spark, data_dir)
-        return assert_matches_sql(result, plain_sql.statement(name), data_dir)
+        query, source = QUERIES[name], data_dir
+        if query.__module__ == published.__name__:
+            publishing.publish_all(spark, data_dir, output := scratch_folder(spark))
+            source = f"{output}/published"
+        return assert_matches_sql(query(spark, source), plain_sql.statement(name), data_dir)
 
     tests = [test for test in request.session.items if test.cls is request.cls]
     with ThreadPoolExecutor(4) as pool:

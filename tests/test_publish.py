@@ -80,6 +80,9 @@ def test_the_manifest_describes_what_was_written_and_comes_last(published):
         },
         "years_covered": [2013, 2015],
         "first_time_reliable": False,
+        "topics": {
+            "ore": dict(label=None, keywords=["ore"], general_issue_codes=[], strip_patterns=[])
+        },
     }
     parts = release.glob("*/part-*")
     assert manifest.stat().st_mtime >= max(part.stat().st_mtime for part in parts)
@@ -101,7 +104,8 @@ def test_republishing_replaces_the_datasets_and_nothing_else(seeded, tmp_path):
     (site / "assets").mkdir(parents=True)
     (site / "assets" / "logo.svg").write_text("<svg/>")
     publish(seeded, [ORE], str(site), NOON)
-    (old_release,) = map(str, (site / "releases").iterdir())
+    (old_release,) = (site / "releases").iterdir()
+    (of_earlier_run := site / "releases" / "1-ab").mkdir()
     stored_files = seeded["lobbying_activities"].inputFiles()
 
     changes = republish(seeded, [GRID], str(site))
@@ -109,7 +113,8 @@ def test_republishing_replaces_the_datasets_and_nothing_else(seeded, tmp_path):
     assert rows_of(seeded["activity_topics"]) == [(2, "grid")]
     current = Publication(seeded.spark, str(site))
     assert rows_of(current.read("activities"), "topics") == [(["grid"],), ([],), ([],)]
-    assert current.superseded_folders() == [old_release]
+    assert not old_release.exists()
+    assert current.superseded_folders() == [str(of_earlier_run)]
     assert json.loads((site / "manifest.json").read_text())["version"] != NOON.timestamp()
     assert (site / "assets" / "logo.svg").exists()
     assert seeded["lobbying_activities"].inputFiles() == stored_files
@@ -123,6 +128,7 @@ def test_a_failed_publication_leaves_the_earlier_one(spark, published, tmp_path)
     with pytest.raises(PySparkException, match="lost"):
         publication.replace({"filings": filings.limit(1), "activities": failing})
     assert publication.read("filings").count() == 5
+    assert len(list((tmp_path / "releases").iterdir())) == 1
     with pytest.raises(FileNotFoundError):
         publication.read("activities")
 
@@ -184,6 +190,9 @@ def test_a_refresh_that_stopped_before_publishing_is_completed(spark, seeded, re
     with patch.object(refresh_job, "publish", side_effect=OSError), pytest.raises(OSError):
         refresh(seeded, recent, [ORE], site)
     reopened = Store(spark, seeded.location)
+    for overlap_days, due in [(3, (datetime(2024, 1, 9, 12), 4)), (366, (datetime(2023, 6, 2), 5))]:
+        dry_run = refresh(reopened, recent, [ORE], site, overlap_days=overlap_days, dry_run=True)
+        assert rows_of(dry_run, "since", "due_deliveries") == [due]
     refresh(reopened, recent, [ORE], site)
 
     new = Publication(spark, site).read("filings").where("length(filing_uuid) > 1")
@@ -191,4 +200,4 @@ def test_a_refresh_that_stopped_before_publishing_is_completed(spark, seeded, re
     assert rows_of(new, "filing_uuid", "income") == expected
     state = dict(rows_of(reopened["ingest_state"]))
     assert state["last_incremental_dt_posted"] == "2024-01-09T12:00:00"
-    assert not any(reopened.notes.values())
+    assert reopened.notes == {"unpublished_since": None, "checked_page": "1"}

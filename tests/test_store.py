@@ -1,20 +1,22 @@
 """Commits, the files that they rewrite, and scratch space."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from anteroom import schemas
+from anteroom.jobs.load import load_feed
+from anteroom.jobs.publish import new_tags
 from anteroom.operators.change import Change
-from anteroom.sources import store as store_module
 from anteroom.session import run_together
 from anteroom.sources import files
+from anteroom.sources.dictionary import Topic
 from anteroom.sources.scratch import materialize, scratch_scope, shared_folder
 from anteroom.sources.store import ConcurrentUpdateError, Store
 from anteroom.sources.tables import TableFolder
-from tests.builders import markers, table, write_tables
+from tests.builders import activity, document, feed, markers, table, write_tables
 from tests.compare import rows_of
 
 
@@ -46,19 +48,42 @@ def test_only_one_of_two_overlapping_jobs_commits(spark, store):
     assert rows_of(Store(spark, store.location)["ingest_state"]) == [("a", "1")]
 
 
-def test_a_change_rewrites_only_the_large_files_that_hold_its_keys(spark, store, monkeypatch):
-    def file_by_key():
-        return dict(store["ingest_state"].select("state_key", F.input_file_name()).collect())
+def filing(uuid, month, text="first"):
+    named = activity("MIN", text, entities=[text], people=[(1, "Ro")])
+    return document(uuid, named, dt_posted=month and f"2024-{month:02d}-15T09:00:00")
 
-    monkeypatch.setattr(store_module, "SMALL_FILE_BYTES", 0)
-    store.commit(upsert(spark, a="1", b="1"))
-    store.commit(upsert(spark, c="1", d="1"))
-    before = file_by_key()
-    store.commit(upsert(spark, c=None))
-    after = file_by_key()
-    assert rows_of(store["ingest_state"]) == [("a", "1"), ("b", "1"), ("c", None), ("d", "1")]
-    assert [before[key] == after[key] for key in "abcd"] == [True, True, False, False]
-    assert [Path(file).name for file in store.superseded_files()] == [Path(before["c"]).name]
+
+def files_by_month(store, name):
+    rows = store.partitioned(name).withColumn("file", F.input_file_name())
+    rows = rows.groupBy("partition").agg(F.collect_set("file"))
+    return {partition % 100: set(paths) for partition, paths in rows.collect()}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_batch_rewrites_only_the_months_that_its_filings_enter_or_leave(spark, store):
+    monthly = [filing(f"{month}-{n}", month) for month in (None, *range(1, 7)) for n in range(30)]
+    load_feed(store, feed(spark, monthly))
+    store.commit(new_tags(store, [Topic("first", keywords=("first",))]))
+    before = {name: files_by_month(store, name) for name in ("filings", *schemas.PARENTS)}
+
+    again = [filing(f"6-{n}", 6, "second") for n in range(25)] + [filing("2-0", 7, "second")]
+    load_feed(store, feed(spark, again))
+    for name, earlier in before.items():
+        after = files_by_month(store, name)
+        assert {month for month in earlier if after[month] != earlier[month]} == {2, 6}
+        assert store[name].count() == len(monthly) - len(again) * (name == "activity_topics")
+    assert store["activity_government_entities"].where("entity_name = 'second'").count() == 26
+    unused = [folder for folder in store.superseded_folders() if "/filings/" in folder]
+    assert [folder[-6:] for folder in unused] == ["202402", "202406"]
+
+
+def test_what_a_failed_commit_wrote_is_listed_once_it_cannot_be_used(spark, store):
+    rival = Store(spark, store.location)
+    store.commit(upsert(spark, a="1"))
+    with pytest.raises(ConcurrentUpdateError):
+        rival.commit(upsert(spark, a="2"))
+    assert rival.superseded_folders() == []
+    assert rows_of(spark.read.parquet(*store.superseded_folders())) == [("a", "2")]
 
 
 def test_a_seed_is_read_but_never_written(spark, tmp_path):

@@ -5,8 +5,8 @@ import json
 import pytest
 
 from anteroom.operators.tagging import tag_topics, with_topics
+from anteroom.reports import dictionary
 from anteroom.reports.dictionary import keyword_hits, rule_rejections
-from anteroom.sources import dictionary
 from anteroom.sources.dictionary import Topic, read_topics, topic_table, topics_from_table
 from tests.builders import table
 from tests.compare import rows_of
@@ -91,7 +91,31 @@ def test_topics_survive_a_trip_through_a_table(spark):
     assert set(topics_from_table(topic_table(spark, TOPICS))) == set(TOPICS)
 
 
-def test_an_oversized_dictionary_is_refused_not_cut(spark, monkeypatch):
-    monkeypatch.setattr(dictionary, "MAX_TOPICS", 3)
-    with pytest.raises(ValueError, match="at most 3"):
-        topics_from_table(topic_table(spark, TOPICS))
+def test_a_dictionary_may_have_thousands_of_topics(spark, activities):
+    many = [Topic(f"t{number}", keywords=(f"w{number}x",)) for number in range(2000)]
+    topics = topics_from_table(topic_table(spark, [*many, Topic("last", keywords=("dairy",))]))
+    assert rows_of(tag_topics(activities, topics)) == [(4, "last")]
+
+
+def test_a_keyword_tags_the_same_rows_alone_and_among_many(spark):
+    texts = ["To İzmir", "IZMIR", "ızmır", "\N{KELVIN SIGN}ilns", "ſilos", "ÅNGSTRÖM", "izm"]
+    rows = [{"activity_id": number, "description": text} for number, text in enumerate(texts)]
+    keywords, others = ("izmir", "kilns", "silos", "ångström"), [f"w{n}x" for n in range(200)]
+    topics = [Topic("few", keywords=keywords), Topic("many", keywords=(*keywords, *others))]
+    tagged = with_topics(table(spark, "lobbying_activities", rows), topics)
+    assert [row.topics for row in tagged.orderBy("activity_id").collect()] == [
+        *[["few", "many"]] * 6,
+        [],
+    ]
+
+
+def test_frequent_phrases_are_exact_even_if_one_summary_is_too_small(spark, monkeypatch):
+    monkeypatch.setattr(dictionary, "SUMMARY_COUNTERS", 50)
+    texts = [
+        " ".join(f"word{row}x{at}" for at in range(30)) + f" tidal power{row % 4}" * (row < 70)
+        for row in range(180)
+    ]
+    rows = [{"activity_id": number, "description": text} for number, text in enumerate(texts)]
+    tagged = with_topics(table(spark, "lobbying_activities", rows), TOPICS)
+    expected = [("tidal power0", 18), ("tidal power1", 18)]
+    assert rows_of(dictionary.untagged_phrases(tagged, min_share=0.1)) == expected
