@@ -22,6 +22,9 @@ SPANS = "array<struct<start: int, end: int>>"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _NO_ID = 2**63 - 1
 
+# The Bloom filter of ``among`` has this many 64-bit words, whatever the size of the corpus.
+_FILTER_WORDS = 2**18
+
 
 def document_key() -> Column:
     """A value that identifies a document and sorts in document order."""
@@ -66,6 +69,15 @@ def earliest(rows: DataFrame, keys: list[str], *fields: str) -> DataFrame:
     return least.select(*keys, "least.*")
 
 
+def among(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose ``doc`` is chosen. A Bloom filter keeps most others out of the shuffle."""
+    word = F.pmod(F.xxhash64("doc"), _FILTER_WORDS)
+    bit = F.expr("shiftleft(1L, pmod(hash(doc), 64))")
+    words = chosen.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi").join(chosen, "doc", "left_semi")
+
+
 def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     """Give each row its ``doc``'s one row of findings, as a struct whose name is returned."""
     key, name = unused_name(docs, "key"), unused_name(docs, "found")

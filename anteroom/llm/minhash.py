@@ -4,10 +4,15 @@ One permutation scatters a document's shingles over a circle. A second, shifted
 for each coordinate, gives the whole signature. Documents that agree on a band of it share a bucket,
 and every link is confirmed on the full shingle sets.
 
-No bucket is cut off, and none is expanded into pairs. Equal sets are reduced to one. Each document
-is then compared with its most central neighbour only, which joins most of any group of copies.
-Buckets that still hold several groups are settled exactly, in tiles of bounded size that compare
-the documents outside the bucket's largest group with the rest.
+No bucket is cut off, and none is expanded into pairs:
+
+1. Equal sets are reduced to one.
+2. Buckets with the same most central member form one neighbourhood. Each document is compared with
+   a single centre, which joins most of any group of copies.
+3. Neighbourhoods that still hold several groups are settled exactly, in tiles of bounded size that
+   compare the documents outside the largest group with the rest.
+4. Where those outsiders are many, as around a common passage, a prefix filter (Xiao et al., 2008)
+   first sets aside all that cannot reach the threshold with a member of another group.
 """
 
 import math
@@ -19,7 +24,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anteroom.llm import arrays, corpus
@@ -31,9 +36,12 @@ from anteroom.operators.joins import lookup
 # The number of places on the circle.
 CIRCLE = 2**22
 
-# A tile is two blocks of about this many shingles, counting a few more for each document.
-BLOCK_SHINGLES = 400_000
-_DOCUMENT_OVERHEAD = 400
+# A tile is two blocks. A block has a partition's share of the shingles, within these bounds.
+BLOCK_SHINGLES = (50_000, 400_000)
+_SHINGLES_PER_ROW = 400
+
+# With more blocks of outsiders than this, the prefix filter costs less than their tiles.
+CROWDED_BLOCKS = 16
 
 _SHINGLES_PER_PASS = 256
 _MATRIX_CELLS = 2**22
@@ -142,12 +150,12 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
             signed.where("n_shingles > 0"), ["set_digest"], "doc", "n_shingles", "buckets"
         )
     )
-    members = _bucket_members(distinct)
-    centrality = corpus.written(members.groupBy("doc").agg(F.sum("count").alias("centrality")))
-    texts = corpus.written(docs.join(centrality, "doc", "left_semi").dropDuplicates(["doc"]))
+    members = _neighbourhoods(distinct)
+    texts = corpus.written(corpus.among(docs, members.select("doc").distinct()).distinct())
 
-    stars = _components(_confirmed(_pairs_with_centres(members, centrality), texts, similarity))
-    further = _confirmed(_unsettled_tiles(_labelled(members, stars)), texts, similarity)
+    stars = _components(_confirmed(_pairs_with_centres(members), texts, similarity))
+    tiles = _unsettled_tiles(_labelled(members, stars), texts, similarity)
+    further = _confirmed(tiles, texts, similarity)
     components = stars if further.isEmpty() else _components(stars.unionByName(further))
 
     by_set = corpus.written(_labelled(distinct.select("set_digest", "doc"), components).drop("doc"))
@@ -156,22 +164,23 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 @corpus.step
-def _bucket_members(distinct: DataFrame) -> DataFrame:
-    """Each ``doc`` and its ``weight`` in each ``bucket`` with a ``count`` of two or more."""
-    weight = (F.col("n_shingles") + _DOCUMENT_OVERHEAD).alias("weight")
-    entries = distinct.select("doc", weight, F.explode("buckets").alias("bucket"))
+def _neighbourhoods(distinct: DataFrame) -> DataFrame:
+    """Each ``doc`` with the ``centre`` of each of its buckets: the member with the most mates."""
+    entries = distinct.select("doc", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = corpus.written(entries.groupBy("bucket").count().where("count > 1"))
-    return lookup(entries, shared, "bucket", spread_by="doc", how="inner")
+    members = corpus.written(lookup(entries, shared, "bucket", spread_by="doc", how="inner"))
+    mates = members.withColumn("mates", F.sum("count").over(Window.partitionBy("doc")))
+    most_central = F.max(F.struct("mates", "doc")).alias("centre")
+    centres = corpus.written(mates.groupBy("bucket").agg(most_central))
+    placed = lookup(members, centres, "bucket", spread_by="doc", how="inner")
+    return placed.select("centre", "doc", "n_shingles").distinct()
 
 
 @corpus.step
-def _pairs_with_centres(members: DataFrame, centrality: DataFrame) -> DataFrame:
-    """A tile for each document and the neighbour that has the most bucket mates."""
-    most_central = F.max(F.struct("centrality", "doc")).alias("centre")
-    centres = corpus.written(members.join(centrality, "doc").groupBy("bucket").agg(most_central))
+def _pairs_with_centres(members: DataFrame) -> DataFrame:
+    """A tile for each document and the most central of its centres."""
     pairs = (
-        lookup(members, centres, "bucket", spread_by="doc", how="inner")
-        .groupBy(F.col("doc").alias("follower"))
+        members.groupBy(F.col("doc").alias("follower"))
         .agg(F.max("centre")["doc"].alias("centre"))
         .where(F.col("follower") != F.col("centre"))
         .withColumn("doc", F.explode(F.array("follower", "centre")))
@@ -185,29 +194,76 @@ def _pairs_with_centres(members: DataFrame, centrality: DataFrame) -> DataFrame:
 
 
 @corpus.step
-def _unsettled_tiles(members: DataFrame) -> DataFrame:
-    """Tiles in which each document outside a bucket's largest group meets all its bucket mates."""
+def _unsettled_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which each outsider of a neighbourhood meets all its other members."""
     members = corpus.written(members)
-    groups = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    mixed = corpus.written(
-        groups.groupBy("bucket")
+    mixed = _mixed(members)
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = mixed.agg(F.sum(F.col("inside") + F.col("outside"))).first()[0] or 0
+    block_size = int(np.clip(total // partitions, *BLOCK_SHINGLES))
+    inside, outside = (F.ceil(F.col(side) / block_size) for side in ("inside", "outside"))
+
+    placed = lookup(members, mixed, "centre", spread_by="doc", how="inner")
+    if not mixed.where(crowded := outside > CROWDED_BLOCKS).isEmpty():
+        crowds, others = (placed.where(part)[members.columns] for part in (crowded, ~crowded))
+        members = corpus.written(others.unionByName(_prefix_filtered(crowds, texts, similarity)))
+        placed = lookup(members, _mixed(members), "centre", spread_by="doc", how="inner")
+
+    outsider, spread = F.col("component") != F.col("largest"), F.xxhash64("doc")
+    block = F.when(outsider, F.pmod(spread, outside)).otherwise(outside + F.pmod(spread, inside))
+    partners = F.sequence(F.lit(0), outside + F.when(outsider, inside).otherwise(0) - 1)
+    tile = F.xxhash64("centre", F.least(block, "partner"), F.greatest(block, "partner"))
+    return placed.withColumn("partner", F.explode(F.array_remove(partners, block))).select(
+        tile.alias("tile"), "doc", "component", outsider.alias("outsider")
+    )
+
+
+@corpus.step
+def _mixed(members: DataFrame) -> DataFrame:
+    """Neighbourhoods of several groups: the shingles ``inside`` and ``outside`` the ``largest``."""
+    weight = F.sum(F.col("n_shingles") + _SHINGLES_PER_ROW).alias("weight")
+    return (
+        members.groupBy("centre", "component")
+        .agg(weight)
+        .groupBy("centre")
         .agg(
             F.max(F.struct("weight", "component"))["component"].alias("largest"),
-            F.ceil(F.max("weight") / BLOCK_SHINGLES).alias("inside"),
-            F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_SHINGLES).alias("outside"),
+            F.max("weight").alias("inside"),
+            (F.sum("weight") - F.max("weight")).alias("outside"),
         )
         .where("outside > 0")
     )
-    inside, outside, spread = F.col("inside"), F.col("outside"), F.xxhash64("doc")
-    outsider = F.col("component") != F.col("largest")
-    block = F.when(outsider, F.pmod(spread, outside)).otherwise(outside + F.pmod(spread, inside))
-    partners = F.sequence(F.lit(0), outside + F.when(outsider, inside).otherwise(0) - 1)
-    tile = F.xxhash64("bucket", F.least(block, "partner"), F.greatest(block, "partner"))
-    return (
-        lookup(members, mixed, "bucket", spread_by="doc", how="inner")
-        .withColumn("partner", F.explode(F.array_remove(partners, block)))
-        .select(tile.alias("tile"), "doc", "component", outsider.alias("outsider"))
+
+
+def _prefix_filtered(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may be similar to one of another group in their neighbourhood.
+
+    With shingles ordered from the rarest, two sets have no more in common than the ``rest`` of
+    either from their first common shingle on. That one must therefore come early in both.
+    """
+
+    def list_shingles(column: pa.Array) -> Columns:
+        sets = shingle_sets(column, similarity.shingle_words)
+        return {"shingles": pa.array([one.view(np.int64) for one in sets], pa.list_(pa.int64()))}
+
+    listed = with_computed(crowds.join(texts, "doc"), list_shingles, "shingles array<long>", "text")
+    held = (
+        corpus.written(listed.drop("text"))
+        .select(*crowds.columns, F.explode("shingles").alias("shingle"))
+        .withColumn("shingle", F.xxhash64("centre", "shingle"))
+    )
+    size, rest, percent = F.col("n_shingles"), F.col("rest"), similarity.percent
+    commonest_first = Window.partitionBy("centre", "doc").orderBy(F.desc("count"), "shingle")
+    early = corpus.written(
+        lookup(held, corpus.written(held.groupBy("shingle").count()), "shingle", spread_by="doc")
+        .withColumn("rest", F.row_number().over(commonest_first).cast("long"))
+        .where((100 * rest >= percent * size) & (F.col("count") > 1))
     )
+    across_groups = (F.min("component") != F.max("component")).alias("across_groups")
+    holders = early.groupBy("shingle").agg(across_groups, F.min(size).alias("smallest"))
+    met = lookup(early, corpus.written(holders.where("across_groups")), "shingle", spread_by="doc")
+    enough = (100 + percent) * rest >= percent * (size + F.col("smallest"))
+    return met.where(enough)[crowds.columns].distinct()
 
 
 @corpus.step

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from anteroom.llm import minhash, queries
+from anteroom.llm import corpus, minhash, queries
 from anteroom.llm.minhash import Similarity, group_near_duplicates
 from tests.llm import brute_force
 from tests.llm.made_up import by_id, documents, prose, reworded, sample_texts, tangled_corpus
@@ -44,14 +44,24 @@ def test_the_threshold_is_exact_and_links_form_chains(spark):
     assert [row.component_id for row in by_id(grouped)] == [0] * 12 + [12, 13]
 
 
-def test_no_link_is_lost_in_a_crowd_that_spans_many_tiles(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", 15_000)
+@pytest.mark.parametrize("crowded_blocks", [1, 1000])
+def test_no_link_is_lost_in_a_crowd_of_many_tiles(spark, as_if_large, monkeypatch, crowded_blocks):
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", (15_000, 15_000))
+    monkeypatch.setattr(minhash, "CROWDED_BLOCKS", crowded_blocks)
     crowd = [reworded(prose(8, 150), seed, 3 + seed % 14) for seed in range(200)]
     texts = crowd + [reworded(text, 0, 8) for text in crowd[::5]] + crowd[:1] * 100
     grouped = group_near_duplicates(documents(spark, texts), Similarity(2))
     assert_groups_match(grouped, texts, Similarity(2))
 
 
+def test_the_prefix_filter_clears_a_crowd_that_only_shares_a_passage(spark):
+    texts = [f"{prose(0, 200)} {prose(seed, 40)}" for seed in range(1, 300)]
+    docs = corpus.keyed(documents(spark, [*texts, reworded(texts[7], 1, 3)]))
+    crowd = docs.selectExpr("0 centre", "doc", "236L n_shingles", "doc component")
+    left = minhash._prefix_filtered(crowd, docs, Similarity())
+    assert sorted(row.doc.id for row in left.collect()) == [7, 299]
+
+
 def test_query_on_the_sample(spark, sample_dir):
     grouped = queries.minhash_near_dedup(spark, sample_dir)
     assert_groups_match(grouped, sample_texts(sample_dir), Similarity(2))
