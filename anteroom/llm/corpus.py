@@ -22,7 +22,7 @@ SPANS = "array<struct<start: int, end: int>>"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _NO_ID = 2**63 - 1
 
-# The Bloom filter of ``among`` has this many 64-bit words, whatever the size of the corpus.
+# A Bloom filter of documents has this many 64-bit words, whatever the size of the corpus.
 _FILTER_WORDS = 2**18
 
 
@@ -71,11 +71,7 @@ def earliest(rows: DataFrame, keys: list[str], *fields: str) -> DataFrame:
 
 def among(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows whose ``doc`` is chosen. A Bloom filter keeps most others out of the shuffle."""
-    word = F.pmod(F.xxhash64("doc"), _FILTER_WORDS)
-    bit = F.expr("shiftleft(1L, pmod(hash(doc), 64))")
-    words = chosen.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi").join(chosen, "doc", "left_semi")
+    return _screen(rows, F.col("doc"), chosen, "left_semi").join(chosen, "doc", "left_semi")
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
@@ -85,6 +81,18 @@ def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     return docs.withColumn(key, document_key()).join(found, key, "left").drop(key), name
 
 
+def attach_rare(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
+    """``attach`` for written findings that few documents have. The others bypass the shuffle.
+
+    The findings are never broadcast, as their lists can be far larger in memory than on disk.
+    """
+    if findings.count() > 64 * _FILTER_WORDS:
+        return attach(docs, findings)
+    maybe, others = (_screen(docs, document_key(), findings, how) for how in ("semi", "anti"))
+    joined, name = attach(maybe, findings.hint("merge"))
+    return joined.union(others.withColumn(name, F.lit(None))), name
+
+
 def with_findings(
     docs: DataFrame, findings: DataFrame, compute: Callable[..., Columns], schema: str
 ) -> DataFrame:
@@ -92,3 +100,17 @@ def with_findings(
     joined, name = attach(docs, findings)
     found = [F.col(name)[field] for field in findings.columns if field != "doc"]
     return with_computed(joined, compute, schema, "text", *found).drop(name)
+
+
+def _screen(rows: DataFrame, key: Column, chosen: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with a Bloom filter of the chosen documents."""
+
+    def place(doc: Column) -> tuple[Column, Column]:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(doc), 64))
+        return F.pmod(F.xxhash64(doc), _FILTER_WORDS), bit
+
+    word, bit = place(F.col("doc"))
+    words = chosen.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    word, bit = place(key)
+    is_set = (word == words["word"]) & (words["bits"].bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, how)

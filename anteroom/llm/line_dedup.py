@@ -33,7 +33,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
     ids, tied ids and repeated rows are treated as ``corpus`` describes. No rows give no rows. Other
     columns are kept, unless they have the name of an added one.
     """
-    joined, name = corpus.attach(docs, _removed_lines(docs, min_lines, min_bytes))
+    joined, name = corpus.attach_rare(docs, _removed_lines(docs, min_lines, min_bytes))
     removed = F.col(name)["lines"]
 
     def without_removed(lines: Column) -> Column:

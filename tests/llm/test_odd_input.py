@@ -33,7 +33,7 @@ ROWS = [
     (None, prose(4, 60), False),
     (None, None, False),
 ]
-CLASHING = ["doc", "start", "count", "anchors", "lines", "_key0", "_FOUND0", "_computed0", "a.b"]
+CLASHING = ["doc", "start", "count", "word", "lines", "_key0", "_FOUND0", "_computed0", "a.b"]
 
 
 def with_ending(docs):
