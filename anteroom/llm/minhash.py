@@ -16,6 +16,7 @@ No bucket is cut off, and none is expanded into pairs:
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from hashlib import sha256
@@ -46,6 +47,8 @@ CROWDED_BLOCKS = 16
 _SHINGLES_PER_PASS = 256
 _MATRIX_CELLS = 2**22
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -153,12 +156,12 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = _neighbourhoods(distinct)
     texts = corpus.written(corpus.among(docs, members.select("doc").distinct()).distinct())
 
-    stars = _components(_confirmed(_pairs_with_centres(members), texts, similarity))
+    stars = _confirmed(_pairs_with_centres(members), texts, similarity, _links_to_centres)
     tiles = _unsettled_tiles(_labelled(members, stars), texts, similarity)
-    further = _confirmed(tiles, texts, similarity)
-    components = stars if further.isEmpty() else _components(stars.unionByName(further))
+    links = stars.unionByName(_confirmed(tiles, texts, similarity, _spanning_links))
+    components = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "doc")
 
-    by_set = corpus.written(_labelled(distinct.select("set_digest", "doc"), components).drop("doc"))
+    by_set = _labelled(distinct.select("set_digest", "doc"), components).drop("doc")
     labelled = lookup(signed, by_set, "set_digest", spread_by="doc")
     return labelled.select("doc", "n_shingles", _own_if_unlinked()).distinct()
 
@@ -176,7 +179,6 @@ def _neighbourhoods(distinct: DataFrame) -> DataFrame:
     return placed.select("centre", "doc", "n_shingles").distinct()
 
 
-@corpus.step
 def _pairs_with_centres(members: DataFrame) -> DataFrame:
     """A tile for each document and the most central of its centres."""
     pairs = (
@@ -267,36 +269,49 @@ def _prefix_filtered(crowds: DataFrame, texts: DataFrame, similarity: Similarity
 
 
 @corpus.step
-def _confirmed(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Just enough links, from ``doc`` to ``component``, to join the groups that are similar."""
-    return map_groups(
-        lookup(tiles, texts, "doc", spread_by="tile", how="inner"),
-        "tile",
-        partial(_compare_tiles, similarity=similarity),
-        "doc struct<id: long, tie: long>, component struct<id: long, tie: long>",
-        sized_by="text",
-    )
+def _confirmed(
+    tiles: DataFrame, texts: DataFrame, similarity: Similarity, choose: Callable[..., Pairs]
+) -> DataFrame:
+    """The links, from ``doc`` to ``component``, that ``choose`` makes of the similar pairs."""
+
+    def link(rows: pa.RecordBatch, offsets: np.ndarray) -> Columns:
+        these, those = choose(rows, _similar_pairs(rows, offsets, similarity))
+        return {"doc": rows["component"].take(these), "component": rows["component"].take(those)}
+
+    with_texts = lookup(tiles, texts, "doc", spread_by="tile", how="inner")
+    schema = "doc struct<id: long, tie: long>, component struct<id: long, tie: long>"
+    return map_groups(with_texts, "tile", link, schema, sized_by="text")
 
 
-def _compare_tiles(rows: pa.RecordBatch, tiles: np.ndarray, similarity: Similarity) -> Columns:
-    sets = shingle_sets(rows["text"], similarity.shingle_words)
+def _similar_pairs(rows: pa.RecordBatch, tiles: np.ndarray, wanted: Similarity) -> Iterator[Pairs]:
+    """For each tile, the rows of its outsiders and of the members that they are similar to."""
+    sets = shingle_sets(rows["text"], wanted.shingle_words)
     sizes = np.array([len(one) for one in sets])
     outsider = rows["outsider"].to_numpy(zero_copy_only=False)
-    keys = np.column_stack(rows["component"].flatten())
-    _, named_by, group = np.unique(keys, axis=0, return_index=True, return_inverse=True)
-
-    root = np.arange(len(named_by))
     for start, stop in pairwise(tiles):
         probes = np.flatnonzero(outsider[start:stop])
         common = _intersections(sets[start:stop], probes)
+        common[np.arange(len(probes)), probes] = 0
         either = sizes[start + probes, None] + sizes[start:stop] - common
-        probe, other = np.nonzero(100 * common >= similarity.percent * either)
-        root = _united(root, group[start + probes[probe]], group[start + other])
+        probe, other = np.nonzero(100 * common >= wanted.percent * either)
+        yield start + probes[probe], start + other
+
+
+def _links_to_centres(_: pa.RecordBatch, similar: Iterator[Pairs]) -> Pairs:
+    followers, centres = map(np.concatenate, zip(*similar))
+    first = arrays.changes(followers)
+    return followers[first], centres[first]
+
+
+def _spanning_links(rows: pa.RecordBatch, similar: Iterator[Pairs]) -> Pairs:
+    """Just enough links to connect the same groups as all the pairs do."""
+    keys = np.column_stack(rows["component"].flatten())
+    _, named_by, group = np.unique(keys, axis=0, return_index=True, return_inverse=True)
+    root = np.arange(len(named_by))
+    for these, those in similar:
+        root = _united(root, group[these], group[those])
     joined = np.flatnonzero(root != np.arange(len(root)))
-    return {
-        "doc": rows["component"].take(named_by[joined]),
-        "component": rows["component"].take(named_by[root[joined]]),
-    }
+    return named_by[joined], named_by[root[joined]]
 
 
 def _intersections(sets: list[np.ndarray], probes: np.ndarray) -> np.ndarray:
@@ -326,11 +341,6 @@ def _united(root: np.ndarray, these: np.ndarray, those: np.ndarray) -> np.ndarra
     return root
 
 
-def _components(links: DataFrame) -> DataFrame:
-    linked = connected_components(links.select("doc", "component").toDF("a", "b"))
-    return linked.withColumnRenamed("node", "doc")
-
-
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "doc", "left").withColumn("component", _own_if_unlinked())
 
