@@ -1,8 +1,11 @@
 """Byte-level BPE encoding and decoding of a text column. Neither needs a shuffle."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from anteroom.llm.arrays import Texts
 from anteroom.llm.tasks import Columns, with_computed
 from anteroom.llm.tokenizer import ID, shared_tokenizer
 
+_DECODED = "decoded binary, aligned boolean"
+
 
 def encode(docs: DataFrame, ranks_path: str | None = None, *, packed: bool = False) -> DataFrame:
     """Encode each ``text`` by the ranks of a ``.tiktoken`` file, without special tokens.
@@ -25,22 +30,8 @@ def encode(docs: DataFrame, ranks_path: str | None = None, *, packed: bool = Fal
     of an added one.
     """
     shared = shared_tokenizer(docs.sparkSession, ranks_path)
-
-    def encode_slice(column: pa.Array) -> Columns:
-        tokenizer, texts = shared.value, Texts.of(column)
-        pieces = tokenizer.splitter.split(texts)
-        ids, per_piece = tokenizer.encode(pieces.texts)
-        offsets = per_piece[pieces.offsets]
-        starts = _within_text(arrays.offsets_of(tokenizer.token_sizes.take(ids)), offsets)
-        return {
-            "n_tokens": np.diff(offsets),
-            "token_ids": _to_column(ids, offsets, packed),
-            "token_starts": _to_column(starts, offsets, packed),
-        }
-
-    numbers = "binary" if packed else "array<int>"
-    schema = f"n_tokens long, token_ids {numbers}, token_starts {numbers}"
-    return with_computed(docs, encode_slice, schema, F.make_valid_utf8("text"))
+    compute = partial(_encode, shared, packed=packed)
+    return with_computed(docs, compute, _encoded_schema(packed), F.make_valid_utf8("text"))
 
 
 def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -52,22 +43,52 @@ def decode(encoded: DataFrame, ranks_path: str | None = None) -> DataFrame:
     Null or no ids decode to no bytes, and an id outside the vocabulary is an error. Rows and other
     columns are treated as by ``encode``.
     """
-    shared = shared_tokenizer(encoded.sparkSession, ranks_path)
-
-    def decode_slice(id_column: pa.Array, start_column: pa.Array | None = None) -> Columns:
-        ids, offsets = _from_column(id_column)
-        tokens = shared.value.decode(ids)
-        result = {"decoded": Texts(tokens.data, tokens.offsets[offsets]).column()}
-        if start_column is not None:
-            landed = _to_column(_within_text(tokens.offsets, offsets), offsets, packed=True)
-            retained = _to_column(*_from_column(start_column), packed=True)
-            result["aligned"] = pc.equal(landed, retained)
-        return result
-
+    compute = partial(_decode, shared_tokenizer(encoded.sparkSession, ranks_path))
     if "token_starts" in encoded.columns:
-        schema = "decoded binary, aligned boolean"
-        return with_computed(encoded, decode_slice, schema, "token_ids", "token_starts")
-    return with_computed(encoded, decode_slice, "decoded binary", "token_ids")
+        return with_computed(encoded, compute, _DECODED, "token_ids", "token_starts")
+    return with_computed(encoded, compute, "decoded binary", "token_ids")
+
+
+def encode_and_decode(
+    docs: DataFrame, ranks_path: str | None = None, *, packed: bool = False
+) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+    shared = shared_tokenizer(docs.sparkSession, ranks_path)
+
+    def compute(column: pa.Array) -> Columns:
+        encoded = _encode(shared, column, packed)
+        return {**encoded, **_decode(shared, encoded["token_ids"], encoded["token_starts"])}
+
+    schema = f"{_encoded_schema(packed)}, {_DECODED}"
+    return with_computed(docs, compute, schema, F.make_valid_utf8("text"))
+
+
+def _encoded_schema(packed: bool) -> str:
+    numbers = "binary" if packed else "array<int>"
+    return f"n_tokens long, token_ids {numbers}, token_starts {numbers}"
+
+
+def _encode(shared: Broadcast, column: pa.Array, packed: bool) -> Columns:
+    tokenizer = shared.value
+    pieces = tokenizer.splitter.split(Texts.of(column))
+    ids, per_piece = tokenizer.encode(pieces.texts)
+    offsets = per_piece[pieces.offsets]
+    starts = _within_text(arrays.offsets_of(tokenizer.token_sizes.take(ids)), offsets)
+    return {
+        "n_tokens": np.diff(offsets),
+        "token_ids": _to_column(ids, offsets, packed),
+        "token_starts": _to_column(starts, offsets, packed),
+    }
+
+
+def _decode(shared: Broadcast, id_column: pa.Array, starts: pa.Array | None = None) -> Columns:
+    ids, offsets = _from_column(id_column)
+    tokens = shared.value.decode(ids)
+    result = {"decoded": Texts(tokens.data, tokens.offsets[offsets]).column()}
+    if starts is not None:
+        landed = _to_column(_within_text(tokens.offsets, offsets), offsets, packed=True)
+        result["aligned"] = pc.equal(landed, _to_column(*_from_column(starts), packed=True))
+    return result
 
 
 def _within_text(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -49,6 +49,7 @@ def with_computed(
             for start, stop in _slices(_sizes(columns[0]), np.arange(len(columns[0]))):
                 result = compute(*(column[start:stop] for column in columns))
                 yield structs(**{name: result[name] for name in names})
+        _release_memory()
 
     # The mark stops Spark from evaluating the function a second time for a filter on its result.
     once = F.arrow_udf(computed, struct).asNondeterministic()
@@ -63,9 +64,13 @@ def map_batches(
     """The rows that ``compute`` makes from the stream of each partition's batches."""
     prepare_workers(rows.sparkSession)
     fields = arrow_schema(schema)
-    return rows.mapInArrow(
-        lambda batches: (pa.record_batch(dict(made), fields) for made in compute(batches)), schema
-    )
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for made in compute(batches):
+            yield pa.record_batch(dict(made), fields)
+        _release_memory()
+
+    return rows.mapInArrow(mapped, schema)
 
 
 def map_groups(
@@ -130,6 +135,12 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return next(name for number in count() if (name := f"_{stem}{number}") not in taken)
 
 
+def _release_memory() -> None:
+    """Hand back what the allocators hold, since a worker lives on after its task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _sizes(column: pa.Array) -> np.ndarray:
     is_list = pa.types.is_list(column.type)
     return (column.value_lengths() if is_list else pc.binary_length(column)).fill_null(0).to_numpy()

@@ -72,7 +72,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``lossless`` says that they decode to the text. Null and empty texts have no tokens.
     """
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), packed=True))
+    decoded = bpe.encode_and_decode(docs.select("doc_id", "text"), packed=True)
     restored = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     lossless = (restored & F.col("aligned")).alias("lossless")
     return decoded.select("doc_id", "n_tokens", *token_digests(), lossless, "token_ids")
