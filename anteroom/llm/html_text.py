@@ -7,20 +7,21 @@ every page, so of the unique runs that remain, those that the markup sets apart
 """
 
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.llm import arrays, corpus
-from anteroom.llm.markup import Block, Page, Region, read_page
-from anteroom.llm.tasks import arrow_schema, prepare_workers
+from anteroom.llm.arrays import RollingHash, Texts
+from anteroom.llm.markup import Block, Region, read_page
+from anteroom.llm.tasks import Columns, arrow_schema, prepare_workers, with_computed
 from anteroom.operators.joins import lookup
 
 # A host with more HTML than this is dealt evenly into sections, each with its own suffix array.
@@ -28,20 +29,19 @@ SECTION_BYTES = 2**21
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)"
 _PAGE_OVERHEAD = 2**13
-_ROWS_PER_BATCH = 1000
-_RESULT = "page_id long, url string, text string, n_template_blocks long"
+_SECTION = ["host", "section"]
 
 
 @dataclass(frozen=True)
 class Support:
-    """A repeat is template if it is on this many of the distinct pages, and on this share."""
+    """A run is template if it repeats on this many, and this share, of a host's distinct pages."""
 
     pages: int
     share: float
 
-    def needed(self, n_pages: int) -> float:
-        """The number of pages that meets both conditions."""
-        return max(self.pages, self.share * n_pages)
+    def is_met(self, pages: Column, total: Column) -> Column:
+        """Whether that many ``pages`` of a ``total`` are enough."""
+        return (pages >= self.pages) & (pages >= self.share * total)
 
 
 @dataclass(frozen=True)
@@ -64,38 +64,26 @@ def extract_main_text(
     """The ``page_id``, ``url`` and main ``text`` of each row, and its ``n_template_blocks``.
 
     References are decoded, white space in a block becomes one space, and blocks are joined by line
-    feeds. Pages with the same text outside their furniture count as one. A section of a large host
-    is an even sample of it, in which the same shares apply.
+    feeds. Pages with the same text outside their furniture count as one. The repeats of a large
+    host's sections are added up, so all its pages are held against the same template.
 
     Null or empty html gives an empty text, and long html is read to its end. Rows without a url
     form a host of their own. Ids play no part, and a repeated row is returned as often. No rows
     give no rows. Other columns are ignored.
     """
-    prepare_workers(pages.sparkSession)
-    host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
-    hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host)
-    size = F.sum(F.zeroifnull(F.octet_length("html")).cast("long") + _PAGE_OVERHEAD)
-    hosts = hosted.groupBy("host").agg(F.ceil(size / section_bytes).alias("sections"))
-    row = ["page_id", "url", "html"]
-    dealt = lookup(hosted, corpus.written(hosts.where("sections > 1")), "host", spread_by=row)
-    sections = dealt.select(
-        "host",
-        F.pmod(F.xxhash64(*row), F.coalesce("sections", F.lit(1))).alias("section"),
-        "page_id",
-        *(F.make_valid_utf8(name).alias(name) for name in ("url", "html")),
+    sections, dealt = _deal(pages, section_bytes)
+    templates = _templates(dealt, rules).join(sections, "host", "left")
+    every_section = F.sequence(F.lit(0), F.coalesce("sections", F.lit(1)) - 1)
+    copied = templates.withColumn("section", F.explode(every_section))
+    extracted = with_computed(
+        dealt.join(copied.hint("merge"), _SECTION, "left"),
+        partial(_extract, rules=rules),
+        "text string, n_template_blocks long",
+        "html",
+        "repeated",
+        "widespread",
     )
-    fields = arrow_schema(_RESULT)
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copies: Counter = Counter()
-        for batch in batches:
-            copies.update(zip(*(batch[name].to_pylist() for name in row)))
-        found = dict(zip(copies, _extract_section([html for _, _, html in copies], rules)))
-        results = ((*page[:2], *found[page]) for page in copies.elements())
-        while some := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), fields)
-
-    return sections.groupBy("host", "section").applyInArrow(extract, _RESULT)
+    return extracted.select("page_id", "url", "text", "n_template_blocks")
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,62 +102,122 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
             return order, ranks
 
 
-def _extract_section(htmls: list[str | None], rules: TemplateRules) -> Iterator[tuple[str, int]]:
-    pages = [read_page(html or "") for html in htmls]
-    streams = pc.split_pattern(pa.array([page.tokens for page in pages], pa.large_string()), " ")
-    tokens, bounds = arrays.flattened(streams)
-    version = _versions(pages)
-    support = _support(tokens.dictionary_encode().indices.to_numpy(), bounds, version, rules)
-
-    blocks = [block for page in pages for block in page.blocks]
-    base = np.repeat(bounds[:-1], [len(page.blocks) for page in pages])
-    starts = base + np.array([block.start for block in blocks], np.int64)
-    ends = base + np.array([block.end for block in blocks], np.int64)
-
-    def covered_blocks(wanted: Support) -> list[bool]:
-        repeats = np.flatnonzero(support >= wanted.needed(version.max() + 1))
-        before = arrays.offsets_of(arrays.covered(len(tokens), repeats, repeats + rules.min_tokens))
-        return (before[ends] - before[starts] >= rules.min_cover * (ends - starts)).tolist()
-
-    verdicts = zip(blocks, covered_blocks(rules.support), covered_blocks(rules.support_in_article))
-    for page in pages:
-        unique = _unique_blocks(list(islice(verdicts, len(page.blocks))))
-        text = "\n".join(block.text for block in _main_blocks(unique))
-        yield text, len(page.blocks) - len(unique)
-
-
-def _versions(pages: list[Page]) -> np.ndarray:
-    """A number for each page that copies of it share."""
-    numbers: dict[tuple[str, ...], int] = {}
-    contents = (tuple(one.text for one in page.blocks if not one.is_furniture) for page in pages)
-    return np.array([numbers.setdefault(content, len(numbers)) for content in contents])
-
-
-def _support(
-    tokens: np.ndarray, bounds: np.ndarray, version: np.ndarray, rules: TemplateRules
-) -> np.ndarray:
-    """On how many distinct pages the ``min_tokens`` tokens from each position occur."""
-    order, ranks = suffix_array(tokens, rules.min_tokens)
-    page = arrays.owners(bounds)[order]
-    new = arrays.changes(ranks)
-    repeated = ~(new & np.roll(new, -1)) & (order + rules.min_tokens <= bounds[page + 1])
-    order, ranks, page = order[repeated], ranks[repeated], page[repeated]
-    pages_by_rank = np.bincount(np.unique(ranks << 32 | version[page]) >> 32)
-    support = np.zeros(len(tokens), np.int64)
-    support[order] = pages_by_rank[ranks]
-    return support
-
-
-def _unique_blocks(verdicts: list[tuple[Block, bool, bool]]) -> list[Block]:
+def _deal(pages: DataFrame, section_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The number of ``sections`` of each large host, and the pages partitioned by section."""
+    spark = pages.sparkSession
+    host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
+    html = F.make_valid_utf8("html").alias("html")
+    hosted = pages.select("page_id", "url", html, host)
+    size = F.sum(F.zeroifnull(F.octet_length("html")).cast("long") + _PAGE_OVERHEAD)
+    hosts = corpus.written(hosted.groupBy("host").agg(size.alias("size")))
+    counted = hosts.select("host", F.ceil(F.col("size") / section_bytes).alias("sections"))
+    sections = corpus.written(counted.where("sections > 1"))
+
+    section = F.pmod(F.xxhash64(*hosted.columns), F.coalesce("sections", F.lit(1)))
+    sized = lookup(hosted, sections, "host", spread_by=hosted.columns)
+    dealt = sized.select(*hosted.columns, section.alias("section"))
+    # Parsing costs far more than reading, so a task gets no more pages than a scan would give it.
+    total = hosts.agg(F.sum("size")).first()[0] or 0
+    tasks = total // spark._jconf.filesMaxPartitionBytes() + spark.sparkContext.defaultParallelism
+    return sections, dealt.repartition(tasks, *_SECTION)
+
+
+@corpus.step
+def _templates(dealt: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Per ``host``, the hashes of the runs that are template anywhere, and also in articles."""
+    prepare_workers(dealt.sparkSession)
+    schema = "host string, run long, pages long"
+    fields = arrow_schema(schema)
+
+    def count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        htmls: dict[str | None, None] = {}
+        for batch in batches:
+            htmls |= dict.fromkeys(batch["html"].to_pylist())
+        runs, pages, n_pages = _Stream(list(htmls)).repeats(rules.min_tokens)
+        # The null run stands for all of the section's pages.
+        host = pa.repeat(batch["host"][0], len(runs) + 1)
+        yield pa.record_batch([host, [None, *runs.tolist()], np.append(n_pages, pages)], fields)
+
+    counted = dealt.groupBy(*_SECTION).applyInArrow(count_repeats, schema)
+    counts = corpus.written(counted.groupBy("host", "run").agg(F.sum("pages").alias("pages")))
+    totals = counts.where(F.isnull("run")).select("host", F.col("pages").alias("total"))
+    lists = [
+        F.collect_list(F.when(support.is_met(F.col("pages"), F.col("total")), F.col("run")))
+        for support in (rules.support, rules.support_in_article)
+    ]
+    by_host = lookup(counts, totals, "host", spread_by="run").groupBy("host")
+    return by_host.agg(*lists).toDF("host", "repeated", "widespread")
+
+
+class _Stream:
+    """The tokens of some pages, laid end to end."""
+
+    def __init__(self, htmls: list[str | None]):
+        self.pages = [read_page(html or "") for html in htmls]
+        texts = Texts.of(pa.array([page.tokens for page in self.pages], pa.large_string()))
+        tokens = texts.words()
+        self._bounds, self._tokens = tokens.offsets, texts.hashes(tokens)
+        self._page, self._rolling = arrays.owners(tokens.offsets), RollingHash(self._tokens)
+
+    def repeats(self, length: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """The hash of each run that distinct pages share, on how many it is, and of how many."""
+        numbers: dict[tuple[str, ...], int] = {}
+        contents = (tuple(b.text for b in page.blocks if not b.is_furniture) for page in self.pages)
+        version = np.array([numbers.setdefault(content, len(numbers)) for content in contents])
+
+        symbols = pa.array(self._tokens).dictionary_encode().indices.to_numpy()
+        order, ranks = suffix_array(symbols, length)
+        new = arrays.changes(ranks)
+        repeated = ~(new & np.roll(new, -1)) & self._fits(order, length)
+        order, ranks = order[repeated], ranks[repeated]
+        pages = np.bincount(np.unique(ranks << 32 | version[self._page[order]]) >> 32)[ranks]
+        shared = arrays.changes(ranks) & (pages > 1)
+        return self._rolling.at(order[shared], length).view(np.int64), pages[shared], len(numbers)
+
+    def covered_blocks(self, templates: pa.ListArray, rules: TemplateRules) -> list[bool]:
+        """For each block of each page, whether the runs of that page's template cover it."""
+        starts = np.flatnonzero(self._fits(np.arange(len(self._tokens)), rules.min_tokens))
+        runs, per_page = arrays.flattened(templates)
+        found = pc.is_in(
+            self._rolling.at(starts, rules.min_tokens).view(np.int64) + self._page[starts],
+            pa.array(runs.to_numpy() + arrays.owners(per_page)),
+        )
+        starts = starts[found.to_numpy(zero_copy_only=False)]
+        covered = arrays.covered(len(self._tokens), starts, starts + rules.min_tokens)
+        before = arrays.offsets_of(covered).data
+        return [
+            before[base + one.end] - before[base + one.start]
+            >= rules.min_cover * (one.end - one.start)
+            for base, page in zip(self._bounds.data, self.pages)
+            for one in page.blocks
+        ]
+
+    def _fits(self, starts: np.ndarray, length: int) -> np.ndarray:
+        return starts + length <= self._bounds[self._page[starts] + 1]
+
+
+def _extract(html: pa.Array, *templates: pa.ListArray, rules: TemplateRules) -> Columns:
+    stream = _Stream(html.to_pylist())
+    blocks = (block for page in stream.pages for block in page.blocks)
+    judged = zip(blocks, *(stream.covered_blocks(runs, rules) for runs in templates))
+    texts, removed = [], []
+    for page in stream.pages:
+        unique = _unique_blocks(list(islice(judged, len(page.blocks))))
+        texts.append("\n".join(block.text for block in _main_blocks(unique)))
+        removed.append(len(page.blocks) - len(unique))
+    return {"text": texts, "n_template_blocks": removed}
+
+
+def _unique_blocks(judged: list[tuple[Block, bool, bool]]) -> list[Block]:
     """Remove the template, given whether each block is covered by either measure of support."""
     chars = [0, 0]
-    for block, _, widespread in verdicts:
+    for block, _, widespread in judged:
         if block.region == Region.ARTICLE and not block.is_furniture:
             chars[widespread] += len(block.text)
     is_copy = chars[True] >= chars[False]
     return [
         block
-        for block, repeated, widespread in verdicts
+        for block, repeated, widespread in judged
         if not (widespread and not is_copy if block.region == Region.ARTICLE else repeated)
     ]
 

@@ -52,6 +52,14 @@ def test_repetition_alone_removes_each_hosts_template(spark, as_if_large, sectio
     assert extracted(spark, rows, section_bytes=section_bytes) == texts
 
 
+@pytest.mark.parametrize("n_banners, is_template", [(86, True), (78, False)])
+def test_all_sections_of_a_host_get_the_same_template(spark, n_banners, is_template):
+    banner, texts = prose("banner", 10), [prose(number, 24) for number in range(200)]
+    shown = [f"{banner}\n{text}" for text in texts[:n_banners]] + texts[n_banners:]
+    rows = [("http://a.example/", paragraphs(text)) for text in shown]
+    assert extracted(spark, rows, section_bytes=200_000) == (texts if is_template else shown)
+
+
 def test_repeats_on_other_hosts_in_one_page_or_in_copies_are_not_template(spark):
     text = "\n".join([prose(1, 10)] * 3)
     rows = [(f"http://{host}.example/", paragraphs(text)) for host in ("a", "a", "a", "b", "c")]
