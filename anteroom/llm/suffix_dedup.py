@@ -23,8 +23,6 @@ from anteroom.operators.joins import lookup
 # A bucket is split if it has more fragments than an even partition, within these bounds.
 BUCKET_FRAGMENTS = (64, 16_384)
 
-_FRAGMENTS = "fragments array<struct<start: int, end: int, anchor: long, fragment: binary>>"
-
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """Remove every byte inside a string of ``min_bytes`` that also starts earlier in the corpus.
@@ -49,11 +47,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
 @corpus.step
 def _first_occurrences(docs: DataFrame, window: int) -> DataFrame:
-    """Per ``doc``, its repeated ``anchors`` and the ``firsts`` among the suffixes under them."""
-    seed = seed_length(window)
-    anchors = repeated_anchors(docs, partial(_anchor, window=window, seed=seed))
-    cut = corpus.with_findings(docs, anchors, partial(_cut, window=window, seed=seed), _FRAGMENTS)
-    fragments = _distinct(cut.withColumns({"doc": corpus.document_key(), "start": F.lit(0)}))
+    """Per ``doc``, the runs of suffixes that are ``suspects``, and the ``firsts`` among those."""
+    regions = _suspect_regions(docs, window)
+    fragments = _distinct_fragments(regions, window, seed_length(window))
     firsts = map_groups(
         _split_crowded_buckets(fragments, window),
         "anchor",
@@ -62,19 +58,42 @@ def _first_occurrences(docs: DataFrame, window: int) -> DataFrame:
         sized_by="fragment",
         order=["doc", "start"],
     )
-    listed = firsts.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("firsts"))
-    return anchors.join(listed, "doc", "left")
+    span = F.struct("start", "end")
+    return (
+        regions.select("doc", span.alias("suspect"))
+        .unionByName(firsts.select("doc", span.alias("first")), allowMissingColumns=True)
+        .groupBy("doc")
+        .agg(F.collect_set("suspect").alias("suspects"), F.collect_list("first").alias("firsts"))
+    )
 
 
-def _distinct(cut: DataFrame) -> DataFrame:
-    """The earliest copy of each fragment. No suffix of a later copy can be a first occurrence."""
-    pieces = cut.select("doc", "start", F.explode("fragments").alias("piece")).select(
-        "piece.anchor",
-        "piece.fragment",
-        "doc",
-        (F.col("start") + F.col("piece.start")).alias("start"),
-    )
-    return corpus.written(corpus.earliest(pieces, ["anchor", "fragment"], "doc", "start"))
+@corpus.step
+def _suspect_regions(docs: DataFrame, window: int) -> DataFrame:
+    """Each maximal run of suffixes whose anchors are repeated, with its text as ``fragment``."""
+    anchor = partial(_anchor, window=window, seed=seed_length(window))
+
+    def cut_out(column: pa.Array, repeated: pa.Array) -> Columns:
+        texts = Texts.of(column)
+        runs = Spans.where(anchor(texts).among(repeated).runs.mask(len(texts.data)), texts.offsets)
+        fragments = texts.cut(runs.starts, runs.ends + window - 1).column()
+        return {"regions": runs.column(texts.offsets, fragment=fragments)}
+
+    schema = "regions array<struct<start: int, end: int, fragment: binary>>"
+    cut = corpus.with_findings(docs, repeated_anchors(docs, anchor), cut_out, schema)
+    return cut.withColumn("doc", corpus.document_key()).select("doc", F.inline("regions"))
+
+
+@corpus.step
+def _distinct_fragments(regions: DataFrame, window: int, seed: int) -> DataFrame:
+    """Cut regions by anchor, and keep only the earliest copy of each fragment.
+
+    No suffix of a later copy can be a first occurrence.
+    """
+    schema = "pieces array<struct<start: int, end: int, anchor: long, fragment: binary>>"
+    cut = with_computed(regions, partial(_cut, window=window, seed=seed), schema, "fragment")
+    pieces = cut.select("doc", F.col("start").alias("base"), F.inline("pieces"))
+    placed = pieces.withColumn("start", F.col("base") + F.col("start"))
+    return corpus.earliest(placed, ["anchor", "fragment"], "doc", "start")
 
 
 def _split_crowded_buckets(fragments: DataFrame, window: int) -> DataFrame:
@@ -91,8 +110,7 @@ def _split_crowded_buckets(fragments: DataFrame, window: int) -> DataFrame:
             break
         roomy.append(lookup(fragments, crowded, "anchor", spread_by="fragment", how="left_anti"))
         rest = lookup(fragments, crowded, "anchor", spread_by="fragment", how="left_semi")
-        recut = partial(_cut, window=window, seed=seed)
-        fragments = _distinct(with_computed(rest, recut, _FRAGMENTS, "fragment"))
+        fragments = _distinct_fragments(rest, window, seed)
     return reduce(DataFrame.unionByName, roomy, fragments)
 
 
@@ -111,12 +129,9 @@ def _anchor(texts: Texts, window: int, seed: int) -> Anchored:
     return Anchored.find(seed_hashes, texts.offsets, window, seed)
 
 
-def _cut(column: pa.Array, repeated: pa.Array | None = None, *, window: int, seed: int) -> Columns:
-    """The distinct fragments of each text, or only those under the ``repeated`` anchors."""
+def _cut(column: pa.Array, window: int, seed: int) -> Columns:
     texts = Texts.of(column)
     found = _anchor(texts, window, seed)
-    if repeated is not None:
-        found = found.among(repeated)
     content, runs = texts.data.tobytes(), found.runs
     first_index: dict[tuple[int, bytes], int] = {}
     places = zip(arrays.owners(runs.offsets).data, runs.starts.data, runs.ends.data)
@@ -124,7 +139,7 @@ def _cut(column: pa.Array, repeated: pa.Array | None = None, *, window: int, see
         first_index.setdefault((owner, content[start : end + window - 1]), index)
     found = found.only(np.fromiter(first_index.values(), np.int64))
     fragments = pa.array([fragment for _, fragment in first_index], pa.binary())
-    return {"fragments": found.runs.column(texts.offsets, anchor=found.anchors, fragment=fragments)}
+    return {"pieces": found.runs.column(texts.offsets, anchor=found.anchors, fragment=fragments)}
 
 
 def _sort_buckets(fragments: pa.RecordBatch, buckets: np.ndarray, window: int) -> Columns:
@@ -147,10 +162,10 @@ def _sort_buckets(fragments: pa.RecordBatch, buckets: np.ndarray, window: int) -
     }
 
 
-def _remove(column: pa.Array, repeated: pa.Array, firsts: pa.Array, window: int) -> Columns:
+def _remove(column: pa.Array, suspects: pa.Array, firsts: pa.Array, window: int) -> Columns:
     texts = Texts.of(column)
-    suspects = _anchor(texts, window, seed_length(window)).among(repeated).runs
-    removed = later_windows(suspects, Spans.of(firsts, texts.offsets), texts.offsets, window)
+    runs = (Spans.of(lists, texts.offsets) for lists in (suspects, firsts))
+    removed = later_windows(*runs, texts.offsets, window)
     spans = Spans.where(removed, texts.offsets)
     lost = arrays.offsets_of(spans.ends - spans.starts)[spans.offsets]
     return {
