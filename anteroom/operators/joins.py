@@ -29,14 +29,18 @@ def lookup(
     spread_by: str | Sequence[str],
     how: str = "left",
     counted: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join facts to a dimension that has one row, or very few, per ``key``.
 
-    A dimension known to be small is broadcast. Otherwise the keys are counted, once per table,
-    in the facts or in ``counted`` where a table with the same keys is cheaper to scan, and salts
-    any hot ones. ``how`` may be any join that does not keep unmatched dimension rows.
+    A dimension whose files are small is broadcast, unless the caller forbids it. Otherwise the keys
+    are counted, once per table, in the facts or in ``counted`` where a table with the same keys is
+    cheaper to scan, and any hot ones are salted. ``how`` may be any join that does not keep
+    unmatched dimension rows.
     """
-    if fits_broadcast(dimension):
+    if not may_broadcast:
+        dimension = dimension.hint("merge")
+    elif fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
     counted = facts if counted is None else counted
     saltings = _measured.setdefault(counted, {})
