@@ -48,6 +48,15 @@ class Change:
         """The stored rows that the change removes."""
         return self._match(stored, "left_semi")
 
+    def alters(self, stored: DataFrame) -> bool:
+        """Whether the change does more than put back the rows that it removes."""
+        balance = self.removed(stored).withColumn("_gain", F.lit(-1))
+        if self.rows is not None:
+            added = self.rows.select(*stored.columns).withColumn("_gain", F.lit(1))
+            balance = balance.unionByName(added)
+        gains = balance.groupBy(*stored.columns).agg(F.sum("_gain").alias("_gain"))
+        return not gains.where("_gain != 0").isEmpty()
+
     def touched_partitions(self, stored: DataFrame) -> set[int]:
         """The partitions that gain or lose a row. Finding them reads only keys."""
         if self.parents is not None:

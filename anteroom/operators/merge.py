@@ -69,8 +69,8 @@ def registrant_changes(stored: Store, documents: DataFrame, *, any_order: bool =
         )
         .select(key, "last.*", "first.*")
     )
-    rows = _as_stored(with_name_key("registrants", merged), any_order)
-    return {"registrants": Change(keys, rows)}
+    rows = materialize(_as_stored(with_name_key("registrants", merged), any_order))
+    return {"registrants": Change.upsert(rows, key)}
 
 
 def client_changes(stored: Store, documents: DataFrame, *, any_order: bool = False) -> Changes:

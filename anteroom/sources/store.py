@@ -61,6 +61,7 @@ class Store(Tables):
         self.location = location
         self._schemas = tables
         self._opened: dict[str, DataFrame] = {}
+        self._partitioned: dict[str, DataFrame] = {}
         names = files.list_names(spark, f"{location}/commits")
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = max(versions, default=0)
@@ -95,7 +96,9 @@ class Store(Tables):
 
     def partitioned(self, name: str) -> DataFrame:
         """A table with the ``partition`` of each row."""
-        return self._placed(name, self._open(name))
+        if name not in self._partitioned:
+            self._partitioned[name] = self._placed(name, self._open(name))
+        return self._partitioned[name]
 
     def changed_in(self, name: str) -> int:
         """The version that last changed a table, 0 if none has."""
@@ -120,6 +123,7 @@ class Store(Tables):
         self.version += 1
         self._state = state
         self._opened = {name: rows for name, rows in self._opened.items() if name not in written}
+        self._partitioned = {}
 
     def superseded_folders(self) -> list[str]:
         """What earlier versions and their failed rivals wrote that is not in use.
@@ -151,10 +155,12 @@ class Store(Tables):
         if not isinstance(update, Change):
             return self._write(name, self._placed(name, update))
         change, stored = update.mapped(partial(self._placed, name)), self.partitioned(name)
-        if PARTITION not in stored.columns or not self._folders(name):
+        if not (folders := self._folders(name)):
             return self._write(name, change.apply(stored))
+        if PARTITION not in stored.columns:
+            return self._write(name, change.apply(stored)) if change.alters(stored) else folders
         touched = change.touched_partitions(stored)
-        spared = [f for f in self._folders(name) if int(f.rpartition("=")[2]) not in touched]
+        spared = [folder for folder in folders if int(folder.rpartition("=")[2]) not in touched]
         if not touched:
             return spared
         return spared + self._write(name, change.apply(stored[stored[PARTITION].isin(touched)]))

@@ -77,6 +77,20 @@ def test_a_batch_rewrites_only_the_months_that_its_filings_enter_or_leave(spark,
     assert [folder[-6:] for folder in unused] == ["202402", "202406"]
 
 
+def test_a_table_without_partitions_is_rewritten_only_if_a_row_differs(spark, store):
+    def files_after(name):
+        named = activity("MIN", "text", people=[(1, name)])
+        load_feed(store, feed(spark, [document("a", named), document(None)]))
+        tables = ("registrants", "lobby_clients", "lobbyists", "quarantined_deliveries")
+        return {table: set(store[table].inputFiles()) for table in tables}
+
+    first, repeated, erased = map(files_after, ["Ro", "Ro", None])
+    assert repeated == first
+    assert [table for table in first if erased[table] != first[table]] == ["lobbyists"]
+    assert "Ro" not in store["lobbyists"].first()
+    assert store["quarantined_deliveries"].count() == 1
+
+
 def test_what_a_failed_commit_wrote_is_listed_once_it_cannot_be_used(spark, store):
     rival = Store(spark, store.location)
     store.commit(upsert(spark, a="1"))
