@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 from anteroom.llm.tasks import Columns, unused_name, with_computed
 from anteroom.session import using_defaults
 from anteroom.sources.scratch import materialize, scratch_folder, scratch_scope
+from anteroom.sources.sizes import fits_broadcast
 
 SPANS = "array<struct<start: int, end: int>>"
 
+# No table is broadcast whose texts and lists take more memory than this. A span takes 32 bytes.
+BROADCAST_BYTES = 2**27
+_ELEMENT_BYTES = 32
+
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _NO_ID = 2**63 - 1
 
@@ -74,6 +79,21 @@ def among(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return _screen(rows, F.col("doc"), chosen, "left_semi").join(chosen, "doc", "left_semi")
 
 
+def only_looks_small(table: DataFrame) -> bool:
+    """Whether a written table's files would be broadcast, but its texts and lists must not be.
+
+    Those of a large group of copies take next to no room on disk, so they are measured unpacked.
+    """
+    sizes = [
+        F.array_size(name).cast("long") * _ELEMENT_BYTES if "<" in kind else F.octet_length(name)
+        for name, kind in table.dtypes
+        if kind.startswith(("array", "binary", "string"))
+    ]
+    if not sizes or not fits_broadcast(table):
+        return False
+    return sum(total or 0 for total in table.agg(*map(F.sum, sizes)).first()) > BROADCAST_BYTES
+
+
 def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     """Give each row its ``doc``'s one row of findings, as a struct whose name is returned."""
     key, name = unused_name(docs, "key"), unused_name(docs, "found")
@@ -87,7 +107,7 @@ def attach_rare(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     The findings are never broadcast, as their lists can be far larger in memory than on disk.
     """
     if findings.count() > 64 * _FILTER_WORDS:
-        return attach(docs, findings)
+        return attach(docs, findings.hint("merge"))
     maybe, others = (_screen(docs, document_key(), findings, how) for how in ("semi", "anti"))
     joined, name = attach(maybe, findings.hint("merge"))
     return joined.union(others.withColumn(name, F.lit(None))), name
@@ -97,7 +117,7 @@ def with_findings(
     docs: DataFrame, findings: DataFrame, compute: Callable[..., Columns], schema: str
 ) -> DataFrame:
     """Add the columns that ``compute`` makes from the texts and the columns of their findings."""
-    joined, name = attach(docs, findings)
+    joined, name = attach(docs, findings.hint("merge") if only_looks_small(findings) else findings)
     found = [F.col(name)[field] for field in findings.columns if field != "doc"]
     return with_computed(joined, compute, schema, "text", *found).drop(name)
 

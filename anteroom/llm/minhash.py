@@ -248,7 +248,8 @@ def _prefix_filtered(crowds: DataFrame, texts: DataFrame, similarity: Similarity
         sets = shingle_sets(column, similarity.shingle_words)
         return {"shingles": pa.array([one.view(np.int64) for one in sets], pa.list_(pa.int64()))}
 
-    listed = with_computed(crowds.join(texts, "doc"), list_shingles, "shingles array<long>", "text")
+    with_texts = _with_texts(crowds, texts, spread_by="centre")
+    listed = with_computed(with_texts, list_shingles, "shingles array<long>", "text")
     held = (
         corpus.written(listed.drop("text"))
         .select(*crowds.columns, F.explode("shingles").alias("shingle"))
@@ -278,11 +279,16 @@ def _confirmed(
         these, those = choose(rows, _similar_pairs(rows, offsets, similarity))
         return {"doc": rows["component"].take(these), "component": rows["component"].take(those)}
 
-    with_texts = lookup(tiles, texts, "doc", spread_by="tile", how="inner")
+    with_texts = _with_texts(tiles, texts, spread_by="tile")
     schema = "doc struct<id: long, tie: long>, component struct<id: long, tie: long>"
     return map_groups(with_texts, "tile", link, schema, sized_by="text")
 
 
+def _with_texts(rows: DataFrame, texts: DataFrame, spread_by: str) -> DataFrame:
+    is_safe = not corpus.only_looks_small(texts)
+    return lookup(rows, texts, "doc", spread_by=spread_by, how="inner", may_broadcast=is_safe)
+
+
 def _similar_pairs(rows: pa.RecordBatch, tiles: np.ndarray, wanted: Similarity) -> Iterator[Pairs]:
     """For each tile, the rows of its outsiders and of the members that they are similar to."""
     sets = shingle_sets(rows["text"], wanted.shingle_words)
