@@ -1,14 +1,16 @@
 """Delete repeated runs of lines, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-A window is a run that is just long enough to matter: ``min_lines`` lines, or fewer that have
+A window is a run that is just long enough to winnow: ``min_lines`` lines, or fewer that have
 ``min_bytes``. The line with the least hash in a window is its fingerprint, so two copies of a
 window are sure to select the same line. Each selected position is joined to the earliest one with
 its fingerprint, and the match is extended both ways for as long as the lines agree. A position
 carries one window's worth of neighbours, and the next fingerprint takes over from there.
 
 A very common line may have other neighbours at its earliest position. The windows that the
-extension did not cover are therefore matched once more, by all their lines. That misses no repeat
-and never pairs a position with more than one other. No Python runs on the executors.
+extension did not cover are therefore matched once more, by all their lines. Repeats shorter than a
+window, such as a line of boilerplate, are found by matching each remaining line on its own. That
+misses no repeat and never pairs a position with more than one other. No Python runs on the
+executors.
 """
 
 from collections.abc import Callable
@@ -23,7 +25,9 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int = 200) -> DataFrame:
-    """Delete each run of ``min_lines`` lines, or ``min_bytes``, that also starts earlier.
+    """Delete each run of one or more lines that also starts earlier.
+
+    ``min_lines`` and ``min_bytes`` size the windows that are winnowed, and leave the result alone.
 
     Adds ``removed_lines``, numbered from 0, and ``kept_text``. Lines end at a line feed and are
     compared without the white space around them. A blank line does not count, and goes or stays
@@ -52,7 +56,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
 def repeated_runs(docs: DataFrame, min_lines: int = 3, min_bytes: int = 200) -> DataFrame:
     """Runs of lines, from ``start`` to before ``end``, that a ``doc`` shares with a ``source``.
 
-    Runs overlap, and together they cover the lines that ``remove_repeated_lines`` deletes.
+    Runs overlap, and together they cover every later copy of ``min_lines`` lines or ``min_bytes``.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
@@ -79,11 +83,30 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3, min_bytes: int = 200) ->
 
 @corpus.step
 def _removed_lines(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
-    runs = repeated_runs(docs, min_lines, min_bytes)
-    lines = runs.select("doc", F.explode(F.sequence("start", F.col("end") - 1)).alias("line"))
+    line = F.explode(F.sequence("start", F.col("end") - 1)).alias("line")
+    covered = corpus.written(repeated_runs(docs, min_lines, min_bytes).select("doc", line))
+    lines = covered.unionByName(_short_repeats(docs, covered).select("doc", line))
     return lines.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
+def _short_repeats(docs: DataFrame, covered: DataFrame) -> DataFrame:
+    """The later copies of lines that are not ``covered``, each from ``start`` to before ``end``.
+
+    No repeated run covers the first copy of a line, so that is always among the remaining ones.
+    """
+    own, following = F.col("around")[0], F.col("around")[1]
+    lines = _lines(docs, 0).select(
+        "doc",
+        own["number"].alias("start"),
+        F.coalesce(following["number"], "n_lines").alias("end"),
+        own["hash"].alias("hash"),
+    )
+    # Line numbers take next to no room on disk, so small files do not make a broadcast safe.
+    taken = covered.withColumnRenamed("line", "start").hint("merge")
+    remaining = corpus.written(lines.join(taken, ["doc", "start"], "left_anti"))
+    return _after_first(remaining, "hash", F.struct("doc", "start"), ["doc", "start"])
+
+
 def _lines(docs: DataFrame, reach: int) -> DataFrame:
     """Each line that counts, at index ``reach`` among the lines ``around`` it."""
 
@@ -136,13 +159,9 @@ def _winnow(lines: DataFrame, reach: int, min_bytes: int) -> DataFrame:
 def _extend_from_earliest(positions: DataFrame, reach: int) -> DataFrame:
     """For each later position of a fingerprint, the lines that agree ``left`` and ``right``."""
     place = F.struct("doc", F.col("numbers")[reach].alias("line"), "hashes")
-    firsts = positions.groupBy("fingerprint").agg(
-        F.min(place).alias("first"), F.count("*").alias("n")
-    )
-    shared = corpus.written(firsts.where("n > 1").drop("n"))
-    paired = lookup(positions, shared, "fingerprint", spread_by=["doc", "numbers"], how="inner")
+    later = _after_first(positions, "fingerprint", place, ["doc", "numbers"])
     agree = [F.col("hashes")[at] == F.col("first.hashes")[at] for at in range(2 * reach + 1)]
-    return paired.where(place != F.col("first")).select(
+    return later.select(
         *positions.columns,
         F.col("first.doc").alias("source"),
         _leading(agree[:reach][::-1]).alias("left"),
@@ -150,6 +169,14 @@ def _extend_from_earliest(positions: DataFrame, reach: int) -> DataFrame:
     )
 
 
+def _after_first(rows: DataFrame, key: str, place: Column, spread_by: list[str]) -> DataFrame:
+    """The rows whose ``place`` is not the ``first`` of their key, with that one."""
+    firsts = rows.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    shared = corpus.written(firsts.where("n > 1").drop("n"))
+    paired = lookup(rows, shared, key, spread_by=spread_by, how="inner")
+    return paired.where(place != F.col("first"))
+
+
 def _covers(window: Column) -> Column:
     return (window.left <= F.col("left")) & (window.right <= F.col("right"))
 

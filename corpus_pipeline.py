@@ -28,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop the documents that this leaves blank.
+    """Delete later copies of lines, however short, and drop the documents that this leaves blank.
 
     ``n_chars`` follows the new text. Null and empty texts and repeated rows pass as they are.
     """

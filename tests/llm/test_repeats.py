@@ -107,13 +107,34 @@ def test_repeated_lines_match_brute_force(spark, min_lines, min_bytes):
     rng = np.random.default_rng(min_lines)
     few_lines = ["\n".join(rng.choice(["a", "b", " b", "c" * 120, "d", ""], 25)) for _ in range(30)]
     texts = tangled_corpus(min_lines) + few_lines
-    rows = by_id(remove_repeated_lines(documents(spark, texts), min_lines, min_bytes))
-    expected = brute_force.removed_lines(texts, min_lines, min_bytes)
+    docs, covered = documents(spark, texts), [set() for _ in texts]
+    for run in repeated_runs(docs, min_lines, min_bytes).collect():
+        covered[run.doc.id].update(range(run.start, run.end))
+    in_windows = brute_force.removed_lines(texts, min_lines, min_bytes)
+    assert list(map(sorted, covered)) == list(in_windows)
+
+    rows = by_id(remove_repeated_lines(docs, min_lines, min_bytes))
+    expected = brute_force.removed_lines(texts, 1, 0)
     for text, row, removed in zip(texts, rows, expected, strict=True):
         lines = [line for at, line in enumerate((text or "").split("\n")) if at not in removed]
         assert (row.removed_lines, row.kept_text) == (removed, text and "\n".join(lines))
 
 
+def test_short_repeats_go_whatever_their_neighbours(spark, as_if_large):
+    # Boilerplate made up for the test.
+    cases = [
+        ("a\nShare this\nb", "a\nShare this\nb"),
+        ("c\n Share this\n\nd", "c\nd"),
+        ("e\nShare this\nb\nf\ne", "e\nf"),
+        ("tiny", "tiny"),
+        ("tiny", ""),
+        ("a\nShare this\nb\ng\ntiny", "g"),
+    ]
+    texts, kept = zip(*cases)
+    rows = by_id(remove_repeated_lines(documents(spark, texts)))
+    assert tuple(row.kept_text for row in rows) == kept
+
+
 def test_a_run_is_found_even_if_each_line_first_occurs_elsewhere(spark, as_if_large):
     texts = ["a\n1\nb\n2\nc", "x\na\nb\nc\ny", "z\nz\na\n\nb\nc", "a\nb\nd"]
     runs = repeated_runs(documents(spark, texts)).select("doc.id", "start", "end", "source.id")
@@ -139,5 +160,5 @@ def test_line_query_on_the_sample(spark, sample_dir):
     texts = sample_texts(sample_dir)
     assert [row[1:3] for row in by_id(queries.line_dedup(spark, sample_dir))] == [
         (text.count("\n") + 1, len(removed))
-        for text, removed in zip(texts, brute_force.removed_lines(texts, 3, 200))
+        for text, removed in zip(texts, brute_force.removed_lines(texts, 1, 0))
     ]
