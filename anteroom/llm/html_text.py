@@ -41,7 +41,7 @@ class Support:
 
     def is_met(self, pages: Column, total: Column) -> Column:
         """Whether that many ``pages`` of a ``total`` are enough."""
-        return (pages >= self.pages) & (pages >= self.share * total)
+        return (pages >= max(self.pages, 2)) & (pages >= self.share * total)
 
 
 @dataclass(frozen=True)
@@ -64,8 +64,8 @@ def extract_main_text(
     """The ``page_id``, ``url`` and main ``text`` of each row, and its ``n_template_blocks``.
 
     References are decoded, white space in a block becomes one space, and blocks are joined by line
-    feeds. Pages with the same text outside their furniture count as one. The repeats of a large
-    host's sections are added up, so all its pages are held against the same template.
+    feeds. Pages with the same text outside their furniture count as one. Runs are judged by their
+    pages on the whole host, so ``section_bytes`` bounds the work of a task and not the result.
 
     Null or empty html gives an empty text, and long html is read to its end. Rows without a url
     form a host of their own. Ids play no part, and a repeated row is returned as often. No rows
@@ -115,7 +115,8 @@ def _deal(pages: DataFrame, section_bytes: int) -> tuple[DataFrame, DataFrame]:
 
     section = F.pmod(F.xxhash64(*hosted.columns), F.coalesce("sections", F.lit(1)))
     sized = lookup(hosted, sections, "host", spread_by=hosted.columns)
-    dealt = sized.select(*hosted.columns, section.alias("section"))
+    is_whole = F.isnull("sections").alias("is_whole")
+    dealt = sized.select(*hosted.columns, section.alias("section"), is_whole)
     # Parsing costs far more than reading, so a task gets no more pages than a scan would give it.
     total = hosts.agg(F.sum("size")).first()[0] or 0
     tasks = total // spark._jconf.filesMaxPartitionBytes() + spark.sparkContext.defaultParallelism
@@ -124,29 +125,57 @@ def _deal(pages: DataFrame, section_bytes: int) -> tuple[DataFrame, DataFrame]:
 
 @corpus.step
 def _templates(dealt: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Per ``host``, the hashes of the runs that are template anywhere, and also in articles."""
+    """Per ``host``, the hashes of the runs that are template anywhere, and also in articles.
+
+    Most runs are on one page, so sections first hold back their rare ones. That bounds each count
+    from both sides. Where the bounds leave any verdict open, all runs of the host are counted.
+    """
+    supports = rules.support, rules.support_in_article
+    pages, at_most, total = F.col("pages"), F.col("at_most"), F.col("total")
+    # A run that every section holds back is on at most half of the share that it needs.
+    counts = _count_runs(dealt, rules.min_tokens, min(one.share for one in supports) / 2)
+    anywhere, in_article = (one.is_met(pages, total) for one in supports)
+    at_best = F.array(*(one.is_met(at_most, total) for one in supports))
+    is_open = F.array(anywhere, in_article) != at_best
+    undecided = corpus.written(counts.where(is_open).select("host").distinct())
+    if not undecided.isEmpty():
+        again = lookup(dealt, undecided, "host", spread_by="section", how="left_semi")
+        decided = lookup(counts, undecided, "host", spread_by="run", how="left_anti")
+        counts = decided.unionByName(_count_runs(again, rules.min_tokens, 0))
+
+    lists = [F.collect_list(F.when(is_met, F.col("run"))) for is_met in (anywhere, in_article)]
+    by_host = counts.where(anywhere | in_article).groupBy("host")
+    return by_host.agg(*lists).toDF("host", "repeated", "widespread")
+
+
+def _count_runs(dealt: DataFrame, length: int, rare_share: float) -> DataFrame:
+    """Each ``run`` is on at least ``pages``, and ``at_most``, of its host's ``total`` pages.
+
+    A section holds back the runs on up to ``rare_share`` of its pages. At 0 the two bounds agree.
+    """
     prepare_workers(dealt.sparkSession)
-    schema = "host string, run long, pages long"
+    schema = "host string, run long, pages long, rare long"
     fields = arrow_schema(schema)
 
-    def count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_section(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         htmls: dict[str | None, None] = {}
         for batch in batches:
             htmls |= dict.fromkeys(batch["html"].to_pylist())
-        runs, pages, n_pages = _Stream(list(htmls)).repeats(rules.min_tokens)
+        runs, pages, n_pages = _Stream(list(htmls)).runs(length)
+        rare = int(rare_share * n_pages)
+        # Only a section that is its whole host knows that a run on one page is on no other.
+        told = pages > (max(rare, 1) if batch["is_whole"][0].as_py() else rare)
         # The null run stands for all of the section's pages.
-        host = pa.repeat(batch["host"][0], len(runs) + 1)
-        yield pa.record_batch([host, [None, *runs.tolist()], np.append(n_pages, pages)], fields)
-
-    counted = dealt.groupBy(*_SECTION).applyInArrow(count_repeats, schema)
-    counts = corpus.written(counted.groupBy("host", "run").agg(F.sum("pages").alias("pages")))
-    totals = counts.where(F.isnull("run")).select("host", F.col("pages").alias("total"))
-    lists = [
-        F.collect_list(F.when(support.is_met(F.col("pages"), F.col("total")), F.col("run")))
-        for support in (rules.support, rules.support_in_article)
-    ]
-    by_host = lookup(counts, totals, "host", spread_by="run").groupBy("host")
-    return by_host.agg(*lists).toDF("host", "repeated", "widespread")
+        runs, pages = [None, *runs[told].tolist()], np.append(n_pages, pages[told])
+        host = pa.repeat(batch["host"][0], len(runs))
+        yield pa.record_batch([host, runs, pages, np.full(len(runs), rare)], fields)
+
+    counted = dealt.groupBy(*_SECTION).applyInArrow(count_section, schema)
+    sums = (F.sum(name).alias(name) for name in ("pages", "rare"))
+    counts = corpus.written(counted.groupBy("host", "run").agg(*sums))
+    totals = counts.where(F.isnull("run")).selectExpr("host", "pages total", "rare all_rare")
+    found = lookup(counts.where(F.isnotnull("run")), totals, "host", spread_by="run")
+    return found.withColumn("at_most", F.col("pages") + F.col("all_rare") - F.col("rare"))
 
 
 class _Stream:
@@ -159,20 +188,20 @@ class _Stream:
         self._bounds, self._tokens = tokens.offsets, texts.hashes(tokens)
         self._page, self._rolling = arrays.owners(tokens.offsets), RollingHash(self._tokens)
 
-    def repeats(self, length: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The hash of each run that distinct pages share, on how many it is, and of how many."""
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """The hash of each distinct run, on how many distinct pages it is, and of how many."""
         numbers: dict[tuple[str, ...], int] = {}
         contents = (tuple(b.text for b in page.blocks if not b.is_furniture) for page in self.pages)
         version = np.array([numbers.setdefault(content, len(numbers)) for content in contents])
 
         symbols = pa.array(self._tokens).dictionary_encode().indices.to_numpy()
         order, ranks = suffix_array(symbols, length)
-        new = arrays.changes(ranks)
-        repeated = ~(new & np.roll(new, -1)) & self._fits(order, length)
-        order, ranks = order[repeated], ranks[repeated]
-        pages = np.bincount(np.unique(ranks << 32 | version[self._page[order]]) >> 32)[ranks]
-        shared = arrays.changes(ranks) & (pages > 1)
-        return self._rolling.at(order[shared], length).view(np.int64), pages[shared], len(numbers)
+        fits = self._fits(order, length)
+        order, ranks = order[fits], ranks[fits]
+        places = np.sort(ranks << 32 | version[self._page[order]])
+        first = arrays.changes(ranks)
+        pages = np.bincount(places[arrays.changes(places)] >> 32)[ranks[first]]
+        return self._rolling.at(order[first], length).view(np.int64), pages, len(numbers)
 
     def covered_blocks(self, templates: pa.ListArray, rules: TemplateRules) -> list[bool]:
         """For each block of each page, whether the runs of that page's template cover it."""

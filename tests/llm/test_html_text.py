@@ -60,6 +60,22 @@ def test_all_sections_of_a_host_get_the_same_template(spark, n_banners, is_templ
     assert extracted(spark, rows, section_bytes=200_000) == (texts if is_template else shown)
 
 
+@pytest.mark.parametrize("section_bytes", [SECTION_BYTES, 100])
+def test_a_page_per_section_gives_the_text_of_one_section(spark, section_bytes):
+    notice, texts = prose("notice", 10), [prose(number, 48) for number in range(12)]
+    rows = [("http://a.example/", unlabelled_page("a", text)) for text in texts[:2]]
+    rows += [("http://b.example/", f"<article>{paragraphs(one)}<p>{notice}") for one in texts[2:]]
+    assert extracted(spark, rows, section_bytes=section_bytes) == texts
+
+
+def test_runs_that_are_rare_in_a_section_count_towards_the_exact_share(spark):
+    enough, too_few = prose("enough", 10), prose("too few", 10)
+    texts = [prose(number, 24) + f"\n{too_few}" * (number >= 121) for number in range(200)]
+    shown = [f"{enough}\n{text}" for text in texts[:80]] + texts[80:]
+    rows = [("http://a.example/", paragraphs(text)) for text in shown]
+    assert extracted(spark, rows, section_bytes=60_000) == texts
+
+
 def test_repeats_on_other_hosts_in_one_page_or_in_copies_are_not_template(spark):
     text = "\n".join([prose(1, 10)] * 3)
     rows = [(f"http://{host}.example/", paragraphs(text)) for host in ("a", "a", "a", "b", "c")]
