@@ -10,6 +10,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
 from itertools import accumulate, islice
 
 import numpy as np
@@ -71,8 +72,11 @@ def extract_main_text(
     form a host of their own. Ids play no part, and a repeated row is returned as often. No rows
     give no rows. Other columns are ignored.
     """
-    sections, dealt = _deal(pages, section_bytes)
-    templates = _templates(dealt, rules).join(sections, "host", "left")
+    sections, placed, tasks = _place(pages, section_bytes)
+    dealt = placed.repartition(tasks, *_SECTION)
+    listed = dealt.join(_originals(placed).hint("merge"), _SECTION)
+    distinct = listed.where(F.array_contains("originals", F.xxhash64("html"))).drop("originals")
+    templates = _templates(distinct, rules).join(sections, "host", "left")
     every_section = F.sequence(F.lit(0), F.coalesce("sections", F.lit(1)) - 1)
     copied = templates.withColumn("section", F.explode(every_section))
     extracted = with_computed(
@@ -102,8 +106,8 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
             return order, ranks
 
 
-def _deal(pages: DataFrame, section_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The number of ``sections`` of each large host, and the pages partitioned by section."""
+def _place(pages: DataFrame, section_bytes: int) -> tuple[DataFrame, DataFrame, int]:
+    """The ``sections`` of each large host, the pages with their ``section``, and a task count."""
     spark = pages.sparkSession
     host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
     html = F.make_valid_utf8("html").alias("html")
@@ -116,11 +120,26 @@ def _deal(pages: DataFrame, section_bytes: int) -> tuple[DataFrame, DataFrame]:
     section = F.pmod(F.xxhash64(*hosted.columns), F.coalesce("sections", F.lit(1)))
     sized = lookup(hosted, sections, "host", spread_by=hosted.columns)
     is_whole = F.isnull("sections").alias("is_whole")
-    dealt = sized.select(*hosted.columns, section.alias("section"), is_whole)
+    placed = sized.select(*hosted.columns, section.alias("section"), is_whole)
     # Parsing costs far more than reading, so a task gets no more pages than a scan would give it.
     total = hosts.agg(F.sum("size")).first()[0] or 0
     tasks = total // spark._jconf.filesMaxPartitionBytes() + spark.sparkContext.defaultParallelism
-    return sections, dealt.repartition(tasks, *_SECTION)
+    return sections, placed, tasks
+
+
+@corpus.step
+def _originals(placed: DataFrame) -> DataFrame:
+    """Per section, the hashes of the html that stands for all of a host's pages with its text."""
+    digested = with_computed(placed.select(*_SECTION, "html"), _digests, "digest binary", "html")
+    hashed = digested.withColumn("page", F.xxhash64("html"))
+    chosen = corpus.earliest(hashed, ["host", "digest"], "page", "section")
+    return chosen.groupBy(*_SECTION).agg(F.collect_list("page").alias("originals"))
+
+
+def _digests(htmls: pa.Array) -> Columns:
+    pages = (read_page(html or "") for html in htmls.to_pylist())
+    texts = ("\n".join(one.text for one in page.blocks if not one.is_furniture) for page in pages)
+    return {"digest": [sha256(text.encode()).digest() for text in texts]}
 
 
 @corpus.step
@@ -161,12 +180,12 @@ def _count_runs(dealt: DataFrame, length: int, rare_share: float) -> DataFrame:
         htmls: dict[str | None, None] = {}
         for batch in batches:
             htmls |= dict.fromkeys(batch["html"].to_pylist())
-        runs, pages, n_pages = _Stream(list(htmls)).runs(length)
-        rare = int(rare_share * n_pages)
+        runs, pages = _Stream(list(htmls)).runs(length)
+        rare = int(rare_share * len(htmls))
         # Only a section that is its whole host knows that a run on one page is on no other.
         told = pages > (max(rare, 1) if batch["is_whole"][0].as_py() else rare)
         # The null run stands for all of the section's pages.
-        runs, pages = [None, *runs[told].tolist()], np.append(n_pages, pages[told])
+        runs, pages = [None, *runs[told].tolist()], np.append(len(htmls), pages[told])
         host = pa.repeat(batch["host"][0], len(runs))
         yield pa.record_batch([host, runs, pages, np.full(len(runs), rare)], fields)
 
@@ -188,20 +207,16 @@ class _Stream:
         self._bounds, self._tokens = tokens.offsets, texts.hashes(tokens)
         self._page, self._rolling = arrays.owners(tokens.offsets), RollingHash(self._tokens)
 
-    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The hash of each distinct run, on how many distinct pages it is, and of how many."""
-        numbers: dict[tuple[str, ...], int] = {}
-        contents = (tuple(b.text for b in page.blocks if not b.is_furniture) for page in self.pages)
-        version = np.array([numbers.setdefault(content, len(numbers)) for content in contents])
-
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each distinct run, and on how many of the pages it is."""
         symbols = pa.array(self._tokens).dictionary_encode().indices.to_numpy()
         order, ranks = suffix_array(symbols, length)
         fits = self._fits(order, length)
         order, ranks = order[fits], ranks[fits]
-        places = np.sort(ranks << 32 | version[self._page[order]])
+        places = np.sort(ranks << 32 | self._page[order])
         first = arrays.changes(ranks)
         pages = np.bincount(places[arrays.changes(places)] >> 32)[ranks[first]]
-        return self._rolling.at(order[first], length).view(np.int64), pages, len(numbers)
+        return self._rolling.at(order[first], length).view(np.int64), pages
 
     def covered_blocks(self, templates: pa.ListArray, rules: TemplateRules) -> list[bool]:
         """For each block of each page, whether the runs of that page's template cover it."""

@@ -76,6 +76,18 @@ def test_runs_that_are_rare_in_a_section_count_towards_the_exact_share(spark):
     assert extracted(spark, rows, section_bytes=60_000) == texts
 
 
+@pytest.mark.parametrize("section_bytes", [2**30, 200_000])
+def test_copies_count_once_in_however_many_sections(spark, as_if_large, section_bytes):
+    quotation = prose("quotation", 10)
+    texts = [f"{prose(number % 2, 48)}\n{quotation}" for number in range(600)]
+    texts += [prose(number, 48) for number in range(2, 12)]
+    rows = [
+        (f"http://a.example/{number}", f"<nav>{number % 7}</nav><article>{paragraphs(text)}")
+        for number, text in enumerate(texts)
+    ]
+    assert extracted(spark, rows, section_bytes=section_bytes) == texts
+
+
 def test_repeats_on_other_hosts_in_one_page_or_in_copies_are_not_template(spark):
     text = "\n".join([prose(1, 10)] * 3)
     rows = [(f"http://{host}.example/", paragraphs(text)) for host in ("a", "a", "a", "b", "c")]
