@@ -30,11 +30,15 @@ def predict_issue_codes(
     *,
     training_rows: int = 1_000_000,
     features: int = HASHED_FEATURES,
+    model_weights: int = MODEL_WEIGHTS,
 ) -> DataFrame:
     """Learn from the coded activities up to a year, and predict the code of all the others.
 
     Naive Bayes learns in a single pass, from an even sample of about ``training_rows`` if there are
     more, which also bounds the number of codes. Without training rows there is no prediction.
+
+    The model holds about ``model_weights`` numbers at most. If codes times ``features`` is more,
+    words are hashed into fewer features, which costs accuracy; raise it as far as memory allows.
     """
     spark = described.sparkSession
     rows = described.withColumn("filed_code", F.upper("general_issue_code"))
@@ -44,7 +48,7 @@ def predict_issue_codes(
     training = rows.where(trains & (F.pmod(F.xxhash64("activity_id"), labelled) < training_rows))
     codes = sorted(code for (code,) in training.select("filed_code").distinct().collect())
     labels = F.broadcast(literal_table(spark, _LABELS, list(enumerate(codes))))
-    width = min(features, MODEL_WEIGHTS // len(codes) + 1)
+    width = min(features, model_weights // len(codes) + 1)
 
     examples = with_word_features(training.join(labels, "filed_code"), "description", width)
     model = NaiveBayes(smoothing=SMOOTHING).fit(examples)

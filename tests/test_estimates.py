@@ -162,6 +162,13 @@ def test_any_number_of_codes_can_be_learned_and_training_can_be_bounded(spark):
     assert predict_issue_codes(rows, 2019, training_rows=50).count() == 1
 
 
+def test_the_weight_budget_decides_whether_words_are_told_apart(spark):
+    training = [(2019, "MIN", "ore"), (2019, "PWR", "grid"), (2019, "PWR", "grid")]
+    rows = described(spark, *training, (2020, None, "ore"))
+    for weights, code in [(1, "PWR"), (2**16, "MIN")]:
+        assert predict_issue_codes(rows, 2019, model_weights=weights).first().predicted_code == code
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
 def test_theme_volumes_account_for_every_described_activity(spark, request, tables):
     folder = TableFolder(spark, request.getfixturevalue(tables))
