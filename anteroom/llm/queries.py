@@ -1,11 +1,15 @@
-"""Each operator applied to a whole table of a folder, with one summary row per input row."""
+"""Each operator applied to a whole table of a folder."""
+
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anteroom.llm import bpe, warc
 from anteroom.llm.decontamination import find_contamination
+from anteroom.llm.filter_audit import audit_filters
 from anteroom.llm.html_text import extract_main_text
+from anteroom.llm.language_id import identify_languages, train_language_model
 from anteroom.llm.line_dedup import remove_repeated_lines
 from anteroom.llm.minhash import Similarity, group_near_duplicates
 from anteroom.llm.quality import judge_quality
@@ -14,6 +18,9 @@ from anteroom.llm.suffix_dedup import remove_repeated_bytes
 from anteroom.sources.scratch import scratch_folder
 from anteroom.sources.tables import spread_text
 
+# The same question as ``filter_interactions``, in plain DuckDB SQL.
+FILTER_INTERACTIONS_SQL = Path(__file__).with_name("filter_interactions.sql")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` of a folder."""
@@ -119,6 +126,19 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model that has not seen the ``held_out`` quarter."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    docs = read_table(spark, folder, "documents").withColumn("held_out", fold.eqNullSafe(2))
+    model = train_language_model(docs.where("NOT held_out"))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of the five standard filters removes from each source, in all their orders."""
+    return audit_filters(*(read_table(spark, folder, name) for name in ("documents", "labels")))
+
+
 def token_digests() -> list[Column]:
     """The SHA-256 of packed ``token_ids``, and that of the ``decoded`` bytes."""
     return [
