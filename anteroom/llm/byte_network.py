@@ -73,8 +73,9 @@ class ByteNetwork:
 
     def cut(self, texts: Texts, owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """A window from each start in the text of each owner, padded where it juts out."""
-        places = (texts.offsets[owners] + starts)[:, None] + np.arange(self.shape.window)
-        inside = (places >= texts.offsets[owners, None]) & (places < texts.offsets[owners + 1, None])
+        firsts, ends = texts.offsets[owners, None], texts.offsets[owners + 1, None]
+        places = firsts + starts[:, None] + np.arange(self.shape.window)
+        inside = (places >= firsts) & (places < ends)
         return np.where(inside, texts.data.take(places, mode="clip"), np.int16(PADDING))
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:

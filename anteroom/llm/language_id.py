@@ -75,9 +75,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     its letters. It is therefore about a half for a text that is half in another language.
 
     A null text, one without a letter, and any text under an empty model is ``und`` with a score of
-    0. Ties go to the language that sorts first. Long texts are read to their end. Each row is judged
-    on its own, so ids and repeated rows play no part. No rows give no rows. Other columns are kept,
-    unless they have the name of an added one.
+    0. Ties go to the language that sorts first. Long texts are read to their end. Each row is
+    judged on its own, so ids and repeated rows play no part. No rows give no rows. Other columns
+    are kept, unless they have the name of an added one.
     """
     readable = F.when(_has_letter(), F.col("text").cast("binary"))
     return with_computed(docs, partial(_predict, model), "lang_pred string, score double", readable)

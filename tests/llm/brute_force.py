@@ -5,7 +5,9 @@ import re
 from base64 import b64decode
 from collections import Counter
 from functools import cache
-from itertools import combinations, groupby
+from hashlib import sha256
+from heapq import heappop, heappush
+from itertools import combinations, groupby, pairwise
 from pathlib import Path
 
 import tiktoken
@@ -143,3 +145,61 @@ def contamination(texts, items, length):
                     hit[at : at + size] = [True] * size
                     ids |= owners[window]
         yield [match.span() for match in matches], hit, sorted(map(str, ids - {None}))
+
+
+def faults(turns):
+    """The first fault of each pair of role and text, or None."""
+    seen, found = set(), []
+    for role, text in turns:
+        tests = {
+            "blank": not words(text),
+            "duplicate": (role, text) in seen,
+            "truncated": not "".join(words(text)).endswith(tuple(".!?")),
+        }
+        found.append(next((fault for fault, holds in tests.items() if holds), None))
+        seen.add((role, text))
+    return found
+
+
+def cheapest_repair(turns):
+    """The cost, audit and turns of the first complete repair among all, tried cheapest first."""
+    found, queue, visited = faults(turns), [(0, "", 0, [])], set()
+    while True:
+        cost, audit, done, repaired = heappop(queue)
+        initials = "".join(role[:1] or "?" for role, _ in repaired)
+        if not re.fullmatch("s?(ua)*u?", initials) or (done, initials[-1:]) in visited:
+            continue
+        if done == len(turns) and re.fullmatch("(s?(ua)+)?", initials):
+            return cost, audit, repaired
+        visited.add((done, initials[-1:]))
+        options = [(3, "I", [(role, "")]) for role in ("user", "assistant")]
+        if done < len(turns):
+            options.append((4, "D", []))
+        if done < len(turns) and found[done] in (None, "truncated"):
+            extra, text = 3 * bool(found[done]), turns[done][1]
+            options.append((extra, "K", [turns[done]]))
+            options += [(3 + extra, "R", [(role, text)]) for role in ("user", "assistant")]
+        for price, edit, added in options:
+            heappush(queue, (cost + price, audit + edit, done + (edit != "I"), repaired + added))
+
+
+def in_turn_order(rows):
+    """The role and text of rows of turn, role and text."""
+    filled = [(turn, *(" " if one is None else one for one in said)) for turn, *said in rows]
+    filled.sort(key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+    return [row[1:] for row in filled]
+
+
+def repair_report(rows):
+    """The gaps, faults, cost, audit and digest of one conversation."""
+    turns, numbers = in_turn_order(rows), {row[0] for row in rows} - {None}
+    cost, audit, repaired = cheapest_repair(turns)
+    initials = [role[:1] for role, _ in turns]
+    return (
+        max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,
+        *map(faults(turns).count, ("blank", "duplicate", "truncated")),
+        sum(one + other not in ("su", "ua", "au") for one, other in pairwise(initials)),
+        cost,
+        audit,
+        sha256("\n".join(f"{role}:{text}" for role, text in repaired).encode()).hexdigest(),
+    )

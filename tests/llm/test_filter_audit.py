@@ -71,8 +71,9 @@ def test_other_filters_match_running_them_one_by_one(spark):
 
 def test_every_one_of_many_parts_gets_its_rows(spark):
     docs = spark.range(300).selectExpr("id doc_id", "id source", "'same' text")
-    audit = audit_filters(docs, frame(spark, LABELS, [])).where("filter_order = 'EDCBA' AND step = 1")
-    assert rows_of(audit.groupBy("removed", "shapley").count()) == [(0, 0, 1), (1, 60, 299)]
+    audit = audit_filters(docs, frame(spark, LABELS, []))
+    copies_first = audit.where("filter_order = 'EDCBA' AND step = 1")
+    assert rows_of(copies_first.groupBy("removed", "shapley").count()) == [(0, 0, 1), (1, 60, 299)]
 
 
 def test_no_documents_give_no_rows(spark):
