@@ -1,0 +1,99 @@
+"""Find the topics of a text with one hash lookup per word, however many topics there are.
+
+A keyword must stand between characters that are no ASCII letter, digit or underscore. Each run of
+those inside it is therefore a whole word of any text that it matches, and one such run serves as
+its anchor. Only the keywords whose anchor a text has are tested on it.
+"""
+
+import re
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+from zlib import crc32
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType
+
+from anteroom import schemas
+from anteroom.functions.literals import constant, only_listed
+from anteroom.functions.text import any_of, whole_words
+from anteroom.sources.dictionary import Topic
+
+# The only characters that match an ASCII letter in some case and yet end a word.
+_LOOKALIKES = {
+    "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}": "i",
+    "\N{LATIN SMALL LETTER DOTLESS I}": "i",
+    "\N{LATIN SMALL LETTER LONG S}": "s",
+    "\N{KELVIN SIGN}": "k",
+}
+
+# What an anchor stands for: a topic, its codes, and a pattern for its keywords with that anchor.
+_CANDIDATES = schemas.records(
+    anchor=schemas.TEXT,
+    key=schemas.TEXT,
+    codes=schemas.TEXTS,
+    pattern=schemas.TEXT,
+    is_keyword=schemas.FLAG,
+)
+
+
+def can_index(topic: Topic) -> bool:
+    """Whether all its keywords have an anchor, and no strip pattern can cut a word in two."""
+    return not topic.strip_patterns and all(map(_runs, topic.keywords))
+
+
+def indexed_topics(topics: Sequence[Topic], text: Column, code: Column) -> Column:
+    """The keys of those topics, all of which ``can_index``, that a text and its issue code have."""
+    buckets = _buckets(topics)
+    table = constant(buckets, ArrayType(MapType(schemas.TEXT, _CANDIDATES)))
+
+    def look_up(word: Column) -> Column:
+        return F.try_element_at(F.get(table, (F.crc32(word) % len(buckets)).cast("int")), word)
+
+    known = [anchor for bucket in buckets for anchor in bucket]
+    anchors = F.array_distinct(only_listed(F.split(F.lower(text), r"\W"), known))
+
+    # With a lookalike it is open where words end, so any anchor within the text is a candidate.
+    is_odd = any_of(F.contains(text, F.lit(letter)) for letter in _LOOKALIKES)
+    folded = F.lower(F.translate(text, "".join(_LOOKALIKES), "".join(_LOOKALIKES.values())))
+    everything = F.flatten(F.flatten(F.transform(table, F.map_values)))
+
+    def within(letters: Column) -> Column:
+        return F.filter(everything, lambda one: F.contains(letters, one["anchor"]))
+
+    by_letters, by_words = F.transform(F.array(folded), within), F.transform(anchors, look_up)
+    candidates = F.flatten(F.when(is_odd, by_letters).otherwise(by_words))
+
+    def holds(one: Column) -> Column:
+        allowed = (F.size(one["codes"]) == 0) | F.array_contains(one["codes"], code)
+        return allowed & ((one["is_keyword"] & ~is_odd) | F.rlike(text, one["pattern"]))
+
+    return F.coalesce(F.array_distinct(F.filter(candidates, holds)["key"]), F.array())
+
+
+def _buckets(topics: Sequence[Topic]) -> list[dict[str, list[dict]]]:
+    """A hash table from anchors to candidates. A keyword's anchor is its least shared run."""
+    shared = Counter(run for topic in topics for word in topic.keywords for run in _runs(word))
+    buckets = [defaultdict(list) for _ in range(len(shared) + 1)]
+    for topic in topics:
+        anchored = defaultdict(list)
+        for keyword in topic.keywords:
+            anchored[min(_runs(keyword), key=lambda run: (shared[run], -len(run)))].append(keyword)
+        for anchor, keywords in anchored.items():
+            candidate = {
+                "anchor": anchor,
+                "key": topic.key,
+                "codes": topic.codes,
+                "pattern": whole_words(keywords),
+                "is_keyword": anchor in map(_folded, keywords),
+            }
+            buckets[crc32(anchor.encode()) % len(buckets)][anchor].append(candidate)
+    return buckets
+
+
+def _folded(keyword: str) -> str:
+    return keyword.translate(str.maketrans(_LOOKALIKES)).lower()
+
+
+def _runs(keyword: str) -> list[str]:
+    return re.findall(r"\w+", _folded(keyword), re.ASCII)

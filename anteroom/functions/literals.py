@@ -1,10 +1,13 @@
 """Python values as columns, where ``lit`` alone does not do."""
 
-from collections.abc import Mapping
+import json
+import re
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def wall_clock(moment: datetime | None) -> Column:
@@ -17,3 +20,30 @@ def listed_value(numbers: Mapping[int, int], key: Column | str) -> Column:
     """The number listed for the key, null if there is none."""
     entries = [F.lit(part) for entry in numbers.items() for part in entry]
     return F.try_element_at(F.create_map(*entries).cast("map<bigint,bigint>"), key)
+
+
+def constant(value: list | dict, kind: DataType) -> Column:
+    """A list or mapping of any size as one constant, which reaches the JVM in a single call."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def is_listed(column: str, values: Collection[int | str]) -> Column:
+    """``isin`` for thousands of values, in a single call to the JVM. Scans can skip by it."""
+    return F.expr(_sql_in(column, values))
+
+
+def only_listed(elements: Column, values: Collection[int | str]) -> Column:
+    """The elements of an array that are among the values, found with one hash lookup each."""
+    return F.call_function("filter", elements, F.expr(f"element -> {_sql_in('element', values)}"))
+
+
+def _sql_in(name: str, values: Collection[int | str]) -> str:
+    return f"{name} IN ({', '.join(map(_sql_literal, values))})" if values else "false"
+
+
+def _sql_literal(value: int | str) -> str:
+    if isinstance(value, int):
+        return f"{value}L"
+    if re.fullmatch("[0-9A-Za-z_./:=-]*", value):
+        return f"'{value}'"
+    return f"CAST(X'{value.encode().hex()}' AS STRING)"

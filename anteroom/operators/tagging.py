@@ -1,4 +1,8 @@
-"""Tag activities with topics. All topics are tested in one pass over the text, with no shuffle."""
+"""Tag activities with topics, in one pass over the text and with no shuffle.
+
+Each word is looked up in an index of all keywords. Only a topic with strip patterns, which sees a
+text of its own, or with a keyword that has no ASCII letter or digit, is tested separately.
+"""
 
 from collections.abc import Sequence
 from functools import lru_cache
@@ -6,6 +10,7 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from anteroom.functions.keyword_index import can_index, indexed_topics
 from anteroom.functions.text import (
     has_keyword,
     labels_where,
@@ -14,6 +19,7 @@ from anteroom.functions.text import (
     upper_case,
 )
 from anteroom.sources.dictionary import Topic
+from anteroom.sources.sizes import in_several_tasks
 
 UPPER_TEXT = "_upper_text"
 
@@ -31,7 +37,7 @@ def with_upper_text(activities: DataFrame) -> DataFrame:
 def with_topics(activities: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     """Add ``topics``, the sorted topic keys of each activity; empty, never null, if it has none."""
     keys = _row_topic_keys(tuple(topics))
-    return with_upper_text(activities).withColumn("topics", keys).drop(UPPER_TEXT)
+    return with_upper_text(in_several_tasks(activities)).withColumn("topics", keys).drop(UPPER_TEXT)
 
 
 def with_stored_topics(activities: DataFrame, tags: DataFrame) -> DataFrame:
@@ -75,20 +81,22 @@ def where_in_place(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_met", F.explode_outer(F.array(condition))).where("_met").drop("_met")
 
 
-def tag_topics(activities: DataFrame, topics: Sequence[Topic], *carried: str) -> DataFrame:
+def tag_topics(activities: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     """One row per activity and topic, however many of the topic's keywords it holds."""
-    return by_topic(with_topics(activities, topics)).select("activity_id", "topic_key", *carried)
+    return by_topic(with_topics(activities, topics)).select("activity_id", "topic_key")
 
 
 @lru_cache(maxsize=8)
 def _row_topic_keys(topics: tuple[Topic, ...]) -> Column:
-    """The expression for a dictionary, built once since that takes thousands of JVM calls."""
+    """The expression for a dictionary, built once since that takes many calls to the JVM."""
     return _topic_keys(topics, F.col("description"), F.col(UPPER_TEXT), F.col("general_issue_code"))
 
 
 def _topic_keys(topics: Sequence[Topic], text: Column, upper_text: Column, code: Column) -> Column:
-    ordered = sorted(topics, key=lambda topic: topic.key)
-    return labels_where({topic.key: _matches(topic, text, upper_text, code) for topic in ordered})
+    others = [topic for topic in topics if not can_index(topic)]
+    tested = labels_where({topic.key: _matches(topic, text, upper_text, code) for topic in others})
+    looked_up = indexed_topics(list(filter(can_index, topics)), text, code)
+    return F.sort_array(F.concat(looked_up, tested))
 
 
 def _matches(topic: Topic, text: Column, upper_text: Column, code: Column) -> Column:

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# The input that is worth a task of its own, that Spark never splits, and that fills a task.
+_LEAST_TASK_BYTES, _UNSPLIT_BYTES, _MOST_TASK_BYTES = 2**19, 2**22, 2**27
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the distinct tables that the rows are computed from."""
@@ -16,3 +19,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     This is a safe test for rows that are filtered or aggregated from their input, not exploded.
     """
     return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def tasks_if_small(rows: DataFrame) -> int | None:
+    """How many tasks the rows can keep busy, or None if they would not fit into a single one."""
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return min(size // _LEAST_TASK_BYTES + 1, cores) if size <= _MOST_TASK_BYTES else None
+
+
+def in_one_task_if_tiny(rows: DataFrame) -> DataFrame:
+    """The same rows, in one partition if they are so few that grouping them needs no shuffle."""
+    return rows.coalesce(1) if input_bytes(rows) < _UNSPLIT_BYTES else rows
+
+
+def in_several_tasks(rows: DataFrame) -> DataFrame:
+    """Rows that each take much work, dealt out if they come from one file too small to be split."""
+    if rows.isStreaming or not _LEAST_TASK_BYTES <= input_bytes(rows) < _UNSPLIT_BYTES:
+        return rows
+    return rows.repartition(tasks_if_small(rows)) if len(rows.inputFiles()) == 1 else rows

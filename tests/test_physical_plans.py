@@ -26,12 +26,17 @@ def plan_of(spark, capsys):
     return explain
 
 
+def patterns_needed(dictionary):
+    """One for all that the keyword index finds, and one for each topic that masks its text."""
+    return 1 + sum(bool(topic.strip_patterns) for topic in dictionary)
+
+
 def test_tagging_scans_once_matches_once_and_does_not_shuffle(spark, sample_dir, plan_of):
     inputs = Inputs(spark, sample_dir)
     plan = plan_of(tag_topics(inputs["lobbying_activities"], inputs.topics))
     assert plan.count("ReadSchema") == 1
-    assert plan.count("RLIKE") == len(inputs.topics)
-    assert plan.count("upper(description") == 1
+    assert plan.count("RLIKE") == patterns_needed(inputs.topics) == 3
+    assert plan.count("upper(description") == plan.count("split(lower(description") == 1
     assert "Exchange" not in plan
 
 
@@ -68,7 +73,7 @@ def test_text_in_a_single_row_group_is_spread_over_the_cores(spark, sample_dir,
 def test_filtering_on_topics_does_not_repeat_the_matching(spark, sample_dir, plan_of):
     inputs = Inputs(spark, sample_dir)
     plan = plan_of(where_in_place(inputs.tagged, F.size("topics") > 0))
-    assert plan.count("RLIKE") == len(inputs.topics)
+    assert plan.count("RLIKE") == patterns_needed(inputs.topics)
 
 
 @pytest.mark.parametrize("query", [topics.client_drilldown, search.search_drilldown])

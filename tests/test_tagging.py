@@ -1,9 +1,11 @@
 """The topic dictionary and the rules by which it tags activities."""
 
 import json
+from random import Random
 
 import pytest
 
+from anteroom.functions.text import has_keyword, labels_where
 from anteroom.operators.tagging import tag_topics, with_topics
 from anteroom.reports import dictionary
 from anteroom.reports.dictionary import keyword_hits, rule_rejections
@@ -109,6 +111,23 @@ def test_a_keyword_tags_the_same_rows_alone_and_among_many(spark):
     ]
 
 
+def test_looking_words_up_finds_what_the_patterns_find(spark):
+    pieces = ["is", "IS", "ski", *"k4_éÉßİıſ\N{KELVIN SIGN}日"]
+    rng, marks = Random(3), [" ", " ", " ", "-", "+", "'", "\n"]
+
+    def made_up(most):
+        alphabet = pieces[: rng.choice([5, 9, 14])] + marks
+        return "".join(rng.choices(alphabet, k=rng.randint(1, most)))
+
+    topics = [Topic(f"t{number:02d}", keywords=(made_up(4), made_up(3))) for number in range(60)]
+    rows = [{"activity_id": number, "description": made_up(25)} for number in range(3000)]
+    tagged = with_topics(table(spark, "lobbying_activities", rows), topics)
+    plain = labels_where({one.key: has_keyword(tagged.description, one.keywords) for one in topics})
+    pairs = tagged.select("topics", plain).collect()
+    assert all(found == expected for found, expected in pairs)
+    assert sum(len(found) for found, _ in pairs) > len(rows)
+
+
 def test_frequent_phrases_are_exact_even_if_one_summary_is_too_small(spark, monkeypatch):
     monkeypatch.setattr(dictionary, "SUMMARY_COUNTERS", 50)
     texts = [
