@@ -7,19 +7,22 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from anteroom import schemas
 from anteroom.jobs.backfill import PAGES_PER_SAVE, run_backfill
 from anteroom.jobs.load import load_feed
 from anteroom.jobs.publish import publish
 from anteroom.jobs.refresh import OVERLAP_DAYS, refresh
+from anteroom.jobs.replay import replay
 from anteroom.operators.backfill import FIRST_YEAR, LAST_YEAR
+from anteroom.reports.deliveries import delivery_outcomes
 from anteroom.session import build_session
-from anteroom.sources import pages
+from anteroom.sources import files, pages
 from anteroom.sources.dictionary import read_topics
+from anteroom.sources.layout import PERIOD, PERIODS, SHARDS
 from anteroom.sources.publication import Publication
-from anteroom.sources.store import PERIODS, Store
+from anteroom.sources.store import Store
 from anteroom.sources.tables import FILES_PER_BATCH, stream_parquet
 from anteroom.streaming.ingest import land_pages, merge_feed
 
@@ -34,6 +37,7 @@ LOCATIONS = {
     "landing": "location of the landed documents and of their checkpoint",
     "feed": "Parquet table of deliveries",
     "topics": "JSON file of topics",
+    "corrections": "JSON file that maps faulty texts to right ones, or to null",
     "destination": "base location of the publication",
     "data": "store, publication or plain folder of tables",
 }
@@ -68,7 +72,7 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the feed, or the part of it posted since a time, into the store."""
-    load_feed(_store(spark, args), _feed(spark, args), args.since)
+    load_feed(_store(spark, args), args.feed, args.since)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,7 +89,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge recent filings and publish again."""
     outcome = refresh(
         _store(spark, args),
-        _feed(spark, args),
+        args.feed,
         read_topics(spark, args.topics),
         args.destination,
         overlap_days=args.overlap_days,
@@ -94,6 +98,24 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     outcome.show(truncate=False, vertical=True)
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correct quarantined deliveries, and merge those that become sound."""
+    corrections = json.loads(files.read_text(spark, args.corrections))
+    outcomes = replay(_store(spark, args), corrections)
+    outcomes.groupBy("outcome", "faults").count().orderBy("outcome").show(truncate=False)
+
+
+def _ledger(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the outcomes of the latest runs' deliveries, or save that of every delivery."""
+    published = Publication(spark, args.destination).read("filings")
+    outcomes = delivery_outcomes(_store(spark, args), published)
+    if args.save:
+        outcomes.write.parquet(args.save)
+    else:
+        counts = outcomes.groupBy("run_no", "since", "outcome", "published").count()
+        counts.orderBy(counts.run_no.desc(), "outcome", "published").show(args.rows)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first rows of a query, or save all of them."""
     query = pkgutil.resolve_name(f"anteroom.plans.{args.name}")
@@ -114,11 +136,7 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
-    return Store(spark, args.store, args.seed, period=args.period)
-
-
-def _feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return spark.read.schema(schemas.FEED).parquet(args.feed)
+    return Store(spark, args.store, args.seed, period=args.period, shards=args.shards)
 
 
 def _setting(text: str) -> tuple[str, object]:
@@ -141,7 +159,9 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{location}", required=True, help=LOCATIONS[location])
         if "store" in locations:
             options.add_argument("--seed", help="folder of tables that a new store starts from")
-            options.add_argument("--period", choices=PERIODS, help="partitioning of a new store")
+            layout = options.add_argument_group("partitions of a new store")
+            layout.add_argument("--period", choices=PERIODS, default=PERIOD, help="of filings")
+            layout.add_argument("--shards", type=int, default=SHARDS, help="of each kind of party")
         if "pages" in locations:
             options.add_argument("--layout", choices=PAGE_READERS, default="parquet")
         return options.add_argument
@@ -164,11 +184,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--overlap-days", type=int, default=OVERLAP_DAYS)
     option("--dry-run", action="store_true", help="show what is due and change nothing")
 
+    command("replay", _replay, "store", "corrections")
+
     option = command("query", _query, "data")
     option("name", help="area and query, such as topics.topic_volume")
     option("--set", type=_setting, action="append", default=[], metavar="PARAMETER=VALUE")
-    option("--rows", type=int, default=50, help="number of rows to show")
-    option("--save", help="new folder for the whole result, as Parquet")
+    for option in (option, command("ledger", _ledger, "store", "destination")):
+        option("--rows", type=int, default=50, help="number of rows to show")
+        option("--save", help="new folder for the whole result, as Parquet")
 
     option = command("superseded", _superseded, "store")
     option("--destination", help=LOCATIONS["destination"])

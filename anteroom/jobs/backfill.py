@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 from anteroom.jobs.load import marker_changes
 from anteroom.operators import backfill, pages
 from anteroom.operators.backfill import Advance
-from anteroom.operators.change import Change
+from anteroom.operators.batch import Batch
 from anteroom.operators.coverage import Coverage
 from anteroom.operators.merge import batch_changes
-from anteroom.sources.scratch import materialize, scratch_scope
+from anteroom.operators.quarantine import set_aside
+from anteroom.schemas import PARTITION
+from anteroom.sources.scratch import materialize, own_scratch_folder, scratch_scope
 from anteroom.sources.store import Store
 
 PAGES_PER_SAVE = 10_000
@@ -61,17 +64,34 @@ def store_pages(
 ) -> Iterator[list[Advance]]:
     """Merge the loadable pages and quarantine the faulty ones, pausing after each step's commit.
 
-    Until a step's markers are saved, another run loads its pages again, which changes nothing.
+    The pending bodies are read and parsed once, into a table with a partition per step, and the
+    store is searched once for the filings of all steps. Until a step's markers are saved, another
+    run loads its pages again, which changes nothing.
     """
     pending = backfill.pending_fetches(fetches, Coverage.read(store["ingest_state"]), years)
-    stops = {} if max_pages is None else backfill.pages_beyond(pending, max_pages)
-    for step, continued_year in backfill.page_ranges(pending, pages_per_save):
-        with scratch_scope():
-            split = materialize(pages.split_pages(step))
-            stops = backfill.stop_pages(split, stops)
-            loaded = backfill.with_action(split, stops).where(F.col("action") == backfill.LOAD)
-            faulty = {"quarantined_fetches": Change.upsert(pages.faulty_fetches(split), "fetch_id")}
-            store.commit(*batch_changes(store, pages.page_documents(loaded)), faulty)
-            unfinished = {*stops, continued_year} if max_pages is None else years
-            advances = backfill.advances(loaded, unfinished)
-        yield advances
+    limits = {} if max_pages is None else backfill.pages_beyond(pending, max_pages)
+    starts = backfill.step_starts(pending, pages_per_save)
+    with own_scratch_folder(store.spark) as folder:
+        split = materialize(backfill.split_by_step(pending, starts), folder, partition_by="step")
+        stops = backfill.stop_pages(split, limits)
+        loaded = backfill.with_action(split, stops).where(F.col("action") == backfill.LOAD)
+        documents = pages.page_documents(loaded)
+        places = _partitions_to_search(store, documents) if starts else {0: None}
+        progress = backfill.advances(loaded, stops if max_pages is None else years)
+        for step in range(len(starts) + 1):
+            own, advances = F.col("step") == step, progress.get(step, [])
+            size = sum(advance.filings for advance in advances)
+            faulty = pages.faulty_fetches(split.where(own))
+            with scratch_scope():
+                batch = Batch.of_written(documents.where(own), size, within=places.get(step, ()))
+                quarantine = partial(set_aside, store, "quarantined_fetches", faulty)
+                store.commit(*batch_changes(store, batch), quarantine)
+            yield advances
+
+
+def _partitions_to_search(store: Store, documents: DataFrame) -> dict[int, list[int]]:
+    """By step, where its filings are stored already or will be stored by an earlier step."""
+    steps = documents.select("filing_uuid", "step", store.layout.partition("filings"))
+    for name in ("filings", "lobbying_activities"):
+        steps = steps.union(store.partitioned(name).select("filing_uuid", F.lit(-1), PARTITION))
+    return backfill.earlier_partitions(steps.toDF("filing_uuid", "step", PARTITION))

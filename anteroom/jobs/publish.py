@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,7 @@ from pyspark.sql import functions as F
 from anteroom.operators.coverage import Coverage
 from anteroom.operators.datasets import activities_wide, filings_wide, named_filings
 from anteroom.operators.parties import org_first_seen
-from anteroom.operators.tagging import tag_topics, with_stored_topics
-from anteroom.schemas import PARTITION
+from anteroom.operators.tagging import by_topic, with_topics
 from anteroom.sources.dictionary import Topic, topic_table
 from anteroom.sources.publication import Publication
 from anteroom.sources.scratch import materialize, scratch_scope
@@ -26,18 +26,20 @@ def publish(
     """Rebuild tags and first appearances, then replace the publication at ``destination``.
 
     Both are rebuilt in full, since a dictionary edit or a renamed client changes old rows. The
+    activities are tagged once, into a table that gives both the tags and the published rows. The
     manifest is written last and takes its version from ``now``, by default the current time.
     """
     first_seen = org_first_seen(store["filings"], store["lobby_clients"])
-    store.commit(new_tags(store, topics), {"org_first_seen": first_seen})
+    activities = store.read("lobbying_activities").drop("foreign_entity_issues")
     coverage = Coverage.read(store["ingest_state"])
     publication = Publication(store.spark, destination)
     with scratch_scope():
+        tagged = cache(lambda: materialize(with_topics(activities, topics)))
+        store.commit(lambda: _tags_of(tagged(), topics), {"org_first_seen": first_seen})
         named = materialize(named_filings(store, store["org_first_seen"]))
-        tagged = with_stored_topics(store["lobbying_activities"], store["activity_topics"])
         datasets = {
             "filings": filings_wide(store, named),
-            "activities": activities_wide(tagged, named, counted=store["lobbying_activities"]),
+            "activities": activities_wide(tagged(), named),
             "org_first_seen": store["org_first_seen"],
         }
         manifest = publication.replace(
@@ -53,8 +55,7 @@ def publish(
 
 def new_tags(store: Store, topics: Sequence[Topic]) -> Updates:
     """All tags made anew, and the dictionary that they stem from."""
-    tags = tag_topics(store.partitioned("lobbying_activities"), topics, PARTITION)
-    return {"activity_topics": tags, "topic_dictionary": topic_table(store.spark, topics)}
+    return _tags_of(with_topics(store.read("lobbying_activities"), topics), topics)
 
 
 def has_current_tags(store: Store) -> bool:
@@ -74,6 +75,11 @@ def republish(
     return both.where(F.col("topics_before") != F.col("topics_after"))
 
 
+def _tags_of(tagged: DataFrame, topics: Sequence[Topic]) -> Updates:
+    dictionary = topic_table(tagged.sparkSession, topics)
+    return {"activity_topics": by_topic(tagged), "topic_dictionary": dictionary}
+
+
 def _tagged(publication: Publication, name: str) -> DataFrame:
     tagged = publication.read("activities").where(F.size("topics") > 0)
     return tagged.select("activity_id", F.col("topics").alias(name))

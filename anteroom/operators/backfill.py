@@ -1,16 +1,19 @@
 """Choose the fetched pages that a backfill loads, and the progress markers that follow."""
 
-from collections.abc import Container, Iterator, Mapping
+from collections.abc import Container, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from anteroom.functions.literals import listed_value
+from anteroom.functions.literals import constant, listed_value
 from anteroom.operators.coverage import CURSOR_MARKER, DONE_MARKER, Coverage
 from anteroom.operators.ordering import page, top
-from anteroom.operators.pages import SOUND, check_pages
+from anteroom.operators.pages import SOUND, check_pages, split_pages
+from anteroom.schemas import ARRIVAL, PARTITION
 from anteroom.sources.scratch import materialize
+from anteroom.sources.sizes import in_one_task_if_tiny, in_several_tasks
 
 # The reporting years that a backfill covers unless told otherwise.
 FIRST_YEAR = 1999
@@ -18,6 +21,8 @@ LAST_YEAR = 2026
 
 LOAD = "load"
 
+_PLACES = ArrayType(ARRIVAL)
+
 
 @dataclass(frozen=True)
 class Advance:
@@ -49,23 +54,40 @@ def pending_fetches(fetches: DataFrame, coverage: Coverage, years: range) -> Dat
     return fetches.where(F.col("filing_year").isin(unfinished) & ~_before_cursor(coverage))
 
 
-def page_ranges(pending: DataFrame, size: int) -> Iterator[tuple[DataFrame, int | None]]:
-    """The fetches of every ``size`` pages in order, each with the year that the next ones begin in.
-
-    Only page numbers are read to find the ranges, and each range is a filter for the scan.
-    """
+def step_starts(pending: DataFrame, size: int) -> list[tuple[int, int]]:
+    """The year and page that begin each step of ``size`` pages but the first. No body is read."""
     if size < 1:
         raise ValueError("A step must hold at least one page")
-    pages, starts = pending.select("filing_year", "page_no").distinct(), []
-    if pages.count() > size:
-        numbered = page(pages, pages.columns, offset=size)
-        starts = sorted(numbered.where((F.col("position") - 1) % size == 0).collect())
-    year, remaining = F.col("filing_year"), pending
-    for next_year, next_page, _ in starts:
-        before = (year < next_year) | ((year == next_year) & (F.col("page_no") < next_page))
-        yield remaining.where(before), next_year
-        remaining = pending.where(~before)
-    yield remaining, None
+    pages = in_one_task_if_tiny(pending).select("filing_year", "page_no").distinct()
+    if pages.count() <= size:
+        return []
+    numbered = page(pages, pages.columns, offset=size)
+    firsts = numbered.where((F.col("position") - 1) % size == 0).drop("position")
+    return sorted(map(tuple, firsts.collect()))
+
+
+def split_by_step(pending: DataFrame, starts: list[tuple[int, int]]) -> DataFrame:
+    """The rows of ``split_pages`` with their ``step`` from 0, those of a step lying together."""
+    if not starts:
+        return split_pages(in_several_tasks(pending)).withColumn("step", F.lit(0))
+
+    def step(year: str) -> Column:
+        place = F.array(F.col(year).cast("long"), "page_no")
+        return F.size(F.filter(constant(starts, _PLACES), lambda start: start <= place))
+
+    gathered = pending.withColumn("step", step("filing_year")).hint("rebalance", "step")
+    return split_pages(gathered).withColumn("step", step("listing_year"))
+
+
+def earlier_partitions(copies: DataFrame) -> dict[int, list[int]]:
+    """By ``step``, each ``partition`` of the filings that an earlier step has a copy of too."""
+    filings = copies.groupBy("filing_uuid").agg(
+        F.array_remove(F.collect_set("step"), F.min("step")).alias("later_steps"),
+        F.collect_set(PARTITION).alias("partitions"),
+    )
+    pairs = filings.select(F.explode("later_steps").alias("step"), "partitions")
+    searched = pairs.select("step", F.explode("partitions").alias(PARTITION))
+    return dict(searched.groupBy("step").agg(F.collect_set(PARTITION)).collect())
 
 
 def pages_beyond(pending: DataFrame, max_pages: int) -> dict[int, int]:
@@ -78,8 +100,8 @@ def pages_beyond(pending: DataFrame, max_pages: int) -> dict[int, int]:
 def stop_pages(checked: DataFrame, known: Mapping[int, int]) -> dict[int, int]:
     """By year, the first page that has no sound fetch, unless a ``known`` stop comes before it."""
     sound = F.bool_or(F.col("status") == SOUND).alias("sound")
-    broken = checked.groupBy("listing_year", "page_no").agg(sound).where(~F.col("sound"))
-    found = broken.groupBy("listing_year").agg(F.min("page_no")).collect()
+    pages = in_one_task_if_tiny(checked).groupBy("listing_year", "page_no").agg(sound)
+    found = pages.where("NOT sound").groupBy("listing_year").agg(F.min("page_no")).collect()
     return {**known, **{year: min(first, known.get(year, first)) for year, first in found}}
 
 
@@ -106,21 +128,23 @@ def plan_fetches(fetches: DataFrame, coverage: Coverage, years: range) -> DataFr
     return skipped.select(columns).unionByName(pending.select(columns))
 
 
-def advances(loaded: DataFrame, unfinished: Container[int]) -> list[Advance]:
-    """How far the loaded rows of ``split_pages`` take each year.
+def advances(loaded: DataFrame, unfinished: Container[int]) -> dict[int, list[Advance]]:
+    """By step, how far the loaded rows of ``split_by_step`` take each year.
 
-    A year is done unless it is ``unfinished`` or its last page links to a next one.
+    A year is done with its last step, unless it is ``unfinished`` or links to a next page.
     """
-    years = loaded.groupBy("listing_year").agg(
+    years = in_one_task_if_tiny(loaded).groupBy("step", "listing_year").agg(
         F.max("page_no"),
         F.count_distinct("page_no"),
         F.count("position"),
         F.max_by("has_next", F.struct("page_no", "fetch_id")),
     )
-    return [
-        Advance(year, *counts, done=not has_next and year not in unfinished)
-        for year, *counts, has_next in sorted(years.collect())
-    ]
+    rows, by_step = sorted(years.collect()), {}
+    last_steps = {year: step for step, year, *_ in rows}
+    for step, year, *counts, has_next in rows:
+        done = step == last_steps[year] and not has_next and year not in unfinished
+        by_step.setdefault(step, []).append(Advance(year, *counts, done=done))
+    return by_step
 
 
 def _before_cursor(coverage: Coverage) -> Column:

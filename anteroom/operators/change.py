@@ -1,33 +1,38 @@
 """A change to a table, stated so that it can be applied to any part of that table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from anteroom.functions.literals import is_listed
 from anteroom.operators.joins import lookup
 from anteroom.schemas import PARTITION
 
+# Up to this many keys are handed to a scan. More would find a false positive in many row groups.
+LISTED_KEYS = 5000
+
 
 @dataclass(frozen=True)
 class Change:
     """Remove the stored rows whose key is in the single column of ``keys``, then add ``rows``.
 
-    Where many stored rows can share a key, ``spread_by`` names columns that tell them apart. If
-    their ``parents`` are given, the rows to remove are sought only in the partitions of those and
-    among the parentless rows.
+    Keys that are also ``listed`` reach the scan as a filter, and others are joined. Where many
+    stored rows can share a key, ``spread_by`` names columns that tell them apart. ``losing`` has
+    the partitions that may lose a row, if those are known.
     """
 
     keys: DataFrame
     rows: DataFrame | None = None
     spread_by: Sequence[str] = ()
-    parents: DataFrame | None = None
+    listed: Collection[int | str] | None = None
+    losing: Collection[int] | None = None
 
     @classmethod
-    def upsert(cls, rows: DataFrame, key: str) -> "Change":
+    def upsert(cls, rows: DataFrame, key: str, **known) -> "Change":
         """Let the rows replace stored ones with the same key. They are read several times."""
-        return cls(rows.select(key), rows)
+        return cls(rows.select(key), rows, **known)
 
     @property
     def key(self) -> str:
@@ -41,37 +46,33 @@ class Change:
 
     def apply(self, stored: DataFrame) -> DataFrame:
         """The table after the change."""
-        kept = self._match(stored, "left_anti")
-        return kept if self.rows is None else kept.unionByName(self.rows.select(*stored.columns))
+        if self.listed is None:
+            kept = self._join(stored, "left_anti")
+        else:
+            kept = stored.where(~is_listed(self.key, self.listed).eqNullSafe(F.lit(True)))
+        if self.rows is None:
+            return kept
+        return kept.unionByName(self.rows.to(stored.schema.toNullable()))
 
     def removed(self, stored: DataFrame) -> DataFrame:
         """The stored rows that the change removes."""
-        return self._match(stored, "left_semi")
-
-    def alters(self, stored: DataFrame) -> bool:
-        """Whether the change does more than put back the rows that it removes."""
-        balance = self.removed(stored).withColumn("_gain", F.lit(-1))
-        if self.rows is not None:
-            added = self.rows.select(*stored.columns).withColumn("_gain", F.lit(1))
-            balance = balance.unionByName(added)
-        gains = balance.groupBy(*stored.columns).agg(F.sum("_gain").alias("_gain"))
-        return not gains.where("_gain != 0").isEmpty()
-
-    def touched_partitions(self, stored: DataFrame) -> set[int]:
-        """The partitions that gain or lose a row. Finding them reads only keys."""
-        if self.parents is not None:
-            stored = stored.where(F.col(PARTITION).isin({0} | partitions_of(self.parents)))
-        touched = self.removed(stored).select(PARTITION)
-        if self.rows is not None:
-            touched = touched.unionByName(self.rows.select(PARTITION))
-        return partitions_of(touched)
-
-    def _match(self, stored: DataFrame, how: str) -> DataFrame:
+        if self.listed is None:
+            return self._join(stored, "left_semi")
+        return stored.where(is_listed(self.key, self.listed))
+
+    def losing_partitions(self, read: Callable[[], DataFrame]) -> Collection[int]:
+        """The partitions that may lose a row. Unless they are known, all keys are ``read``."""
+        return partitions_of(self.removed(read())) if self.losing is None else self.losing
+
+    def _join(self, stored: DataFrame, how: str) -> DataFrame:
         if self.spread_by:
             return lookup(stored, self.keys, self.key, spread_by=self.spread_by, how=how)
         return stored.join(self.keys, self.key, how)
 
 
+Changes = dict[str, Change]
+
+
 def partitions_of(rows: DataFrame) -> set[int]:
-    """The partitions that the rows lie in, of which the calendar bounds the number."""
+    """The partitions that the rows lie in, of which the layout bounds the number."""
     return {partition for (partition,) in rows.select(PARTITION).distinct().collect()}

@@ -4,7 +4,7 @@ Nothing here shuffles or removes repeats: every copy of a filing gives its own r
 arguments name document columns to carry along, such as ``arrival`` or ``delivery_id``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,12 @@ def with_party_ids(documents: DataFrame) -> DataFrame:
     )
 
 
+def lobbyist_ids() -> Column:
+    """The distinct ids of the people that a document names."""
+    mentions = F.flatten(F.array_compact("lobbying_activities.lobbyists"))
+    return F.array_distinct(F.array_compact(mentions["lobbyist"]["id"]))
+
+
 def extract_filings(documents: DataFrame, *carried: str) -> DataFrame:
     """One header per document, also where it lacks a registrant or client."""
     return with_party_ids(documents).select(*carried, *schemas.FILINGS.names)

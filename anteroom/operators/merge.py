@@ -3,162 +3,233 @@
 The last copy to arrive wins, and its nulls erase older values. Registrants, clients and
 lobbyists are taken from every copy of a filing; its header and activities only from the last.
 
-A batch normally counts as newer than all that is stored. Batches of a stream can overtake each
-other, so with ``any_order`` a row keeps its ``arrival`` and gives way only to a later one.
+The work follows the batch. The keys of a small one go to the scans, where Bloom filters skip the
+row groups without them. Each search reports, as a metric of its own write, which partitions lose a
+row, and only those are read in full.
 """
 
-from collections.abc import Callable
-from dataclasses import replace
-from functools import partial
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anteroom import schemas
 from anteroom.operators import extraction
-from anteroom.operators.change import Change
-from anteroom.operators.ordering import latest_per_key
-from anteroom.sources.scratch import materialize
-from anteroom.sources.store import Store
+from anteroom.operators.batch import Batch
+from anteroom.operators.change import LISTED_KEYS, Change, Changes
+from anteroom.schemas import PARTITION
+from anteroom.sources.scratch import measured
+from anteroom.sources.sizes import in_one_task_if_tiny
+from anteroom.sources.store import Store, Updates
 from anteroom.sources.tables import with_name_key
 
-Changes = dict[str, Change]
+Parts = list[Callable[[], Updates]]
 
+# The tables below an activity, and the columns that tell the rows of one activity apart.
+_LINKS = {
+    "activity_government_entities": ["entity_id", "entity_name"],
+    "activity_lobbyists": ["lobbyist_id"],
+    "activity_topics": [],
+}
 
-def batch_changes(
-    stored: Store, documents: DataFrame, *, any_order: bool = False
-) -> list[Callable[[], Changes]]:
+
+@dataclass(frozen=True)
+class Copies:
+    """The one copy of each filing that a batch stores: its ``arrival`` and its document."""
+
+    arrivals: DataFrame
+    documents: DataFrame
+    uuids: Change
+    batch: Batch
+
+
+def batch_changes(stored: Store, batch: Batch) -> Parts:
     """The changes to all seven tables and the tags, as parts that can be worked out side by side.
 
     Applying a batch twice equals applying it once.
     """
-    parts = (filing_changes, registrant_changes, client_changes, lobbyist_changes)
-    return [partial(part, stored, documents, any_order=any_order) for part in parts]
+    return [lambda: filing_changes(stored, last_copies(stored, batch)), *party_parts(stored, batch)]
+
+
+def party_parts(stored: Store, batch: Batch) -> Parts:
+    """The parts for registrants, clients and lobbyists."""
+    parts = (registrant_changes, client_changes, lobbyist_changes)
+    return [partial(part, stored, batch) for part in parts]
+
+
+def last_copies(stored: Store, batch: Batch) -> Copies:
+    """Choose each filing's last copy without shuffling the documents, unless it is overtaken."""
+    key = "filing_uuid"
+    mentions = batch.admitted(batch.documents.select(key, "arrival"), key)
+    contenders = mentions.withColumn("is_stored", F.lit(False))
+    if batch.any_order:
+        streamed = stored.read("filings", batch.within).where(F.isnotnull("arrival"))
+        rivals = batch.seeking(mentions, key).removed(streamed)
+        contenders = contenders.union(rivals.select(key, "arrival", F.lit(True)))
+    last = F.max(F.struct("arrival", "is_stored")).alias("last")
+    winners = in_one_task_if_tiny(contenders).groupBy(key).agg(last).where("NOT last.is_stored")
+    arrivals, found = measured(winners.select(key, "last.arrival"), keys=_list_if_few(batch, key))
+    documents = batch.documents
+    if found.rows < batch.size:
+        documents = documents.join(arrivals, [key, "arrival"], "left_semi")
+    return Copies(arrivals, documents, Change(arrivals.select(key), listed=found.keys), batch)
+
+
+def filing_changes(stored: Store, copies: Copies) -> Changes:
+    """Replace the header and the whole activity tree of each filing by those of its copy.
+
+    Activity ids follow list positions, so a reordered filing reuses them for other text. Its
+    tags are therefore dropped too, and return with the next publication.
+    """
+    chosen = copies.documents
+    added = {
+        "filings": _headers(copies),
+        "lobbying_activities": extraction.extract_activities(chosen, "dt_posted"),
+        "activity_government_entities": extraction.extract_activity_entities(chosen, "dt_posted"),
+        "activity_lobbyists": extraction.extract_activity_lobbyists(chosen, "dt_posted"),
+    }
+    purges = purge_changes(stored, copies.uuids, copies.batch.within)
+    if not copies.batch.size:
+        return purges
+    return {name: replace(purge, rows=added.get(name)) for name, purge in purges.items()}
+
+
+def header_changes(copies: Copies) -> Changes:
+    """Replace only the stored headers by those of the copies, year and parties included."""
+    return {"filings": replace(copies.uuids, rows=_headers(copies))}
+
+
+def below_filings(changes: Changes) -> Changes:
+    """Only the changes to activities and to their entity, lobbyist and tag rows."""
+    return {name: changes[name] for name in schemas.PARENTS}
 
 
-def filing_changes(stored: Store, documents: DataFrame, *, any_order: bool = False) -> Changes:
-    """Replace the header and the activity tree of each filing by those of its last copy."""
-    copies = last_copies(documents, stored["filings"] if any_order else None)
-    headers = header_changes(documents, copies, any_order=any_order)
-    return headers | activity_changes(stored, documents, copies)
+def purge_changes(stored: Store, uuids: Change, within: Collection[int] | None = None) -> Changes:
+    """Remove some filings and their activities with their entity, lobbyist and tag rows.
+
+    One search of filings and activities finds them. The rows below an activity lie in its
+    partition, or in partition 0 if they were stored before it.
+    """
+    uuids = replace(uuids, spread_by=["activity_id"])
+    headers, activities = (stored.read(name, within) for name in ("filings", "lobbying_activities"))
+    is_placed, is_header = PARTITION in activities.columns, F.isnull("activity_id")
+    stale, found = measured(
+        uuids.removed(_places(headers).union(_places(activities))).drop("filing_uuid"),
+        activities=F.count("activity_id"),
+        of_headers=F.collect_set(F.when(is_header, F.col(PARTITION))),
+        of_activities=F.collect_set(F.when(~is_header, F.col(PARTITION))),
+    )
+    ids = Change(stale.where(~is_header).select("activity_id"))
+    if found.activities <= LISTED_KEYS:
+        rows = ids.keys.collect() if found.activities else []
+        ids = replace(ids, listed=[row.activity_id for row in rows])
+
+    losing = found.of_activities if is_placed else None
+    if losing and 0 not in losing and _has_parentless_rows(stored, ids):
+        losing = [0, *losing]
+    return {
+        "filings": replace(uuids, spread_by=(), losing=found.of_headers),
+        "lobbying_activities": replace(uuids, losing=found.of_activities),
+        **{name: replace(ids, spread_by=apart, losing=losing) for name, apart in _LINKS.items()},
+    }
 
 
-def registrant_changes(stored: Store, documents: DataFrame, *, any_order: bool = False) -> Changes:
+def registrant_changes(stored: Store, batch: Batch) -> Updates:
     """Replace registrants by their last mention, but keep ``house_registrant_id`` as first stored.
 
     For a new registrant that is its last mention on the first page that has it, which is what
     loading the pages one by one would store.
     """
-    key = "registrant_id"
     page = F.slice("arrival", 1, F.array_size("arrival") - 1)
     last_on_page_first = F.array_append(page, F.bitwise_not(F.element_at("arrival", -1)))
-    mentions = extraction.extract_registrants(documents, "arrival")
-    replaced = [name for name in mentions.columns if name not in (key, "house_registrant_id")]
-    keys = mentions.select(key).distinct()
-
-    # A stored row competes as one more mention. Without an arrival it precedes all the others.
-    known = _as_stored(stored["registrants"].join(keys, key, "left_semi"), any_order)
-    stored_first = F.coalesce("first_arrival", F.array()).alias("first_arrival")
-    merged = (
-        known.select(*mentions.columns, stored_first)
-        .unionByName(mentions.withColumn("first_arrival", last_on_page_first))
-        .groupBy(key)
-        .agg(
-            F.max_by(F.struct(*replaced), "arrival").alias("last"),
-            F.min(F.struct("first_arrival", "house_registrant_id")).alias("first"),
-        )
-        .select(key, "last.*", "first.*")
-    )
-    rows = materialize(_as_stored(with_name_key("registrants", merged), any_order))
-    return {"registrants": Change.upsert(rows, key)}
+    mentions = extraction.extract_registrants(batch.documents, "arrival")
+    mentions = mentions.withColumn("first_arrival", last_on_page_first)
+    return _party_changes(stored, batch, "registrants", mentions, "house_registrant_id")
 
 
-def client_changes(stored: Store, documents: DataFrame, *, any_order: bool = False) -> Changes:
+def client_changes(stored: Store, batch: Batch) -> Updates:
     """Replace clients by their last mention, under their real or stand-in id."""
-    mentions = extraction.extract_clients(documents, "arrival")
-    return _party_changes(stored, "lobby_clients", "client_id", mentions, any_order)
+    mentions = extraction.extract_clients(batch.documents, "arrival")
+    return _party_changes(stored, batch, "lobby_clients", mentions)
 
 
-def lobbyist_changes(stored: Store, documents: DataFrame, *, any_order: bool = False) -> Changes:
+def lobbyist_changes(stored: Store, batch: Batch) -> Updates:
     """Replace lobbyists by their last mention, which within a document is the last one listed."""
-    mentions = extraction.extract_lobbyists(documents, "arrival")
+    mentions = extraction.extract_lobbyists(batch.documents, "arrival")
     arrival = F.concat("arrival", F.array("position", "list_position"))
     mentions = mentions.withColumn("arrival", arrival).drop("position", "list_position")
-    return _party_changes(stored, "lobbyists", "lobbyist_id", mentions, any_order)
+    return _party_changes(stored, batch, "lobbyists", mentions)
 
 
-def last_copies(documents: DataFrame, later_than: DataFrame | None = None) -> DataFrame:
-    """The ``arrival`` of each filing's last copy, found without shuffling the documents.
-
-    Given stored filings as ``later_than``, it leaves out copies that one of those has overtaken.
-    """
-    copies = documents.groupBy("filing_uuid").agg(F.max("arrival").alias("arrival"))
-    if later_than is not None:
-        copies = _later_than_stored(copies, later_than, "filing_uuid")
-    return materialize(copies)
-
-
-def header_changes(documents: DataFrame, copies: DataFrame, *, any_order: bool = False) -> Changes:
-    """Replace stored headers by those of the chosen copies, year and parties included."""
-    headers = _of_copies(extraction.extract_filings(documents, "arrival"), copies)
-    return {"filings": Change(copies.select("filing_uuid"), _as_stored(headers, any_order))}
+def _party_changes(
+    stored: Store, batch: Batch, table: str, mentions: DataFrame, insert_only: str | None = None
+) -> Updates:
+    """Upsert the parties that are new or differ. Most mentions repeat what is stored."""
+    key, shard = schemas.KEYS[table], stored.layout.partition(table)
+    mentions, ids = batch.admitted(mentions, key), batch.listed.get(key)
+    known = stored.read(table, None if ids is None else stored.layout.shards_of(ids))
+    if PARTITION not in known.columns:
+        merged = _merged_parties(known, mentions, batch, key, insert_only)
+        return {table: with_name_key(table, merged).withColumn(PARTITION, shard)}
+
+    known = batch.seeking(mentions, key).removed(known)
+    merged = _merged_parties(known, mentions, batch, key, insert_only)
+    changed = merged.where(~F.equal_null("before", F.struct(*mentions.columns)))
+    leaving = changed.withColumn("leaves", F.when(F.isnotnull("before"), shard)).drop("before")
+    rows, found = measured(
+        with_name_key(table, leaving), losing=F.collect_set("leaves"), keys=_list_if_few(batch, key)
+    )
+    change = Change.upsert(rows, key, listed=found.keys, losing=found.losing)
+    return {table: change if found.rows else replace(change, rows=None)}
 
 
-def activity_changes(stored: Store, documents: DataFrame, copies: DataFrame) -> Changes:
-    """Swap the whole activity tree of each filing for that of its chosen copy.
+def _merged_parties(
+    known: DataFrame, mentions: DataFrame, batch: Batch, key: str, insert_only: str | None
+) -> DataFrame:
+    """Each party after the merge, with its row as it was ``before``.
 
-    Activity ids follow list positions, so a reordered filing reuses them for other text. Its
-    tags are therefore dropped too, and return with the next publication.
+    A stored row competes as one more mention. Without an arrival it precedes all the others.
     """
-    chosen = _of_copies(documents, copies)
-    added = {
-        "lobbying_activities": extraction.extract_activities(chosen, "dt_posted"),
-        "activity_government_entities": extraction.extract_activity_entities(chosen, "dt_posted"),
-        "activity_lobbyists": extraction.extract_activity_lobbyists(chosen, "dt_posted"),
-    }
-    purges = purge_changes(stored, copies.select("filing_uuid"))
-    return {name: replace(purge, rows=added.get(name)) for name, purge in purges.items()}
+    kept = ["first_arrival", insert_only] if insert_only else []
+    replaced = [name for name in mentions.columns if name not in (key, *kept)]
+    winners = {"last": F.max_by(F.struct(*replaced), F.struct("arrival"))}
+    if kept:
+        winners["first"] = F.min(F.struct(*kept))
+    rivals = _as_stored(known.select(*mentions.columns).withColumn("before", F.struct("*")), batch)
+    contenders = in_one_task_if_tiny(rivals.unionByName(mentions, allowMissingColumns=True))
+    merged = contenders.groupBy(key).agg(
+        F.first("before", ignorenulls=True).alias("before"),
+        *(winner.alias(name) for name, winner in winners.items()),
+    )
+    return _as_stored(merged.select(key, "before", *(f"{name}.*" for name in winners)), batch)
 
 
-def purge_changes(stored: Store, filing_uuids: DataFrame) -> Changes:
-    """Remove the activities of the given filings with their entity, lobbyist and tag rows."""
-    activities = Change(filing_uuids, spread_by=["activity_id"])
-    removed = activities.removed(stored.partitioned("lobbying_activities"))
-    stale = materialize(removed.select("activity_id", schemas.PARTITION))
-    below = partial(Change, stale.select("activity_id"), parents=stale)
-    return {
-        "lobbying_activities": replace(activities, parents=stale),
-        "activity_government_entities": below(spread_by=["entity_id", "entity_name"]),
-        "activity_lobbyists": below(spread_by=["lobbyist_id"]),
-        "activity_topics": below(),
-    }
+def _places(rows: DataFrame) -> DataFrame:
+    """The keys and partition of filings or activities, with nulls for those that they lack."""
+    kinds = {"filing_uuid": "string", "activity_id": "long", PARTITION: "int"}
+    lacking = {name: F.lit(None).cast(kinds[name]) for name in kinds.keys() - set(rows.columns)}
+    return rows.withColumns(lacking).select(*kinds)
 
 
-def _party_changes(
-    stored: Store, table: str, key: str, mentions: DataFrame, any_order: bool
-) -> Changes:
-    latest = latest_per_key(mentions, key)
-    if any_order:
-        latest = _later_than_stored(latest, stored[table], key)
-    rows = materialize(_as_stored(with_name_key(table, latest), any_order))
-    return {table: Change.upsert(rows, key)}
+def _has_parentless_rows(stored: Store, ids: Change) -> bool:
+    links = reduce(DataFrame.union, (stored.read(name, {0}).select(ids.key) for name in _LINKS))
+    return not in_one_task_if_tiny(ids.removed(links)).isEmpty()
 
 
-def _of_copies(rows: DataFrame, copies: DataFrame) -> DataFrame:
-    return rows.join(copies, ["filing_uuid", "arrival"], "left_semi")
+def _list_if_few(batch: Batch, key: str) -> Column:
+    """Aggregate: the keys, which are among the batch's own, if those are listed, and else null."""
+    return F.collect_list(key) if key in batch.listed else F.lit(None)
 
 
-def _later_than_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows, one per key, that arrived after the stored row with their key."""
-    streamed = stored.where(F.isnotnull("arrival")).select(key, F.col("arrival").alias("_stored"))
-    rivals = streamed.join(rows.select(key), key, "left_semi")
-    later = F.isnull("_stored") | (F.col("arrival") > F.col("_stored"))
-    return rows.join(rivals, key, "left").where(later).drop("_stored")
+def _headers(copies: Copies) -> DataFrame:
+    return _as_stored(extraction.extract_filings(copies.documents, "arrival"), copies.batch)
 
 
-def _as_stored(rows: DataFrame, any_order: bool) -> DataFrame:
+def _as_stored(rows: DataFrame, batch: Batch) -> DataFrame:
     """Clear the arrivals of an ordinary batch, since they say nothing about other batches."""
-    if any_order:
+    if batch.any_order:
         return rows
     arrivals = [name for name in ("arrival", "first_arrival") if name in rows.columns]
     return rows.withColumns(dict.fromkeys(arrivals, F.lit(None).cast(schemas.ARRIVAL)))

@@ -14,13 +14,6 @@ Order = Sequence[Column | str]
 LEADING_ROWS = 10_000
 
 
-def latest_per_key(rows: DataFrame, key: str, order: str = "arrival") -> DataFrame:
-    """The row with the greatest ``order`` for each key, reduced before it is shuffled."""
-    others = [name for name in rows.columns if name != key]
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*others), order).alias("_row"))
-    return latest.select(key, "_row.*")
-
-
 def top(rows: DataFrame, limit: int, order: Order, per: Sequence[str] = ()) -> DataFrame:
     """The first ``limit`` rows overall or of each group ``per``, with their ``rank`` from 1.
 

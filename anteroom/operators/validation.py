@@ -25,6 +25,7 @@ _READERS = _HEADER_READERS | {
     "registrant.dt_updated": read_time,
     "client.effective_date": read_date,
 }
+TYPED_FIELDS = tuple(_READERS)
 
 
 def is_faulty(document: Column | None = None) -> Column:

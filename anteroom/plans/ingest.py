@@ -17,7 +17,8 @@ def validate_feed(spark: SparkSession, data_dir: str, output: str | None = None)
     """The faults and typed values of every delivery. Faulty ones are quarantined in the store."""
     inputs = Inputs(spark, data_dir, output)
     feed = inputs["filing_feed"]
-    inputs.open_store().commit(quarantine_changes(feed))
+    store = inputs.open_store()
+    store.commit(quarantine_changes(store, feed))
     return validation.with_typed_header(validation.with_faults(feed)).select(
         "delivery_id",
         (F.size("faults") == 0).alias("sound"),

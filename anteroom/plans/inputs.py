@@ -89,6 +89,11 @@ class Inputs:
         """The filings that have an organization, with its ``name_norm``."""
         return with_organization(self["filings"], self["lobby_clients"])
 
+    @property
+    def feed(self) -> str:
+        """The location of the deliveries."""
+        return f"{self.data_dir}/filing_feed.parquet"
+
     @cached_property
     def documents(self) -> DataFrame:
         """The sound deliveries of the feed."""

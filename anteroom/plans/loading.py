@@ -11,13 +11,25 @@ from anteroom import schemas
 from anteroom.jobs.backfill import PAGES_PER_SAVE, run_backfill, store_pages
 from anteroom.jobs.load import load_feed
 from anteroom.jobs.publish import new_tags
+from anteroom.jobs.replay import replay
 from anteroom.operators import merge
 from anteroom.operators.backfill import LOAD, Advance, chosen_years, pending_fetches, plan_fetches
+from anteroom.operators.batch import Batch
+from anteroom.operators.change import Change
 from anteroom.operators.coverage import Coverage
+from anteroom.operators.quarantine import Corrections
 from anteroom.plans.inputs import Inputs
-from anteroom.reports import health
+from anteroom.reports import deliveries, health
 from anteroom.sources.scratch import materialize
-from anteroom.sources.store import Store
+from anteroom.sources.store import Store, Updates
+
+# Faulty texts that the feed is known to deliver, and what they stand for.
+KNOWN_CORRECTIONS = {
+    "12,500.00": "12500.00",
+    "$40000": "40000",
+    "31.12.2023": "2023-12-31",
+    **dict.fromkeys(["", "n/a", "unknown", "never", "ongoing"]),
+}
 
 
 def backfill_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -93,7 +105,7 @@ def incremental_load(
     """Merge the filings posted since a time, and list the filings stored afterwards."""
     inputs = Inputs(spark, data_dir, output)
     store = inputs.open_store()
-    load_feed(store, inputs["filing_feed"], datetime.fromisoformat(since))
+    load_feed(store, inputs.feed, datetime.fromisoformat(since))
     return health.filing_inventory(store)
 
 
@@ -105,32 +117,46 @@ def apply_feed_batch(spark: SparkSession, data_dir: str, output: str | None = No
     return health.table_growth(before, after)
 
 
+def replay_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    corrections: Corrections = KNOWN_CORRECTIONS,
+) -> DataFrame:
+    """Merge the feed, correct and replay what it left in quarantine, and say what came of each."""
+    inputs = Inputs(spark, data_dir, output)
+    store = inputs.open_store()
+    load_feed(store, inputs.feed)
+    return deliveries.with_stored_filing(replay(store, corrections), store)
+
+
 def upsert_registrants(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge only the delivered registrants, and return that table."""
     inputs = Inputs(spark, data_dir, output)
     store = inputs.open_store()
-    return _changed(store, merge.registrant_changes(store, inputs.documents))
+    return _changed(store, merge.registrant_changes(store, Batch.of(inputs.documents)))
 
 
 def upsert_clients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge only the delivered clients, and return that table."""
     inputs = Inputs(spark, data_dir, output)
     store = inputs.open_store()
-    return _changed(store, merge.client_changes(store, inputs.documents))
+    return _changed(store, merge.client_changes(store, Batch.of(inputs.documents)))
 
 
 def upsert_lobbyists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge only the delivered lobbyists, and return that table."""
     inputs = Inputs(spark, data_dir, output)
     store = inputs.open_store()
-    return _changed(store, merge.lobbyist_changes(store, inputs.documents))
+    return _changed(store, merge.lobbyist_changes(store, Batch.of(inputs.documents)))
 
 
 def upsert_filings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge only the delivered filing headers, and return that table."""
     inputs = Inputs(spark, data_dir, output)
-    changes = merge.header_changes(inputs.documents, merge.last_copies(inputs.documents))
-    return _changed(inputs.open_store(), changes)
+    store = inputs.open_store()
+    copies = merge.last_copies(store, Batch.of(inputs.documents))
+    return _changed(store, merge.header_changes(copies))
 
 
 def replace_activity_trees(
@@ -138,8 +164,9 @@ def replace_activity_trees(
 ) -> DataFrame:
     """Swap the activities of every delivered filing, and list the activities stored afterwards."""
     inputs = Inputs(spark, data_dir, output)
-    store, documents = inputs.open_store(), inputs.documents
-    store.commit(merge.activity_changes(store, documents, merge.last_copies(documents)))
+    store = inputs.open_store()
+    copies = merge.last_copies(store, Batch.of(inputs.documents))
+    store.commit(merge.below_filings(merge.filing_changes(store, copies)))
     return health.with_link_counts(store["lobbying_activities"], store)
 
 
@@ -152,7 +179,7 @@ def purge_stale_activities(
     store.commit(new_tags(store, inputs.topics))
     before = inputs.open_store()
     delivered = materialize(inputs.documents.select("filing_uuid").distinct())
-    purges = merge.purge_changes(store, delivered)
+    purges = merge.below_filings(merge.purge_changes(store, Change(delivered)))
     store.commit(purges)
     stale = purges["lobbying_activities"].removed(before["lobbying_activities"])
     ids = stale.select("activity_id", "filing_uuid")
@@ -167,7 +194,7 @@ def _count_pages(fetches: DataFrame) -> int:
     return fetches.select("filing_year", "page_no").distinct().count()
 
 
-def _changed(store: Store, changes: merge.Changes) -> DataFrame:
+def _changed(store: Store, changes: Updates) -> DataFrame:
     (table,) = changes
     store.commit(changes)
     return store[table].select(*schemas.FILING_TABLES[table].names)

@@ -69,7 +69,7 @@ def publish_all(
 def daily_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the scheduled refresh, and return the filings that it publishes."""
     inputs = Inputs(spark, data_dir, output)
-    refresh(inputs.open_store(), inputs["filing_feed"], inputs.topics, inputs.publication.base)
+    refresh(inputs.open_store(), inputs.feed, inputs.topics, inputs.publication.base)
     return inputs.publication.read("filings")
 
 

@@ -139,25 +139,67 @@ ARRIVAL = T.ArrayType(LONG)
 # A store table with this column is partitioned by it.
 PARTITION = "partition"
 
-# The table and key from which the rows below a filing inherit their partition.
+# The partitioned tables of a store, and the column by which a merge looks for their rows.
+KEYS = {
+    "filings": "filing_uuid",
+    "lobbying_activities": "filing_uuid",
+    "activity_government_entities": "activity_id",
+    "activity_lobbyists": "activity_id",
+    "activity_topics": "activity_id",
+    "registrants": "registrant_id",
+    "lobby_clients": "client_id",
+    "lobbyists": "lobbyist_id",
+    "quarantined_deliveries": "delivery_id",
+    "quarantined_fetches": "fetch_id",
+    "delivery_ledger": "delivery_id",
+}
+
+# The table from which the rows below a filing inherit their partition, by way of that column.
 PARENTS = {
-    "lobbying_activities": ("filings", "filing_uuid"),
-    "activity_government_entities": ("lobbying_activities", "activity_id"),
-    "activity_lobbyists": ("lobbying_activities", "activity_id"),
-    "activity_topics": ("lobbying_activities", "activity_id"),
+    "lobbying_activities": "filings",
+    "activity_government_entities": "lobbying_activities",
+    "activity_lobbyists": "lobbying_activities",
+    "activity_topics": "lobbying_activities",
 }
 
-STORE_TABLES = {
-    **SETTING_TABLES,
-    **{name: struct(own, partition=INT) for name, own in FILING_TABLES.items() if name in PARENTS},
-    "filings": struct(FILINGS, arrival=ARRIVAL, partition=INT),
+PARTY_TABLES = {
     "registrants": struct(FILING_TABLES["registrants"], arrival=ARRIVAL, first_arrival=ARRIVAL),
     "lobby_clients": struct(FILING_TABLES["lobby_clients"], arrival=ARRIVAL),
     "lobbyists": struct(FILING_TABLES["lobbyists"], arrival=ARRIVAL),
-    "activity_topics": struct(activity_id=LONG, topic_key=TEXT, partition=INT),
-    "org_first_seen": FIRST_SEEN,
-    "quarantined_deliveries": struct(FEED, faults=TEXTS),
+}
+LOG_TABLES = {
+    "quarantined_deliveries": struct(FEED, faults=TEXTS, run_no=INT, resolution=TEXT),
     "quarantined_fetches": struct(FETCHES, reason=TEXT),
+    "delivery_ledger": struct(
+        delivery_id=LONG,
+        run_no=INT,
+        page_no=LONG,
+        since=TIME,
+        outcome=TEXT,
+        replayed=FLAG,
+        filing_uuid=TEXT,
+        registrant_id=LONG,
+        client_id=LONG,
+        lobbyist_ids=T.ArrayType(LONG),
+    ),
+}
+FEED_FILES = struct(file_path=TEXT, file_size=LONG, file_modification_time=T.TimestampType())
+
+_PARTITIONED_TABLES = {
+    **FILING_TABLES,
+    **PARTY_TABLES,
+    **LOG_TABLES,
+    "filings": struct(FILINGS, arrival=ARRIVAL),
+    "activity_topics": struct(activity_id=LONG, topic_key=TEXT),
+}
+STORE_TABLES = {
+    **SETTING_TABLES,
+    **{name: struct(own, partition=INT) for name, own in _PARTITIONED_TABLES.items()},
+    "org_first_seen": FIRST_SEEN,
+    "checked_files": FEED_FILES,
+    "published_runs": struct(
+        run_no=INT, version=LONG, filings_rows=LONG, activities_rows=LONG, org_first_seen_rows=LONG
+    ),
 }
 
 DATASETS = {

@@ -19,6 +19,12 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Opening a table of a few dozen folders needs no job, and one of thousands no task for each.
+LISTING_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
+
 # Applied only where the cluster or the command line has not set a value.
 DEFAULT_SETTINGS = STREAM_SETTINGS | {
     # Split a skewed join even when the next step then has to shuffle again.

@@ -12,6 +12,10 @@ from anteroom.sources.publication import Publication
 from anteroom.sources.tables import Tables, literal_table, with_name_key
 
 
+class IncompletePublicationError(RuntimeError):
+    """A report needs more of a publication than has been published."""
+
+
 class PublishedTables(Tables):
     """The release that was current when it was opened. It has no lobbyist or entity rows."""
 
@@ -58,12 +62,21 @@ class PublishedTables(Tables):
         return with_name_key(table, parties.distinct())
 
     def _dictionary(self) -> DataFrame:
-        return topic_table(self._publication.spark, topics_from_entries(self.manifest["topics"]))
+        return topic_table(self._publication.spark, topics_from_entries(self._entry("topics")))
 
     def _markers(self) -> DataFrame:
-        done = [(f"{DONE_MARKER}{year:04d}", "1") for year in self.manifest["years_covered"]]
+        done = [(f"{DONE_MARKER}{year:04d}", "1") for year in self._entry("years_covered")]
         return literal_table(self._publication.spark, schemas.SETTING_TABLES["ingest_state"], done)
 
+    def _entry(self, name: str):
+        if name not in self.manifest:
+            base = self._publication.base
+            raise IncompletePublicationError(
+                f"The manifest at {base} has no {name}, as only single datasets were published "
+                "there. Run a full publish first."
+            )
+        return self.manifest[name]
+
 
 def _shared_columns(dataset: str) -> list[str]:
     stored = schemas.FILING_TABLES[dataset].names

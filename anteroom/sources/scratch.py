@@ -1,10 +1,13 @@
 """Intermediate tables in the shared checkpoint folder, where they outlast any executor."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from types import SimpleNamespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from anteroom.sources import files
 
@@ -13,13 +16,22 @@ _scoped_folders: ContextVar[list[files.TemporaryFolder] | None] = ContextVar(
 )
 
 
+class NoSharedFolderError(RuntimeError):
+    """The session names no folder that all of its machines can reach."""
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder or, where none is set, its warehouse."""
-    return (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    """The session's checkpoint folder or, where none is set, its warehouse.
+
+    On a cluster, a warehouse on the local file system is refused, as each machine has its own.
+    """
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith(("file:", "/")) and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise NoSharedFolderError(f"Set spark.checkpoint.dir: {warehouse} is not a shared folder")
+    return warehouse
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -30,6 +42,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
+@contextmanager
+def own_scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder that lasts to the end of the block, whatever scopes end before."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders and tables made inside the block when it ends."""
@@ -43,7 +65,9 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, folder: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute the rows once and return them as a table written in a scratch folder.
 
     This cuts the lineage like a checkpoint, but later steps also read only the columns they
@@ -51,5 +75,15 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, SimpleNamespace]:
+    """``materialize``, with the number of ``rows`` and any aggregates observed during the write.
+
+    They take no job of their own. As they are part of the last stage, a retried task counts once.
+    """
+    observation, metrics = Observation(), {"rows": F.count("*"), **metrics}
+    observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+    return materialize(observed), SimpleNamespace(**observation.get)

@@ -1,40 +1,36 @@
 """Partitioned Parquet tables that change together or not at all.
 
     LOCATION/data/TABLE/write=42-…/partition=202401/    written by Spark and never changed
-    LOCATION/commits/000000000042.json                  which write holds each partition
+    LOCATION/commits/000000000042.json                  which folders make up each table
 
-Filings, and all rows below them, are partitioned by the period in which the filing was posted. A
-job writes anew the partitions that gain or lose a row, and one commit file last. Readers follow the
-newest commit, so a job that fails leaves the earlier version intact, and of two overlapping jobs
-only one can commit.
+A job writes its new rows, and anew the partitions that lose a row, and one commit file last.
+Readers follow the newest commit, so a job that fails leaves the earlier version intact, and of two
+overlapping jobs only one can commit. ``Layout`` says how the tables are partitioned.
 """
 
 import json
 import re
-from collections import ChainMap
-from collections.abc import Callable, Iterator, Mapping
+from collections import ChainMap, Counter
+from collections.abc import Callable, Container, Iterator, Mapping
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from anteroom import schemas
 from anteroom.operators.change import Change
 from anteroom.operators.joins import lookup
 from anteroom.schemas import PARTITION
-from anteroom.session import run_together
+from anteroom.session import LISTING_SETTINGS, apply_defaults, run_together
 from anteroom.sources import files
+from anteroom.sources.layout import PERIOD, PERIODS, SHARDS, Layout, write_partitions
 from anteroom.sources.tables import Tables, literal_table, read_table
 
 Updates = Mapping[str, Change | DataFrame]
 
-# How a posting time names its partition. Undated and parentless rows lie in partition 0.
-PERIODS = {"day": "yyyyMMdd", "month": "yyyyMM", "year": "yyyy"}
-
-# Below this size of a seed's activities, a month would not fill a file.
-SMALL_SEED_BYTES = 2**30
+# A partition that has been added to this often is written anew as one folder.
+MAX_FOLDERS = 16
 
 
 class ConcurrentUpdateError(RuntimeError):
@@ -46,7 +42,7 @@ class Store(Tables):
 
     A new store can start from ``seed``, a plain folder with at least the seven filing tables. Each
     table is read from there until a job first changes it; the folder itself is never written to.
-    The ``period`` of a new store's partitions is a month, or a year if its seed is small.
+    ``period`` and ``shards`` give the ``Layout`` of a new store.
     """
 
     def __init__(
@@ -55,32 +51,29 @@ class Store(Tables):
         location: str,
         seed: str | None = None,
         tables: Mapping[str, StructType] = schemas.STORE_TABLES,
-        period: str | None = None,
+        period: str = PERIOD,
+        shards: int = SHARDS,
     ):
+        apply_defaults(spark, LISTING_SETTINGS)
         self.spark = spark
         self.location = location
         self._schemas = tables
         self._opened: dict[str, DataFrame] = {}
-        self._partitioned: dict[str, DataFrame] = {}
         names = files.list_names(spark, f"{location}/commits")
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self.version = max(versions, default=0)
+        self._state = {"period": PERIODS[period], "shards": shards, "tables": {}, "notes": {}}
         if self.version:
-            self._state = json.loads(files.read_text(spark, self._commit_path(self.version)))
-            return
-        small = seed and files.size(spark, f"{seed}/lobbying_activities.parquet") < SMALL_SEED_BYTES
-        self._state = {
-            "seed": seed and files.absolute(spark, seed),
-            "period": PERIODS[period or ("year" if small else "month")],
-            "tables": {},
-            "notes": {},
-        }
+            self._state |= json.loads(files.read_text(spark, self._commit_path(self.version)))
+        else:
+            self._state["seed"] = seed and files.absolute(spark, seed)
+        self.layout = Layout(self._state["period"], self._state["shards"])
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._schemas:
             raise KeyError(f"The store at {self.location} has no table {name}")
         if name not in self._opened:
-            self._opened[name] = self._open(name).drop(PARTITION)
+            self._opened[name] = self.read(name).drop(PARTITION)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -90,21 +83,36 @@ class Store(Tables):
         return len(self._schemas)
 
     @property
-    def notes(self) -> Mapping[str, str | None]:
+    def notes(self) -> Mapping[str, str | int | None]:
         """Short values that jobs have committed together with their tables."""
         return self._state["notes"]
 
+    def read(self, name: str, within: Container[int] | None = None) -> DataFrame:
+        """The rows ``within`` some partitions or in all, with their ``partition``.
+
+        A table that is not partitioned yet, like those of a seed, comes whole and without it.
+        """
+        schema, folders = self._schemas[name], self._folders(name)
+        if self._is_seeded(name):
+            return read_table(self.spark, self._state["seed"], name, schema).drop(PARTITION)
+        base = f"{self.location}/data/{name}"
+        reader = self.spark.read.schema(schema)
+        if not self._is_partitioned(name) and folders:
+            return reader.parquet(f"{base}/{folders[0]}").drop(PARTITION)
+        paths = [f"{base}/{one}" for one in folders if within is None or _number(one) in within]
+        if not paths:
+            return literal_table(self.spark, schema)
+        return reader.option("basePath", base).parquet(*paths).drop("write")
+
     def partitioned(self, name: str) -> DataFrame:
-        """A table with the ``partition`` of each row."""
-        if name not in self._partitioned:
-            self._partitioned[name] = self._placed(name, self._open(name))
-        return self._partitioned[name]
+        """A table with the ``partition`` that each row has, or will have once it is changed."""
+        return self._placed(name, self.read(name))
 
     def changed_in(self, name: str) -> int:
         """The version that last changed a table, 0 if none has."""
         return self._state["tables"].get(name, {}).get("version", 0)
 
-    def commit(self, *parts: Updates | Callable[[], Updates], **notes: str | None) -> None:
+    def commit(self, *parts: Updates | Callable[[], Updates], **notes: str | int | None) -> None:
         """Apply a ``Change`` to each named table, or replace it by a DataFrame, in one step.
 
         The parts must name different tables. One that takes Spark jobs to work out can be given
@@ -123,7 +131,6 @@ class Store(Tables):
         self.version += 1
         self._state = state
         self._opened = {name: rows for name, rows in self._opened.items() if name not in written}
-        self._partitioned = {}
 
     def superseded_folders(self) -> list[str]:
         """What earlier versions and their failed rivals wrote that is not in use.
@@ -153,51 +160,46 @@ class Store(Tables):
     def _update(self, name: str, update: Change | DataFrame) -> list[str]:
         """Write what the update needs, and return the table's folders afterwards."""
         if not isinstance(update, Change):
-            return self._write(name, self._placed(name, update))
-        change, stored = update.mapped(partial(self._placed, name)), self.partitioned(name)
-        if not (folders := self._folders(name)):
-            return self._write(name, change.apply(stored))
-        if PARTITION not in stored.columns:
-            return self._write(name, change.apply(stored)) if change.alters(stored) else folders
-        touched = change.touched_partitions(stored)
-        spared = [folder for folder in folders if int(folder.rpartition("=")[2]) not in touched]
-        if not touched:
-            return spared
-        return spared + self._write(name, change.apply(stored[stored[PARTITION].isin(touched)]))
+            return self._write(name, update)
+        change, folders = update.mapped(partial(self._placed, name)), self._folders(name)
+        if not self._is_partitioned(name):
+            return self._write(name, change.apply(self.partitioned(name)))
+        counts = Counter(map(_number, folders))
+        losing = change.losing_partitions(partial(self.read, name)) if folders else ()
+        anew = {one for one, count in counts.items() if one in losing or count >= MAX_FOLDERS}
+        rows = change.apply(self.read(name, anew)) if anew else change.rows
+        spared = [folder for folder in folders if _number(folder) not in anew]
+        return spared if rows is None else spared + self._write(name, rows)
 
     def _placed(self, name: str, rows: DataFrame) -> DataFrame:
-        """Give rows that lack it their partition, by their ``dt_posted`` or else their parent's."""
+        """Give rows that lack it their partition, by their own columns or else their parent's."""
         if PARTITION in rows.columns or PARTITION not in self._schemas[name].names:
             return rows
-        if "dt_posted" in rows.columns:
-            period = F.date_format("dt_posted", self._state["period"]).try_cast("int")
-            return rows.withColumn(PARTITION, F.zeroifnull(period))
-        parent, key = schemas.PARENTS[name]
-        places = self.partitioned(parent).select(key, PARTITION)
+        if name not in schemas.PARENTS or "dt_posted" in rows.columns:
+            return rows.withColumn(PARTITION, self.layout.partition(name))
+        key = schemas.KEYS[name]
+        places = self.partitioned(schemas.PARENTS[name]).select(key, PARTITION)
         return lookup(rows, places, key, spread_by=rows.columns).fillna(0, PARTITION)
 
-    def _open(self, name: str) -> DataFrame:
-        schema, seed = self._schemas[name], self._state["seed"]
-        if folders := self._folders(name):
-            base = f"{self.location}/data/{name}"
-            reader = self.spark.read.schema(schema).option("basePath", base)
-            return reader.parquet(*(f"{base}/{folder}" for folder in folders)).drop("write")
-        if seed and not self.changed_in(name):
-            if name in schemas.FILING_TABLES or files.exists(self.spark, f"{seed}/{name}.parquet"):
-                return read_table(self.spark, seed, name, schema).drop(PARTITION)
-        return literal_table(self.spark, schema)
-
     def _write(self, name: str, rows: DataFrame) -> list[str]:
-        write, rows = f"write={self.version + 1}-{uuid4().hex}", rows.to(self._schemas[name])
-        writer = rows.write
+        write, schema = f"write={self.version + 1}-{uuid4().hex}", self._schemas[name]
+        path = f"{self.location}/data/{name}/{write}"
         if PARTITION in rows.columns:
-            writer = rows.hint("rebalance", PARTITION).write.partitionBy(PARTITION)
-        writer.parquet(f"{self.location}/data/{name}/{write}")
-        return self._list(name, write)
+            write_partitions(rows.to(schema), path, schemas.KEYS.get(name))
+            return self._list(name, write)
+        rows.to(StructType([one for one in schema if one.name != PARTITION])).write.parquet(path)
+        return [write]
+
+    def _is_seeded(self, name: str) -> bool:
+        if not (seed := self._state["seed"]) or self.changed_in(name):
+            return False
+        return name in schemas.FILING_TABLES or files.exists(self.spark, f"{seed}/{name}.parquet")
+
+    def _is_partitioned(self, name: str) -> bool:
+        in_folders = all(f"/{PARTITION}=" in folder for folder in self._folders(name))
+        return in_folders and PARTITION in self._schemas[name].names and not self._is_seeded(name)
 
     def _list(self, name: str, write: str) -> list[str]:
-        if PARTITION not in self._schemas[name].names:
-            return [write]
         entries = files.list_names(self.spark, f"{self.location}/data/{name}/{write}")
         return [f"{write}/{entry}" for entry in entries if entry.startswith(f"{PARTITION}=")]
 
@@ -206,3 +208,7 @@ class Store(Tables):
 
     def _commit_path(self, version: int) -> str:
         return f"{self.location}/commits/{version:012d}.json"
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

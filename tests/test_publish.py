@@ -19,6 +19,7 @@ from anteroom.reports.browse import FilingFilter, browse, first_time_filings
 from anteroom.sources import publication as publication_module
 from anteroom.sources.dictionary import Topic
 from anteroom.sources.publication import Publication
+from anteroom.sources.published_tables import IncompletePublicationError
 from anteroom.sources.store import Store
 from tests.builders import document, feed, markers, write_tables
 from tests.compare import rows_of
@@ -200,4 +201,19 @@ def test_a_refresh_that_stopped_before_publishing_is_completed(spark, seeded, re
     assert rows_of(new, "filing_uuid", "income") == expected
     state = dict(rows_of(reopened["ingest_state"]))
     assert state["last_incremental_dt_posted"] == "2024-01-09T12:00:00"
-    assert reopened.notes == {"unpublished_since": None, "checked_page": "1"}
+    assert reopened.notes["unpublished_since"] is None
+    assert rows_of(reopened["published_runs"], "run_no", "filings_rows") == [(1, 8)]
+    assert rows_of(reopened["delivery_ledger"], "delivery_id", "run_no", "outcome") == [
+        (1, 1, "too_old"),
+        (2, 1, "inserted"),
+        (3, 1, "inserted"),
+        (4, 1, "superseded"),
+        (5, 1, "inserted"),
+    ]
+
+
+def test_a_report_says_what_a_publication_of_single_datasets_lacks(spark, published, tmp_path):
+    datasets = {name: published.read(name) for name in ("filings", "activities")}
+    Publication(spark, str(tmp_path)).replace(datasets)
+    with pytest.raises(IncompletePublicationError, match="has no topics.*full publish"):
+        topic_volume(spark, str(tmp_path))

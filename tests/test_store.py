@@ -13,7 +13,7 @@ from anteroom.operators.change import Change
 from anteroom.session import run_together
 from anteroom.sources import files
 from anteroom.sources.dictionary import Topic
-from anteroom.sources.scratch import materialize, scratch_scope, shared_folder
+from anteroom.sources.scratch import NoSharedFolderError, materialize, scratch_scope, shared_folder
 from anteroom.sources.store import ConcurrentUpdateError, Store
 from anteroom.sources.tables import TableFolder
 from tests.builders import activity, document, feed, markers, table, write_tables
@@ -60,7 +60,8 @@ def files_by_month(store, name):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_batch_rewrites_only_the_months_that_its_filings_enter_or_leave(spark, store):
+def test_a_batch_rewrites_only_the_months_that_its_filings_leave(spark, tmp_path):
+    store = Store(spark, str(tmp_path), period="month")
     monthly = [filing(f"{month}-{n}", month) for month in (None, *range(1, 7)) for n in range(30)]
     load_feed(store, feed(spark, monthly))
     store.commit(new_tags(store, [Topic("first", keywords=("first",))]))
@@ -77,7 +78,7 @@ def test_a_batch_rewrites_only_the_months_that_its_filings_enter_or_leave(spark,
     assert [folder[-6:] for folder in unused] == ["202402", "202406"]
 
 
-def test_a_table_without_partitions_is_rewritten_only_if_a_row_differs(spark, store):
+def test_parties_and_quarantines_are_rewritten_only_if_a_row_differs(spark, store):
     def files_after(name):
         named = activity("MIN", "text", people=[(1, name)])
         load_feed(store, feed(spark, [document("a", named), document(None)]))
@@ -125,10 +126,20 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in written.inputFiles())
 
 
-def test_without_a_checkpoint_folder_the_warehouse_is_used():
-    context = SimpleNamespace(getCheckpointDir=lambda: None)
-    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/w"})
-    assert shared_folder(session) == "hdfs:/w"
+def without_checkpoint_folder(master, warehouse):
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master=master)
+    return SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": warehouse})
+
+
+@pytest.mark.parametrize(("master", "warehouse"), [("yarn", "hdfs:/w"), ("local[2]", "file:/w")])
+def test_without_a_checkpoint_folder_the_warehouse_is_used(master, warehouse):
+    assert shared_folder(without_checkpoint_folder(master, warehouse)) == warehouse
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_refuses_a_warehouse_on_the_local_disk(master):
+    with pytest.raises(NoSharedFolderError, match="spark.checkpoint.dir"):
+        shared_folder(without_checkpoint_folder(master, "file:/home/spark-warehouse"))
 
 
 def test_a_scope_frees_only_the_tables_made_inside_it(spark):
