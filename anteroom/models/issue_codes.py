@@ -1,21 +1,33 @@
-"""Predict an activity's issue code from its text, to fill missing codes and question odd ones."""
+"""Predict an activity's issue code from its text, to fill missing codes and question odd ones.
+
+The model is naive Bayes in which each code mixes its own word frequencies with those of all text.
+A word that a code never had then says nothing about it, so the model is a table of just the pairs
+of word and code that occur, however many codes there are, and prediction is a join.
+"""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom import schemas
-from anteroom.models.features import HASHED_FEATURES, filed_by, with_word_features
+from anteroom.functions.text import words
+from anteroom.models.features import filed_by
+from anteroom.operators.counting import count_as
+from anteroom.operators.joins import lookup
+from anteroom.sources.scratch import materialize, measured
 from anteroom.sources.tables import literal_table
 
-# Most hashed features are empty, so the usual smoothing of 1 would drown the rarer codes.
-SMOOTHING = 0.05
+# The weight of all text against a code's own.
+BACKGROUND = 0.1
+
+# Frequencies are taken as if a code had this many more words, so that a rare one claims little.
+UNSEEN_WORDS = 1000
+
+# Evidence is added up in whole multiples of this, which gives the same sum in any order.
+_UNIT = 1e-9
 
-# The model has one weight per code and feature, so many codes get fewer features each.
-MODEL_WEIGHTS = 2**22
+# Every text is given this word, under which the commonest code competes without any evidence.
+_ANY_TEXT = ""
 
-_LABELS = schemas.struct(label=schemas.DOUBLE, filed_code=schemas.TEXT)
 PREDICTIONS = schemas.struct(
     activity_id=schemas.LONG,
     filed_code=schemas.TEXT,
@@ -25,37 +37,64 @@ PREDICTIONS = schemas.struct(
 
 
 def predict_issue_codes(
-    described: DataFrame,
-    last_training_year: int,
-    *,
-    training_rows: int = 1_000_000,
-    features: int = HASHED_FEATURES,
-    model_weights: int = MODEL_WEIGHTS,
+    described: DataFrame, last_training_year: int, *, training_rows: int = 1_000_000
 ) -> DataFrame:
     """Learn from the coded activities up to a year, and predict the code of all the others.
 
-    Naive Bayes learns in a single pass, from an even sample of about ``training_rows`` if there are
-    more, which also bounds the number of codes. Without training rows there is no prediction.
-
-    The model holds about ``model_weights`` numbers at most. If codes times ``features`` is more,
-    words are hashed into fewer features, which costs accuracy; raise it as far as memory allows.
+    If there are more than ``training_rows``, an even sample of about that many is learned from.
+    Without training rows there is no prediction.
     """
-    spark = described.sparkSession
-    rows = described.withColumn("filed_code", F.upper("general_issue_code"))
+    vocabulary = F.array_distinct(words("description"))
+    rows = described.withColumns({"filed_code": F.upper("general_issue_code"), "words": vocabulary})
     trains = filed_by(last_training_year) & F.isnotnull("filed_code")
     if not (labelled := rows.where(trains).count()):
-        return literal_table(spark, PREDICTIONS)
+        return literal_table(described.sparkSession, PREDICTIONS)
     training = rows.where(trains & (F.pmod(F.xxhash64("activity_id"), labelled) < training_rows))
-    codes = sorted(code for (code,) in training.select("filed_code").distinct().collect())
-    labels = F.broadcast(literal_table(spark, _LABELS, list(enumerate(codes))))
-    width = min(features, model_weights // len(codes) + 1)
-
-    examples = with_word_features(training.join(labels, "filed_code"), "description", width)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(examples)
-    predicted = model.transform(with_word_features(rows.where(~trains), "description", width))
-    return predicted.join(labels.toDF("prediction", "predicted_code"), "prediction").select(
-        "activity_id",
-        "filed_code",
-        "predicted_code",
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    model = _fit(materialize(training.select(F.col("filed_code").alias("code"), "words")))
+    return _predict(rows.where(~trains).select("activity_id", "filed_code", "words"), model)
+
+
+def _fit(examples: DataFrame) -> DataFrame:
+    """For each ``word``, the ``codes`` that have it, with their ``prior`` and its ``evidence``."""
+    codes, totals = measured(
+        examples.groupBy("code").agg(count_as("examples"), F.sum(F.size("words")).alias("length")),
+        examples=F.sum("examples"),
+        length=F.zeroifnull(F.sum("length")),
+    )
+    codes = codes.withColumn("prior", F.col("examples") / totals.examples)
+    pairs = materialize(
+        examples.select("code", F.explode("words").alias("word")).groupBy("code", "word").count()
+    )
+    overall = pairs.groupBy("word").agg(F.sum("count").alias("overall"))
+    counted = lookup(pairs, codes, "code", spread_by="word")
+    counted = lookup(counted, overall, "word", spread_by="code", counted=pairs)
+
+    own = F.col("count") / (F.col("length") + UNSEEN_WORDS)
+    background = BACKGROUND * F.col("overall") / (totals.length + UNSEEN_WORDS)
+    evidence = (F.log1p(own / background) / _UNIT).cast("long").alias("evidence")
+    commonest = codes.orderBy(F.desc("prior"), F.desc("code")).limit(1)
+    entries = counted.select("word", "code", "prior", evidence).union(
+        commonest.select(F.lit(_ANY_TEXT), "code", "prior", F.lit(0))
+    )
+    listed = F.collect_list(F.struct("code", "prior", "evidence")).alias("codes")
+    return materialize(entries.groupBy("word").agg(listed))
+
+
+def _predict(asked: DataFrame, model: DataFrame) -> DataFrame:
+    keys, word = ["activity_id", "filed_code"], F.explode(F.array_append("words", _ANY_TEXT))
+    spelled = asked.repartition("activity_id").select(*keys, word.alias("word"))
+    score = (F.log("prior") + F.sum("evidence") * _UNIT).alias("score")
+    best_first = F.sort_array(F.collect_list(F.struct("score", "code", "prior")), asc=False)
+    contests = (
+        lookup(spelled, model, "word", spread_by="activity_id", how="inner")
+        .select(*keys, F.inline("codes"))
+        .groupBy(*keys, "code", "prior")
+        .agg(score)
+        .groupBy(*keys)
+        .agg(best_first.alias("rivals"))
     )
+    best, rivals = F.col("rivals")[0], F.col("rivals")
+    odds = F.aggregate(rivals, F.lit(0.0), lambda total, one: total + F.exp(one.score - best.score))
+    unmentioned = F.aggregate(rivals, F.lit(1.0), lambda rest, one: rest - one.prior)
+    confidence = 1 / (odds + F.greatest(unmentioned, F.lit(0.0)) * F.exp(-best.score))
+    return contests.select(*keys, best.code.alias("predicted_code"), confidence.alias("confidence"))

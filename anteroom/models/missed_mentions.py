@@ -44,6 +44,8 @@ def score_mentions(
     # Without standardization the penalty holds back rare words, which would otherwise overfit.
     regression = LogisticRegression(maxIter=iterations, regParam=0.001, standardization=False)
     model = regression.fit(training)
+    # The summary holds the session, which cannot be sent to tasks once it has observed a metric.
+    model._java_obj.setSummary(described.sparkSession._jvm.scala.Option.empty())
     return model.transform(rows.where(~F.col("trains"))).select(
         "activity_id",
         (F.col("label") > 0).alias("tagged"),

@@ -15,6 +15,7 @@ from anteroom.plans.topics import approx_topic_reach
 from anteroom.reports.engagements import QUANTILES, amount_quantiles
 from anteroom.reports.topics import reach
 from anteroom.sources.dictionary import Topic
+from anteroom.sources.scratch import measured
 from anteroom.sources.tables import TableFolder
 from tests.builders import frame
 from tests.compare import connect, rows_of
@@ -103,6 +104,13 @@ def test_held_out_rows_do_not_influence_predictions(spark):
     assert rows_of(predict_issue_codes(noisy, 2019))[:4] == alone
 
 
+def test_models_work_in_a_session_that_has_observed_metrics(spark):
+    rows = described(spark, (2019, None, "ore pits"), (2019, None, "grid"), (2020, None, "pits"))
+    rows, _ = measured(rows)
+    assert score_mentions(rows, Topic("ore", keywords=("ore",)), 2019).first().score > 0.5
+    assert len(with_themes(rows, 2).collect()) == 3
+
+
 def test_models_with_too_little_to_learn_from(spark):
     rows = described(spark, (2019, "MIN", "ore"), (2020, None, "ore"))
     assert rows_of(predict_issue_codes(rows, 2019)) == [(1, None, "MIN", 1.0)]
@@ -162,11 +170,12 @@ def test_any_number_of_codes_can_be_learned_and_training_can_be_bounded(spark):
     assert predict_issue_codes(rows, 2019, training_rows=50).count() == 1
 
 
-def test_the_weight_budget_decides_whether_words_are_told_apart(spark):
+def test_words_are_told_apart_among_very_many_codes(spark):
     training = [(2019, "MIN", "ore"), (2019, "PWR", "grid"), (2019, "PWR", "grid")]
-    rows = described(spark, *training, (2020, None, "ore"))
-    for weights, code in [(1, "PWR"), (2**16, "MIN")]:
-        assert predict_issue_codes(rows, 2019, model_weights=weights).first().predicted_code == code
+    stray = [(2019, f"C{number}", f"a{number}") for number in range(50_000)]
+    asked = [(2020, None, text) for text in ("ore", "a49999", "unheard")]
+    predicted = predict_issue_codes(described(spark, *training, *stray, *asked), 2019)
+    assert [row[2] for row in rows_of(predicted)] == ["MIN", "C49999", "PWR"]
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
