@@ -5,20 +5,20 @@ document finds them all. It is broadcast, and the corpus is not shuffled.
 """
 
 import math
-from functools import cached_property, partial, reduce
-from itertools import chain
+from functools import partial, reduce
 from string import ascii_lowercase, digits
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.llm import arrays, corpus
 from anteroom.llm.arrays import Spans, Texts
 from anteroom.llm.tasks import Columns, with_computed
+from anteroom.llm.word_automaton import BYTES_PER_WORD, WordAutomaton
 
 # Words consist of digits, small letters and everything beyond ASCII.
 _IN_WORD = np.isin(np.arange(256), [*(digits + ascii_lowercase).encode(), *range(0x80, 0x100)])
@@ -35,7 +35,7 @@ def find_contamination(
     *,
     fields: tuple[str, ...] = ("text",),
     window_words: int = 10,
-    automaton_bytes: int = 2**22,
+    automaton_bytes: int = 2**28,
 ) -> DataFrame:
     """Find each occurrence of ``window_words`` consecutive words of a benchmark item.
 
@@ -46,23 +46,24 @@ def find_contamination(
     ``hit_words`` and, in code points of the original text, as ``hit_spans``, the sorted
     ``item_ids`` that occur, as strings, and ``contaminated``.
 
-    An automaton takes about 60 times the size of its windows. If those exceed ``automaton_bytes``,
-    they are dealt over several automata that scan one after another, with the same result.
+    Each Python worker holds the automaton. The default ``automaton_bytes`` is room for 5.6 million
+    words, or some 35 MB of items. Raise it as far as memory allows, since more items are dealt over
+    several automata that scan one after another, with the same result.
 
     A null or blank text has no words. Long texts are read to their end. Each row is scanned on its
     own, so ids and repeated rows play no part. An item listed twice counts once, and one without an
     id marks words but is not named. No documents give no rows, and no items no hits. Other columns
     are kept, unless they have the name of an added one.
     """
-    if window_words < 1:
-        raise ValueError("window_words must be positive")
-    windows = _windows(items, fields, window_words)
-    size = F.octet_length("window") + F.octet_length(F.array_join("item_ids", ","))
-    n_parts = math.ceil((windows.agg(F.sum(size)).first()[0] or 1) / automaton_bytes)
+    if not 0 < window_words < 2**15:
+        raise ValueError("window_words must be from 1 to 32,767")
+    normalised = _normalised(items, fields)
+    n_words = normalised.agg(F.sum(F.size("words"))).first()[0] or 1
+    n_parts = math.ceil(n_words * BYTES_PER_WORD / automaton_bytes)
 
     def automaton(part: int) -> Broadcast:
-        dealt = windows.where(F.pmod(F.xxhash64("window"), n_parts) == part)
-        return docs.sparkSession.sparkContext.broadcast(_Automaton(dealt.collect()))
+        dealt = normalised.where(F.pmod(F.xxhash64("item_id", "words"), n_parts) == part)
+        return docs.sparkSession.sparkContext.broadcast(_Benchmark(dealt.toArrow(), window_words))
 
     scan = partial(_scan, automaton(0))
     if n_parts == 1:
@@ -75,48 +76,33 @@ def find_contamination(
     return scanned.withColumn("contaminated", F.col("n_hit") > 0)
 
 
-class _Automaton:
-    """Windows with their items. Each worker builds the automaton once, on first use."""
+class _Benchmark:
+    """The automaton for some fields. Its labels count through the sorted ``item_ids``."""
 
-    def __init__(self, windows: list[Row]):
-        self._patterns = [" " + row.window.decode("latin-1") for row in windows]
-        self.n_words = np.array([pattern.count(" ") - 1 for pattern in self._patterns], np.int64)
-        self.item_ids = [row.item_ids for row in windows]
+    def __init__(self, fields: pa.Table, length: int):
+        ids = fields["item_id"].combine_chunks()
+        self.item_ids = ids.unique().drop_null().sort()
+        labels = pc.index_in(ids, self.item_ids).fill_null(len(self.item_ids)).to_numpy()
+        hashes, offsets = arrays.flattened(fields["words"].combine_chunks())
+        self.automaton = WordAutomaton(hashes.to_numpy(), offsets, labels, length)
 
-    def occurrences(self, spaced: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each window that occurs, and the index of the word after it."""
-        content = " " + spaced.data.tobytes().decode("latin-1")
-        matches = self._compiled.iter(content) if self._patterns else ()
-        ends, windows = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-        return windows, np.searchsorted(spaced.offsets, ends)
-
-    @cached_property
-    def _compiled(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(self._patterns):
-            automaton.add_word(pattern, number)
-        automaton.make_automaton()
-        return automaton
+    def items(self, patterns: np.ndarray) -> list[str]:
+        """The ids of the items that have one of the patterns."""
+        labels = self.automaton.labels(patterns)
+        return self.item_ids.take(labels[labels < len(self.item_ids)]).to_pylist()
 
 
 @corpus.step
-def _windows(items: DataFrame, fields: tuple[str, ...], length: int) -> DataFrame:
-    """Each distinct normalised ``window``, with the ``item_ids`` that have it."""
-
-    def cut(column: pa.Array) -> Columns:
-        words, spaced = _normalise(Texts.of(column))
-        lengths = np.clip(np.diff(words.offsets), 1, length)
-        counts = np.diff(words.offsets) - lengths + 1
-        starts = arrays.ranges(words.offsets[:-1], counts)
-        ends = starts + np.repeat(lengths, counts)
-        windows = spaced.cut(spaced.offsets[starts], spaced.offsets[ends]).column()
-        return {"windows": arrays.lists(windows, arrays.offsets_of(counts))}
+def _normalised(items: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """The hashed ``words`` of each distinct field of each ``item_id``."""
+
+    def split(column: pa.Array) -> Columns:
+        words, hashes = _normalise(Texts.of(column))
+        return {"words": arrays.lists(hashes, words.offsets)}
 
     item_id = F.col("item_id").cast("string")
-    texts = items.select(item_id, F.explode(F.array(*fields)).alias("field"))
-    listed = with_computed(texts, cut, "windows array<binary>", "field")
-    windows = listed.select("item_id", F.explode("windows").alias("window"))
-    return windows.groupBy("window").agg(F.collect_set("item_id").alias("item_ids"))
+    texts = items.select(item_id, F.explode(F.array(*fields)).alias("field")).distinct()
+    return with_computed(texts, split, "words array<long>", "field").drop("field")
 
 
 def _hits(docs: DataFrame, automaton: Broadcast) -> DataFrame:
@@ -126,11 +112,11 @@ def _hits(docs: DataFrame, automaton: Broadcast) -> DataFrame:
     return hits
 
 
-def _normalise(texts: Texts) -> tuple[Spans, Texts]:
-    """Where each word lies in the original, and the word as it is matched."""
+def _normalise(texts: Texts) -> tuple[Spans, np.ndarray]:
+    """Where each word lies in the original, and the hash by which it is matched."""
     lowered = arrays.lower_ascii(texts)
     words = Spans.where(_IN_WORD.take(lowered.data), texts.offsets)
-    return words, lowered.spaced(words)
+    return words, lowered.hashes(words).view(np.int64)
 
 
 def _scan(
@@ -139,20 +125,17 @@ def _scan(
     earlier_words: pa.Array | None = None,
     earlier_items: pa.Array | None = None,
 ) -> Columns:
-    automaton, texts = shared.value, Texts.of(column)
-    words, spaced = _normalise(texts)
-    windows, ends = automaton.occurrences(spaced)
-    starts = ends - automaton.n_words[windows]
-    text = np.searchsorted(words.offsets, ends) - 1
-    within = starts >= words.offsets[text]
-
-    hit = arrays.covered(len(words.starts), starts[within], ends[within])
+    benchmark, texts = shared.value, Texts.of(column)
+    words, hashes = _normalise(texts)
+    found, patterns = benchmark.automaton.occurrences(hashes, words.offsets)
+
+    hit = found.mask(len(hashes))
     items = [set() for _ in range(len(column))]
     if earlier_words is not None:
         hit |= Spans.of(earlier_words, words.offsets).mask(len(hit))
         items = [set(ids or ()) for ids in earlier_items.to_pylist()]
-    for row, window in set(zip(text[within].data, windows[within].data)):
-        items[row].update(automaton.item_ids[window])
+    for row in np.flatnonzero(np.diff(found.offsets)):
+        items[row].update(benchmark.items(patterns[found.offsets[row] : found.offsets[row + 1]]))
 
     runs = Spans.where(hit, words.offsets)
     edges = (words.starts[runs.starts], words.ends[runs.ends - 1], texts.offsets)

@@ -1,12 +1,19 @@
 """Quality rules and benchmark decontamination, against their definitions and the labels."""
 
+from collections import defaultdict
 from hashlib import sha256
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from anteroom.llm import queries
 from anteroom.llm.decontamination import find_contamination
 from anteroom.llm.quality import QualityRules, judge_quality
+from anteroom.llm.word_automaton import WordAutomaton
+from anteroom.sources.scratch import materialize
+from tests.events import recorded
 from tests.llm import brute_force
 from tests.llm.made_up import by_id, documents, prose, sample_rows, sample_texts, tangled_corpus
 
@@ -70,6 +77,45 @@ def test_hits_match_brute_force_with_one_automaton_or_several(spark, automaton_b
         assert row[2:] == (len(hit), sum(hit), runs, spans, ids, any(hit))
 
 
+@given(
+    items=st.lists(st.lists(st.integers(1, 3), max_size=12), max_size=6),
+    texts=st.lists(st.lists(st.sampled_from([0, *[1, 2, 3] * 20]), max_size=150), max_size=4),
+    length=st.integers(1, 6),
+)
+@settings(deadline=None, database=None, max_examples=400)
+def test_the_automaton_reports_every_occurrence_once(items, texts, length):
+    def flat(lists):
+        return np.array(sum(lists, []), np.int64), np.cumsum([0, *map(len, lists)])
+
+    texts, holders = [*texts, sum(items, []) * 9], defaultdict(set)
+    for number, item in enumerate(items):
+        for window in brute_force.windows(item, min(length, len(item))) if item else ():
+            holders[window].add(number)
+    automaton, (words, offsets) = WordAutomaton(*flat(items), np.arange(9), length), flat(texts)
+    found, patterns = automaton.occurrences(words, offsets)
+    labels = [set(automaton.labels(pattern)) for pattern in patterns[:, None]]
+    assert sorted(zip(found.starts, found.ends, labels)) == [
+        (base + start, base + end, holders[tuple(text[start:end])])
+        for base, text in zip(offsets, texts)
+        for start in range(len(text))
+        for end in range(start + 1, min(start + length, len(text)) + 1)
+        if tuple(text[start:end]) in holders
+    ]
+
+
+def test_twenty_megabytes_of_items_take_one_scan_of_the_corpus(spark):
+    # Items made up for the test: each is 100 numbers of up to six digits.
+    numbers = "transform(sequence(1, 100), n -> pmod(xxhash64(id, n), 900000))"
+    items = spark.range(30_000).selectExpr("id item_id", f"array_join({numbers}, ' ') text")
+    assert items.selectExpr("sum(length(text))").first()[0] > 20_000_000
+    quoted = items.where("item_id = 12345").first().text.split()
+    docs = materialize(documents(spark, [" ".join(quoted[40:52]), " ".join(quoted[:9])]))
+    with recorded(spark) as work:
+        rows = by_id(find_contamination(docs, items))
+    assert [(row.n_hit, row.item_ids) for row in rows] == [(12, ["12345"]), (0, [])]
+    assert work.rows_read("doc_id") == len(rows)
+
+
 def test_questions_and_answers_are_matched_separately_and_no_items_hit_nothing(spark):
     # A benchmark item made up for the test.
     items = spark.sql("SELECT 'q1' item_id, 'Who founded Norvalia?' question, 'Ansa Vel' answer")
