@@ -1,21 +1,22 @@
 """Delete repeated runs of lines, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-A window is a run that is just long enough to winnow: ``min_lines`` lines, or fewer that have
-``min_bytes``. The line with the least hash in a window is its fingerprint, so two copies of a
-window are sure to select the same line. Each selected position is joined to the earliest one with
-its fingerprint, and the match is extended both ways for as long as the lines agree. A position
-carries one window's worth of neighbours, and the next fingerprint takes over from there.
+The lines are hashed once. A window is a run that is just long enough to winnow: ``min_lines``
+lines, or fewer that have ``min_bytes``. The line with the least hash in a window is its
+fingerprint, so two copies of a window are sure to select the same line. Each selected position is
+joined to the earliest one with its fingerprint, and the match is extended both ways. A position
+carries only one window's worth of neighbours, so that no long source is sent to all its copies. The
+next fingerprint takes over from there, and matches that continue one another are one run.
 
 A very common line may have other neighbours at its earliest position. The windows that the
-extension did not cover are therefore matched once more, by all their lines. Repeats shorter than a
-window, such as a line of boilerplate, are found by matching each remaining line on its own. That
-misses no repeat and never pairs a position with more than one other. No Python runs on the
-executors.
+extension did not cover are therefore matched once more, by all their lines. What then remains are
+repeats shorter than a window, such as a line of boilerplate, and those lines are matched one by
+one. That misses no repeat and never pairs a position with more than one other. No Python runs on
+the executors.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anteroom.llm import corpus
@@ -56,50 +57,88 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
 def repeated_runs(docs: DataFrame, min_lines: int = 3, min_bytes: int = 200) -> DataFrame:
     """Runs of lines, from ``start`` to before ``end``, that a ``doc`` shares with a ``source``.
 
-    Runs overlap, and together they cover every later copy of ``min_lines`` lines or ``min_bytes``.
+    A run goes on for as long as its windows match that source. Runs may overlap, and together they
+    cover every later copy of ``min_lines`` lines or ``min_bytes``. Odd rows are treated as by
+    ``remove_repeated_lines``, a repeated row gives its runs once, and other columns are ignored.
     """
+    return _runs(_hashed(docs), min_lines, min_bytes)
+
+
+@corpus.step
+def _removed_lines(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
+    hashed, line = _hashed(docs), F.explode(F.sequence("start", F.col("end") - 1)).alias("line")
+    covered = corpus.written(_runs(hashed, min_lines, min_bytes).select("doc", line))
+    lines = covered.unionByName(_short_repeats(hashed, covered).select("doc", line))
+    return lines.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+
+
+def _hashed(docs: DataFrame) -> DataFrame:
+    """Each ``doc`` with its ``n_lines``, and the ``numbers``, ``hashes`` and ``sizes`` of them."""
+
+    def describe(line: Column, number: Column) -> Column:
+        return F.struct(
+            number.alias("numbers"),
+            F.xxhash64(line).alias("hashes"),
+            F.octet_length(line).alias("sizes"),
+        )
+
+    trimmed = F.transform("lines", lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    counting = F.filter(F.transform(trimmed, describe), lambda line: line["sizes"] > 0)
+    return corpus.written(
+        corpus.keyed(docs)
+        .select("doc", F.split("text", "\n").alias("lines"))
+        .select("doc", F.size("lines").alias("n_lines"), counting.alias("lines"))
+        .select("doc", "n_lines", "lines.numbers", "lines.hashes", "lines.sizes")
+    )
+
+
+def _runs(hashed: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
     reach = min_lines - 1
-    selected = corpus.written(_winnow(_lines(docs, reach), reach, min_bytes))
+    selected = _winnow(_lines(hashed, reach), reach, min_bytes)
     matches = corpus.written(_extend_from_earliest(selected, reach))
 
-    window = F.col("window")
-    own_lines = F.slice("hashes", reach + 1 - window.left, window.left + 1 + window.right)
-    uncovered = matches.withColumn("window", F.explode(F.filter("windows", lambda w: ~_covers(w))))
+    def covers(window: Column) -> Column:
+        left, right = _sides(window, reach)
+        return (left <= F.col("left")) & (right <= F.col("right"))
+
+    left, right = _sides(F.col("window"), reach)
+    own_lines = F.slice("hashes", reach + 1 - left, left + 1 + right)
+    uncovered = matches.withColumn("window", F.explode(F.filter("windows", lambda w: ~covers(w))))
     rekeyed = uncovered.withColumns(
-        {"fingerprint": F.xxhash64(own_lines), "windows": F.array(window)}
+        {"fingerprint": F.xxhash64(own_lines), "windows": F.array("window")}
     )
     rematched = _extend_from_earliest(rekeyed.select(*selected.columns), reach)
 
-    long_enough = matches.unionByName(rematched).where(F.exists("windows", _covers))
-    return long_enough.select(
-        "doc",
-        F.col("numbers")[reach - F.col("left")].alias("start"),
-        F.col("numbers")[reach + F.col("right") + 1].alias("end"),
-        "source",
+    pieces = matches.unionByName(rematched).where(F.exists("windows", covers))
+    start, end = (F.col("numbers")[reach + by] for by in (-F.col("left"), F.col("right") + 1))
+    return _chained(pieces.select("doc", "source", "shift", start.alias("start"), end.alias("end")))
+
+
+def _chained(pieces: DataFrame) -> DataFrame:
+    """Unite the matches that touch one another and have the same ``shift`` against one source."""
+    diagonal = ["doc", "source", "shift"]
+    in_order = Window.partitionBy(*diagonal).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.repartition("doc")
+        .withColumn("after_gap", F.col("start") > reached)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy(*diagonal, "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .select("doc", "start", "end", "source")
     )
 
 
-@corpus.step
-def _removed_lines(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
-    line = F.explode(F.sequence("start", F.col("end") - 1)).alias("line")
-    covered = corpus.written(repeated_runs(docs, min_lines, min_bytes).select("doc", line))
-    lines = covered.unionByName(_short_repeats(docs, covered).select("doc", line))
-    return lines.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("lines"))
-
-
-def _short_repeats(docs: DataFrame, covered: DataFrame) -> DataFrame:
+def _short_repeats(hashed: DataFrame, covered: DataFrame) -> DataFrame:
     """The later copies of lines that are not ``covered``, each from ``start`` to before ``end``.
 
     No repeated run covers the first copy of a line, so that is always among the remaining ones.
     """
-    own, following = F.col("around")[0], F.col("around")[1]
-    lines = _lines(docs, 0).select(
-        "doc",
-        own["number"].alias("start"),
-        F.coalesce(following["number"], "n_lines").alias("end"),
-        own["hash"].alias("hash"),
+    start, end = (F.col("numbers")[at] for at in (0, 1))
+    lines = _lines(hashed, 0).select(
+        "doc", start.alias("start"), end.alias("end"), F.col("hashes")[0].alias("hash")
     )
     # Line numbers take next to no room on disk, so small files do not make a broadcast safe.
     taken = covered.withColumnRenamed("line", "start").hint("merge")
@@ -107,63 +146,56 @@ def _short_repeats(docs: DataFrame, covered: DataFrame) -> DataFrame:
     return _after_first(remaining, "hash", F.struct("doc", "start"), ["doc", "start"])
 
 
-def _lines(docs: DataFrame, reach: int) -> DataFrame:
-    """Each line that counts, at index ``reach`` among the lines ``around`` it."""
-
-    def describe(line: Column, number: Column) -> Column:
-        return F.struct(
-            number.alias("number"),
-            F.xxhash64(line).alias("hash"),
-            F.octet_length(line).alias("size"),
-        )
-
-    def neighbourhoods(lines: Column) -> Column:
-        steps = range(-reach, reach + 2)
-        return F.transform(lines, lambda _, at: F.array(*(F.get(lines, at + by) for by in steps)))
-
-    trimmed = F.transform("lines", lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
-    counting = F.filter(F.transform(trimmed, describe), lambda line: line["size"] > 0)
-    split = corpus.keyed(docs).select("doc", F.split("text", "\n").alias("lines"))
-    return split.withColumn("n_lines", F.size("lines")).select(
-        "doc", "n_lines", F.explode(_let(counting, neighbourhoods)).alias("around")
-    )
+def _lines(hashed: DataFrame, reach: int) -> DataFrame:
+    """Each line that counts, with its ``index`` among those, at ``reach`` in arrays around it."""
+    steps, size = range(2 * reach + 2), F.size("hashes")
+    beyond = {"numbers": F.col("n_lines"), "hashes": F.lit(None), "sizes": F.lit(None)}
+    shifted = []
+    for name, filler in beyond.items():
+        padded = F.concat(F.array_repeat(filler, reach), name, F.array_repeat(filler, reach + 1))
+        shifted += [F.slice(padded, step + 1, size).alias(f"{name}{step}") for step in steps]
+    lines = hashed.select("doc", F.posexplode(F.arrays_zip(*shifted)).alias("index", "around"))
+    around = {name: F.array(*(f"around.{name}{step}" for step in steps)) for name in beyond}
+    return lines.withColumns(around).drop("around")
 
 
 def _winnow(lines: DataFrame, reach: int, min_bytes: int) -> DataFrame:
-    """The lines that are the leftmost minimum of some ``windows``, which reach left and right."""
-    hashes = [F.col("around")[index]["hash"] for index in range(2 * reach + 1)]
+    """The lines that are the leftmost minimum of some ``windows``, which ``_sides`` describes."""
+    hashes = [F.col("hashes")[at] for at in range(2 * reach + 1)]
     own = hashes[reach]
     least_to_left = _leading([other > own for other in reversed(hashes[:reach])])
     least_to_right = _leading([other >= own for other in hashes[reach + 1 :]])
 
-    def selects(window: Column) -> Column:
-        length = window.left + 1 + window.right
-        sizes = F.slice("around.size", reach + 1 - window.left, length)
-        matters = (length > reach) | (F.aggregate(sizes, F.lit(0), lambda a, b: a + b) >= min_bytes)
-        return (window.left <= least_to_left) & (window.right <= least_to_right) & matters
-
-    shapes = [
-        F.struct(F.lit(left).alias("left"), F.lit(right).alias("right"))
-        for left in range(reach + 1)
-        for right in range(reach + 1 - left)
-    ]
+    def window(left: int, right: int) -> Column:
+        selects = (least_to_left >= left) & (least_to_right >= right)
+        if left + right < reach:
+            sizes = (F.col("sizes")[reach + by].cast("long") for by in range(-left, right + 1))
+            selects &= sum(sizes) >= min_bytes
+        return F.when(selects, left * (reach + 1) + right).otherwise(-1)
+
+    shapes = [(left, right) for left in range(reach + 1) for right in range(reach + 1 - left)]
     return lines.select(
-        "doc",
+        *["doc", "index", "numbers"],
         own.alias("fingerprint"),
         F.array(*hashes).alias("hashes"),
-        F.transform("around.number", lambda number: F.coalesce(number, "n_lines")).alias("numbers"),
-        F.filter(F.array(*shapes), selects).alias("windows"),
+        F.array_remove(F.array(*(window(*shape) for shape in shapes)), -1).alias("windows"),
     ).where(F.size("windows") > 0)
 
 
+def _sides(window: Column, reach: int) -> tuple[Column, Column]:
+    """How many lines a window has to the left and to the right of its fingerprint."""
+    return (window / (reach + 1)).cast("int"), window % (reach + 1)
+
+
 def _extend_from_earliest(positions: DataFrame, reach: int) -> DataFrame:
     """For each later position of a fingerprint, the lines that agree ``left`` and ``right``."""
-    place = F.struct("doc", F.col("numbers")[reach].alias("line"), "hashes")
-    later = _after_first(positions, "fingerprint", place, ["doc", "numbers"])
+    place = ["doc", "index"]
+    later = _after_first(positions, "fingerprint", F.struct(*place, "hashes"), place)
     agree = [F.col("hashes")[at] == F.col("first.hashes")[at] for at in range(2 * reach + 1)]
     return later.select(
         *positions.columns,
         F.col("first.doc").alias("source"),
+        (F.col("index") - F.col("first.index")).alias("shift"),
         _leading(agree[:reach][::-1]).alias("left"),
         _leading(agree[reach + 1 :]).alias("right"),
     )
@@ -177,10 +209,6 @@ def _after_first(rows: DataFrame, key: str, place: Column, spread_by: list[str])
     return paired.where(place != F.col("first"))
 
 
-def _covers(window: Column) -> Column:
-    return (window.left <= F.col("left")) & (window.right <= F.col("right"))
-
-
 def _leading(conditions: list[Column]) -> Column:
     """How many of the conditions hold before the first that is false or null."""
     count = F.lit(len(conditions))

@@ -141,6 +141,14 @@ def test_a_run_is_found_even_if_each_line_first_occurs_elsewhere(spark, as_if_la
     assert runs.collect() == [(2, 2, 6, 1)]
 
 
+def test_a_long_passage_is_one_run_even_with_common_lines_in_it(spark):
+    lines = prose(1, 500, 5).split("\n")
+    passage, with_gap = "\n".join(lines), "\n".join([*lines[:40], "changed", *lines[41:]])
+    texts = ["\n".join(lines[::9]), f"title\n{passage}", f"a\nb\n{passage}\nc", with_gap]
+    runs = repeated_runs(documents(spark, texts)).select("doc.id", "start", "end", "source.id")
+    assert sorted(runs.collect()) == [(2, 2, 102, 1), (3, 0, 40, 1), (3, 41, 100, 1)]
+
+
 def test_byte_query_on_the_sample(spark, sample_dir):
     texts = sample_texts(sample_dir)
     rows = by_id(queries.suffix_array_dedup(spark, sample_dir))
