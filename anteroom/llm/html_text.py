@@ -28,6 +28,9 @@ from anteroom.operators.joins import lookup
 # A host with more HTML than this is dealt evenly into sections, each with its own suffix array.
 SECTION_BYTES = 2**21
 
+# A page with no more than this share of its main text unique is a copy, and that text no template.
+_LEAST_LEFT, _LEAST_LEFT_MARKED = 0.05, 0.5
+
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)"
 _PAGE_OVERHEAD = 2**13
 _SECTION = ["host", "section"]
@@ -49,8 +52,8 @@ class Support:
 class TemplateRules:
     """A block is template if repeats of ``min_tokens`` cover ``min_cover`` of it.
 
-    Articles quote and copy one another, so inside an article that the markup marks, a repeat needs
-    more support, and counts only while most of the article is left.
+    Articles quote and copy one another, so inside main text that the markup marks, a repeat needs
+    more support, and counts only while most of that text is left.
     """
 
     min_tokens: int = 6
@@ -254,16 +257,22 @@ def _extract(html: pa.Array, *templates: pa.ListArray, rules: TemplateRules) ->
 
 def _unique_blocks(judged: list[tuple[Block, bool, bool]]) -> list[Block]:
     """Remove the template, given whether each block is covered by either measure of support."""
-    chars = [0, 0]
-    for block, _, widespread in judged:
-        if block.region == Region.ARTICLE and not block.is_furniture:
-            chars[widespread] += len(block.text)
-    is_copy = chars[True] >= chars[False]
-    return [
-        block
+    blocks = [block for block, _, _ in judged]
+    if not any(repeated or widespread for _, repeated, widespread in judged):
+        return blocks
+    main = {block.start for block in _main_blocks(blocks)}
+    verdicts = [
+        widespread if block.region and block.start in main else repeated
         for block, repeated, widespread in judged
-        if not (widespread and not is_copy if block.region == Region.ARTICLE else repeated)
     ]
+    chars, is_marked = [0, 0], False
+    for block, is_template in zip(blocks, verdicts):
+        if block.start in main:
+            chars[is_template] += len(block.text)
+            is_marked |= block.region > Region.UNMARKED
+    is_copy = chars[False] <= (_LEAST_LEFT_MARKED if is_marked else _LEAST_LEFT) * sum(chars)
+    spared = main if is_copy else ()
+    return [one for one, goes in zip(blocks, verdicts) if not goes or one.start in spared]
 
 
 def _main_blocks(blocks: list[Block]) -> list[Block]:

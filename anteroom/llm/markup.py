@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
@@ -32,6 +33,9 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+# An article with this many times the other prose of its page is the main text despite any class.
+_MAIN_ARTICLE_LEAD = 5
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     | <(script|style|title|textarea|noscript|iframe|noframes)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -41,6 +45,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _MEANINGFUL = re.compile("class|id|role|itemprop|style", re.IGNORECASE)
+# A class such as "has-comments" describes its element and does not say what that is.
+_DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|with|without|no|category|tag)[-_A-Z]\S*")
 _LABEL_WORD = re.compile("[A-Z0-9]+(?![a-z0-9])|[A-Z]?[a-z0-9]+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
@@ -114,6 +120,7 @@ class _Furniture:
     """An element that is labelled as furniture, and what it turned out to contain."""
 
     labels: frozenset[str]
+    by_tag: bool
     outer: "_Furniture | None"
     n_words: int = 0
     has_title: bool = False
@@ -144,6 +151,7 @@ class _Reader:
         self._link_chars = 0
         self._blocks: list[tuple[Block, _Furniture | None]] = []
         self._furniture: list[_Furniture] = []
+        self._articles: list[tuple[Extent, _Furniture | None]] = []
 
     def add_text(self, text: str) -> None:
         element = self._open[-1]
@@ -165,9 +173,13 @@ class _Reader:
         outer, depth = self._open[-1], len(self._open)
         furniture = outer.furniture
         if tag.furniture:
-            self._furniture.append(furniture := _Furniture(tag.furniture, furniture))
+            furniture = _Furniture(tag.furniture, name in _FURNITURE_TAGS - {"form"}, furniture)
+            self._furniture.append(furniture)
         if furniture and tag.region == Region.MAIN:
             furniture.has_main = True
+        extent = Extent(self._n_tokens, outer.extent)
+        if tag.region == Region.ARTICLE > outer.region:
+            self._articles.append((extent, furniture))
         self._depths[name].append(depth)
         self._open.append(
             _Element(
@@ -177,7 +189,7 @@ class _Reader:
                 outer.in_link or name == "a",
                 max(outer.region, tag.region),
                 furniture,
-                Extent(self._n_tokens, outer.extent),
+                extent,
             )
         )
 
@@ -191,7 +203,7 @@ class _Reader:
             self._unwind(depths[-1])
 
     def finish(self) -> Page:
-        """Decide what is furniture. A form or "with-sidebar" around the whole article is not."""
+        """Decide what is furniture. A form or "sidebar-left" around the whole article is not."""
         self._end_block("</>")
         for inner in reversed(self._furniture):
             if outer := inner.outer:
@@ -204,8 +216,27 @@ class _Reader:
             one.counts = not wraps_article or bool(one.outer and one.outer.counts)
         for block, furniture in self._blocks:
             block.is_furniture = bool(furniture and furniture.counts)
+        if self._articles and all(around and around.counts for _, around in self._articles):
+            self._spare_main_article()
         return Page(" ".join(self._tokens), [block for block, _ in self._blocks])
 
+    def _spare_main_article(self) -> None:
+        """Class names must not discard every article if next to no other prose is left."""
+        extent, around = max(
+            self._articles, key=lambda one: min(one[0].end, self._n_tokens) - one[0].start
+        )
+        own = [
+            block
+            for block, furniture in self._blocks
+            if furniture is around and extent.start <= block.start < extent.end
+        ]
+        while around and not (around.counts and around.by_tag):
+            around = around.outer
+        others = (one for one, _ in self._blocks if not (one.is_furniture or one.is_links))
+        if not around and _length(own) > _MAIN_ARTICLE_LEAD * _length(others):
+            for block in own:
+                block.is_furniture = False
+
     def _unwind(self, depth: int) -> None:
         while len(self._open) > depth:
             closed = self._open.pop()
@@ -236,12 +267,16 @@ class _Reader:
         self._blocks.append((block, furniture))
 
 
+def _length(blocks: Iterable[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
+
+
 @lru_cache(maxsize=1024)
 def _classify(name: str, attributes: str) -> _Tag:
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role"))
     names_page = name in ("html", "body", "main") or name[1:].isdigit()
-    found = [] if names_page else _LABEL_WORD.findall(labels)
+    found = [] if names_page else _LABEL_WORD.findall(_DESCRIPTIVE.sub("", labels))
     words = {word.lower()[:-1] if word[-1].isdigit() else word.lower() for word in found}
     hidden = (
         name in _UNREAD

@@ -96,6 +96,31 @@ def test_repeats_on_other_hosts_in_one_page_or_in_copies_are_not_template(spark)
     assert extracted(spark, rows) == [text] * 5 + near_copies
 
 
+def test_a_reworded_page_keeps_its_text_in_whichever_element(spark):
+    texts = [prose(1, 120, 60), reworded(prose(1, 120, 60), 0, 1)]
+    wrappers = ["<main>", "<div role=main>", "<div class=story>", "<div>"]
+    rows = [
+        (f"http://host{number}.example/", f"{wrapper}<h1>Title</h1>{paragraphs(text)}")
+        for number, wrapper in enumerate(wrappers)
+        for text in texts
+    ]
+    assert extracted(spark, rows) == [f"Title\n{text}" for text in texts] * len(wrappers)
+
+
+def test_a_class_name_never_discards_the_main_article(spark):
+    text, comment = prose(1, 120), f"<div class=comments><article>{prose(2, 40)}</article></div>"
+    openings = [
+        '<article class="post has-comments"><h2>Title</h2>',
+        '<div class="layout with-sidebar"><article><h2>Title</h2>',
+        '<main><h1>Title</h1><article class="post category-social">',
+        '<div class="sidebar-left"><article class="comments-open"><h2>Title</h2>',
+    ]
+    bodies = [f"{opening}{paragraphs(text)}{comment}</article>{comment}" for opening in openings]
+    bodies += [f"<h1>Title</h1>{paragraphs(text)}{comment}", f"<aside><article>{paragraphs(text)}"]
+    rows = [(f"http://host{number}.example/", body) for number, body in enumerate(bodies)]
+    assert extracted(spark, rows) == [f"Title\n{text}"] * 5 + [""]
+
+
 def test_a_notice_in_every_article_goes_and_a_popular_quotation_stays(spark):
     notice, quotation = prose(3, 10), prose(4, 10)
     texts = [prose(10 + number, 48) + f"\n{quotation}" * (number % 2) for number in range(10)]
