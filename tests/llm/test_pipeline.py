@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from anteroom.sources.scratch import materialize
 from tests.llm import brute_force
-from tests.llm.made_up import by_id, prose, reworded
+from tests.llm.made_up import by_id, documents, prose, reworded
 
 # Documents and a benchmark item made up for the test.
 CLEAN, OTHER, FOOTER, QUESTION = prose(1, 96), prose(2, 96), prose(3, 36), prose(4, 12)
@@ -61,6 +61,20 @@ def test_the_run_ends_with_the_tokens_of_what_is_left(spark, folder):
         assert row.lossless
 
 
+def test_near_copies_go_although_the_line_stage_took_what_they_shared(spark, tmp_path):
+    originals = [prose(100 + number, 400) for number in range(20)]
+    texts = originals + [reworded(text, n, n) for n in (2, 5, 8, 30) for text in originals]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(table, tmp_path / "documents.parquet")
+    docs = documents(spark, [*texts, prose(7, 80)], [*range(len(texts)), 25])
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    firsts = sorted(set(brute_force.components(texts, 5, 80)))
+    assert len(firsts) == 40
+    assert [row.doc_id for row in by_id(docs)] == sorted([*firsts, 25])
+    assert docs.where("doc_id = 25").first().text == prose(7, 80)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_null_texts_and_no_rows(spark, folder, name, stage):
     blank = spark.read.parquet(f"{folder}/documents.parquet").where("coalesce(text, '') = ''")
