@@ -197,7 +197,7 @@ def _in_context(parts: DataFrame, costs: EditCosts) -> DataFrame:
 
 
 def _seen_earlier(parts: DataFrame) -> DataFrame:
-    """Per ``segment``, the places of the turns that only an earlier segment shows to be ``seen``."""
+    """Per ``segment``, the places of the turns that an earlier segment has ``seen``."""
     listed = F.posexplode(F.arrays_zip("turns", "symbols")).alias("place", "one")
     said = F.to_json(F.struct("conv_id", "one.turns.role", "one.turns.text"))
     novel = corpus.written(

@@ -15,6 +15,7 @@ from anteroom.llm.minhash import Similarity, group_near_duplicates
 from anteroom.llm.quality import judge_quality
 from anteroom.llm.substring_dedup import remove_repeated_words
 from anteroom.llm.suffix_dedup import remove_repeated_bytes
+from anteroom.llm.token_counts import apply_edits, count_tokens
 from anteroom.sources.scratch import scratch_folder
 from anteroom.sources.tables import spread_text
 
@@ -28,6 +29,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread_text(spark.read.parquet(path), path)
 
 
+def token_counts(edited: DataFrame) -> DataFrame:
+    """The tokens of each document as it is, and as its tree counts them after its ``edits``."""
+    counted = count_tokens(edited).withColumn("unedited", F.col("n_tokens"))
+    return apply_edits(counted).select(
+        "doc_id",
+        F.col("unedited").alias("n_tokens"),
+        F.col("n_tokens").alias("n_tokens_after_edits"),
+        "n_reencoded_chars",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode each document, with digests of its ids and of the decoded bytes."""
     encoded = bpe.encode(read_table(spark, folder, "documents"), packed=True)

@@ -51,7 +51,8 @@ def nonbranching_paths(docs: DataFrame, k: int = 20) -> DataFrame:
     """Every occurrence of a path of the compacted graph that may be repeated, once per ``doc``.
 
     ``start`` and ``end`` are its range of edges, each known by the index of its first word, and
-    ``digest`` is the SHA-256 of its words.
+    ``digest`` is the SHA-256 of its words. Odd rows are treated as by ``remove_repeated_words``, a
+    repeated row gives its paths once, and other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
     return _paths(docs, _walks_with_junctions(docs, k), k)

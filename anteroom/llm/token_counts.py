@@ -58,7 +58,9 @@ def apply_edits(
     Edits apply in the order of their starts, ties in the order given. One that overlaps an earlier
     one or leaves the text is clipped. A null list, edit or start means no edit, a null length 0 and
     a null replacement nothing. A null text is empty, and stays null without edits. A tree that is
-    null or does not have the text's length is built anew.
+    null or does not have the text's length is built anew. Each row is edited on its own, so ids and
+    repeated rows play no part. No rows give no rows. Other columns are kept, unless they have the
+    name of an added one.
     """
     shared = shared_tokenizer(counted.sparkSession, ranks_path)
 

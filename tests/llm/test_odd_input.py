@@ -12,7 +12,7 @@ from anteroom.llm.minhash import group_near_duplicates
 from anteroom.llm.quality import judge_quality
 from anteroom.llm.substring_dedup import remove_repeated_words
 from anteroom.llm.suffix_dedup import remove_repeated_bytes
-from anteroom.llm.token_counts import count_tokens
+from anteroom.llm.token_counts import apply_edits, count_tokens
 from tests.llm import brute_force
 from tests.llm.made_up import documents, prose
 
@@ -41,7 +41,18 @@ def with_ending(docs):
     return find_contamination(docs, items)
 
 
+def prefixed(docs):
+    edits = F.expr("array(struct(0 start, 0 length, 'new' replacement))")
+    return apply_edits(count_tokens(docs).withColumn("N_REENCODED_CHARS", F.lit("old")), edits)
+
+
+def round_trip(docs):
+    return bpe.decode(bpe.encode(docs))
+
+
 OPERATORS = [
+    (prefixed, "n_tokens", lambda text, _: len(brute_force.token_ids(f"new{text or ''}"))),
+    (round_trip, "decoded", lambda text, _: (text or "").encode()),
     (count_tokens, "n_tokens", lambda text, _: len(brute_force.token_ids(text))),
     (bpe.encode, "n_tokens", lambda text, _: len(brute_force.token_ids(text))),
     (judge_quality, "kept", lambda text, _: bool(text)),

@@ -156,3 +156,12 @@ def test_a_missing_or_outdated_tree_is_built_anew(spark):
         {"text": F.lit("a longer text"), "token_tree": F.expr("if(doc_id = 0, token_tree, null)")}
     )
     assert [row.n_tokens for row in edit(spark, counted, [None, None]).collect()] == [3, 3]
+
+
+def test_counts_of_the_sample_before_and_after_edits(spark, sample_dir):
+    texts = sample_texts(sample_dir)
+    edits = "array(struct(length(text) DIV 2 start, 7 length, ' it is 42 €' replacement)) edits"
+    rows = by_id(queries.token_counts(documents(spark, texts).selectExpr("*", edits)))
+    for text, row in zip(texts, rows, strict=True):
+        edited = f"{text[: len(text) // 2]} it is 42 €{text[len(text) // 2 + 7 :]}"
+        assert row[1:3] == (len(brute_force.token_ids(text)), len(brute_force.token_ids(edited)))
