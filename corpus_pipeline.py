@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from anteroom.llm import bpe, corpus
 from anteroom.llm.decontamination import find_contamination
 from anteroom.llm.line_dedup import remove_repeated_lines
-from anteroom.llm.minhash import group_near_duplicates
+from anteroom.llm.minhash import drop_shortened_copies, group_near_duplicates
 from anteroom.llm.quality import judge_quality
 from anteroom.llm.queries import read_table, token_digests
 
@@ -46,11 +46,14 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80% of its five-word shingles.
 
-    Of repeated rows one stays. Null and empty texts resemble nothing.
+    The documents are compared as they are, and also as they were before they lost their repeated
+    lines, which were most of what a near copy shared. Other documents that this has made short
+    stay. Of repeated rows one stays. Null and empty texts resemble nothing.
     """
+    unshortened = read_table(spark, sf_dir, "documents")
 
     def keep_first(rows: DataFrame) -> DataFrame:
-        kept = group_near_duplicates(rows).where("kept")
+        kept = drop_shortened_copies(group_near_duplicates(rows).where("kept"), unshortened)
         # A look at the ids usually shows that the texts need not be shuffled once more.
         has_unique_ids = rows.groupBy("doc_id").count().where("count > 1").isEmpty()
         return kept if has_unique_ids else kept.dropDuplicates(["doc_id", "text"])
