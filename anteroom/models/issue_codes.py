@@ -82,7 +82,9 @@ def _fit(examples: DataFrame) -> DataFrame:
 
 def _predict(asked: DataFrame, model: DataFrame) -> DataFrame:
     keys, word = ["activity_id", "filed_code"], F.explode(F.array_append("words", _ANY_TEXT))
-    spelled = asked.repartition("activity_id").select(*keys, word.alias("word"))
+    # Rows multiply after this shuffle, so its tasks must not be merged for their small size.
+    tasks = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spelled = asked.repartition(tasks, "activity_id").select(*keys, word.alias("word"))
     score = (F.log("prior") + F.sum("evidence") * _UNIT).alias("score")
     best_first = F.sort_array(F.collect_list(F.struct("score", "code", "prior")), asc=False)
     contests = (

@@ -4,6 +4,8 @@ Nothing here shuffles or removes repeats: every copy of a filing gives its own r
 arguments name document columns to carry along, such as ``arrival`` or ``delivery_id``.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,13 +21,7 @@ def with_party_ids(documents: DataFrame) -> DataFrame:
     The client's key is ``client.id``. Its field ``client_id`` only counts the clients of one
     registrant, and using it would merge unrelated organizations.
     """
-    return documents.withColumns(
-        {
-            "registrant_id": F.col("registrant.id"),
-            "house_registrant_id": loose_id("registrant.house_registrant_id"),
-            "client_id": client_id("client.id", "client.name"),
-        }
-    )
+    return documents.withColumns(_party_ids())
 
 
 def lobbyist_ids() -> Column:
@@ -104,6 +100,15 @@ def extract_activity_lobbyists(documents: DataFrame, *carried: str) -> DataFrame
     )
 
 
+@cache
+def _party_ids() -> dict[str, Column]:
+    return {
+        "registrant_id": F.col("registrant.id"),
+        "house_registrant_id": loose_id("registrant.house_registrant_id"),
+        "client_id": client_id("client.id", "client.name"),
+    }
+
+
 def _activities(documents: DataFrame, carried: tuple[str, ...], path: str) -> DataFrame:
     """One row per activity with just the ``part`` of it at ``path``, so that only that is read."""
     rows = documents.select(*carried, "filing_uuid", F.posexplode(path).alias("position", "part"))

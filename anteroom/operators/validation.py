@@ -6,7 +6,7 @@ Placeholder ids and missing parties or lists are normal and do not count as faul
 
 import operator
 from datetime import datetime
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +30,12 @@ TYPED_FIELDS = tuple(_READERS)
 
 def is_faulty(document: Column | None = None) -> Column:
     """Whether the struct ``document``, or else the row itself, cannot be stored."""
-    return any_of(_fault_tests(document).values())
+    return any_of((_row_fault_tests() if document is None else _fault_tests(document)).values())
 
 
 def with_faults(feed: DataFrame) -> DataFrame:
     """Add ``faults``, the sorted names of the fields that keep a delivery from being stored."""
-    return feed.withColumn("faults", labels_where(dict(sorted(_fault_tests().items()))))
+    return feed.withColumn("faults", labels_where(dict(sorted(_row_fault_tests().items()))))
 
 
 def with_typed_header(documents: DataFrame) -> DataFrame:
@@ -65,6 +65,12 @@ def posted_from_day(since: datetime) -> Column:
     return F.col("dt_posted") >= since.date().isoformat()
 
 
+@cache
+def _row_fault_tests() -> dict[str, Column]:
+    """Built once, since every load needs them several times and that takes many JVM calls."""
+    return _fault_tests()
+
+
 def _fault_tests(document: Column | None = None) -> dict[str, Column]:
     def field(path: str) -> Column:
         if document is None:
