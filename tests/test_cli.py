@@ -16,7 +16,8 @@ def test_backfill_refresh_and_query(spark, tmp_path, capsys):
     (tmp_path / "pages").mkdir()
     (tmp_path / "pages/2024_1_1.json").write_text(body(document("old", ore), last=True))
     (tmp_path / "topics.json").write_text(json.dumps({"ore": {"keywords": ["ore"]}}))
-    write_tables(tmp_path / "raw", filing_feed=deliveries([document("new", ore, ore)]))
+    pulled = deliveries([document("old", ore), document("new", ore, ore)])
+    write_tables(tmp_path / "raw", filing_feed=pulled)
     store = f"--store={tmp_path}/store"
     refresh = [
         *["refresh", store, f"--feed={tmp_path}/raw/filing_feed.parquet"],
