@@ -10,7 +10,6 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anteroom.functions.keyword_index import can_index, indexed_topics
 from anteroom.functions.text import (
     has_keyword,
     labels_where,
@@ -18,6 +17,7 @@ from anteroom.functions.text import (
     may_have_keyword,
     upper_case,
 )
+from anteroom.operators.keyword_index import can_index, indexed_topics
 from anteroom.sources.dictionary import Topic
 from anteroom.sources.sizes import in_several_tasks
 
