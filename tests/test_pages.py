@@ -140,6 +140,7 @@ def test_validation_quarantines_faulty_input_unchanged_and_once(spark, odd_dir,
     reasons = pages.where("status != 'sound'").select("fetch_id", "status")
     assert not faults.isEmpty() and not reasons.isEmpty()
     faulty_deliveries = given["filing_feed"].join(faults, "delivery_id")
-    assert rows_of(store["quarantined_deliveries"]) == rows_of(faulty_deliveries)
+    held = store["quarantined_deliveries"].where("resolution IS NULL").drop("run_no", "resolution")
+    assert rows_of(held) == rows_of(faulty_deliveries)
     faulty_fetches = given["backfill_pages"].join(reasons, "fetch_id")
     assert rows_of(store["quarantined_fetches"]) == rows_of(faulty_fetches)
