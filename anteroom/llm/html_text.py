@@ -1,17 +1,22 @@
 """Extract the main text of web pages with a suffix array of each host.
 
-The token streams of a host's pages are laid end to end and their suffixes sorted. Neighbours that
-share a long prefix and come from many distinct pages are the host's template, and the blocks that
-such repeats cover are removed. Repetition cannot expose an advert or a comment that is new on
-every page, so of the unique runs that remain, those that the markup sets apart go too.
+Each page is parsed once. The token streams of a host's pages are laid end to end and their suffixes
+sorted. Neighbours that share a long prefix and come from many distinct pages are the host's
+template, and the blocks that these maximal repeats cover are removed. Repetition cannot expose an
+advert or a comment that is new on every page, so of the unique runs that remain, those that the
+markup sets apart go too.
+
+A host that is too large for one task has a suffix array per section. How far a repeat reaches then
+depends on the other sections, so each reports the pages of its shortest runs. Those with enough
+pages on the whole host cover exactly the tokens that the host's maximal repeats do.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from hashlib import sha256
-from itertools import accumulate, islice
+from itertools import accumulate
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.llm import arrays, corpus
-from anteroom.llm.arrays import RollingHash, Texts
-from anteroom.llm.markup import Block, Region, read_page
-from anteroom.llm.tasks import Columns, arrow_schema, prepare_workers, with_computed
+from anteroom.llm.markup import Block, Region
+from anteroom.llm.parsed_pages import PAGE_COLUMNS, PARSED_SCHEMA, TokenStream, parse
+from anteroom.llm.tasks import Columns, arrow_schema, with_computed
 from anteroom.operators.joins import lookup
+from anteroom.session import using_defaults
 
 # A host with more HTML than this is dealt evenly into sections, each with its own suffix array.
 SECTION_BYTES = 2**21
@@ -34,6 +40,11 @@ _LEAST_LEFT, _LEAST_LEFT_MARKED = 0.05, 0.5
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)"
 _PAGE_OVERHEAD = 2**13
 _SECTION = ["host", "section"]
+_EXTRACTED = "text string, n_template_blocks long, n_markup_blocks long"
+_COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
+Ranges = tuple[np.ndarray, np.ndarray]
+_NO_RANGES = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
 
 @dataclass(frozen=True)
@@ -47,6 +58,10 @@ class Support:
         """Whether that many ``pages`` of a ``total`` are enough."""
         return (pages >= max(self.pages, 2)) & (pages >= self.share * total)
 
+    def least_pages(self, total: int) -> int:
+        """The fewest pages of a ``total`` that are enough."""
+        return max(self.pages, 2, ceil(self.share * total))
+
 
 @dataclass(frozen=True)
 class TemplateRules:
@@ -61,11 +76,19 @@ class TemplateRules:
     support: Support = Support(2, 0.4)
     support_in_article: Support = Support(5, 0.75)
 
+    @property
+    def supports(self) -> tuple[Support, Support]:
+        """What a repeat needs anywhere, and in an article."""
+        return self.support, self.support_in_article
+
 
 def extract_main_text(
     pages: DataFrame, rules: TemplateRules = TemplateRules(), section_bytes: int = SECTION_BYTES
 ) -> DataFrame:
-    """The ``page_id``, ``url`` and main ``text`` of each row, and its ``n_template_blocks``.
+    """The ``page_id``, ``url`` and main ``text`` of each row.
+
+    ``n_template_blocks`` counts the blocks that repeats removed, and ``n_markup_blocks`` the others
+    that went.
 
     References are decoded, white space in a block becomes one space, and blocks are joined by line
     feeds. Pages with the same text outside their furniture count as one. Runs are judged by their
@@ -75,76 +98,80 @@ def extract_main_text(
     form a host of their own. Ids play no part, and a repeated row is returned as often. No rows
     give no rows. Other columns are ignored.
     """
-    sections, placed, tasks = _place(pages, section_bytes)
-    dealt = placed.repartition(tasks, *_SECTION)
-    listed = dealt.join(_originals(placed).hint("merge"), _SECTION)
-    distinct = listed.where(F.array_contains("originals", F.xxhash64("html"))).drop("originals")
-    templates = _templates(distinct, rules).join(sections, "host", "left")
-    every_section = F.sequence(F.lit(0), F.coalesce("sections", F.lit(1)) - 1)
-    copied = templates.withColumn("section", F.explode(every_section))
-    extracted = with_computed(
-        dealt.join(copied.hint("merge"), _SECTION, "left"),
-        partial(_extract, rules=rules),
-        "text string, n_template_blocks long",
-        "html",
-        "repeated",
-        "widespread",
-    )
-    return extracted.select("page_id", "url", "text", "n_template_blocks")
-
-
-def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes in the order of their first ``depth`` tokens, found by prefix doubling.
-
-    Also returns the rank of each entry. Entries with the same rank agree to that depth.
-    """
-    rank, reach = tokens.astype(np.int64) + 1, 1
-    while True:
-        shift = min(reach, depth - reach)
-        keys = rank << 32
-        keys[: max(len(rank) - shift, 0)] |= rank[shift:]
-        order = np.argsort(keys)
-        rank[order] = ranks = np.cumsum(arrays.changes(keys[order]))
-        if (reach := reach + shift) == depth:
-            return order, ranks
-
-
-def _place(pages: DataFrame, section_bytes: int) -> tuple[DataFrame, DataFrame, int]:
-    """The ``sections`` of each large host, the pages with their ``section``, and a task count."""
-    spark = pages.sparkSession
-    host = F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host")
-    html = F.make_valid_utf8("html").alias("html")
-    hosted = pages.select("page_id", "url", html, host)
-    size = F.sum(F.zeroifnull(F.octet_length("html")).cast("long") + _PAGE_OVERHEAD)
-    hosts = corpus.written(hosted.groupBy("host").agg(size.alias("size")))
+    parsed = _parsed(pages)
+    hosts = corpus.written(parsed.groupBy("host").agg(F.sum("size").alias("size")))
     counted = hosts.select("host", F.ceil(F.col("size") / section_bytes).alias("sections"))
     sections = corpus.written(counted.where("sections > 1"))
+    with_sections = partial(lookup, parsed.hint("merge"), sections, "host", spread_by="row")
 
-    section = F.pmod(F.xxhash64(*hosted.columns), F.coalesce("sections", F.lit(1)))
-    sized = lookup(hosted, sections, "host", spread_by=hosted.columns)
-    is_whole = F.isnull("sections").alias("is_whole")
-    placed = sized.select(*hosted.columns, section.alias("section"), is_whole)
-    # Parsing costs far more than reading, so a task gets no more pages than a scan would give it.
-    total = hosts.agg(F.sum("size")).first()[0] or 0
+    # Sorting costs far more than reading, so a task gets no more pages than a scan would give it.
+    spark, total = pages.sparkSession, hosts.agg(F.sum("size")).first()[0] or 0
     tasks = total // spark._jconf.filesMaxPartitionBytes() + spark.sparkContext.defaultParallelism
-    return sections, placed, tasks
+    extracted = _of_whole_hosts(with_sections(how="left_anti"), rules, tasks)
+    if sections.isEmpty():
+        return extracted
+    return extracted.union(_of_split_hosts(with_sections(how="inner"), rules, tasks))
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    """The written columns of each page, its ``size``, and hashes of its html and of its ``row``."""
+    html = F.make_valid_utf8("html")
+    described = pages.select(
+        "page_id",
+        "url",
+        html.alias("html"),
+        F.coalesce(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host"),
+        (F.zeroifnull(F.octet_length(html)).cast("long") + _PAGE_OVERHEAD).alias("size"),
+        F.xxhash64(html).alias("page"),
+        F.xxhash64("page_id", "url", html).alias("row"),
+    )
+    with using_defaults(pages.sparkSession, _COMPACT_FILES):
+        return corpus.written(with_computed(described, parse, PARSED_SCHEMA, "html").drop("html"))
+
+
+def _of_whole_hosts(parsed: DataFrame, rules: TemplateRules, tasks: int) -> DataFrame:
+    """The texts of the hosts that fit into a section, each from the repeats in its suffix array."""
+    ids = ", ".join(f"{name} {kind}" for name, kind in parsed.select("page_id", "url").dtypes)
+    fields = arrow_schema(schema := f"{ids}, {_EXTRACTED}")
+
+    def extract_host(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.concat_batches(list(batches))
+        rows = rows.sort_by([("digest", "ascending"), ("page", "ascending")])
+        is_original = arrays.changes(rows["digest"].to_numpy(zero_copy_only=False))
+        stream, total = TokenStream(rows["tokens"]), int(is_original.sum())
+        needed = [support.least_pages(total) for support in rules.supports]
+        repeats = [_NO_RANGES] * len(needed)
+        if min(needed) <= total:
+            suffixes = stream.suffixes(is_original)
+            repeats = [suffixes.maximal_repeats(rules.min_tokens, least) for least in needed]
+        texts = _without_repeats(stream, rows["blocks"], rows["elements"], repeats, rules)
+        yield pa.record_batch({"page_id": rows["page_id"], "url": rows["url"], **texts}, fields)
+
+    pages = parsed.select("page_id", "url", "host", "digest", "page", *PAGE_COLUMNS)
+    return pages.repartition(tasks, "host").groupBy("host").applyInArrow(extract_host, schema)
+
+
+def _of_split_hosts(parsed: DataFrame, rules: TemplateRules, tasks: int) -> DataFrame:
+    """The texts of the hosts with several ``sections``, which get one template between them."""
+    placed = parsed.withColumn("section", F.pmod("row", "sections"))
+    dealt = placed.select(*_SECTION, "page", "tokens").repartition(tasks, *_SECTION)
+    listed = dealt.join(_originals(placed).hint("merge"), _SECTION)
+    distinct = listed.where(F.array_contains("originals", F.col("page"))).drop("originals")
+    templates = _templates(distinct, rules)
+    is_safe = not corpus.only_looks_small(templates)
+    joined = lookup(parsed, templates, "host", spread_by="row", may_broadcast=is_safe)
+    extract = partial(_without_runs, rules=rules)
+    extracted = with_computed(joined, extract, _EXTRACTED, *PAGE_COLUMNS, "repeated", "widespread")
+    return extracted.select("page_id", "url", *arrow_schema(_EXTRACTED).names)
 
 
 @corpus.step
 def _originals(placed: DataFrame) -> DataFrame:
     """Per section, the hashes of the html that stands for all of a host's pages with its text."""
-    digested = with_computed(placed.select(*_SECTION, "html"), _digests, "digest binary", "html")
-    hashed = digested.withColumn("page", F.xxhash64("html"))
-    chosen = corpus.earliest(hashed, ["host", "digest"], "page", "section")
+    chosen = corpus.earliest(placed, ["host", "digest"], "page", "section")
     return chosen.groupBy(*_SECTION).agg(F.collect_list("page").alias("originals"))
 
 
-def _digests(htmls: pa.Array) -> Columns:
-    pages = (read_page(html or "") for html in htmls.to_pylist())
-    texts = ("\n".join(one.text for one in page.blocks if not one.is_furniture) for page in pages)
-    return {"digest": [sha256(text.encode()).digest() for text in texts]}
-
-
 @corpus.step
 def _templates(dealt: DataFrame, rules: TemplateRules) -> DataFrame:
     """Per ``host``, the hashes of the runs that are template anywhere, and also in articles.
@@ -152,7 +179,7 @@ def _templates(dealt: DataFrame, rules: TemplateRules) -> DataFrame:
     Most runs are on one page, so sections first hold back their rare ones. That bounds each count
     from both sides. Where the bounds leave any verdict open, all runs of the host are counted.
     """
-    supports = rules.support, rules.support_in_article
+    supports = rules.supports
     pages, at_most, total = F.col("pages"), F.col("at_most"), F.col("total")
     # A run that every section holds back is on at most half of the share that it needs.
     counts = _count_runs(dealt, rules.min_tokens, min(one.share for one in supports) / 2)
@@ -175,20 +202,19 @@ def _count_runs(dealt: DataFrame, length: int, rare_share: float) -> DataFrame:
 
     A section holds back the runs on up to ``rare_share`` of its pages. At 0 the two bounds agree.
     """
-    prepare_workers(dealt.sparkSession)
     schema = "host string, run long, pages long, rare long"
     fields = arrow_schema(schema)
 
     def count_section(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        htmls: dict[str | None, None] = {}
+        distinct: dict[int, str] = {}
         for batch in batches:
-            htmls |= dict.fromkeys(batch["html"].to_pylist())
-        runs, pages = _Stream(list(htmls)).runs(length)
-        rare = int(rare_share * len(htmls))
-        # Only a section that is its whole host knows that a run on one page is on no other.
-        told = pages > (max(rare, 1) if batch["is_whole"][0].as_py() else rare)
+            distinct |= zip(batch["page"].to_pylist(), batch["tokens"].to_pylist())
+        stream = TokenStream(pa.array(distinct.values(), pa.large_string()))
+        starts, pages = stream.suffixes(np.ones(len(distinct), bool)).runs(length)
+        told = pages > (rare := int(rare_share * len(distinct)))
+        runs = stream.run_hashes(starts[told], length)
         # The null run stands for all of the section's pages.
-        runs, pages = [None, *runs[told].tolist()], np.append(len(htmls), pages[told])
+        runs, pages = [None, *runs.tolist()], np.append(len(distinct), pages[told])
         host = pa.repeat(batch["host"][0], len(runs))
         yield pa.record_batch([host, runs, pages, np.full(len(runs), rare)], fields)
 
@@ -200,59 +226,55 @@ def _count_runs(dealt: DataFrame, length: int, rare_share: float) -> DataFrame:
     return found.withColumn("at_most", F.col("pages") + F.col("all_rare") - F.col("rare"))
 
 
-class _Stream:
-    """The tokens of some pages, laid end to end."""
-
-    def __init__(self, htmls: list[str | None]):
-        self.pages = [read_page(html or "") for html in htmls]
-        texts = Texts.of(pa.array([page.tokens for page in self.pages], pa.large_string()))
-        tokens = texts.words()
-        self._bounds, self._tokens = tokens.offsets, texts.hashes(tokens)
-        self._page, self._rolling = arrays.owners(tokens.offsets), RollingHash(self._tokens)
-
-    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of each distinct run, and on how many of the pages it is."""
-        symbols = pa.array(self._tokens).dictionary_encode().indices.to_numpy()
-        order, ranks = suffix_array(symbols, length)
-        fits = self._fits(order, length)
-        order, ranks = order[fits], ranks[fits]
-        places = np.sort(ranks << 32 | self._page[order])
-        first = arrays.changes(ranks)
-        pages = np.bincount(places[arrays.changes(places)] >> 32)[ranks[first]]
-        return self._rolling.at(order[first], length).view(np.int64), pages
-
-    def covered_blocks(self, templates: pa.ListArray, rules: TemplateRules) -> list[bool]:
-        """For each block of each page, whether the runs of that page's template cover it."""
-        starts = np.flatnonzero(self._fits(np.arange(len(self._tokens)), rules.min_tokens))
-        runs, per_page = arrays.flattened(templates)
-        found = pc.is_in(
-            self._rolling.at(starts, rules.min_tokens).view(np.int64) + self._page[starts],
-            pa.array(runs.to_numpy() + arrays.owners(per_page)),
-        )
-        starts = starts[found.to_numpy(zero_copy_only=False)]
-        covered = arrays.covered(len(self._tokens), starts, starts + rules.min_tokens)
-        before = arrays.offsets_of(covered).data
-        return [
-            before[base + one.end] - before[base + one.start]
-            >= rules.min_cover * (one.end - one.start)
-            for base, page in zip(self._bounds.data, self.pages)
-            for one in page.blocks
-        ]
-
-    def _fits(self, starts: np.ndarray, length: int) -> np.ndarray:
-        return starts + length <= self._bounds[self._page[starts] + 1]
-
-
-def _extract(html: pa.Array, *templates: pa.ListArray, rules: TemplateRules) -> Columns:
-    stream = _Stream(html.to_pylist())
-    blocks = (block for page in stream.pages for block in page.blocks)
-    judged = zip(blocks, *(stream.covered_blocks(runs, rules) for runs in templates))
-    texts, removed = [], []
-    for page in stream.pages:
-        unique = _unique_blocks(list(islice(judged, len(page.blocks))))
-        texts.append("\n".join(block.text for block in _main_blocks(unique)))
-        removed.append(len(page.blocks) - len(unique))
-    return {"text": texts, "n_template_blocks": removed}
+def _without_runs(
+    tokens: pa.Array,
+    blocks: pa.ListArray,
+    elements: pa.ListArray,
+    *templates: pa.ListArray,
+    rules: TemplateRules,
+) -> Columns:
+    """The main texts, given the hashes of each page's template by either measure of support."""
+    stream = TokenStream(tokens)
+    repeats = [_occurrences(stream, runs, rules.min_tokens) for runs in templates]
+    return _without_repeats(stream, blocks, elements, repeats, rules)
+
+
+def _occurrences(stream: TokenStream, templates: pa.ListArray, length: int) -> Ranges:
+    runs, per_page = arrays.flattened(templates)
+    if not len(runs):
+        return _NO_RANGES
+    counts = np.maximum(np.diff(stream.bounds) - length + 1, 0)
+    starts = arrays.ranges(stream.bounds[:-1], counts)
+    found = pc.is_in(
+        stream.run_hashes(starts, length) + arrays.owners(arrays.offsets_of(counts)),
+        pa.array(runs.to_numpy() + arrays.owners(per_page)),
+    )
+    starts = starts[found.to_numpy(zero_copy_only=False)]
+    return starts, starts + length
+
+
+def _without_repeats(
+    stream: TokenStream,
+    blocks: pa.ListArray,
+    elements: pa.ListArray,
+    repeats: list[Ranges],
+    rules: TemplateRules,
+) -> Columns:
+    """The main texts, given the tokens that repeat by either measure of support."""
+    totals = [arrays.offsets_of(arrays.covered(stream.bounds[-1], *one)).data for one in repeats]
+
+    def is_covered(block: Block, base: int) -> Iterator[bool]:
+        enough = rules.min_cover * (block.end - block.start)
+        return (up_to[base + block.end] - up_to[base + block.start] >= enough for up_to in totals)
+
+    texts, by_template, by_markup = [], [], []
+    for base, page in zip(stream.bounds.tolist(), stream.blocks(blocks, elements)):
+        unique = _unique_blocks([(block, *is_covered(block, base)) for block in page])
+        main = _main_blocks(unique)
+        texts.append("\n".join(block.text for block in main))
+        by_template.append(len(page) - len(unique))
+        by_markup.append(len(unique) - len(main))
+    return {"text": texts, "n_template_blocks": by_template, "n_markup_blocks": by_markup}
 
 
 def _unique_blocks(judged: list[tuple[Block, bool, bool]]) -> list[Block]:

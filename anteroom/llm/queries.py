@@ -101,6 +101,7 @@ def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
         "text",
         F.length("text").cast("long").alias("n_chars"),
         "n_template_blocks",
+        "n_markup_blocks",
     )
 
 

@@ -1,15 +1,24 @@
 """Main text: of templates that only repetition exposes, of labelled pages and of broken ones."""
 
 import html
+import random
 import re
+from dataclasses import replace
+from itertools import pairwise
+from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from anteroom.llm import queries
-from anteroom.llm.html_text import SECTION_BYTES, extract_main_text, suffix_array
+from anteroom.llm import corpus, queries
+from anteroom.llm.html_text import SECTION_BYTES, extract_main_text
+from anteroom.llm.markup import read_page
+from anteroom.llm.page_suffixes import PageSuffixes
+from anteroom.llm.parsed_pages import TokenStream, parse
+from tests.events import recorded
 from tests.llm.made_up import by_id, pages, prose, reworded, sample_rows
 
 
@@ -31,13 +40,87 @@ def extracted(spark, rows, **options):
     return [row.text for row in by_id(extract_main_text(numbered, **options))]
 
 
-@given(tokens=st.lists(st.integers(0, 2), min_size=1, max_size=60), depth=st.integers(1, 9))
-@settings(deadline=None, database=None)
-def test_the_suffix_array_is_sorted_to_its_depth(tokens, depth):
-    order, ranks = suffix_array(np.array(tokens), depth)
-    prefixes = [tuple(tokens[start : start + depth]) for start in order]
-    assert sorted(order) == list(range(len(tokens))) and prefixes == sorted(prefixes)
-    assert list(ranks) == [sorted(set(prefixes)).index(prefix) + 1 for prefix in prefixes]
+def suffixes_of(streams):
+    """The suffix array of pages, each given as its tokens and whether it counts."""
+    tokens = np.array([token for page, _ in streams for token in page], np.int64)
+    bounds = np.cumsum([0, *(len(page) for page, _ in streams)])
+    return PageSuffixes(tokens, bounds, np.array([counts for _, counts in streams])), bounds
+
+
+def support(streams, run):
+    return sum(counts and bytes(run) in bytes(page) for page, counts in streams)
+
+
+STREAMS = st.lists(
+    st.tuples(st.lists(st.integers(0, 2), max_size=40), st.booleans()), min_size=1, max_size=6
+)
+
+
+@given(streams=STREAMS, length=st.integers(1, 9))
+@settings(deadline=None, database=None, max_examples=300)
+def test_suffixes_are_sorted_to_their_ends_with_their_common_prefixes(streams, length):
+    suffixes, _ = suffixes_of(streams)
+    by_start = [page[start:] for page, _ in streams for start in range(len(page))]
+    ordered = [by_start[start] for start in suffixes.starts]
+    assert sorted(suffixes.starts) == list(range(len(by_start))) and ordered == sorted(ordered)
+    assert list(suffixes.shared) == [len(commonprefix(two)) for two in pairwise([[], *ordered])]
+
+    runs = sorted({tuple(one[:length]) for one in by_start if len(one) >= length})
+    found = [(tuple(by_start[start][:length]), n) for start, n in zip(*suffixes.runs(length))]
+    assert found == [(run, support(streams, run)) for run in runs]
+
+
+@given(streams=STREAMS, min_tokens=st.integers(1, 5), min_pages=st.integers(2, 4))
+@settings(deadline=None, database=None, max_examples=300)
+def test_maximal_repeats_match_brute_force(streams, min_tokens, min_pages):
+    suffixes, bounds = suffixes_of(streams)
+    repeats = {
+        (base + start, base + end)
+        for base, (page, _) in zip(bounds, streams)
+        for start in range(len(page))
+        for end in range(start + min_tokens, len(page) + 1)
+        if support(streams, page[start:end]) >= min_pages
+    }
+    maximal = [(a, b) for a, b in sorted(repeats) if not {(a - 1, b), (a, b + 1)} & repeats]
+    assert list(zip(*suffixes.maximal_repeats(min_tokens, min_pages))) == maximal
+
+
+@pytest.mark.parametrize("passage", [list(range(9, 50_009)), [9] * 50_000], ids=["varied", "even"])
+def test_a_long_passage_is_one_repeat(passage):
+    suffixes, _ = suffixes_of([([1, *passage, 2], True), ([3, *passage], True)])
+    assert list(zip(*suffixes.maximal_repeats(6, 2))) == [(1, 50_001), (50_003, 100_003)]
+
+
+# Pieces of pages made up for the test, some of them deliberately broken.
+PIECES = ["<div>", "</div>", "<h1>", "</h1>", "<nav>", "<a>", "<p class='a b'>", "<x\xa0y>", "<br>"]
+PIECES += ["<article>", "</x\x1cy>", "word", " é ", "\xa0", "&#32;", "&lt;", "\x1c", "\n", "\0"]
+
+
+@given(htmls=st.lists(st.lists(st.sampled_from(PIECES)).map("".join), min_size=1, max_size=4))
+@settings(deadline=None, database=None, max_examples=300)
+def test_blocks_come_back_from_their_columns(htmls):
+    def described(blocks):
+        return [replace(one, element=one.is_title and one.element.start) for one in blocks]
+
+    columns = parse(pa.array(htmls))
+    restored = TokenStream(columns["tokens"]).blocks(columns["blocks"], columns["elements"])
+    assert list(map(described, restored)) == [described(read_page(one).blocks) for one in htmls]
+
+
+def test_html_is_read_once_and_sections_remove_what_one_suffix_array_does(spark, as_if_large):
+    rng, lines = random.Random(0), [prose(number, 4 + number) for number in range(12)]
+    rows = []
+    for number in range(120):
+        shown = [line for at, line in enumerate(lines) if rng.random() < at / 12]
+        body = "<article>" * (number % 2) + paragraphs("\n".join([*shown, prose(-number, 150)]))
+        rows.append((number, f"http://{number % 5}.example/", body))
+    table = corpus.written(pages(spark, rows))
+    with recorded(spark) as work:
+        split = by_id(extract_main_text(table, section_bytes=50_000))
+    assert work.rows_read("html:string") == len(rows)
+    assert not re.search(r"\) Exchange\nInput .*html#", "".join(work.plans))
+    assert split == by_id(extract_main_text(table))
+    assert sum(row.n_template_blocks for row in split) > len(rows)
 
 
 @pytest.mark.parametrize("section_bytes", [SECTION_BYTES, 200_000])
