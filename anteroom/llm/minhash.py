@@ -11,8 +11,11 @@ No bucket is cut off, and none is expanded into pairs:
    a single centre, which joins most of any group of copies.
 3. Neighbourhoods that still hold several groups are settled exactly, in tiles of bounded size that
    compare the documents outside the largest group with the rest.
-4. Where those outsiders are many, as around a common passage, a prefix filter (Xiao et al., 2008)
-   first sets aside all that cannot reach the threshold with a member of another group.
+4. Where the neighbourhoods of one group have many outsiders between them, as around a template or
+   a common passage, they are settled together as a crowd. A prefix filter (Xiao et al., 2008) sets
+   aside all that cannot reach the threshold with a member of another group. The others go to
+   their tiles as just the shingles in which they differ from the crowd's centre, since two sets
+   differ from each other exactly as these differences do.
 """
 
 import math
@@ -30,6 +33,7 @@ from pyspark.sql import functions as F
 
 from anteroom.llm import arrays, corpus
 from anteroom.llm.arrays import RollingHash, Texts
+from anteroom.llm.overlaps import overlaps
 from anteroom.llm.tasks import Columns, map_groups, with_computed
 from anteroom.operators.graph import connected_components
 from anteroom.operators.joins import lookup
@@ -39,7 +43,7 @@ CIRCLE = 2**22
 
 # A tile is two blocks. A block has a partition's share of the shingles, within these bounds.
 BLOCK_SHINGLES = (50_000, 400_000)
-_SHINGLES_PER_ROW = 400
+_SHINGLES_PER_ROW, _SHINGLES_PER_DIFFERENCE = 400, 16
 
 # With more blocks of outsiders than this, the prefix filter costs less than their tiles.
 CROWDED_BLOCKS = 16
@@ -47,6 +51,8 @@ CROWDED_BLOCKS = 16
 _SHINGLES_PER_PASS = 256
 _MATRIX_CELLS = 2**22
 
+_LINKS = "doc struct<id: long, tie: long>, component struct<id: long, tie: long>"
+
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
@@ -189,8 +195,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = corpus.written(corpus.among(docs, members.select("doc").distinct()).distinct())
 
     stars = _confirmed(_pairs_with_centres(members), texts, similarity, _links_to_centres)
-    tiles = _unsettled_tiles(_labelled(members, stars), texts, similarity)
-    links = stars.unionByName(_confirmed(tiles, texts, similarity, _spanning_links))
+    links = stars.unionByName(_further_links(_labelled(members, stars), texts, similarity))
     components = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "doc")
 
     by_set = _labelled(distinct.select("set_digest", "doc"), components).drop("doc")
@@ -227,35 +232,104 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
     )
 
 
-@corpus.step
-def _unsettled_tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which each outsider of a neighbourhood meets all its other members."""
+def _further_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links that each outsider of a neighbourhood has with its other members."""
     members = corpus.written(members)
-    mixed = _mixed(members)
+    mixed = _mixed(members, F.col("n_shingles") + _SHINGLES_PER_ROW)
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = mixed.agg(F.sum(F.col("inside") + F.col("outside"))).first()[0] or 0
     block_size = int(np.clip(total // partitions, *BLOCK_SHINGLES))
-    inside, outside = (F.ceil(F.col(side) / block_size) for side in ("inside", "outside"))
 
-    placed = lookup(members, mixed, "centre", spread_by="doc", how="inner")
-    if not mixed.where(crowded := outside > CROWDED_BLOCKS).isEmpty():
-        crowds, others = (placed.where(part)[members.columns] for part in (crowded, ~crowded))
-        members = corpus.written(others.unionByName(_prefix_filtered(crowds, texts, similarity)))
-        placed = lookup(members, _mixed(members), "centre", spread_by="doc", how="inner")
+    def by_texts(neighbourhoods: DataFrame) -> DataFrame:
+        tiles = corpus.written(_tiles(members, neighbourhoods, block_size))
+        return _confirmed(tiles, texts, similarity, _spanning_links)
+
+    around = mixed.groupBy("largest").agg(F.sum("outside").alias("outside"))
+    crowded = around.where(F.col("outside") > CROWDED_BLOCKS * block_size).select("largest")
+    if crowded.isEmpty():
+        return by_texts(mixed)
+    in_crowds, others = (
+        lookup(mixed, crowded, "largest", spread_by="centre", how=how) for how in ("semi", "anti")
+    )
+    crowds = lookup(members, in_crowds, "centre", spread_by="doc", how="inner")
+    crowds = crowds.withColumn("centre", F.col("largest"))[members.columns].distinct()
+    return by_texts(others).unionByName(_links_in_crowds(crowds, texts, similarity))
 
+
+def _tiles(members: DataFrame, mixed: DataFrame, block_size: int, *carried: str) -> DataFrame:
+    """Tiles in which each outsider of the ``mixed`` neighbourhoods meets all other members."""
+    placed = lookup(members, mixed, "centre", spread_by="doc", how="inner")
+    inside, outside = (F.ceil(F.col(side) / block_size) for side in ("inside", "outside"))
     outsider, spread = F.col("component") != F.col("largest"), F.xxhash64("doc")
     block = F.when(outsider, F.pmod(spread, outside)).otherwise(outside + F.pmod(spread, inside))
     partners = F.sequence(F.lit(0), outside + F.when(outsider, inside).otherwise(0) - 1)
     tile = F.xxhash64("centre", F.least(block, "partner"), F.greatest(block, "partner"))
     return placed.withColumn("partner", F.explode(F.array_remove(partners, block))).select(
-        tile.alias("tile"), "doc", "component", outsider.alias("outsider")
+        tile.alias("tile"), "doc", "component", outsider.alias("outsider"), *carried
     )
 
 
 @corpus.step
-def _mixed(members: DataFrame) -> DataFrame:
+def _links_in_crowds(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links within crowds, found from the ``difference`` of each member from its centre."""
+    hopeful = corpus.step(_prefix_filtered)(corpus.written(crowds), texts, similarity)
+    centres = corpus.among(texts, hopeful.select(F.col("centre").alias("doc")).distinct())
+    centres = corpus.written(centres.toDF("centre", "centre_text"))
+    is_safe = not corpus.only_looks_small(centres)
+    joining = {"spread_by": "doc", "counted": hopeful, "may_broadcast": is_safe}
+    paired = lookup(_with_texts(hopeful, texts, spread_by="centre"), centres, "centre", **joining)
+
+    compare = partial(_differences, similarity=similarity)
+    schema, inputs = "difference array<long>, excess long", ["text", "centre_text"]
+    members = corpus.written(with_computed(paired, compare, schema, *inputs).drop(*inputs))
+    mixed = _mixed(members, F.size("difference") + _SHINGLES_PER_DIFFERENCE)
+    tiles = _tiles(members.hint("merge"), mixed, BLOCK_SHINGLES[1], "difference", "excess")
+
+    def link(rows: pa.RecordBatch, offsets: np.ndarray) -> Columns:
+        return _named(rows, _spanning_links(rows, _similar_differences(rows, offsets, similarity)))
+
+    return map_groups(tiles.drop("doc"), "tile", link, _LINKS, sized_by="difference")
+
+
+def _differences(texts: pa.Array, centres: pa.Array, similarity: Similarity) -> Columns:
+    """The shingles that are only in a text or only in its centre, and their ``excess``.
+
+    Two sets are similar if ``100 + percent`` times their difference is at most ``100 - percent``
+    times their sizes. The excess is by how much one difference oversteps its own half of that.
+    """
+    centres, length = centres.dictionary_encode(), similarity.shingle_words
+    sets, of_centres = shingle_sets(texts, length), shingle_sets(centres.dictionary, length)
+    differences = [
+        np.setxor1d(one, of_centres[centre], assume_unique=True).view(np.int64)
+        for one, centre in zip(sets, centres.indices.to_pylist())
+    ]
+    excess = [
+        (100 + similarity.percent) * len(difference) - (100 - similarity.percent) * len(one)
+        for one, difference in zip(sets, differences)
+    ]
+    return {"difference": pa.array(differences, pa.list_(pa.int64())), "excess": excess}
+
+
+def _similar_differences(
+    rows: pa.RecordBatch, tiles: np.ndarray, wanted: Similarity
+) -> Iterator[Pairs]:
+    """The rows of outsiders and members whose shared differences make up for their excess."""
+    for start, stop in pairwise(tiles):
+        tile = rows[start:stop]
+        shingles, offsets = arrays.flattened(tile["difference"])
+        excess = tile["excess"].to_numpy()
+        outsiders = np.flatnonzero(tile["outsider"].to_numpy(zero_copy_only=False))
+        for probes, shared in overlaps(shingles.to_numpy(), offsets, outsiders):
+            shared *= 2 * (100 + wanted.percent)
+            shared -= excess
+            probe, other = np.divmod(np.flatnonzero(shared >= excess[probes, None]), len(excess))
+            yield start + probes[probe], start + other
+
+
+@corpus.step
+def _mixed(members: DataFrame, shingles: Column) -> DataFrame:
     """Neighbourhoods of several groups: the shingles ``inside`` and ``outside`` the ``largest``."""
-    weight = F.sum(F.col("n_shingles") + _SHINGLES_PER_ROW).alias("weight")
+    weight = F.sum(shingles).alias("weight")
     return (
         members.groupBy("centre", "component")
         .agg(weight)
@@ -308,12 +382,14 @@ def _confirmed(
     """The links, from ``doc`` to ``component``, that ``choose`` makes of the similar pairs."""
 
     def link(rows: pa.RecordBatch, offsets: np.ndarray) -> Columns:
-        these, those = choose(rows, _similar_pairs(rows, offsets, similarity))
-        return {"doc": rows["component"].take(these), "component": rows["component"].take(those)}
+        return _named(rows, choose(rows, _similar_pairs(rows, offsets, similarity)))
 
     with_texts = _with_texts(tiles, texts, spread_by="tile")
-    schema = "doc struct<id: long, tie: long>, component struct<id: long, tie: long>"
-    return map_groups(with_texts, "tile", link, schema, sized_by="text")
+    return map_groups(with_texts, "tile", link, _LINKS, sized_by="text")
+
+
+def _named(rows: pa.RecordBatch, links: Pairs) -> Columns:
+    return {name: rows["component"].take(end) for name, end in zip(["doc", "component"], links)}
 
 
 def _with_texts(rows: DataFrame, texts: DataFrame, spread_by: str) -> DataFrame:

@@ -3,8 +3,10 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from anteroom.llm import corpus, minhash, queries
+from anteroom.llm import corpus, minhash, overlaps, queries
 from anteroom.llm.minhash import Similarity, group_near_duplicates
 from tests.llm import brute_force
 from tests.llm.made_up import by_id, documents, prose, reworded, sample_texts, tangled_corpus
@@ -54,6 +56,43 @@ def test_no_link_is_lost_in_a_crowd_of_many_tiles(spark, as_if_large, monkeypatc
     assert_groups_match(grouped, texts, Similarity(2))
 
 
+@given(sets=st.lists(st.sets(st.integers(0, 5) | st.integers(0, 99)), min_size=40, max_size=60))
+@settings(deadline=None, database=None, max_examples=30)
+def test_overlaps_of_common_and_rare_values_are_exact(sets):
+    values = np.array([value for one in sets for value in one], np.int64)
+    offsets, probes = np.cumsum([0, *map(len, sets)]), np.arange(0, len(sets), 2)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(overlaps, "PAIRS_PER_STEP", 200)
+        steps, shared = zip(*overlaps.overlaps(values, offsets, probes))
+    assert len(steps) > 1 and list(np.concatenate(steps)) == list(probes)
+    assert np.vstack(shared).tolist() == [[len(sets[at] & one) for one in sets] for at in probes]
+
+
+@pytest.mark.parametrize("similarity", [Similarity(1), Similarity(2), Similarity(5, 50)])
+def test_differences_from_a_centre_give_the_pairs_that_whole_sets_do(similarity):
+    template = prose(3, 90, line_words=1000)
+    texts = [template, *(reworded(template, seed, 1 + seed % 11) for seed in range(80))]
+    centres = pa.array([texts[5]] * len(texts))
+    columns = minhash._differences(pa.array(texts), centres, similarity)
+    tile = pa.record_batch({**columns, "outsider": [True] * len(texts)})
+    found = minhash._similar_differences(tile, np.array([0, len(texts)]), similarity)
+    sets = [brute_force.shingles(text, similarity.shingle_words) for text in texts]
+    assert [pair for step in found for pair in zip(*step)] == [
+        (a, b)
+        for a, one in enumerate(sets)
+        for b, other in enumerate(sets)
+        if 100 * len(one & other) >= similarity.percent * len(one | other)
+    ]
+
+
+def test_crowds_of_many_tiles_keep_their_links_beside_other_groups(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", (1_000, 1_000))
+    crowds = [reworded(prose(seed % 2, 150), seed, 2 + seed % 11) for seed in range(400)]
+    texts = crowds + [reworded(text, 0, 7) for text in crowds[::7]] + tangled_corpus(3, 30)
+    grouped = group_near_duplicates(documents(spark, texts), Similarity(2))
+    assert_groups_match(grouped, texts, Similarity(2))
+
+
 def test_the_prefix_filter_clears_a_crowd_that_only_shares_a_passage(spark):
     texts = [f"{prose(0, 200)} {prose(seed, 40)}" for seed in range(1, 300)]
     docs = corpus.keyed(documents(spark, [*texts, reworded(texts[7], 1, 3)]))
