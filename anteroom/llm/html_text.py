@@ -14,7 +14,7 @@ pages on the whole host cover exactly the tokens that the host's maximal repeats
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
 from math import ceil
 
@@ -34,6 +34,9 @@ from anteroom.session import using_defaults
 # A host with more HTML than this is dealt evenly into sections, each with its own suffix array.
 SECTION_BYTES = 2**21
 
+# Sections take turns, so that the disk holds only a part of their shuffle beside the parsed pages.
+_WAVES = 2
+
 # A page with no more than this share of its main text unique is a copy, and that text no template.
 _LEAST_LEFT, _LEAST_LEFT_MARKED = 0.05, 0.5
 
@@ -218,9 +221,13 @@ def _count_runs(dealt: DataFrame, length: int, rare_share: float) -> DataFrame:
         host = pa.repeat(batch["host"][0], len(runs))
         yield pa.record_batch([host, runs, pages, np.full(len(runs), rare)], fields)
 
-    counted = dealt.groupBy(*_SECTION).applyInArrow(count_section, schema)
-    sums = (F.sum(name).alias(name) for name in ("pages", "rare"))
-    counts = corpus.written(counted.groupBy("host", "run").agg(*sums))
+    def summed(counted: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("pages", "rare"))
+        return corpus.written(counted.groupBy("host", "run").agg(*sums))
+
+    waves = (dealt.where(F.col("section") % _WAVES == wave) for wave in range(_WAVES))
+    parts = (summed(one.groupBy(*_SECTION).applyInArrow(count_section, schema)) for one in waves)
+    counts = summed(reduce(DataFrame.union, parts))
     totals = counts.where(F.isnull("run")).selectExpr("host", "pages total", "rare all_rare")
     found = lookup(counts.where(F.isnotnull("run")), totals, "host", spread_by="run")
     return found.withColumn("at_most", F.col("pages") + F.col("all_rare") - F.col("rare"))
