@@ -104,6 +104,51 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     ).drop(name)
 
 
+def drop_near_copies(
+    docs: DataFrame, former: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
+    """Keep the first of ``docs`` in each group, even if they have lost the lines that they shared.
+
+    Deleting repeated lines leaves a near copy just the lines that differ, which resemble nothing.
+    The ``former`` texts therefore take part in the same search. A row is also linked to the former
+    text with its ``doc_id``, provided that text has all its lines. Where former texts share an id,
+    one of them is tried. Of the texts that resemble nothing, next to none is shuffled.
+
+    A row without an id, or without such a former text, is compared as it is, and a null or blank
+    one stays. Long texts are read to their end, and repeated rows stay or go together. No rows give
+    no rows. All columns are kept.
+    """
+    joined, name = corpus.attach_rare(docs, _later_copies(docs, former, similarity))
+    return joined.where(F.isnull(name)).drop(name)
+
+
+@corpus.step
+def _later_copies(docs: DataFrame, former: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc`` whose group has an earlier one, not counting the former texts."""
+    now, before = (
+        corpus.keyed(rows).withColumn("is_former", F.lit(is_former))
+        for rows, is_former in [(docs, False), (former, True)]
+    )
+    present = _groups(now.union(before), similarity, _twins(docs, former)).where("NOT is_former")
+    first, size = F.min("doc").alias("first"), F.count("*").alias("size")
+    firsts = corpus.written(present.groupBy("component").agg(first, size).where("size > 1"))
+    paired = lookup(present, firsts, "component", spread_by="doc", how="inner")
+    return paired.where("doc > first").select("doc")
+
+
+@corpus.step
+def _twins(docs: DataFrame, former: DataFrame) -> DataFrame:
+    """Links from each shortened ``doc`` to its former text, told by the hashes of their lines."""
+    key, lines = corpus.document_key(), F.transform(F.split("text", "\n"), lambda one: F.hash(one))
+    rows = docs.where(F.col("text").rlike(r"\S")).select("doc_id", key, lines)
+    wholes = former.where(F.isnotnull("text")).select("doc_id", key, lines)
+    origins = corpus.earliest(wholes.toDF("doc_id", "origin", "all"), ["doc_id"], "origin", "all")
+    joining = {"spread_by": "doc", "how": "inner", "counted": docs, "may_broadcast": False}
+    traced = lookup(rows.toDF("doc_id", "doc", "left"), origins, "doc_id", **joining)
+    is_part = (F.size(F.array_except("left", "all")) == 0) & (F.col("doc") != F.col("origin"))
+    return traced.where(is_part).select("doc", F.col("origin").alias("component"))
+
+
 def drop_shortened_copies(
     docs: DataFrame, whole: DataFrame, similarity: Similarity = Similarity()
 ) -> DataFrame:
@@ -181,33 +226,60 @@ def _sign(column: pa.Array, similarity: Similarity) -> Columns:
 
 
 @corpus.step
-def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``n_shingles`` and the ``component`` of each ``doc``."""
+def _groups(docs: DataFrame, similarity: Similarity, twins: DataFrame | None = None) -> DataFrame:
+    """``n_shingles`` and the ``component`` of each ``doc``.
+
+    ``twins`` are known links between two versions of a document. Each row then says whether it
+    ``is_former``, and a present text stands for its set before any former one does.
+    """
+    known = ["doc", "n_shingles"] if twins is None else ["is_former", "doc", "n_shingles"]
     schema = "n_shingles long, set_digest binary, buckets array<long>"
     sign = partial(_sign, similarity=similarity)
     signed = corpus.written(with_computed(docs, sign, schema, "text").drop("text"))
     distinct = corpus.written(
-        corpus.earliest(
-            signed.where("n_shingles > 0"), ["set_digest"], "doc", "n_shingles", "buckets"
-        )
+        corpus.earliest(signed.where("n_shingles > 0"), ["set_digest"], *known, "buckets")
     )
-    members = _neighbourhoods(distinct)
-    texts = corpus.written(corpus.among(docs, members.select("doc").distinct()).distinct())
+    members = _neighbourhoods(distinct, _shared if twins is None else _shared_beyond_twins)
+    needed = members.select("doc").distinct()
+    texts = corpus.written(corpus.among(docs.select("doc", "text"), needed).distinct())
 
     stars = _confirmed(_pairs_with_centres(members), texts, similarity, _links_to_centres)
     links = stars.unionByName(_further_links(_labelled(members, stars), texts, similarity))
+    if twins is not None:
+        sets = distinct.select("set_digest", F.col("doc").alias("component"))
+        equals = lookup(signed, sets, "set_digest", spread_by="doc", how="inner")
+        links = links.unionByName(twins).unionByName(equals.select("doc", "component"))
     components = connected_components(links.toDF("a", "b")).withColumnRenamed("node", "doc")
 
     by_set = _labelled(distinct.select("set_digest", "doc"), components).drop("doc")
     labelled = lookup(signed, by_set, "set_digest", spread_by="doc")
-    return labelled.select("doc", "n_shingles", _own_if_unlinked()).distinct()
+    return labelled.select(*known, _own_if_unlinked()).distinct()
+
+
+def _shared(entries: DataFrame) -> DataFrame:
+    """Each ``bucket`` of several members, with their ``count``."""
+    return entries.groupBy("bucket").count().where("count > 1")
+
+
+def _shared_beyond_twins(entries: DataFrame) -> DataFrame:
+    """``_shared``, without the buckets that hold just a document and its own former text.
+
+    Most shortened documents still resemble their former text, and comparing all those pairs would
+    shuffle much of the corpus. To tell them by a single sum, a member weighs 1 plus a tiny hash of
+    its id, and a former text 1 minus that. Only the two versions of one id weigh exactly 2.
+    """
+    tilt = (F.pmod(F.xxhash64("doc.id"), 2**40) + 1) / 2**48
+    weight = F.when(F.col("is_former"), 1 - tilt).otherwise(1 + tilt)
+    buckets = entries.groupBy("bucket").agg(F.sum(weight).alias("weight"))
+    count = F.round("weight").cast("long").alias("count")
+    return buckets.where("weight > 1.5 AND weight != 2").select("bucket", count)
 
 
 @corpus.step
-def _neighbourhoods(distinct: DataFrame) -> DataFrame:
+def _neighbourhoods(distinct: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each ``doc`` with the ``centre`` of each of its buckets: the member with the most mates."""
-    entries = distinct.select("doc", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = corpus.written(entries.groupBy("bucket").count().where("count > 1"))
+    listed = distinct.withColumn("bucket", F.explode("buckets"))
+    entries, shared = listed.select("doc", "n_shingles", "bucket"), corpus.written(choose(listed))
     members = corpus.written(lookup(entries, shared, "bucket", spread_by="doc", how="inner"))
     mates = members.withColumn("mates", F.sum("count").over(Window.partitionBy("doc")))
     most_central = F.max(F.struct("mates", "doc")).alias("centre")

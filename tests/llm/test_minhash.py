@@ -1,5 +1,7 @@
 """Near-duplicate groups, against a comparison of all pairs."""
 
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from anteroom.llm import corpus, minhash, overlaps, queries
-from anteroom.llm.minhash import Similarity, group_near_duplicates
+from anteroom.llm.minhash import Similarity, drop_near_copies, group_near_duplicates
 from tests.llm import brute_force
 from tests.llm.made_up import by_id, documents, prose, reworded, sample_texts, tangled_corpus
 
@@ -36,6 +38,51 @@ def test_groups_match_brute_force(spark, similarity):
     assert_groups_match(grouped, texts, similarity)
 
 
+def test_dropping_copies_leaves_the_first_of_each_group_with_its_columns(spark):
+    texts = tangled_corpus(11, 80)
+    docs = documents(spark, texts).selectExpr("*", "-doc_id doc", "'own' _found0", "NULL kept")
+    firsts = sorted(set(brute_force.components(texts, 5, 80)))
+    assert len(firsts) < len(texts)
+    kept = by_id(drop_near_copies(docs, documents(spark, [])))
+    assert kept == [(at, texts[at], -at, "own", None) for at in firsts]
+
+
+def test_shortened_documents_are_grouped_through_all_their_versions(spark, as_if_large):
+    rng, former = Random(5), tangled_corpus(12, 120)
+    present = {
+        at: text and "\n".join(line for line in text.split("\n") if rng.random() < share)
+        for at, text in enumerate(former)
+        if (share := rng.choice([0, 0.2, 0.9, 1]))
+    }
+    labels = brute_force.components([*former, *present.values()], 5, 80)
+    for place, (at, text) in enumerate(present.items(), len(former)):
+        if brute_force.words(text):
+            labels = [labels[at] if label == labels[place] else label for label in labels]
+    firsts = {}
+    for at, label in zip(present, labels[len(former) :], strict=True):
+        firsts.setdefault(label, at)
+    assert len(firsts) < len(set(brute_force.components(list(present.values()), 5, 80)))
+
+    docs = documents(spark, list(present.values()), list(present))
+    kept = by_id(drop_near_copies(docs, documents(spark, former)))
+    assert kept == [(at, present[at]) for at in firsts.values()]
+
+
+def test_only_a_bucket_of_one_document_and_its_former_text_is_passed_over(spark):
+    buckets = {
+        "alone": [(1, False)],
+        "twins": [(1, False), (1, True)],
+        "tied": [(1, False), (1, False)],
+        "tied before": [(1, True), (1, True)],
+        "others": [(1, False), (-2, True)],
+        "three": [(1, False), (1, True), (2, True)],
+    }
+    rows = [(name, (one,), was) for name, members in buckets.items() for one, was in members]
+    entries = spark.createDataFrame(rows, "bucket string, doc struct<id: long>, is_former boolean")
+    shared = dict(minhash._shared_beyond_twins(entries).collect())
+    assert shared == {"tied": 2, "tied before": 2, "others": 2, "three": 3}
+
+
 def test_the_threshold_is_exact_and_links_form_chains(spark):
     def numbers(start, stop):
         return " ".join(map(str, range(start, stop)))
