@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from anteroom.llm import bpe, corpus
 from anteroom.llm.decontamination import find_contamination
 from anteroom.llm.line_dedup import remove_repeated_lines
-from anteroom.llm.minhash import drop_shortened_copies, group_near_duplicates
+from anteroom.llm.minhash import drop_near_copies
 from anteroom.llm.quality import judge_quality
 from anteroom.llm.queries import read_table, token_digests
 
@@ -53,7 +53,7 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     unshortened = read_table(spark, sf_dir, "documents")
 
     def keep_first(rows: DataFrame) -> DataFrame:
-        kept = drop_shortened_copies(group_near_duplicates(rows).where("kept"), unshortened)
+        kept = drop_near_copies(rows, unshortened)
         # A look at the ids usually shows that the texts need not be shuffled once more.
         has_unique_ids = rows.groupBy("doc_id").count().where("count > 1").isEmpty()
         return kept if has_unique_ids else kept.dropDuplicates(["doc_id", "text"])
