@@ -149,38 +149,6 @@ def _twins(docs: DataFrame, former: DataFrame) -> DataFrame:
     return traced.where(is_part).select("doc", F.col("origin").alias("component"))
 
 
-def drop_shortened_copies(
-    docs: DataFrame, whole: DataFrame, similarity: Similarity = Similarity()
-) -> DataFrame:
-    """Of documents that were near copies before they lost lines, keep only the first of ``docs``.
-
-    Deleting repeated lines leaves a near copy just the lines that differ, which resemble nothing.
-    Groups are therefore formed of the ``whole`` texts. A row is in the group of the text with its
-    ``doc_id``, provided that text has all its lines. Where texts share an id, one of them is tried.
-
-    A row without an id or a text, or without such a whole text, stays. Long texts are read to their
-    end, and repeated rows stay or go together. No rows give no rows. All columns are kept.
-    """
-    later = _later_in_whole_groups(docs, whole, similarity)
-    return docs.join(later, corpus.document_key() == later["doc"], "left_anti")
-
-
-@corpus.step
-def _later_in_whole_groups(docs: DataFrame, whole: DataFrame, similarity: Similarity) -> DataFrame:
-    lines = F.transform(F.split("text", "\n"), lambda line: F.hash(line))
-    grouped = group_near_duplicates(whole.select("doc_id", "text", lines.alias("all")), similarity)
-    origins = corpus.written(corpus.earliest(grouped, ["doc_id"], "component_id", "all"))
-    rows = docs.select(corpus.document_key().alias("doc"), "doc_id", lines.alias("left"))
-    joining = {"spread_by": "doc", "how": "inner"}
-    traced = lookup(rows, origins, "doc_id", counted=docs, may_broadcast=False, **joining)
-    is_part = F.size(F.array_except("left", "all")) == 0
-    members = corpus.written(traced.where(is_part).select("doc", "component_id"))
-    first, size = F.min("doc").alias("first"), F.count("*").alias("size")
-    groups = corpus.written(members.groupBy("component_id").agg(first, size).where("size > 1"))
-    paired = lookup(members, groups, "component_id", **joining)
-    return paired.where("doc > first").select("doc").distinct()
-
-
 def shingle_sets(column: pa.Array, length: int) -> list[np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's shingles."""
     texts = arrays.lower_ascii(Texts.of(column))
