@@ -1,13 +1,19 @@
-"""Find the topics of a text with one hash lookup per word, however many topics there are.
+"""Find the topics of a text by looking up what it holds, however many topics there are.
 
 A keyword must stand between characters that are no ASCII letter, digit or underscore. Each run of
 those inside it is therefore a whole word of any text that it matches, and one such run serves as
-its anchor. Only the keywords whose anchor a text has are tested on it.
+its anchor. Each word takes one hash lookup, and only the keywords with that anchor are tested.
+
+That fails for a keyword in another script, and where a strip pattern can cut a word in two. There
+the anchor is a fragment between two spaces of the keyword. Masking only puts in spaces, so the
+unmasked text has that fragment too, and one walk along the text with a trie finds all of them.
 """
 
 import re
+import unicodedata
+from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from zlib import crc32
 
 from pyspark.sql import Column
@@ -16,9 +22,13 @@ from pyspark.sql.types import ArrayType, MapType
 
 from anteroom import schemas
 from anteroom.functions.literals import constant, only_listed
-from anteroom.functions.text import any_of, whole_words
+from anteroom.functions.text import any_of, any_phrase, whole_words
 from anteroom.sources.dictionary import Topic
 
+# Lower case splits this dot off a dotted capital I, and spells a sigma by its place in the word.
+_DOT = "\N{COMBINING DOT ABOVE}"
+_CAPITAL_SIGMA, _SIGMA = "\N{GREEK CAPITAL LETTER SIGMA}", "\N{GREEK SMALL LETTER SIGMA}"
+
 # The only characters that match an ASCII letter in some case and yet end a word.
 _LOOKALIKES = {
     "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}": "i",
@@ -27,68 +37,132 @@ _LOOKALIKES = {
     "\N{KELVIN SIGN}": "k",
 }
 
-# What an anchor stands for: a topic, its codes, and a pattern for its keywords with that anchor.
+# A shorter fragment occurs inside many words, and a longer one would only deepen the trie.
+_TELLING_CHARS, _MOST_CHARS = 4, 24
+
+# What an anchor stands for: a topic, its codes and mask, and its keywords with that anchor.
 _CANDIDATES = schemas.records(
     anchor=schemas.TEXT,
     key=schemas.TEXT,
     codes=schemas.TEXTS,
+    mask=schemas.TEXT,
     pattern=schemas.TEXT,
     is_keyword=schemas.FLAG,
 )
 
 
-def can_index(topic: Topic) -> bool:
-    """Whether all its keywords have an anchor, and no strip pattern can cut a word in two."""
-    return not topic.strip_patterns and all(map(_runs, topic.keywords))
-
-
-def indexed_topics(topics: Sequence[Topic], text: Column, code: Column) -> Column:
-    """The keys of those topics, all of which ``can_index``, that a text and its issue code have."""
-    buckets = _buckets(topics)
-    table = constant(buckets, ArrayType(MapType(schemas.TEXT, _CANDIDATES)))
-
-    def look_up(word: Column) -> Column:
-        return F.try_element_at(F.get(table, (F.crc32(word) % len(buckets)).cast("int")), word)
-
-    known = [anchor for bucket in buckets for anchor in bucket]
-    anchors = F.array_distinct(only_listed(F.split(F.lower(text), r"\W"), known))
+def topic_keys(topics: Sequence[Topic], text: Column, code: Column) -> Column:
+    """The sorted keys of the topics that a text and its issue code have; none for a null text."""
+    searches = defaultdict(list)
+    for topic in topics:
+        has_words = not topic.strip_patterns and all(map(_runs, topic.keywords))
+        if topic.keywords:
+            searches[_by_words if has_words else _by_fragments].append(topic)
+    none = F.array().cast(schemas.TEXTS)
+    found = F.concat(none, *(search(some, text, code)["key"] for search, some in searches.items()))
+    return F.coalesce(F.sort_array(F.array_distinct(found)), none)
+
+
+class _Index:
+    """A hash table from the anchors of some topics' keywords to candidates, as one constant."""
+
+    def __init__(self, topics: Sequence[Topic], anchors: Mapping[str, str]):
+        self.anchors = sorted(set(anchors.values()))
+        buckets = [defaultdict(list) for _ in self.anchors]
+        for topic in topics:
+            anchored = defaultdict(list)
+            for keyword in topic.keywords:
+                anchored[anchors[keyword]].append(keyword)
+            for anchor, keywords in anchored.items():
+                candidate = {
+                    "anchor": anchor,
+                    "key": topic.key,
+                    "codes": topic.codes,
+                    "mask": any_phrase(topic.strip_patterns),
+                    "pattern": whole_words(keywords),
+                    "is_keyword": anchor in map(_folded, keywords),
+                }
+                buckets[crc32(anchor.encode()) % len(buckets)][anchor].append(candidate)
+        self._table = constant(buckets, ArrayType(MapType(schemas.TEXT, _CANDIDATES)))
+
+    def look_up(self, anchor: Column) -> Column:
+        """The candidates with this anchor."""
+        bucket = F.get(self._table, (F.crc32(anchor) % len(self.anchors)).cast("int"))
+        return F.try_element_at(bucket, anchor)
+
+    def everything(self) -> Column:
+        """All candidates."""
+        return F.flatten(F.flatten(F.transform(self._table, F.map_values)))
+
+
+def _by_words(topics: Sequence[Topic], text: Column, code: Column) -> Column:
+    """The candidates that hold, among those whose anchor is a word of the text."""
+    index = _Index(topics, _least_shared(topics, _runs))
+    anchors = F.array_distinct(only_listed(F.split(F.lower(text), r"\W"), index.anchors))
 
     # With a lookalike it is open where words end, so any anchor within the text is a candidate.
     is_odd = any_of(F.contains(text, F.lit(letter)) for letter in _LOOKALIKES)
     folded = F.lower(F.translate(text, "".join(_LOOKALIKES), "".join(_LOOKALIKES.values())))
-    everything = F.flatten(F.flatten(F.transform(table, F.map_values)))
 
     def within(letters: Column) -> Column:
-        return F.filter(everything, lambda one: F.contains(letters, one["anchor"]))
+        return F.filter(index.everything(), lambda one: F.contains(letters, one["anchor"]))
+
+    def holds(one: Column) -> Column:
+        return _allows(one, code) & ((one["is_keyword"] & ~is_odd) | F.rlike(text, one["pattern"]))
+
+    by_letters, by_words = F.transform(F.array(folded), within), F.transform(anchors, index.look_up)
+    return F.filter(F.flatten(F.when(is_odd, by_letters).otherwise(by_words)), holds)
 
-    by_letters, by_words = F.transform(F.array(folded), within), F.transform(anchors, look_up)
-    candidates = F.flatten(F.when(is_odd, by_letters).otherwise(by_words))
+
+def _by_fragments(topics: Sequence[Topic], text: Column, code: Column) -> Column:
+    """The candidates that hold after masking, among those whose anchor is anywhere in the text."""
+    fragments = _least_shared(topics, _fragments, _TELLING_CHARS)
+
+    # The trie reports one fragment at each place, so one that begins with another gives way to it.
+    stems, stem = {}, None
+    for fragment in sorted(set(fragments.values())):
+        stem = stem if stem is not None and fragment.startswith(stem) else fragment
+        stems[fragment] = stem
+    index = _Index(topics, {keyword: stems[fragment] for keyword, fragment in fragments.items()})
+
+    # All three changes of case are needed. Were they nested directly, Spark would keep the last.
+    upper = F.upper(F.replace(F.lower(text), F.lit(_DOT)))
+    caseless = F.lower(F.replace(upper, F.lit(_CAPITAL_SIGMA), F.lit(_SIGMA)))
+    anchors = F.regexp_extract_all(caseless, F.lit(f"(?=({_trie(index.anchors)}))"), 1)
 
     def holds(one: Column) -> Column:
-        allowed = (F.size(one["codes"]) == 0) | F.array_contains(one["codes"], code)
-        return allowed & ((one["is_keyword"] & ~is_odd) | F.rlike(text, one["pattern"]))
+        masked = F.regexp_replace(text, one["mask"], " ")
+        return _allows(one, code) & F.rlike(masked, one["pattern"])
 
-    return F.coalesce(F.array_distinct(F.filter(candidates, holds)["key"]), F.array())
+    return F.filter(F.flatten(F.transform(F.array_distinct(anchors), index.look_up)), holds)
 
 
-def _buckets(topics: Sequence[Topic]) -> list[dict[str, list[dict]]]:
-    """A hash table from anchors to candidates. A keyword's anchor is its least shared run."""
-    shared = Counter(run for topic in topics for word in topic.keywords for run in _runs(word))
-    buckets = [defaultdict(list) for _ in range(len(shared) + 1)]
-    for topic in topics:
-        anchored = defaultdict(list)
-        for keyword in topic.keywords:
-            anchored[min(_runs(keyword), key=lambda run: (shared[run], -len(run)))].append(keyword)
-        for anchor, keywords in anchored.items():
-            candidate = {
-                "anchor": anchor,
-                "key": topic.key,
-                "codes": topic.codes,
-                "pattern": whole_words(keywords),
-                "is_keyword": anchor in map(_folded, keywords),
-            }
-            buckets[crc32(anchor.encode()) % len(buckets)][anchor].append(candidate)
-    return buckets
+def _allows(candidate: Column, code: Column) -> Column:
+    return (F.size(candidate["codes"]) == 0) | F.array_contains(candidate["codes"], code)
+
+
+def _least_shared(
+    topics: Sequence[Topic], parts_of: Callable[[str], list[str]], telling: int = 1
+) -> dict[str, str]:
+    """For each keyword, the part that the fewest have, if possible of ``telling`` characters."""
+    parts = {keyword: parts_of(keyword) for topic in topics for keyword in topic.keywords}
+    shared = Counter(part for topic in topics for word in topic.keywords for part in parts[word])
+    return {
+        keyword: min(own, key=lambda part: (-min(len(part), telling), shared[part], -len(part)))
+        for keyword, own in parts.items()
+    }
+
+
+def _trie(texts: Sequence[str]) -> str:
+    """A pattern for sorted texts, none of which begins another. Each test halves their initials."""
+    if len(texts) == 1:
+        return re.escape(texts[0])
+    initials = sorted({text[0] for text in texts})
+    first, last = re.escape(initials[0]), re.escape(initials[-1])
+    if first == last:
+        return first + _trie([text[1:] for text in texts])
+    middle = bisect_left(texts, initials[len(initials) // 2])
+    return f"(?=[{first}-{last}])(?:{_trie(texts[:middle])}|{_trie(texts[middle:])})"
 
 
 def _folded(keyword: str) -> str:
@@ -97,3 +171,10 @@ def _folded(keyword: str) -> str:
 
 def _runs(keyword: str) -> list[str]:
     return re.findall(r"\w+", _folded(keyword), re.ASCII)
+
+
+def _fragments(keyword: str) -> list[str]:
+    """Its pieces without case. A character that is too new for Python to know ends a piece."""
+    known = "".join(" " if unicodedata.category(one) == "Cn" else one for one in keyword)
+    caseless = known.lower().replace(_DOT, "").upper().replace(_CAPITAL_SIGMA, _SIGMA).lower()
+    return [piece[:_MOST_CHARS] for piece in caseless.split(" ")]

@@ -1,7 +1,6 @@
 """Tag activities with topics, in one pass over the text and with no shuffle.
 
-Each word is looked up in an index of all keywords. Only a topic with strip patterns, which sees a
-text of its own, or with a keyword that has no ASCII letter or digit, is tested separately.
+An index of all keywords names the few topics that a text can have, and only those are tested.
 """
 
 from collections.abc import Sequence
@@ -10,14 +9,8 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anteroom.functions.text import (
-    has_keyword,
-    labels_where,
-    mask_phrases,
-    may_have_keyword,
-    upper_case,
-)
-from anteroom.operators.keyword_index import can_index, indexed_topics
+from anteroom.functions.text import has_keyword, mask_phrases, may_have_keyword, upper_case
+from anteroom.operators.keyword_index import topic_keys
 from anteroom.sources.dictionary import Topic
 from anteroom.sources.sizes import in_several_tasks
 
@@ -36,8 +29,7 @@ def with_upper_text(activities: DataFrame) -> DataFrame:
 
 def with_topics(activities: DataFrame, topics: Sequence[Topic]) -> DataFrame:
     """Add ``topics``, the sorted topic keys of each activity; empty, never null, if it has none."""
-    keys = _row_topic_keys(tuple(topics))
-    return with_upper_text(in_several_tasks(activities)).withColumn("topics", keys).drop(UPPER_TEXT)
+    return in_several_tasks(activities).withColumn("topics", _row_topic_keys(tuple(topics)))
 
 
 def with_stored_topics(activities: DataFrame, tags: DataFrame) -> DataFrame:
@@ -48,19 +40,25 @@ def with_stored_topics(activities: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def has_topic(topic: Topic) -> Column:
-    """Whether an activity has the topic; null if it has no text."""
+    """Whether an activity has the topic; null if it has no text.
+
+    The tests run from the cheapest to the dearest and stop at the first that fails.
+    """
     text = F.col("description")
-    return _matches(topic, text, upper_case(text), F.col("general_issue_code"))
+    return (
+        passes_gate(topic, F.col("general_issue_code"))
+        & may_have_keyword(upper_case(text), topic.keywords)
+        & has_keyword(mask_phrases(text, topic.strip_patterns), topic.keywords)
+    )
 
 
 def nested_topics(activities: Column, topics: Sequence[Topic]) -> Column:
     """The ``topics`` of each activity in a document's list, without taking the list apart."""
 
-    def keys(activity: Column, upper_text: Column) -> Column:
-        text, code = activity["description"], activity["general_issue_code"]
-        return _topic_keys(topics, text, upper_text, code)
+    def keys(activity: Column) -> Column:
+        return topic_keys(topics, activity["description"], activity["general_issue_code"])
 
-    return F.zip_with(activities, F.transform(activities["description"], upper_case), keys)
+    return F.transform(activities, keys)
 
 
 def one_per_label(rows: DataFrame, labels: Column | str, name: str) -> DataFrame:
@@ -89,20 +87,4 @@ def tag_topics(activities: DataFrame, topics: Sequence[Topic]) -> DataFrame:
 @lru_cache(maxsize=8)
 def _row_topic_keys(topics: tuple[Topic, ...]) -> Column:
     """The expression for a dictionary, built once since that takes many calls to the JVM."""
-    return _topic_keys(topics, F.col("description"), F.col(UPPER_TEXT), F.col("general_issue_code"))
-
-
-def _topic_keys(topics: Sequence[Topic], text: Column, upper_text: Column, code: Column) -> Column:
-    others = [topic for topic in topics if not can_index(topic)]
-    tested = labels_where({topic.key: _matches(topic, text, upper_text, code) for topic in others})
-    looked_up = indexed_topics(list(filter(can_index, topics)), text, code)
-    return F.sort_array(F.concat(looked_up, tested))
-
-
-def _matches(topic: Topic, text: Column, upper_text: Column, code: Column) -> Column:
-    """A topic's tests run from the cheapest to the dearest and stop at the first that fails."""
-    return (
-        passes_gate(topic, code)
-        & may_have_keyword(upper_text, topic.keywords)
-        & has_keyword(mask_phrases(text, topic.strip_patterns), topic.keywords)
-    )
+    return topic_keys(topics, F.col("description"), F.col("general_issue_code"))

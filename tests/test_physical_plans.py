@@ -27,16 +27,16 @@ def plan_of(spark, capsys):
 
 
 def patterns_needed(dictionary):
-    """One for all that the keyword index finds, and one for each topic that masks its text."""
-    return 1 + sum(bool(topic.strip_patterns) for topic in dictionary)
+    """One for all topics that are found by words, and one for all that mask their text."""
+    return 1 + any(topic.strip_patterns for topic in dictionary)
 
 
 def test_tagging_scans_once_matches_once_and_does_not_shuffle(spark, sample_dir, plan_of):
     inputs = Inputs(spark, sample_dir)
     plan = plan_of(tag_topics(inputs["lobbying_activities"], inputs.topics))
     assert plan.count("ReadSchema") == 1
-    assert plan.count("RLIKE") == patterns_needed(inputs.topics) == 3
-    assert plan.count("upper(description") == plan.count("split(lower(description") == 1
+    assert plan.count("RLIKE") == patterns_needed(inputs.topics) == 2
+    assert plan.count("upper(") == plan.count("split(lower(description") == 1
     assert "Exchange" not in plan
 
 

@@ -5,11 +5,12 @@ from random import Random
 
 import pytest
 
-from anteroom.functions.text import has_keyword, labels_where
+from anteroom.functions.text import has_keyword, labels_where, mask_phrases
 from anteroom.operators.tagging import tag_topics, with_topics
 from anteroom.reports import dictionary
 from anteroom.reports.dictionary import keyword_hits, rule_rejections
 from anteroom.sources.dictionary import Topic, read_topics, topic_table, topics_from_table
+from anteroom.sources.scratch import materialize
 from tests.builders import table
 from tests.compare import rows_of
 
@@ -128,6 +129,42 @@ def test_looking_words_up_finds_what_the_patterns_find(spark):
     assert sum(len(found) for found, _ in pairs) > len(rows)
 
 
+def test_looking_fragments_up_finds_what_masks_and_patterns_find(spark):
+    # Made-up texts of letters whose cases do not map one to one, and of signs that patterns use.
+    scripts = ["aabk1", "sSſßẞiIİı\N{KELVIN SIGN}k", "σςΣωΩ\N{OHM SIGN}θϴϑ", "日本𐐀𐐨ǅǆɤ", "]^\\&[$"]
+    rng, masks = Random(4), ["b", "[0-9]+", "a k", "x*", "σ.", "[日-]", "s$"]
+
+    def made_up(most):
+        return "".join(rng.choices(f"{rng.choice(scripts)}  -", k=rng.randint(2, most)))
+
+    topics = [
+        Topic(f"t{number:02d}", None, (made_up(5), made_up(3)), (), rng.sample(masks, number % 3))
+        for number in range(75)
+    ]
+    rows = [{"activity_id": number, "description": made_up(25)} for number in range(3000)]
+    # Spark would evaluate literal rows before it has rewritten the expression.
+    tagged = with_topics(materialize(table(spark, "lobbying_activities", rows)), topics)
+    masked = {one: mask_phrases(tagged.description, one.strip_patterns) for one in topics}
+    plain = labels_where({one.key: has_keyword(masked[one], one.keywords) for one in topics})
+    pairs = tagged.select("topics", plain).collect()
+    assert [pair for pair in pairs if pair[0] != pair[1]] == []
+    assert sum(len(found) for found, _ in pairs) > len(rows)
+
+
+def test_thousands_of_topics_with_masks_share_one_test(activities):
+    many = [Topic(f"t{n}", None, (f"w{n}x", chr(0x4E00 + n)), (), (f"p{n}",)) for n in range(2000)]
+    tags = tag_topics(activities, [*many, *TOPICS])
+    assert rows_of(tags) == [(at, key) for at, (_, _, keys) in enumerate(CASES) for key in keys]
+    assert tags._jdf.queryExecution().analyzed().toString().count("regexp_replace(") == 1
+
+
+@pytest.mark.parametrize("keywords", [(), (" ",), ("\U00010d50",)])
+def test_a_topic_without_a_usable_fragment_spoils_no_other(activities, keywords):
+    odd = Topic("odd", keywords=keywords, strip_patterns=("x",))
+    assert rows_of(tag_topics(activities, [odd])) == []
+    assert rows_of(tag_topics(activities, [odd, TOPICS[3]])) == [(5, "compute")]
+
+
 def test_frequent_phrases_are_exact_even_if_one_summary_is_too_small(spark, monkeypatch):
     monkeypatch.setattr(dictionary, "SUMMARY_COUNTERS", 50)
     texts = [
