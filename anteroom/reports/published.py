@@ -11,6 +11,8 @@ from anteroom.functions.values import sum_amounts
 from anteroom.operators.counting import count_as
 from anteroom.operators.ordering import with_rank
 from anteroom.operators.tagging import by_topic, one_per_label
+from anteroom.sources.scratch import bucketed
+from anteroom.sources.sizes import bucket_count
 
 
 def explore(activities: DataFrame, filings: DataFrame, manifest: Mapping) -> DataFrame:
@@ -68,8 +70,9 @@ def matching_filings(
 def row_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Each ``row_key`` that was added, removed or changed, with its ``changed_columns``."""
     values = sorted(name for name in before.columns if name != key)
+    buckets = bucket_count(before, after)
     old, new = (
-        rows.select(key, F.struct(*values).alias(side))
+        bucketed(rows, [key], buckets).select(key, F.struct(*values).alias(side))
         for side, rows in (("old", before), ("new", after))
     )
     differing = labels_where({name: ~F.equal_null(f"old.{name}", f"new.{name}") for name in values})

@@ -5,13 +5,16 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from anteroom.jobs.publish import publish
 from anteroom.plans import plain_sql
+from anteroom.reports.published import row_changes
 from anteroom.sources.publication import Publication
 from anteroom.sources.store import Store
+from anteroom.sources.tables import TableFolder
 from tests.builders import write_tables
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
 from tests.events import recorded
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -82,3 +85,13 @@ def test_publishing_joins_and_orders_the_text_without_shuffling_it(spark, seed,
     rows = [(row["dt_posted"] or datetime.min, -row["activity_id"]) for one in parts for row in one]
     assert rows == sorted(rows, reverse=True) and len(rows) == ROWS - 2
     assert len(parts) == 9 and max(map(len, parts)) < ROWS / 6
+
+
+def test_rows_are_compared_without_shuffling_them(spark, seed):
+    stored = TableFolder(spark, seed)["lobbying_activities"]
+    erased = stored.withColumn("description", F.expr("if(activity_id = 7, NULL, description)"))
+    before, after = stored.where("activity_id != 8"), erased.where("activity_id != 9")
+    with recorded(spark) as work:
+        changes = rows_of(row_changes(before, after, "activity_id"))
+    assert changes == [("7", "changed", ["description"]), ("8", "added", []), ("9", "removed", [])]
+    assert work.bytes_shuffled < TEXT_BYTES / 10
