@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anteroom.functions.literals import is_listed
-from anteroom.operators.joins import lookup
+from anteroom.operators.joins import filter_by_keys
 from anteroom.schemas import PARTITION
 
 # Up to this many keys are handed to a scan. More would find a false positive in many row groups.
@@ -65,9 +65,7 @@ class Change:
         return partitions_of(self.removed(read())) if self.losing is None else self.losing
 
     def _join(self, stored: DataFrame, how: str) -> DataFrame:
-        if self.spread_by:
-            return lookup(stored, self.keys, self.key, spread_by=self.spread_by, how=how)
-        return stored.join(self.keys, self.key, how)
+        return filter_by_keys(stored, self.keys, how, self.spread_by)
 
 
 Changes = dict[str, Change]

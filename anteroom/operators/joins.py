@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,10 @@ MAX_SLICES = 8192
 # copying the hot buckets adds less than a tenth to a dimension.
 BUCKETS_PER_SLICE = 16
 
+# A screen has at most this many words of 64 bits. Four parts of a key's hash each set a bit in one.
+SCREEN_WORDS = 2**20
+_SCREEN_SHIFTS = (40, 46, 52, 58)
+
 _measured: WeakKeyDictionary[DataFrame, dict[str, "Salting"]] = WeakKeyDictionary()
 
 
@@ -54,6 +59,24 @@ def has_hot_keys(rows: DataFrame, key: str) -> bool:
     return bool(_salting(rows, key).slices)
 
 
+def filter_by_keys(
+    rows: DataFrame, keys: DataFrame, how: str, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join on all columns of ``keys`` that moves few rows.
+
+    Where both sides are large, only the rows that pass a screen of the keys enter the exact join.
+    Where many rows can share a single key, ``spread_by`` names columns that tell them apart.
+    """
+    candidates, others = rows, None
+    if not fits_broadcast(keys) and not fits_broadcast(rows):
+        candidates, others = _screened(rows, keys)
+    if spread_by:
+        joined = lookup(candidates, keys, *keys.columns, spread_by=spread_by, how=how)
+    else:
+        joined = candidates.join(keys, keys.columns, how)
+    return joined if others is None or how == "left_semi" else joined.unionByName(others)
+
+
 def with_filing(
     activities: DataFrame, filings: DataFrame, counted: DataFrame | None = None
 ) -> DataFrame:
@@ -124,6 +147,21 @@ class Salting:
         return _join(spread, copied, [self.key, "_salt"], how, buckets).drop("_salt")
 
 
+def _screened(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys, and those that cannot.
+
+    The screen is a Bloom filter of bounded size. Very many keys only let more rows pass.
+    """
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys.columns))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in _SCREEN_SHIFTS)
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    word, bits = F.pmod(hashed, F.lit(SCREEN_WORDS)), reduce(Column.bitwiseOR, single_bits)
+    screen = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.join(F.broadcast(screen), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
+
+
 def _salting(rows: DataFrame, key: str) -> Salting:
     saltings = _measured.setdefault(rows, {})
     if key not in saltings:

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from anteroom.jobs.publish import publish
+from anteroom.operators import joins
+from anteroom.operators.change import Change
 from anteroom.plans import plain_sql
 from anteroom.reports.published import row_changes
 from anteroom.sources.publication import Publication
@@ -95,3 +97,20 @@ def test_rows_are_compared_without_shuffling_them(spark, seed):
         changes = rows_of(row_changes(before, after, "activity_id"))
     assert changes == [("7", "changed", ["description"]), ("8", "added", []), ("9", "removed", [])]
     assert work.bytes_shuffled < TEXT_BYTES / 10
+
+
+def test_removing_keys_shuffles_only_the_rows_that_may_have_one(spark, seed):
+    stored = TableFolder(spark, seed)["lobbying_activities"]
+    change = Change(spark.range(0, ROWS, 50).select(F.col("id").cast("int").alias("activity_id")))
+    with recorded(spark) as work:
+        kept, removed = change.apply(stored).collect(), change.removed(stored).collect()
+    assert sorted(row.activity_id for row in kept) == [n for n in range(ROWS) if n % 50]
+    assert sorted(row.activity_id for row in removed) == list(range(0, ROWS, 50))
+    assert work.bytes_shuffled < TEXT_BYTES / 10
+
+
+def test_a_full_screen_keeps_null_and_repeated_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SCREEN_WORDS", 1)
+    stored = spark.range(10).select(F.nullif(F.col("id") % 5, F.lit(0)).alias("id"))
+    kept = Change(spark.range(2, 1000)).apply(stored)
+    assert dict(kept.groupBy("id").count().collect()) == {None: 2, 1: 2}
