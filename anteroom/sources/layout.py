@@ -52,16 +52,19 @@ class Layout:
         return {crc32(str(one).encode()) % self.shards for one in ids}
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """The rows of each partition in as few tasks, and so files, as their number allows."""
+    # Small rows cost by their number of files, which adaptive execution would leave to one task.
+    if (tasks := tasks_if_small(rows)) is None:
+        return rows.hint("rebalance", PARTITION)
+    return rows.repartition(tasks, PARTITION) if tasks > 1 else rows.coalesce(1)
+
+
 def write_partitions(rows: DataFrame, path: str, key: str | None) -> None:
     """Write a folder per partition, with rows in order of the ``key`` and Bloom filters of it.
 
     A scan for a list of keys then reads only the row groups that hold one.
     """
-    # Small rows cost by their number of files, which adaptive execution would leave to one task.
-    if (tasks := tasks_if_small(rows)) is None:
-        rows = rows.hint("rebalance", PARTITION)
-    else:
-        rows = rows.repartition(tasks, PARTITION) if tasks > 1 else rows.coalesce(1)
     writer = rows.write
     if key is not None:
         searchable = {

@@ -11,6 +11,9 @@ _LEAST_BUCKETED_BYTES, _BUCKET_BYTES = 2**22, 2**25
 # Every task writes a file per bucket, so more buckets than these would give too many small files.
 MAX_BUCKETS = 512
 
+# A table may lie in this many times the files that it needs.
+_SPARE_FILES = 8
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the distinct tables that the rows are computed from."""
@@ -42,6 +45,13 @@ def bucket_count(*tables: DataFrame) -> int | None:
     return max(min(size // _LEAST_TASK_BYTES + 2, cores, MAX_BUCKETS), size // _BUCKET_BYTES + 1)
 
 
+def is_fragmented(table: DataFrame, partitions: int) -> bool:
+    """Whether a table is tiny, or lies in many more files than its size and partitions call for."""
+    size = input_bytes(table)
+    files_needed = partitions + size // _MOST_TASK_BYTES
+    return size < _UNSPLIT_BYTES or len(table.inputFiles()) > _SPARE_FILES * files_needed
+
+
 def in_one_task_if_tiny(rows: DataFrame) -> DataFrame:
     """The same rows, in one partition if they are so few that grouping them needs no shuffle."""
     return rows.coalesce(1) if input_bytes(rows) < _UNSPLIT_BYTES else rows

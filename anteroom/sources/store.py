@@ -24,7 +24,8 @@ from anteroom.operators.joins import lookup
 from anteroom.schemas import PARTITION
 from anteroom.session import LISTING_SETTINGS, apply_defaults, run_together
 from anteroom.sources import files
-from anteroom.sources.layout import PERIOD, PERIODS, SHARDS, Layout, write_partitions
+from anteroom.sources.layout import PERIOD, PERIODS, SHARDS, Layout, gathered, write_partitions
+from anteroom.sources.sizes import is_fragmented
 from anteroom.sources.tables import Tables, literal_table, read_table
 
 Updates = Mapping[str, Change | DataFrame]
@@ -167,9 +168,14 @@ class Store(Tables):
         counts = Counter(map(_number, folders))
         losing = change.losing_partitions(partial(self.read, name)) if folders else ()
         anew = {one for one, count in counts.items() if one in losing or count >= MAX_FOLDERS}
-        rows = change.apply(self.read(name, anew)) if anew else change.rows
         spared = [folder for folder in folders if _number(folder) not in anew]
-        return spared if rows is None else spared + self._write(name, rows)
+        if not anew:
+            return spared if change.rows is None else spared + self._write(name, change.rows)
+        stored = self.read(name, anew)
+        if is_fragmented(stored, len(anew)):
+            return spared + self._write(name, change.apply(stored))
+        # The rows that stay lie together already, so only the new ones are shuffled.
+        return spared + self._write(name, change.mapped(gathered).apply(stored), gather=False)
 
     def _placed(self, name: str, rows: DataFrame) -> DataFrame:
         """Give rows that lack it their partition, by their own columns or else their parent's."""
@@ -181,11 +187,12 @@ class Store(Tables):
         places = self.partitioned(schemas.PARENTS[name]).select(key, PARTITION)
         return lookup(rows, places, key, spread_by=rows.columns).fillna(0, PARTITION)
 
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
+    def _write(self, name: str, rows: DataFrame, *, gather: bool = True) -> list[str]:
         write, schema = f"write={self.version + 1}-{uuid4().hex}", self._schemas[name]
         path = f"{self.location}/data/{name}/{write}"
         if PARTITION in rows.columns:
-            write_partitions(rows.to(schema), path, schemas.KEYS.get(name))
+            typed = rows.to(schema)
+            write_partitions(gathered(typed) if gather else typed, path, schemas.KEYS.get(name))
             return self._list(name, write)
         rows.to(StructType([one for one in schema if one.name != PARTITION])).write.parquet(path)
         return [write]

@@ -15,7 +15,7 @@ from anteroom.reports.published import row_changes
 from anteroom.sources.publication import Publication
 from anteroom.sources.store import Store
 from anteroom.sources.tables import TableFolder
-from tests.builders import write_tables
+from tests.builders import table, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.events import recorded
 
@@ -114,3 +114,15 @@ def test_a_full_screen_keeps_null_and_repeated_keys(spark, monkeypatch):
     stored = spark.range(10).select(F.nullif(F.col("id") % 5, F.lit(0)).alias("id"))
     kept = Change(spark.range(2, 1000)).apply(stored)
     assert dict(kept.groupBy("id").count().collect()) == {None: 2, 1: 2}
+
+
+def test_a_partition_that_loses_a_row_is_rewritten_without_a_shuffle(spark, seeded):
+    name = "lobbying_activities"
+    seeded.commit({name: seeded.partitioned(name)})
+    new = [{"activity_id": -n, "filing_uuid": f"f-{n}"} for n in range(1, len(POSTED) + 1)]
+    uuids = [row["filing_uuid"] for row in new]
+    with recorded(spark) as work:
+        seeded.commit({name: Change.upsert(table(spark, name, new), "filing_uuid", listed=uuids)})
+    assert work.bytes_shuffled < TEXT_BYTES / 10
+    ids = sorted(one for (one,) in seeded[name].select("activity_id").collect())
+    assert ids == [*range(-5, 2), *range(12, ROWS)]
