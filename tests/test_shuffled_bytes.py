@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from anteroom.jobs.publish import publish
+from anteroom.jobs.publish import publish, republish
 from anteroom.operators import joins
 from anteroom.operators.change import Change
 from anteroom.plans import plain_sql
 from anteroom.reports.published import row_changes
+from anteroom.sources.dictionary import Topic
 from anteroom.sources.publication import Publication
 from anteroom.sources.store import Store
 from anteroom.sources.tables import TableFolder
@@ -126,3 +127,12 @@ def test_a_partition_that_loses_a_row_is_rewritten_without_a_shuffle(spark, seed
     assert work.bytes_shuffled < TEXT_BYTES / 10
     ids = sorted(one for (one,) in seeded[name].select("activity_id").collect())
     assert ids == [*range(-5, 2), *range(12, ROWS)]
+
+
+def test_republishing_with_other_topics_does_not_shuffle_the_text(spark, seeded, tmp_path):
+    site = str(tmp_path / "site")
+    publish(seeded, [Topic("ore", keywords=("ore",))], site)
+    with recorded(spark) as work:
+        changes = rows_of(republish(seeded, [Topic("grid", keywords=("grid",))], site))
+    assert changes == [(2, ["ore"], []), (3, [], ["grid"])]
+    assert work.bytes_shuffled < TEXT_BYTES / 10
