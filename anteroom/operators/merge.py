@@ -19,9 +19,10 @@ from anteroom import schemas
 from anteroom.operators import extraction
 from anteroom.operators.batch import Batch
 from anteroom.operators.change import LISTED_KEYS, Change, Changes
+from anteroom.operators.joins import filter_by_keys
 from anteroom.schemas import PARTITION
-from anteroom.sources.scratch import measured
-from anteroom.sources.sizes import in_one_task_if_tiny
+from anteroom.sources.scratch import materialize, measured
+from anteroom.sources.sizes import fits_broadcast, in_one_task_if_tiny
 from anteroom.sources.store import Store, Updates
 from anteroom.sources.tables import with_name_key
 
@@ -71,9 +72,7 @@ def last_copies(stored: Store, batch: Batch) -> Copies:
     last = F.max(F.struct("arrival", "is_stored")).alias("last")
     winners = in_one_task_if_tiny(contenders).groupBy(key).agg(last).where("NOT last.is_stored")
     arrivals, found = measured(winners.select(key, "last.arrival"), keys=_list_if_few(batch, key))
-    documents = batch.documents
-    if found.rows < batch.size:
-        documents = documents.join(arrivals, [key, "arrival"], "left_semi")
+    documents = _chosen(batch.documents, arrivals) if found.rows < batch.size else batch.documents
     return Copies(arrivals, documents, Change(arrivals.select(key), listed=found.keys), batch)
 
 
@@ -163,6 +162,15 @@ def lobbyist_changes(stored: Store, batch: Batch) -> Updates:
     return _party_changes(stored, batch, "lobbyists", mentions)
 
 
+def _chosen(documents: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The documents with these arrivals. Where those are many, the others are taken out instead."""
+    keys = arrivals.columns
+    if fits_broadcast(arrivals):
+        return documents.join(arrivals, keys, "left_semi")
+    overtaken = materialize(documents.select(*keys).join(arrivals, keys, "left_anti"))
+    return filter_by_keys(documents, overtaken, "left_anti")
+
+
 def _party_changes(
     stored: Store, batch: Batch, table: str, mentions: DataFrame, insert_only: str | None = None
 ) -> Updates:

@@ -8,15 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from anteroom.jobs.publish import publish, republish
-from anteroom.operators import joins
+from anteroom.operators import joins, merge
+from anteroom.operators.batch import Batch
 from anteroom.operators.change import Change
+from anteroom.operators.validation import sound_deliveries
 from anteroom.plans import plain_sql
 from anteroom.reports.published import row_changes
 from anteroom.sources.dictionary import Topic
 from anteroom.sources.publication import Publication
 from anteroom.sources.store import Store
 from anteroom.sources.tables import TableFolder
-from tests.builders import table, write_tables
+from tests.builders import activity, document, feed, table, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.events import recorded
 
@@ -136,3 +138,12 @@ def test_republishing_with_other_topics_does_not_shuffle_the_text(spark, seeded,
         changes = rows_of(republish(seeded, [Topic("grid", keywords=("grid",))], site))
     assert changes == [(2, ["ore"], []), (3, [], ["grid"])]
     assert work.bytes_shuffled < TEXT_BYTES / 10
+
+
+def test_last_copies_are_chosen_without_shuffling_their_documents(spark, store):
+    copies = [document(f"f-{n % 490}", activity("MIN", text(n))) for n in range(500)]
+    batch = Batch.of(sound_deliveries(feed(spark, copies)), any_order=True)
+    with recorded(spark) as work:
+        chosen = merge.last_copies(store, batch).documents.collect()
+    assert sorted(row.delivery_id for row in chosen) == list(range(11, 501))
+    assert work.bytes_shuffled < len(copies) * TEXT_LENGTH / 5
