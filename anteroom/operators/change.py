@@ -46,13 +46,19 @@ class Change:
 
     def apply(self, stored: DataFrame) -> DataFrame:
         """The table after the change."""
+        return self.added_to(self.kept(stored))
+
+    def kept(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that the change leaves."""
         if self.listed is None:
-            kept = self._join(stored, "left_anti")
-        else:
-            kept = stored.where(~is_listed(self.key, self.listed).eqNullSafe(F.lit(True)))
+            return self._join(stored, "left_anti")
+        return stored.where(~is_listed(self.key, self.listed).eqNullSafe(F.lit(True)))
+
+    def added_to(self, kept: DataFrame) -> DataFrame:
+        """The ``kept`` rows and the new ones."""
         if self.rows is None:
             return kept
-        return kept.unionByName(self.rows.to(stored.schema.toNullable()))
+        return kept.unionByName(self.rows.to(kept.schema.toNullable()))
 
     def removed(self, stored: DataFrame) -> DataFrame:
         """The stored rows that the change removes."""

@@ -25,7 +25,8 @@ from anteroom.schemas import PARTITION
 from anteroom.session import LISTING_SETTINGS, apply_defaults, run_together
 from anteroom.sources import files
 from anteroom.sources.layout import PERIOD, PERIODS, SHARDS, Layout, gathered, write_partitions
-from anteroom.sources.sizes import is_fragmented
+from anteroom.sources.scratch import scratch_scope
+from anteroom.sources.sizes import bucket_count, is_fragmented
 from anteroom.sources.tables import Tables, literal_table, read_table
 
 Updates = Mapping[str, Change | DataFrame]
@@ -33,6 +34,9 @@ Updates = Mapping[str, Change | DataFrame]
 # A partition that has been added to this often is written anew as one folder.
 MAX_FOLDERS = 16
 
+# All that is needed of a filing or an activity to place the rows below it.
+_PLACING = ("filing_uuid", "activity_id", "dt_posted", PARTITION)
+
 
 class ConcurrentUpdateError(RuntimeError):
     """Another job changed the store after this one had opened it."""
@@ -164,7 +168,10 @@ class Store(Tables):
             return self._write(name, update)
         change, folders = update.mapped(partial(self._placed, name)), self._folders(name)
         if not self._is_partitioned(name):
-            return self._write(name, change.apply(self.partitioned(name)))
+            stored = self.read(name)
+            with scratch_scope():
+                kept = self._placed(name, change.kept(stored), bucket_count(stored))
+                return self._write(name, change.added_to(kept))
         counts = Counter(map(_number, folders))
         losing = change.losing_partitions(partial(self.read, name)) if folders else ()
         anew = {one for one, count in counts.items() if one in losing or count >= MAX_FOLDERS}
@@ -177,15 +184,18 @@ class Store(Tables):
         # The rows that stay lie together already, so only the new ones are shuffled.
         return spared + self._write(name, change.mapped(gathered).apply(stored), gather=False)
 
-    def _placed(self, name: str, rows: DataFrame) -> DataFrame:
+    def _placed(self, name: str, rows: DataFrame, buckets: int | None = None) -> DataFrame:
         """Give rows that lack it their partition, by their own columns or else their parent's."""
         if PARTITION in rows.columns or PARTITION not in self._schemas[name].names:
             return rows
         if name not in schemas.PARENTS or "dt_posted" in rows.columns:
             return rows.withColumn(PARTITION, self.layout.partition(name))
-        key = schemas.KEYS[name]
-        places = self.partitioned(schemas.PARENTS[name]).select(key, PARTITION)
-        return lookup(rows, places, key, spread_by=rows.columns).fillna(0, PARTITION)
+        key, parent = schemas.KEYS[name], schemas.PARENTS[name]
+        parents = self.read(parent)
+        parents = parents.select(*(column for column in _PLACING if column in parents.columns))
+        places = self._placed(parent, parents, buckets).select(key, PARTITION)
+        placed = lookup(rows, places, key, spread_by=rows.columns, buckets=buckets)
+        return placed.fillna(0, PARTITION)
 
     def _write(self, name: str, rows: DataFrame, *, gather: bool = True) -> list[str]:
         write, schema = f"write={self.version + 1}-{uuid4().hex}", self._schemas[name]

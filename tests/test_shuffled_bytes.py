@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from anteroom.jobs.backfill import run_backfill
 from anteroom.jobs.publish import publish, republish
 from anteroom.operators import joins, merge
 from anteroom.operators.batch import Batch
@@ -18,7 +19,7 @@ from anteroom.sources.dictionary import Topic
 from anteroom.sources.publication import Publication
 from anteroom.sources.store import Store
 from anteroom.sources.tables import TableFolder
-from tests.builders import activity, document, feed, table, write_tables
+from tests.builders import activity, body, document, feed, fetch_rows, table, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.events import recorded
 
@@ -147,3 +148,16 @@ def test_last_copies_are_chosen_without_shuffling_their_documents(spark, store):
         chosen = merge.last_copies(store, batch).documents.collect()
     assert sorted(row.delivery_id for row in chosen) == list(range(11, 501))
     assert work.bytes_shuffled < len(copies) * TEXT_LENGTH / 5
+
+
+def test_the_first_backfill_shuffles_the_text_of_a_seed_only_once(spark, seeded):
+    page = body(document("f-2", activity("MIN", "new"), dt_posted="2020-01-10T09:00:00"))
+    with recorded(spark) as work:
+        run_backfill(seeded, table(spark, "backfill_pages", fetch_rows((2024, 1, page))))
+    assert work.bytes_shuffled < 1.5 * TEXT_BYTES
+    quarters = [0, 0, 20231, 20241, 20242]
+    expected = {n: quarters[n // 2 % len(POSTED)] for n in range(ROWS) if n // 2 != 2}
+    activities = seeded.read("lobbying_activities").where("description != 'new'")
+    assert dict(activities.select("activity_id", "partition").collect()) == expected
+    links = seeded.read("activity_government_entities").select("activity_id", "partition")
+    assert dict(links.collect()) == {n: expected.get(n, 0) for n in (0, *range(10, ROWS + 10, 5))}
