@@ -11,8 +11,8 @@ _LEAST_BUCKETED_BYTES, _BUCKET_BYTES = 2**22, 2**25
 # Every task writes a file per bucket, so more buckets than these would give too many small files.
 MAX_BUCKETS = 512
 
-# A table may lie in this many times the files that it needs.
-_SPARE_FILES = 8
+# A table needs a file per partition and per this many bytes, and may have so many times as many.
+_FILE_BYTES, _SPARE_FILES = 2**27, 8
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -48,7 +48,7 @@ def bucket_count(*tables: DataFrame) -> int | None:
 def is_fragmented(table: DataFrame, partitions: int) -> bool:
     """Whether a table is tiny, or lies in many more files than its size and partitions call for."""
     size = input_bytes(table)
-    files_needed = partitions + size // _MOST_TASK_BYTES
+    files_needed = partitions + size // _FILE_BYTES
     return size < _UNSPLIT_BYTES or len(table.inputFiles()) > _SPARE_FILES * files_needed
 
 
