@@ -40,6 +40,9 @@ def publish(
     # Only a shuffle spreads the activities of a huge filing over several tasks.
     if buckets and has_hot_keys(activities, "filing_uuid"):
         buckets = None
+    elif buckets:
+        # The task of a bucket also sorts the entities that its activities name.
+        buckets = bucket_count(activities, store["filings"], store["activity_government_entities"])
     with scratch_scope():
         tagged = cache(lambda: _by_filing(with_topics(activities, topics), buckets))
         store.commit(lambda: _tags_of(tagged(), topics), {"org_first_seen": first_seen})

@@ -22,7 +22,7 @@ from anteroom import schemas
 from anteroom.session import run_together
 from anteroom.sources import files
 from anteroom.sources.scratch import COMPRESSION, materialize, scratch_scope
-from anteroom.sources.sizes import MAX_BUCKETS, bucket_count, input_bytes
+from anteroom.sources.sizes import MAX_BUCKETS, bucket_count, input_bytes, sortable_parts
 
 ROW_GROUP_ROWS = 500_000
 TARGET_FILE_BYTES = 512 * 2**20
@@ -31,8 +31,8 @@ MIN_FILE_BYTES = 8 * 2**20
 # Spark takes input of unknown size to be larger than this.
 _UNKNOWN_BYTES = 2**62
 
-# So many sampled rows a file decide where the files begin, which affects only their sizes.
-_SAMPLED_PER_FILE = 100
+# So many sampled rows a range decide where the ranges begin, which affects only their sizes.
+_SAMPLED_PER_RANGE = 100
 
 ROW_KEYS = {"filings": "filing_uuid", "activities": "activity_id", "org_first_seen": "name_norm"}
 _TIMES = {"filings": "dt_posted", "activities": "dt_posted", "org_first_seen": "first_date"}
@@ -131,8 +131,7 @@ class Publication:
         path = f"{self.base}/{folder}/{dataset}.parquet"
         with scratch_scope():
             (
-                _in_ranges(rows.to(schema), dataset, file_count or self._file_count(rows))
-                .sortWithinPartitions(*newest_first(dataset))
+                _in_order(rows.to(schema), dataset, file_count or self._file_count(rows))
                 .write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
                 .parquet(path, compression="zstd")
             )
@@ -153,26 +152,41 @@ class Publication:
         return max(1, busy, math.ceil(size / TARGET_FILE_BYTES))
 
 
-def _in_ranges(rows: DataFrame, dataset: str, count: int) -> DataFrame:
-    """The rows in ``count`` partitions that follow each other in the dataset's order.
+def _in_order(rows: DataFrame, dataset: str, count: int) -> DataFrame:
+    """The rows in ``count`` sorted partitions that follow each other in the dataset's order.
 
     Where the size suits it, they pass through a partitioned scratch table, since names and labels
-    repeat so much that a shuffle of these rows takes several times the room.
+    repeat so much that a shuffle of these rows takes several times the room. A large file
+    would not be sorted in memory, so its task sorts and writes one small range after the other.
     """
+    order = newest_first(dataset)
     if bucket_count(rows) is None or count > MAX_BUCKETS:
-        return rows.repartitionByRange(count, *newest_first(dataset))
+        return rows.repartitionByRange(count, *order).sortWithinPartitions(*order)
+    per_file = math.ceil(sortable_parts(input_bytes(rows)) / count)
+    staged = _in_ranges(rows, dataset, count * per_file)
+    ranges = [
+        staged.where(F.col("range") == one).coalesce(1).sortWithinPartitions(*order)
+        for one in range(count * per_file)
+    ]
+    parts = [
+        reduce(DataFrame.union, ranges[first : first + per_file]).coalesce(1)
+        for first in range(0, len(ranges), per_file)
+    ]
+    # Spark fuses a union of nothing but single partitions into one. The empty scan prevents that.
+    return reduce(DataFrame.union, [*parts, staged.where(F.col("range") < 0)]).drop("range")
+
+
+def _in_ranges(rows: DataFrame, dataset: str, count: int) -> DataFrame:
+    """The rows as a scratch table, partitioned by their ``range`` of the order, from 0."""
     number = _range_number(dataset, _range_starts(rows, dataset, count))
     numbered = rows.withColumn("range", number)
-    staged = materialize(numbered, partition_by="range", compression=COMPRESSION)
-    ranges = [staged.where(F.col("range") == one).coalesce(1) for one in range(count)]
-    # Spark fuses a union of nothing but single partitions into one. The empty scan prevents that.
-    return reduce(DataFrame.union, [*ranges, staged.where(F.col("range") < 0)]).drop("range")
+    return materialize(numbered, partition_by="range", compression=COMPRESSION)
 
 
 def _range_starts(rows: DataFrame, dataset: str, count: int) -> list[Row]:
     """The time, as text, and the key at which each range but the first begins."""
     time, key = _TIMES[dataset], ROW_KEYS[dataset]
-    sample = rows.select(time, key).orderBy(F.xxhash64(key)).limit(count * _SAMPLED_PER_FILE)
+    sample = rows.select(time, key).orderBy(F.xxhash64(key)).limit(count * _SAMPLED_PER_RANGE)
     found = sample.orderBy(*newest_first(dataset)).select(F.col(time).cast("string"), key).collect()
     return [found[len(found) * one // count] for one in range(1, count)] if found else []
 

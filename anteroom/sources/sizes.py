@@ -42,7 +42,12 @@ def bucket_count(*tables: DataFrame) -> int | None:
     if not _LEAST_BUCKETED_BYTES <= size < MAX_BUCKETS * _BUCKET_BYTES:
         return None
     cores = tables[0].sparkSession.sparkContext.defaultParallelism
-    return max(min(size // _LEAST_TASK_BYTES + 2, cores, MAX_BUCKETS), size // _BUCKET_BYTES + 1)
+    return max(min(size // _LEAST_TASK_BYTES + 2, cores, MAX_BUCKETS), sortable_parts(size))
+
+
+def sortable_parts(size: int) -> int:
+    """Into how many parts to cut so many bytes of input, for a task to sort each in memory."""
+    return size // _BUCKET_BYTES + 1
 
 
 def is_fragmented(table: DataFrame, partitions: int) -> bool:

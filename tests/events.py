@@ -32,6 +32,11 @@ class Work:
         metrics = (task["Task Metrics"] for task in self._of("TaskEnd") if "Task Metrics" in task)
         return sum(one["Shuffle Write Metrics"]["Shuffle Bytes Written"] for one in metrics)
 
+    @property
+    def bytes_spilled(self) -> int:
+        metrics = (task["Task Metrics"] for task in self._of("TaskEnd") if "Task Metrics" in task)
+        return sum(one["Disk Bytes Spilled"] for one in metrics)
+
     def rows_read(self, *about: str) -> int:
         """The rows that come out of all file scans whose description has these texts."""
         counters = {

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from anteroom import schemas
 from anteroom.jobs.backfill import run_backfill
 from anteroom.jobs.publish import publish, republish
 from anteroom.operators import joins, merge
@@ -15,6 +16,8 @@ from anteroom.operators.change import Change
 from anteroom.operators.validation import sound_deliveries
 from anteroom.plans import plain_sql
 from anteroom.reports.published import row_changes
+from anteroom.session import using_defaults
+from anteroom.sources import sizes
 from anteroom.sources.dictionary import Topic
 from anteroom.sources.publication import Publication
 from anteroom.sources.store import Store
@@ -76,6 +79,18 @@ def seeded(spark, seed, tmp_path):
     return Store(spark, str(tmp_path / "store"), seed)
 
 
+@pytest.fixture
+def little_memory(spark, monkeypatch):
+    """Tasks that spill when they sort more than a third of the activities."""
+    monkeypatch.setattr(sizes, "_BUCKET_BYTES", 2**20)
+    settings = spark.sparkContext._jsc.sc().conf()
+    key = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings.set(key, str(ROWS // 3))
+    with using_defaults(spark, {"spark.sql.files.maxPartitionBytes": "3m"}):
+        yield
+    settings.remove(key)
+
+
 def test_publishing_joins_and_orders_the_text_without_shuffling_it(spark, seed, seeded, tmp_path):
     with recorded(spark) as work:
         published = publish(seeded, [], str(tmp_path / "site"))
@@ -141,6 +156,21 @@ def test_republishing_with_other_topics_does_not_shuffle_the_text(spark, seeded,
     assert work.bytes_shuffled < TEXT_BYTES / 10
 
 
+@pytest.mark.usefixtures("little_memory")
+def test_publishing_files_too_large_to_sort_does_not_spill_the_text(spark, seeded, tmp_path):
+    dated = seeded["lobbying_activities"].join(F.broadcast(seeded["filings"]), "filing_uuid")
+    activities = dated.to(schemas.DATASETS["activities"])
+    with recorded(spark) as work:
+        Publication(spark, str(tmp_path)).replace({"activities": activities}, file_count=2)
+    assert work.bytes_spilled + work.bytes_shuffled < TEXT_BYTES / 100
+
+    posted = {n: POSTED[n // 2 % len(POSTED)] or datetime.min for n in range(2, ROWS)}
+    parts = [pq.read_table(path) for path in sorted(tmp_path.rglob("part-*"))]
+    ids = [n for one in parts for n in one["activity_id"].to_pylist()]
+    assert ids == sorted(posted, key=lambda n: (posted[n], -n), reverse=True)
+    assert len(parts) == 2
+
+
 def test_last_copies_are_chosen_without_shuffling_their_documents(spark, store):
     copies = [document(f"f-{n % 490}", activity("MIN", text(n))) for n in range(500)]
     batch = Batch.of(sound_deliveries(feed(spark, copies)), any_order=True)
